@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import expressions
 from evenkeel.operators.logistic import fit_logistic
 from evenkeel.operators.ordering import Running, Span, running
+from evenkeel.operators.sketches import distinct_sketch
 from evenkeel.plans.exams.rules import ALLOWED_ATTEMPTS, HIGHEST_SCORE, ID, PASS_MARK, scored
 from evenkeel.workspace import materialize
 
@@ -82,6 +83,24 @@ def results_by_attempt(scores: DataFrame) -> DataFrame:
     )
 
 
+def active_candidates(scores: DataFrame, days: int = 7) -> DataFrame:
+    """Per exam day: its rows, and estimates of the distinct ids of that day and the last ``days``.
+
+    The rows are read once into a sketch per day, and the windows only merge those sketches.
+    """
+    dated = scores.where("taken_at IS NOT NULL").groupBy(F.expr("date(taken_at) AS day"))
+    daily = dated.agg(F.expr("count(*) AS n"), distinct_sketch("candidate_id").alias("ids"))
+    windows = daily.selectExpr("*", f"explode(sequence(0, {days - 1:d})) AS age")
+    per_window = windows.groupBy(F.expr("date_add(day, age) AS exam_day")).agg(
+        *expressions(
+            "max(if(age = 0, n, NULL)) AS n_rows",
+            "max(if(age = 0, hll_sketch_estimate(ids), NULL)) AS day_candidates",
+            "hll_sketch_estimate(hll_union_agg(ids)) AS week_candidates",
+        )
+    )
+    return per_window.where("n_rows IS NOT NULL")
+
+
 def retake_chances(scores: DataFrame) -> DataFrame:
     """The chance of passing a retake after each failing first score, by logistic regression.
 

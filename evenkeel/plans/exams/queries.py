@@ -195,6 +195,11 @@ def pass_rate_by_attempt(spark: SparkSession, tables: str) -> DataFrame:
     return attempts.results_by_attempt(_scores(spark, tables))
 
 
+def approx_weekly_active_candidates(spark: SparkSession, tables: str) -> DataFrame:
+    """Estimates of how many different ids sat the exam on each day and in the week up to it."""
+    return attempts.active_candidates(_scores(spark, tables))
+
+
 def retake_pass_model(spark: SparkSession, tables: str) -> DataFrame:
     """The fitted chance of passing a retake after each failing first score."""
     return attempts.retake_chances(_scores(spark, tables))
