@@ -23,7 +23,7 @@ _ID_MIXING_STEPS = 4
 
 @dataclass(frozen=True)
 class Draws:
-    """Seeded draws for the rows that the SQL expression ``row`` tells apart.
+    """Seeded draws for the rows that ``row``, one or more SQL expressions, tells apart.
 
     Draws with different purposes are independent. ``position`` arguments give further
     independent draws for one purpose, such as one for each element of an array.

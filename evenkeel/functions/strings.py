@@ -30,12 +30,14 @@ def is_ascii(text: ColumnOrName) -> Column:
 
 def utf16_length(text: ColumnOrName) -> Column:
     """The length in UTF-16 code units, in which a character beyond 16 bits counts twice."""
-    return F.length(F.regexp_replace(text, r"[\x{10000}-\x{10FFFF}]", "__"))
+    widened = F.regexp_replace(text, r"[\x{10000}-\x{10FFFF}]", "__")
+    return F.when(is_ascii(text), F.octet_length(text)).otherwise(F.length(widened))
 
 
 def ascii_lower(text: ColumnOrName) -> Column:
     """``text`` with A to Z in lower case and every other character unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    letter_by_letter = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii(text), F.lower(text)).otherwise(letter_by_letter)
 
 
 def ascii_capitalize(text: ColumnOrName) -> Column:

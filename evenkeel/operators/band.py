@@ -12,8 +12,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from evenkeel.operators.joins import lookup_join, skew_join
-from evenkeel.sizing import is_small
-from evenkeel.workspace import reusable
+from evenkeel.sizing import are_small_to_pair
+from evenkeel.workspace import materialize, reusable
 
 BLOCK = ("_level", "_cell", "_value")
 
@@ -38,10 +38,33 @@ def band_join(
     band = Band(keys, tolerance)
     probes = left.selectExpr("*", f"explode({band.cells_in_reach(left_value)}) AS _cell")
     placed = right.selectExpr("*", f"{band.cell(f'`{right_value}`')} AS _cell")
-    pairs = skew_join([probes, placed], [*keys, "_cell"])
+    # The cell comes first because a sort is fastest when its first column tells rows apart.
+    pairs = skew_join([probes, placed], ["_cell", *keys])
     return pairs.where(band.within(left_value, right_value)).drop("_cell")
 
 
+def band_self_join(
+    frame: DataFrame, keys: Sequence[str], value: str, row_id: str, tolerance: float
+) -> DataFrame:
+    """Each pair of different rows with equal ``keys`` and close values, once.
+
+    Columns other than the keys come twice, prefixed ``left_`` and ``right_``, and the left row has
+    the smaller ``row_id``. Rows reach only upwards, and a pair meets in its higher value's cell.
+    """
+    band = Band(keys, tolerance)
+    placed = frame.selectExpr("*", f"posexplode({band.cells_upwards(value)}) AS (_steps, _cell)")
+    own = [name for name in placed.columns if name not in (*keys, "_cell")]
+    left, right = (
+        placed.withColumnsRenamed({name: f"{side}_{name}" for name in own})
+        for side in ("left", "right")
+    )
+    pairs = skew_join([left, right], ["_cell", *keys]).where(
+        f"`left_{row_id}` < `right_{row_id}` AND least(left__steps, right__steps) = 0 "
+        f"AND {band.within(f'left_{value}', f'right_{value}')}"
+    )
+    return pairs.drop("_cell", "left__steps", "right__steps")
+
+
 def band_aggregate(
     points: DataFrame,
     summaries: DataFrame,
@@ -60,13 +83,13 @@ def band_aggregate(
     also where the values are continuous; see :class:`Band`.
     """
     band = Band(keys, tolerance)
-    if not (is_small(points) and is_small(summaries)):
-        points, summaries = reusable(points, "band-points"), reusable(summaries, "band-summaries")
+    is_large = not are_small_to_pair(points, summaries)
+    if is_large:
+        summaries = reusable(summaries, "band-summaries")
         band = band.refined_for(summaries, value)
-    blocks = band.into_blocks(summaries, value)
-    if band.depth:
-        blocks = merge(blocks, [*keys, *BLOCK])
-    return merge(band.join_blocks(points, value, blocks), [*keys, value])
+    blocks = band.summarise_blocks(summaries, value, merge)
+    merged = merge(band.join_blocks(points, value, blocks), [*keys, value])
+    return materialize(merged, "band-aggregates") if is_large else merged
 
 
 def with_neighbours(frame: DataFrame, value: str, step: float, name: str) -> DataFrame:
@@ -118,10 +141,15 @@ class Band:
         ]
         return frame.selectExpr("*", f"inline(array({', '.join(blocks)}))").drop(value)
 
+    def summarise_blocks(self, summaries: DataFrame, value: str, merge: Merge) -> DataFrame:
+        """Turn summaries per value into summaries per block."""
+        blocks = self.into_blocks(summaries, value)
+        return merge(blocks, [*self.keys, *BLOCK]) if self.depth else blocks
+
     def join_blocks(self, frame: DataFrame, value: str, blocks: DataFrame) -> DataFrame:
         """Join each row to the blocks that make up its band. ``blocks`` has few rows per block."""
         probes = frame.selectExpr("*", f"inline({self._cover(value)})")
-        joined = lookup_join(probes, blocks, [*self.keys, "_level", "_cell"])
+        joined = lookup_join(probes, blocks, ["_cell", "_level", *self.keys])
         return joined.where(f"_level != {_SINGLE_VALUE} OR {self.within(value, '_value')}")
 
     def within(self, left: str, right: str) -> str:
@@ -137,6 +165,10 @@ class Band:
         """SQL for the array of all finest cells in which a column can have a match."""
         return "sequence({}, {})".format(*self._ends(value, self._reach))
 
+    def cells_upwards(self, value: str) -> str:
+        """SQL for the part of :meth:`cells_in_reach` from the column's own cell on."""
+        return f"sequence({self.cell(f'`{value}`')}, {self._ends(value, self._reach)[1]})"
+
     @property
     def _reach(self) -> float:
         """Slightly more than the tolerance, since the subtraction in the test is not exact."""

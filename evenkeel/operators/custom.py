@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from evenkeel.sizing import hot_key_rows, task_count
 
 _MERGE_FAN_IN = 32
+_BATCHES_PER_CHUNK = 32
 _OUTPUT_BATCH_ROWS = 10_000
 
 
@@ -82,8 +83,8 @@ def fold_by_key(
 
     def partial_states(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         states = {}
-        for batch in batches:
-            by_key = pa.table(batch).group_by(keys, use_threads=False)
+        for chunk in batched(batches, _BATCHES_PER_CHUNK):
+            by_key = pa.Table.from_batches(chunk).group_by(keys, use_threads=False)
             groups = by_key.aggregate([(name, "list") for name in values])
             lists = [groups[f"{name}_list"].combine_chunks() for name in values]
             columns = [column.values.to_numpy(zero_copy_only=False) for column in lists]

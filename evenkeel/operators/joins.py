@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import constant
 from evenkeel.sizing import fits_broadcast, hot_key_rows, is_small, shuffle_partitions
+from evenkeel.workspace import materialize
 
 # A key outside the thousand largest has under 0.1% of the rows and is left to adaptive execution.
 _MAX_HOT_KEYS = 1000
@@ -48,8 +49,9 @@ def lookup_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type: {how}")
-    if is_small(rows):
-        return rows.join(lookup, list(keys), how)
+    if is_small(lookup) and not is_small(rows) and not fits_broadcast(lookup):
+        # Estimates after a join are far too high, and the true size is cheap to learn here.
+        lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     splits = hot_key_splits(rows, keys, hot_key_rows(rows.sparkSession))

@@ -1,11 +1,9 @@
-"""Matching rows by their position along a number or a time, without forming pairs."""
+"""Finding the known values next to a number, by sorting instead of forming pairs."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from evenkeel.functions.times import period_number
 from evenkeel.operators.cogroup import stack
 from evenkeel.operators.ordering import Running, Span, running
 from evenkeel.workspace import reusable
@@ -46,36 +44,3 @@ def with_nearest_value(
     )
     resolved = with_adjacent_values(measured, known, keys, "_lowest_tied", value)
     return resolved.selectExpr(*probes.columns, "distance", "above AS nearest")
-
-
-def trailing_totals(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, value: str, length: int
-) -> DataFrame:
-    """Count and sum the key's events after ``time - length`` and up to each probe's ``time``.
-
-    Times are whole numbers. Every probe comes back as two rows with partial ``n`` and ``total``,
-    null where empty, that the caller adds up along with anything else it has to merge.
-
-    Time is divided into periods as long as the window, so a window is the end of one period and
-    the start of the next. Both parts are running sums. Nothing is subtracted, so an enormous
-    value outside a window cannot blur the window's total.
-    """
-    happened = events.selectExpr(
-        *keys, f"`{time}` AS _at", "false AS _is_probe", "1L AS _one", f"`{value}` AS _amount"
-    )
-    asked = probes.selectExpr(
-        "*", "true AS _is_probe", f"explode(array(`{time}`, `{time}` - {length:d}L)) AS _at"
-    )
-    timeline = stack([asked, happened]).withColumn("_period", period_number(F.col("_at"), length))
-    sums = {
-        "_n_so_far": Running("sum", "_one"),
-        "_total_so_far": Running("sum", "_amount"),
-        "_n_to_come": Running("sum", "_one", Span.ONWARD),
-        "_total_to_come": Running("sum", "_amount", Span.ONWARD),
-    }
-    answered = running(timeline, [*keys, "_period"], ["_at", "_is_probe"], sums).where("_is_probe")
-    return answered.selectExpr(
-        *probes.columns,
-        f"if(_at = `{time}`, _n_so_far, _n_to_come) AS n",
-        f"if(_at = `{time}`, _total_so_far, _total_to_come) AS total",
-    )

@@ -9,7 +9,6 @@ The input is read three times and must give the same rows each time. Rows equal
 sort order stay in one slice, so end the order with a column that tells copies apart.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
@@ -17,15 +16,11 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from evenkeel.functions.columns import ColumnOrName
-from evenkeel.sizing import hot_key_rows, input_bytes, is_small, task_count
+from evenkeel.operators.slices import Slices
+from evenkeel.sizing import is_small, task_count
 
-_MAX_SLICES = 20_000
-_SAMPLES_PER_SLICE = 100
-# Rows are sampled as if each took this many bytes; narrower rows only give a surplus to trim.
-_ASSUMED_ROW_BYTES = 1000
 _AGGREGATES = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
@@ -69,19 +64,17 @@ def running(
     """Add running aggregates within each key, along ascending ``order`` with nulls first.
 
     ``sample_from`` may name a cheaper frame with a similar spread of keys and order values.
-    Unless a measure spans ``ONWARD``, the partitions of the result hold each key's rows together
-    and in order, so files written from it are sorted.
+    The partitions of the result hold each key's rows together and in order, so files written from
+    it are sorted, provided that they include a measure and that none spans ``ONWARD``.
     """
     if keys and is_small(frame):
         return frame.withColumns(_window_columns(keys, order, measures))
 
-    slices = _Slices.fit(frame if sample_from is None else sample_from, keys, order)
-    sliced = slices.assign(frame)
+    slices = Slices.fit(sample_from or frame, keys, order, task_count(frame))
     group = ["_key", *keys]
-    local = sliced.repartitionById(slices.count, "_slice").withColumns(
-        _window_columns([*group, "_slice"], order, measures)
-    )
-    carried = _across_slices(sliced.where(slices.key_is_cut), group, measures)
+    sliced = slices.assign(frame).repartitionById(slices.count, "_slice")
+    local = sliced.withColumns(_window_columns([*group, "_slice"], order, measures))
+    carried = _across_slices(slices.of_cut_keys(frame), group, measures)
     # Bounded by the number of slices, whatever the size of the data.
     joined = local.withColumn("_part", F.struct(*group, "_slice")).join(
         F.broadcast(carried), "_part", "left"
@@ -90,57 +83,6 @@ def running(
     return joined.withColumns(totals).select(*frame.columns, *measures)
 
 
-@dataclass(frozen=True)
-class _Slices:
-    """Consecutive ranges of the sort order ``(hash of the keys, *order)``."""
-
-    count: int
-    key_hash: Column
-    slice_number: Column
-    key_is_cut: Column
-
-    @classmethod
-    def fit(cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "_Slices":
-        key_hash = F.xxhash64(F.lit(0), *keys)
-        position = F.struct(key_hash.alias("_key"), *order)
-        positions = frame.select(position.alias("at"))
-
-        wanted = min(task_count(frame), _MAX_SLICES)
-        size = wanted * _SAMPLES_PER_SLICE
-        fraction = max(
-            size * _ASSUMED_ROW_BYTES / max(input_bytes(frame), 1),
-            1 / hot_key_rows(frame.sparkSession),
-        )
-        trimmed = positions.sample(min(fraction, 1.0), seed=1).orderBy(F.rand(2)).limit(size)
-        sample = trimmed.orderBy("at").selectExpr("at._key", "to_json(at)").collect()
-        step = max(1, math.ceil(len(sample) / wanted))
-        chosen = sample[step::step]
-
-        cuts_json = "[" + ",".join(text for _, text in chosen) + "]"
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(positions.schema[0].dataType)))
-        cut_keys = ", ".join(f"{key}L" for key in {key for key, _ in chosen})
-        return cls(
-            count=len(chosen) + 1,
-            key_hash=key_hash,
-            slice_number=_count_at_or_below(cuts, len(chosen), position),
-            key_is_cut=F.expr(f"_key IN ({cut_keys})" if chosen else "false"),
-        )
-
-    def assign(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns({"_key": self.key_hash, "_slice": self.slice_number})
-
-
-def _count_at_or_below(ascending: Column, length: int, value: Column) -> Column:
-    """Binary search in a constant array."""
-    strides = ", ".join(str(1 << bit) for bit in reversed(range(max(length, 1).bit_length())))
-
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(count)
-
-    return F.aggregate(F.expr(f"array({strides})"), F.lit(0), advance)
-
-
 def _window(group: Sequence[str], order: Sequence[str], span: Span, last: int) -> WindowSpec:
     window = Window.partitionBy(*group)
     if span is Span.WHOLE:

@@ -1,11 +1,18 @@
 """Exact order statistics. Spark's ``percentile`` would hold a group's values in one task."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.operators.ordering import Running, Span, running
+from evenkeel.operators.slices import Slices
+from evenkeel.sizing import task_count
+from evenkeel.sources.records import from_records
+
+_MIN_THIN_SLICES = 1024
 
 
 def with_ranks(
@@ -36,14 +43,24 @@ def exact_percentiles(frame: DataFrame, value: str, tie_breaker: str) -> DataFra
     """For ``pct`` from 0 to 100, the value of rank ``ceil(pct * n / 100)``, at least the first.
 
     Nothing is interpolated, and an empty frame gives no row. ``tie_breaker`` is any column that
-    tells rows of equal value apart.
+    tells rows of equal value apart. The rows are counted in many thin slices, and only the
+    slices that hold a wanted rank are then shuffled and sorted.
     """
-    ranked = with_ranks(frame.select(value, tie_breaker), [], [value, tie_breaker])
-    served = ranked.selectExpr(
-        f"`{value}`",
-        "int(if(last_rank = 1, 0, (last_rank - 1) * 100 div n_ranked + 1)) AS first_pct",
-        "int(last_rank * 100 div n_ranked) AS last_pct",
-    )
-    return served.where("first_pct <= last_pct").selectExpr(
-        "explode(sequence(first_pct, last_pct)) AS pct", f"`{value}`"
-    )
+    wanted = max(_MIN_THIN_SLICES, task_count(frame))
+    slices = Slices.fit(frame, [], [value, tie_breaker], wanted, samples_per_slice=5)
+    sliced = slices.assign(frame).select("_slice", value)
+    sizes = sorted(sliced.groupBy("_slice").count().collect())
+    ends = list(accumulate(size for _, size in sizes))
+
+    targets = []
+    for pct in range(101 if sizes else 0):
+        rank = max(1, (pct * ends[-1] + 99) // 100)
+        i = bisect_left(ends, rank)
+        number, size = sizes[i]
+        targets.append((pct, number, rank - (ends[i] - size)))
+    table = from_records(frame.sparkSession, targets, "pct int, _slice int, _rank int")
+
+    needed = sliced.join(F.broadcast(table), "_slice", "left_semi")
+    rank_in_slice = F.row_number().over(Window.partitionBy("_slice").orderBy(value))
+    found = needed.withColumn("_rank", rank_in_slice).join(F.broadcast(table), ["_slice", "_rank"])
+    return found.select("pct", value)

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import ColumnOrName
-from evenkeel.sizing import is_small
+from evenkeel.sizing import fits_broadcast, is_small, sample_fraction
+from evenkeel.workspace import materialize
 
 _PILOT_ROWS = 20_000
 
@@ -63,6 +64,23 @@ def first_k_per_key(
     return first_k(frame, keys)
 
 
+def contenders_per_key(frame: DataFrame, keys: Sequence[str], value: str, k: int) -> DataFrame:
+    """Drop rows that provably are not among the ``k`` smallest in ``value`` of their key.
+
+    :func:`first_k_per_key` sorts every partition. Where reading ``frame`` twice is cheap, this
+    spares most of that sort: no row above a key's ``k``-th smallest sampled value can matter.
+    """
+    if is_small(frame):
+        return frame
+    sample = frame.sample(sample_fraction(frame), seed=1).select(*keys, F.col(value).alias("_bound"))
+    kth = first_k_per_key(sample, keys, ["_bound"], k).where(f"place = {k:d}").drop("place")
+    bounds = materialize(kth, "contender-bounds")
+    if not fits_broadcast(bounds):
+        return frame
+    bounded = frame.join(F.broadcast(bounds), list(keys), "left")
+    return bounded.where(f"(`{value}` > _bound) IS NOT TRUE").select(*frame.columns)
+
+
 def _require_positive(k: int) -> None:
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")

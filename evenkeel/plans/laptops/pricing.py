@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import expressions
 from evenkeel.functions.times import MICROS_PER_HOUR, epoch_micros
 from evenkeel.operators.aggregates import merge_totals, value_counts
-from evenkeel.operators.asof import trailing_totals, with_nearest_value
-from evenkeel.operators.band import BLOCK, Band, band_aggregate
+from evenkeel.operators.band import Band, band_aggregate
 from evenkeel.operators.cogroup import cogroup
 from evenkeel.operators.joins import lookup_join
+from evenkeel.operators.nearest import with_nearest_value
 from evenkeel.operators.quantiles import ranked_median, with_ranks
-from evenkeel.operators.topk import first_k_per_key
+from evenkeel.operators.topk import contenders_per_key, first_k_per_key
+from evenkeel.operators.trailing import trailing_band_totals
 from evenkeel.plans.laptops.matching import (
     CONFIGURATION,
     MODEL,
@@ -27,7 +28,7 @@ from evenkeel.plans.laptops.matching import (
     stock_counts,
     stocked_configurations,
 )
-from evenkeel.sizing import is_small
+from evenkeel.sources.tables import with_row_ids
 from evenkeel.workspace import materialize, reusable
 
 # Two speeds whose distances to a third differ by no more than this are equally near to it.
@@ -75,10 +76,10 @@ def price_guide(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     def merge(counts: DataFrame, group: Sequence[str]) -> DataFrame:
         return counts.groupBy(*group, "sale_price").agg(F.expr("sum(n) AS n"))
 
-    stocked = reusable(stocked_configurations(laptops), "stocked")
+    stocked = reusable(stocked_configurations(laptops), "stocked-configurations")
     offered = value_counts(priced(configured(offers)), [*CONFIGURATION, "sale_price"])
     similar = band_aggregate(stocked, offered, MODEL, "proc_speed", SPEED_TOLERANCE, merge)
-    ranked = with_ranks(reusable(similar, "similar-prices"), CONFIGURATION, ["sale_price"], "n")
+    ranked = with_ranks(similar, CONFIGURATION, ["sale_price"], weight="n")
     return cogroup([ranked, stocked], CONFIGURATION).agg(
         *expressions("coalesce(sum(n), 0) AS n_offers", "min(sale_price) AS min_price"),
         ranked_median("sale_price").alias("median_price"),
@@ -94,7 +95,8 @@ def cheapest_offers(laptops: DataFrame, offers: DataFrame, k: int = 3) -> DataFr
         return first_k_per_key(rows.select(*group, *by_price), group, by_price, k).drop("place")
 
     stock = registered(laptops).select("registration", *CONFIGURATION)
-    offered = cheapest(priced(configured(offers)).where("sale_price > 0"), CONFIGURATION)
+    for_sale = priced(configured(offers)).where("sale_price > 0")
+    offered = cheapest(contenders_per_key(for_sale, CONFIGURATION, "sale_price", k), CONFIGURATION)
     similar = band_aggregate(
         stocked_configurations(stock), offered, MODEL, "proc_speed", SPEED_TOLERANCE, cheapest
     )
@@ -123,25 +125,19 @@ def recent_prices(laptops: DataFrame, offers: DataFrame, hours: int = 720) -> Da
     """Count and average the similar offers of the ``hours`` up to each laptop's stocking time."""
     columns = ["registration", *CONFIGURATION, "stocked_at"]
     stock = registered(laptops).where("stocked_at IS NOT NULL").select(*columns).distinct()
-    stock = reusable(stock, "dated-stock")
+    stock = with_row_ids(stock, "row_id")
     dated = priced(configured(offers)).where("listed_at IS NOT NULL")
-
-    band = Band(MODEL, SPEED_TOLERANCE)
-    speeds = reusable(dated.select(*CONFIGURATION).distinct(), "offered-speeds")
-    if not is_small(offers):
-        band = band.refined_for(speeds, "proc_speed")
-    occupied = band.into_blocks(speeds, "proc_speed")
-    probes = band.join_blocks(stock, "proc_speed", occupied.distinct() if band.depth else occupied)
-    parts = trailing_totals(
-        probes.withColumn("time", epoch_micros("stocked_at")),
-        band.into_blocks(dated, "proc_speed").withColumn("time", epoch_micros("listed_at")),
-        [*MODEL, *BLOCK],
-        "time",
-        "sale_price",
-        hours * MICROS_PER_HOUR,
+    parts = trailing_band_totals(
+        stock.select("row_id", *CONFIGURATION, epoch_micros("stocked_at").alias("time")),
+        dated.select(*CONFIGURATION, "sale_price", epoch_micros("listed_at").alias("time")),
+        Band(MODEL, SPEED_TOLERANCE),
+        value="proc_speed",
+        time="time",
+        amount="sale_price",
+        length=hours * MICROS_PER_HOUR,
     )
-    return cogroup([parts.where("n > 0"), stock], columns).agg(
-        *expressions("coalesce(sum(n), 0) AS n_offers", "sum(total) / sum(n) AS avg_price")
+    return stock.join(merge_totals(parts, ["row_id"]), "row_id", "left").selectExpr(
+        *columns, "coalesce(n, 0) AS n_offers", "total / n AS avg_price"
     )
 
 

@@ -3,13 +3,13 @@
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from evenkeel.operators.band import band_join
+from evenkeel.operators.band import band_self_join
 from evenkeel.operators.custom import reduce_rows
 from evenkeel.operators.ordering import number_rows
 from evenkeel.operators.quantiles import exact_percentiles
 from evenkeel.operators.topk import bottom_k, bottom_k_distinct, first_k_per_key
 from evenkeel.sources.delimited import parse_delimited, write_delimited
-from evenkeel.workspace import materialize, reusable
+from evenkeel.workspace import checkpointed, reusable
 
 FIELDS = {"metric_name": "string", "metric_value": "double"}
 BEST_COUNT = 10
@@ -53,10 +53,10 @@ def best_names(readings: DataFrame, k: int = BEST_COUNT) -> DataFrame:
 
 
 def in_order(readings: DataFrame) -> DataFrame:
-    """Every reading with its overall ``place`` by value, name and line."""
-    parsed_once = materialize(readings, "readings")
+    """Every reading with its overall ``place`` by value, name and line, and sorted by it."""
+    parsed_once = reusable(readings, "readings")
     placed = number_rows(parsed_once, [], ["metric_value", "metric_name", "line_id"])
-    return placed.select("line_id", "place", *FIELDS)
+    return checkpointed(placed.select("line_id", "place", *FIELDS))
 
 
 def write_metric_file(readings: DataFrame, path: str) -> None:
@@ -66,7 +66,7 @@ def write_metric_file(readings: DataFrame, path: str) -> None:
 
 def percentiles(readings: DataFrame) -> DataFrame:
     """The exact percentiles 0 to 100 of all values."""
-    values = materialize(readings.select("metric_value", "line_id"), "metric-values")
+    values = reusable(readings.select("metric_value", "line_id"), "metric-values")
     return exact_percentiles(values, "metric_value", "line_id")
 
 
@@ -83,14 +83,6 @@ def estimated_percentiles(readings: DataFrame, rank_error: float = 0.0005) -> Da
 
 def close_pairs(readings: DataFrame, tolerance: float = CLOSE_TOLERANCE) -> DataFrame:
     """Each pair of different lines with one name and values within ``tolerance``, once."""
-    readings = reusable(readings, "readings")
-    left, right = (
-        readings.selectExpr(
-            "metric_name", f"line_id AS {side}_line_id", f"metric_value AS {side}_value"
-        )
-        for side in ("left", "right")
-    )
-    pairs = band_join(left, right, ["metric_name"], "left_value", "right_value", tolerance)
-    return pairs.where("left_line_id < right_line_id").select(
-        "left_line_id", "right_line_id", "metric_name", "left_value", "right_value"
-    )
+    rows = reusable(readings.withColumnRenamed("metric_value", "value"), "readings")
+    pairs = band_self_join(rows, ["metric_name"], "value", "line_id", tolerance)
+    return pairs.select("left_line_id", "right_line_id", "metric_name", "left_value", "right_value")

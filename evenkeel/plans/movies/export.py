@@ -11,7 +11,7 @@ from evenkeel.operators.topk import first_k_per_key
 from evenkeel.sources.json_lines import json_field_types, parse_json_objects, write_json
 from evenkeel.sources.lines import accepted, rejected
 from evenkeel.sources.tables import with_row_ids, write_table
-from evenkeel.workspace import materialize
+from evenkeel.workspace import materialize, reusable
 
 FIELDS = {"Title": "text", "Major_Genre": "text", "Release_Date": "text", "IMDB_Rating": "number"}
 GOOD_RATING = 6.5
@@ -49,8 +49,12 @@ def as_listing(movies: DataFrame) -> DataFrame:
     return movies.selectExpr("title AS Title", "rating AS Rating", "release_date AS Release")
 
 
-def good_movies(movies: DataFrame, genre: str, above: float = GOOD_RATING) -> DataFrame:
-    """The movies of a genre that are rated above a limit."""
+def good_movies(lines: DataFrame, genre: str, above: float = GOOD_RATING) -> DataFrame:
+    """The movies in ``lines`` that are of a genre and rated above a limit."""
+    # Without an escape, a line of the genre spells it out. Other lines need not be parsed.
+    line = F.col("line")
+    promising = lines.where(line.contains(genre) | line.contains("\\"))
+    movies = accepted(parse_movie_lines(promising, named_genres_only=True))
     return movies.where((F.col("major_genre") == genre) & (F.col("rating") > above))
 
 
@@ -84,6 +88,8 @@ def best_per_genre(movies: DataFrame, k: int = 10, above: float = GOOD_RATING) -
 
 def ingest(parsed: DataFrame, output: str) -> DataFrame:
     """Replace the tables ``movies`` and ``quarantine`` in ``output``; return a row per line."""
+    only_broken_lines = F.expr("if(problem IS NULL, NULL, line)")
+    parsed = reusable(parsed.withColumn("line", only_broken_lines), "parsed-movies")
     movies = write_table(accepted(parsed), f"{output}/movies")
     broken = write_table(rejected(parsed).select("line_id", "line"), f"{output}/quarantine")
     return stack(
@@ -96,9 +102,7 @@ def ingest(parsed: DataFrame, output: str) -> DataFrame:
 
 def field_profile(lines: DataFrame) -> DataFrame:
     """Per top-level field and JSON type: the lines that have it so, and those without the field."""
-    # A null entry in every line counts the lines themselves in the same pass.
-    entries = json_field_types(lines).selectExpr("inline(array_append(fields, NULL))")
-    counts = value_counts(entries, ["field_name", "json_type"], "n_lines")
+    counts = value_counts(json_field_types(lines), ["field_name", "json_type"], "n_lines")
     per_field = counts.groupBy("field_name").agg(
         F.expr("collect_list(struct(json_type, n_lines)) AS types"), F.expr("sum(n_lines) AS n")
     )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from evenkeel.plans.movies import export
 from evenkeel.plans.report import Report
 from evenkeel.sources.json_lines import infer_schema, infer_table
-from evenkeel.sources.lines import accepted, read_lines
+from evenkeel.sources.lines import read_lines
 from evenkeel.sources.tables import with_row_ids
 
 log = logging.getLogger(__name__)
@@ -22,8 +22,7 @@ def good_comedies(spark: SparkSession, path: str, output: str) -> Report:
     """
     for finding in export.schema_drift(infer_schema(spark, path)):
         log.warning("%s: %s", path, finding)
-    movies = accepted(export.parse_movie_lines(read_lines(spark, path)))
-    written = export.write_listing(export.good_movies(movies, "Comedy"), output)
+    written = export.write_listing(export.good_movies(read_lines(spark, path), "Comedy"), output)
     return Report(written.orderBy(F.desc("Rating"), "Title", "Release"), rows_to_show=20)
 
 

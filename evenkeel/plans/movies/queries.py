@@ -21,13 +21,13 @@ def _movies(spark: SparkSession, tables: str) -> DataFrame:
 
 def good_comedies(spark: SparkSession, tables: str) -> DataFrame:
     """Write the comedies rated above 6.5 as JSON Lines, best first, and read them back."""
-    comedies = export.good_movies(_movies(spark, tables), "Comedy")
+    comedies = export.good_movies(_lines(spark, tables), "Comedy")
     return export.write_listing(comedies, scratch_path(spark, "good-comedies"))
 
 
 def good_comedy_titles(spark: SparkSession, tables: str) -> DataFrame:
     """The line and the title of each comedy rated above 6.5."""
-    return export.good_movies(_movies(spark, tables), "Comedy").select("line_id", "title")
+    return export.good_movies(_lines(spark, tables), "Comedy").select("line_id", "title")
 
 
 def movie_listing(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Picking rows of a table, such as a catalog or a word list, by their position."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import constant
@@ -36,23 +37,23 @@ class Choices:
             return cls(table, len(head), sorted(head))
         return cls(table, table.count(), None)
 
-    def resolve(self, frame: DataFrame, column: str) -> DataFrame:
-        """Replace the non-empty array of positions in ``column`` by an array of their rows.
+    def pick(self, frame: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
+        """Add, under each name, the row at the given position as a struct.
 
-        The other columns of ``frame`` must tell its rows apart.
+        No two rows of ``frame`` may be equal.
         """
         if self.inline_rows is not None:
             row_type = self.table.schema.simpleString()
             rows = constant([row.asDict() for row in self.inline_rows], f"array<{row_type}>")
-            picked = F.transform(column, lambda position: F.get(rows, position.cast("int")))
-            return frame.withColumn(column, picked)
+            picked = {name: F.get("_rows", at.cast("int")) for name, at in positions.items()}
+            return frame.withColumn("_rows", rows).withColumns(picked).drop("_rows")
 
-        names = self.table.columns
-        numbered = number_rows(self.table, [], names, "_number").select(
-            F.expr("_number - 1 AS _position"), F.struct(*names).alias("_row")
+        fields = self.table.columns
+        numbered = number_rows(self.table, [], fields, "_number").select(
+            F.expr("_number - 1 AS _position"), F.struct(*fields).alias("_row")
+        )
+        slots = F.posexplode(F.array(*positions.values())).alias("_slot", "_position")
+        found = lookup_join(frame.select("*", slots), materialize(numbered, "choices"), ["_position"])
+        return found.groupBy(*frame.columns).agg(
+            *(F.expr(f"max(if(_slot = {i}, _row, NULL)) AS {name}") for i, name in enumerate(positions))
         )
-        others = [name for name in frame.columns if name != column]
-        wanted = frame.select(*others, F.posexplode(column).alias("_slot", "_position"))
-        found = lookup_join(wanted, materialize(numbered, "choices"), ["_position"])
-        picked = F.expr(f"sort_array(collect_list(struct(_slot, _row)))._row AS `{column}`")
-        return found.groupBy(*others).agg(picked).select(*frame.columns)

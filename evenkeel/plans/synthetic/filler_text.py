@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import evaluate_once
 from evenkeel.functions.draws import Draws
 from evenkeel.functions.strings import capitalize
 from evenkeel.plans.synthetic.choices import Choices
@@ -29,17 +28,18 @@ def filler_lines(
     draws = Draws(seed)
     vocabulary = Choices.of(word_list.select("word"))
 
-    slots = F.sequence(F.lit(1), _line_length(n_words, n_lines, seed))
-    positions = F.transform(slots, lambda slot: draws.integer("word", 0, vocabulary.size, slot))
-    drawn = numbered_rows(word_list.sparkSession, n_lines).withColumn("picked", positions)
-    worded = evaluate_once(vocabulary.resolve(drawn, "picked"), words=F.col("picked.word"))
-    divided = evaluate_once(worded, ends=_sentence_ends(draws))
-
-    line = _sentences(draws)
-    if n_senders:
-        sender = draws.integer("sender", 1, n_senders + 1).cast("string")
-        line = F.concat(sender, F.lit(f" {TAG_MARK} "), line)
-    return divided.select("row_no", line.alias("line"))
+    lines = numbered_rows(word_list.sparkSession, n_lines).withColumn(
+        "n_words", _line_length(n_words, n_lines, seed)
+    )
+    sentences = _worded(_into_sentences(lines, draws), vocabulary, seed)
+    # A line's sentences never left the partition of its number, so this needs no shuffle.
+    bodies = sentences.groupBy("row_no").agg(
+        F.expr("array_join(sort_array(collect_list(struct(start, text))).text, ' ') AS line")
+    )
+    if not n_senders:
+        return bodies
+    sender = draws.integer("sender", 1, n_senders + 1).cast("string")
+    return bodies.withColumn("line", F.concat(sender, F.lit(f" {TAG_MARK} "), "line"))
 
 
 def _line_length(n_words: int, n_lines: int, seed: int) -> Column:
@@ -55,30 +55,33 @@ def _line_length(n_words: int, n_lines: int, seed: int) -> Column:
     return (F.expr(f"{average} + int(row_no <= {surplus})") + direction * deviation).cast("int")
 
 
-def _sentence_ends(draws: Draws) -> Column:
-    """0, and then how many of the line's ``words`` are used up after each sentence."""
-    length = F.size("words")
-
-    def add_sentence(ends: Column, _: Column) -> Column:
-        used = F.element_at(ends, -1)
-        drawn = draws.integer("sentence length", SHORTEST_SENTENCE, LONGEST_SENTENCE + 1, used)
-        longer = F.array_append(ends, F.least(length, used + drawn.cast("int")))
-        return F.when(used < length, longer).otherwise(ends)
-
-    enough_turns = F.expr(f"sequence(0, size(words) div {SHORTEST_SENTENCE})")
-    return F.aggregate(enough_turns, F.expr("array(0)"), add_sentence)
-
-
-def _sentences(draws: Draws) -> Column:
-    """The line's ``words``, punctuated and capitalised as the sentences given by ``ends``."""
-
-    def sentence(start: Column, end: Column) -> Column:
-        def with_ending(word: Column, i: Column) -> Column:
-            has_comma = draws.chance("comma", COMMA_CHANCE, start + i)
-            ending = F.when(start + i + 1 == end, ".").when(has_comma, ",").otherwise("")
-            return F.concat(F.when(i == 0, capitalize(word)).otherwise(word), ending)
-
-        return F.transform(F.slice("words", start + 1, end - start), with_ending)
-
-    starts, ends = F.expr("slice(ends, 1, size(ends) - 1)"), F.expr("slice(ends, 2, size(ends))")
-    return F.array_join(F.flatten(F.zip_with(starts, ends, sentence)), " ")
+def _into_sentences(lines: DataFrame, draws: Draws) -> DataFrame:
+    """One row per sentence, with the words of the line before its ``start`` and its ``length``."""
+    n_words = F.col("n_words")
+
+    def end_of(start: Column) -> Column:
+        drawn = draws.integer("sentence length", SHORTEST_SENTENCE, LONGEST_SENTENCE + 1, start)
+        return F.least(n_words, start + drawn.cast("int"))
+
+    def add_sentence(marks: Column, _: Column) -> Column:
+        start = F.element_at(marks, -1)
+        return F.when(start < n_words, F.array_append(marks, end_of(start))).otherwise(marks)
+
+    enough_turns = F.expr(f"sequence(0, n_words div {SHORTEST_SENTENCE})")
+    marks = F.aggregate(enough_turns, F.expr("array(0)"), add_sentence)
+    starts = lines.withColumn("start", F.explode(marks)).where("start < n_words")
+    start = F.col("start")
+    return starts.select("row_no", "start", (end_of(start) - start).alias("length"))
+
+
+def _worded(sentences: DataFrame, vocabulary: Choices, seed: int) -> DataFrame:
+    """Add each sentence's ``text``. Its words are columns, which Spark compiles, not a lambda."""
+    draws = Draws(seed, "sentence_id")
+    slots = range(LONGEST_SENTENCE)
+    positions = {f"pick_{i}": draws.integer(f"word {i}", 0, vocabulary.size) for i in slots}
+    parts = [capitalize("pick_0.word")]
+    for i in slots[1:]:
+        gap = F.when(draws.chance(f"comma {i}", COMMA_CHANCE), ", ").otherwise(" ")
+        parts.append(F.when(F.expr(f"length > {i}"), F.concat(gap, f"pick_{i}.word")))
+    picked = vocabulary.pick(sentences.selectExpr("*", "xxhash64(row_no, start) AS sentence_id"), positions)
+    return picked.withColumn("text", F.concat_ws("", *parts, F.lit(".")))

@@ -139,8 +139,7 @@ def _with_models(
     models = Choices.of(catalog.select("make", "model"))
     is_hot = draws.chance(f"hot {kind}", 0.0 if uniform else HOT_MODEL_CHANCE)
     position = F.when(is_hot, 0).otherwise(draws.integer(f"{kind} model", 0, models.size))
-    picked = models.resolve(rows.withColumn("picked", F.array(position)), "picked")
-    return picked.selectExpr("row_no", "inline_outer(picked)")
+    return models.pick(rows, {"picked": position}).select("row_no", "picked.*")
 
 
 def _speed(draws: Draws, kind: str) -> Column:

@@ -15,7 +15,7 @@ def sender_stats(
     """Write each sender's lines, words, longest word length and uses of the critical word."""
     parsed = read_tagged(spark, path)
     skipped = count_skipped(parsed, strict)
-    rows = write_table(stats.summarise(stats.measured(accepted(parsed), word)), output)
+    rows = write_table(stats.summarise(accepted(parsed), word=word), output)
     return Report(rows, {"senders": rows.count(), "skipped lines": skipped}, rows_to_show=20)
 
 

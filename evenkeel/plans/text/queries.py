@@ -19,19 +19,18 @@ def _messages(spark: SparkSession, tables: str) -> DataFrame:
 
 def sender_text_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Each sender's lines, words, longest word and uses of the critical word."""
-    return stats.summarise(stats.measured(_messages(spark, tables)))
+    return stats.summarise(_messages(spark, tables))
 
 
 def sender_text_stats_as_coded(spark: SparkSession, tables: str) -> DataFrame:
     """The statistics with untrimmed senders and empty words, for reconciling older results."""
-    messages = accepted(parse_tagged_untrimmed(_lines(spark, tables)))
-    return stats.summarise(stats.measured_untrimmed(messages))
+    return stats.summarise_untrimmed(accepted(parse_tagged_untrimmed(_lines(spark, tables))))
 
 
 def daily_text_stats(spark: SparkSession, tables: str) -> DataFrame:
     """The text statistics per day of sending; lines without a time share a null day."""
     dated = _messages(spark, tables).selectExpr("date(sent_at) AS sent_on", "body")
-    return stats.summarise(stats.measured(dated), ["sent_on"])
+    return stats.summarise(dated, ["sent_on"])
 
 
 def line_measures(spark: SparkSession, tables: str) -> DataFrame:

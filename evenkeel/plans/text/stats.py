@@ -3,17 +3,10 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import expressions
-from evenkeel.functions.strings import (
-    count_equal,
-    is_ascii,
-    longest_length,
-    split_words,
-    utf16_length,
-)
+from evenkeel.functions.strings import count_equal, longest_length, split_words, utf16_length
 from evenkeel.operators.custom import Fold, fold_by_key
 from evenkeel.sources.lines import accepted, rejected
 from evenkeel.sources.tables import write_table
@@ -33,31 +26,36 @@ def measured(messages: DataFrame, word: str = CRITICAL_WORD) -> DataFrame:
     return messages.withColumn("words", split_words("body")).withColumns(measures).drop("words")
 
 
-def measured_untrimmed(messages: DataFrame, word: str = CRITICAL_WORD) -> DataFrame:
-    """Add the ``MEASURES`` as a plain JVM split at single spaces yields them.
+def summarise(
+    messages: DataFrame, keys: Sequence[str] = ("sender",), word: str = CRITICAL_WORD
+) -> DataFrame:
+    """``n_lines`` and the ``MEASURES`` over all bodies of each key."""
+    pieces = messages.selectExpr(*keys, "posexplode(split(body, ' ')) AS (position, piece)")
+    return _summarise_pieces(pieces, keys, word, F.expr("piece != ''"), F.length("piece"))
+
+
+def summarise_untrimmed(
+    messages: DataFrame, keys: Sequence[str] = ("sender",), word: str = CRITICAL_WORD
+) -> DataFrame:
+    """The same figures as a plain JVM split at single spaces yields them.
 
     Empty pieces count as words unless they end the body, so a leading space adds one, and an
     empty body is one empty word. Lengths are in UTF-16 code units.
     """
-    pieces = F.expr("if(body != '' AND rtrim(body) = '', array(), split(rtrim(body), ' '))")
-    in_code_units = F.array_max(F.transform("words", utf16_length))
-    measures = {
-        "n_words": F.size("words").cast("bigint"),
-        "max_word_length": F.when(is_ascii("body"), longest_length("words")).otherwise(in_code_units),
-        "occurrences": count_equal("words", word).cast("bigint"),
-    }
-    return messages.withColumn("words", pieces).withColumns(measures).drop("words")
-
-
-def summarise(measures: DataFrame, keys: Sequence[str] = ("sender",)) -> DataFrame:
-    """Combine the measures of single lines per key."""
-    return measures.groupBy(*keys).agg(
-        *expressions(
-            "count(*) AS n_lines",
-            "sum(n_words) AS n_words",
-            "max(max_word_length) AS max_word_length",
-            "sum(occurrences) AS occurrences",
-        )
+    bodies = messages.selectExpr(*keys, "body = '' OR rtrim(body) != '' AS has_words", "body")
+    pieces = bodies.selectExpr("*", "posexplode(split(rtrim(body), ' ')) AS (position, piece)")
+    return _summarise_pieces(pieces, keys, word, F.col("has_words"), utf16_length("piece"))
+
+
+def _summarise_pieces(
+    pieces: DataFrame, keys: Sequence[str], word: str, is_word: Column, length: Column
+) -> DataFrame:
+    """Unlike array lambdas, this is compiled to one loop; the pieces are never shuffled."""
+    return pieces.groupBy(*keys).agg(
+        F.expr("count_if(position = 0) AS n_lines"),
+        F.count_if(is_word).alias("n_words"),
+        F.max(length).alias("max_word_length"),
+        F.count_if(F.col("piece") == word).alias("occurrences"),
     )
 
 

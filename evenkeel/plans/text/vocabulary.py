@@ -16,7 +16,7 @@ _TRAILING_PUNCTUATION = r"[,.](?<![,.]{2})[,.]*+(?= |\z)"
 
 def uses_per_sender(messages: DataFrame) -> DataFrame:
     """``n_uses`` per sender and word, without trailing commas and full stops, A to Z lowered."""
-    plain = ascii_lower(F.regexp_replace("body", _TRAILING_PUNCTUATION, ""))
+    plain = F.regexp_replace(ascii_lower("body"), _TRAILING_PUNCTUATION, "")
     words = messages.select("sender", F.explode(split_words(plain)).alias("word"))
     return value_counts(words, ["sender", "word"], "n_uses")
 

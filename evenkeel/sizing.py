@@ -37,6 +37,16 @@ def is_small(frame: DataFrame) -> bool:
     return input_bytes(frame) <= small_input_bytes(frame.sparkSession)
 
 
+def are_small_to_pair(left: DataFrame, right: DataFrame) -> bool:
+    """Whether two frames read so little that even pairing up a hot key's rows is affordable."""
+    return input_bytes(left) * input_bytes(right) <= (small_input_bytes(left.sparkSession) / 6) ** 2
+
+
+def is_plain_scan(frame: DataFrame) -> bool:
+    """Whether ``frame`` is a stored table as it is, with nothing to compute."""
+    return frame._jdf.queryExecution().analyzed().children().isEmpty()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether Spark's pessimistic estimate of the rows of ``frame`` allows a broadcast."""
     estimate = int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
@@ -48,3 +58,10 @@ def task_count(frame: DataFrame) -> int:
     spark = frame.sparkSession
     by_size = input_bytes(frame) // max(small_input_bytes(spark), 1)
     return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
+
+
+def sample_fraction(frame: DataFrame) -> float:
+    """The share of ``frame`` that makes a small input, but enough to meet every hot key."""
+    spark = frame.sparkSession
+    by_size = small_input_bytes(spark) / max(input_bytes(frame), 1)
+    return min(1.0, max(by_size, 1 / hot_key_rows(spark)))

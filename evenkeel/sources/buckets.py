@@ -32,7 +32,7 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets
 
 def stored_bucket() -> Column:
     """The number of the bucket that a row was read from, which Spark keeps in the file name."""
-    return F.regexp_extract("_metadata.file_name", r"_([0-9]+)\.", 1).cast("int")
+    return F.expr("int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))")
 
 
 def _catalog_name(path: str, key: str, buckets: int) -> str:

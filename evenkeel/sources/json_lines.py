@@ -58,30 +58,30 @@ def parse_json_objects(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame
 
 
 def json_field_types(lines: DataFrame) -> DataFrame:
-    """One row per valid line with ``fields``: its top-level ``(field_name, json_type)`` pairs.
+    """A row ``(field_name, json_type)`` for each top-level field of each valid line.
 
     A number is an ``integer`` or a ``float`` by its spelling. Of a repeated name, the last counts.
+    Every valid line also gives one row with a null name, by which the lines can be counted.
     """
     # Values are read as text, so every string gets an "s" in front to tell "1" from 1.
     marked = F.regexp_replace("line", _STRING_TOKEN, '"s$1"')
     objects = _parse_sealed(lines, marked, "map<string, string>").where(_IS_ONE_OBJECT)
-    entries = objects.selectExpr(
-        "map_entries(get(_parsed, 0)) AS entries", "map_keys(get(_parsed, 0)) AS names"
+    listed = objects.selectExpr(
+        "reverse(map_keys(get(_parsed, 0))) AS names",
+        "reverse(map_values(get(_parsed, 0))) AS texts",
+        "size(array_distinct(names)) = size(names) AS all_differ",
     )
-    return entries.selectExpr(
-        """transform(
-            if(size(array_distinct(names)) = size(names), entries,
-               filter(entries, (e, i) -> array_position(reverse(names), e.key) = size(names) - i)),
-            e -> struct(
-                substring(e.key, 2) AS field_name,
-                CASE WHEN e.value IS NULL THEN 'null'
-                     WHEN startswith(e.value, 's') THEN 'string'
-                     WHEN startswith(e.value, '[') THEN 'array'
-                     WHEN startswith(e.value, '{') THEN 'object'
-                     WHEN e.value IN ('true', 'false') THEN 'boolean'
-                     WHEN e.value RLIKE '^-?[0-9]+$' THEN 'integer'
-                     ELSE 'float' END AS json_type)
-        ) AS fields"""
+    fields = listed.selectExpr("*", "posexplode(array_append(names, NULL)) AS (i, name)")
+    last = fields.where("all_differ OR name IS NULL OR array_position(names, name) = i + 1")
+    return last.selectExpr("name", "get(texts, i) AS text").selectExpr(
+        "substring(name, 2) AS field_name",
+        """CASE WHEN text IS NULL THEN 'null'
+                WHEN startswith(text, 's') THEN 'string'
+                WHEN startswith(text, '[') THEN 'array'
+                WHEN startswith(text, '{') THEN 'object'
+                WHEN text IN ('true', 'false') THEN 'boolean'
+                WHEN text RLIKE '^-?[0-9]+$' THEN 'integer'
+                ELSE 'float' END AS json_type""",
     )
 
 

@@ -7,7 +7,8 @@ from evenkeel.sources.lines import read_lines
 TAG_MARK = "//"
 
 _BEFORE_MARK = f"substring_index(line, '{TAG_MARK}', 1)"
-_AFTER_MARK = f"substring(line, instr(line, '{TAG_MARK}') + {len(TAG_MARK)})"
+# Cutting bytes is a plain copy, while cutting characters would walk through the whole line.
+_AFTER_MARK = f"string(substring(binary(line), octet_length({_BEFORE_MARK}) + {len(TAG_MARK) + 1}))"
 _HAS_MARK = f"contains(line, '{TAG_MARK}')"
 
 

@@ -15,7 +15,7 @@ _HOURLY_SCHEMA = (
 
 def track_senders(lines: DataFrame, folder: str, interval: str | None = None) -> LiveTable:
     """Keep each sender's statistics current. A batch rewrites only the senders it has lines of."""
-    totals = stats.summarise(stats.measured(accepted(parse_tagged(lines))))
+    totals = stats.summarise(accepted(parse_tagged(lines)))
     schema = f"sender string, {stats.STATS_SCHEMA}"
     return upsert_stream(totals, folder, schema, ["sender"], interval)
 
@@ -24,6 +24,6 @@ def track_sender_hours(lines: DataFrame, folder: str, interval: str | None = Non
     """Keep each sender's counts per hour of ``sent_at`` current; a late line reopens its hour."""
     keys = ["sender", "hour_start"]
     timed = accepted(parse_tagged(lines.where("sent_at IS NOT NULL")))
-    measures = stats.measured(timed).withColumn("hour_start", hour_start("sent_at"))
-    totals = stats.summarise(measures, keys).drop("max_word_length")
+    hourly = timed.withColumn("hour_start", hour_start("sent_at"))
+    totals = stats.summarise(hourly, keys).drop("max_word_length")
     return upsert_stream(totals, folder, _HOURLY_SCHEMA, keys, interval)

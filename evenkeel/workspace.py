@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.sizing import is_small
+from evenkeel.sizing import is_plain_scan, is_small
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,7 +45,15 @@ def materialize(frame: DataFrame, purpose: str) -> DataFrame:
 
 def reusable(frame: DataFrame, purpose: str) -> DataFrame:
     """Prepare ``frame`` for being read several times: store it, unless recomputing is cheaper."""
-    return frame if is_small(frame) else materialize(frame, purpose)
+    return frame if is_plain_scan(frame) or is_small(frame) else materialize(frame, purpose)
+
+
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but the partitions and the order of their rows are kept."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(frame.sparkSession))
+    return frame.checkpoint()
 
 
 @contextmanager
