@@ -71,8 +71,8 @@ def skew_join(
 
     A key that is hot in several frames is cut into a grid, so its pairs are spread as well as its
     rows. ``lookups`` are further inputs known to have few rows per key, which need no sample.
-    Each input is shuffled at most once: with ``partitions``, all alike into that many parts. The
-    key columns must have the same types everywhere.
+    Each input is shuffled at most once: with ``partitions``, all alike into that many parts, or
+    into the session's number if that is higher. The keys must have the same types everywhere.
     """
     rows_per_split = math.isqrt(hot_key_rows(frames[0].sparkSession) * _PAIRS_PER_ROW)
     inputs, on = [*frames, *lookups], list(keys)

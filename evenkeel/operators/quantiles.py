@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.ordering import Running, Span, running
 from evenkeel.operators.slices import Slices
-from evenkeel.sizing import task_count
+from evenkeel.sizing import is_small, task_count
 from evenkeel.sources.records import from_records
 
 _MIN_THIN_SLICES = 1024
@@ -46,7 +46,7 @@ def exact_percentiles(frame: DataFrame, value: str, tie_breaker: str) -> DataFra
     tells rows of equal value apart. The rows are counted in many thin slices, and only the
     slices that hold a wanted rank are then shuffled and sorted.
     """
-    wanted = max(_MIN_THIN_SLICES, task_count(frame))
+    wanted = max(task_count(frame), 1 if is_small(frame) else _MIN_THIN_SLICES)
     slices = Slices.fit(frame, [], [value, tie_breaker], wanted, samples_per_slice=5)
     sliced = slices.assign(frame).select("_slice", value)
     sizes = sorted(sliced.groupBy("_slice").count().collect())

@@ -13,10 +13,10 @@ from tests.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone has daylight saving, on which no result may depend."""
+    """A local session that retries a task once, in a time zone on which no result may depend."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.checkpoint.dir", str(scratch / "shared"))
