@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from evenkeel import catalog
 from evenkeel.plans.report import Report
 from evenkeel.sources.tables import write_table
+from evenkeel.workspace import discard_scratch
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str = "") -> Report:
@@ -42,6 +43,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     except ValueError as error:
         print(f"evenkeel: {error}", file=sys.stderr)
         return 1
+    finally:
+        discard_scratch(spark)
     return 0
 
 

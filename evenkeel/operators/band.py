@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from evenkeel.operators.joins import lookup_join, skew_join
-from evenkeel.sizing import are_small_to_pair
+from evenkeel.sizing import are_small_to_pair, fits_broadcast, shuffle_partitions
 from evenkeel.workspace import materialize, reusable
 
 BLOCK = ("_level", "_cell", "_value")
@@ -148,7 +148,10 @@ class Band:
 
     def join_blocks(self, frame: DataFrame, value: str, blocks: DataFrame) -> DataFrame:
         """Join each row to the blocks that make up its band. ``blocks`` has few rows per block."""
-        probes = frame.selectExpr("*", f"inline({self._cover(value)})")
+        probes = self._with_covering_cells(frame, value)
+        if self.depth and not fits_broadcast(blocks):
+            # Spark's estimate ignores that the probes have multiplied, and might broadcast them.
+            blocks = blocks.hint("merge")
         joined = lookup_join(probes, blocks, ["_cell", "_level", *self.keys])
         return joined.where(f"_level != {_SINGLE_VALUE} OR {self.within(value, '_value')}")
 
@@ -177,37 +180,42 @@ class Band:
     def _ends(self, value: str, distance: float) -> tuple[str, str]:
         return self.cell(f"`{value}` - {distance!r}D"), self.cell(f"`{value}` + {distance!r}D")
 
-    def _cover(self, value: str) -> str:
-        """SQL for the array of ``(_level, _cell)`` that together hold a band exactly once."""
-        outer_low, outer_high = self._ends(value, self._reach)
-        low, high = self._ends(value, self.tolerance)
-        ends = f"array_union(sequence({outer_low}, {low}), sequence({high}, {outer_high}))"
-        parts = [_at_level(_SINGLE_VALUE, ends if self.depth else self.cells_in_reach(value))]
-
-        def inside(level: int) -> tuple[str, str]:
-            shift = level * _BITS_PER_LEVEL
-            return f"(shiftright({low}, {shift}) + 1)", f"(shiftright({high}, {shift}) - 1)"
-
-        siblings = 2**_BITS_PER_LEVEL
-        for level in range(self.depth):
-            first, last = inside(level)
-            wanted = f"c BETWEEN {first} AND {last}"
-            if level + 1 < self.depth:
-                parent = f"shiftright(c, {_BITS_PER_LEVEL})"
-                wanted += " AND {} NOT BETWEEN {} AND {}".format(parent, *inside(level + 1))
-                near_ends = (
-                    f"array_union(sequence({first}, {first} + {siblings}), "
-                    f"sequence({last} - {siblings}, {last}))"
-                )
-            else:
-                near_ends = f"sequence({first}, {last})"
-            parts.append(_at_level(level, f"filter({near_ends}, c -> {wanted})"))
-        return f"concat({', '.join(parts)})"
+    def _with_covering_cells(self, frame: DataFrame, value: str) -> DataFrame:
+        """A row for each ``(_level, _cell)`` of those that together hold a band exactly once."""
+        if not self.depth:
+            cells = f"explode({self.cells_in_reach(value)}) AS _cell"
+            return frame.selectExpr("*", f"{_SINGLE_VALUE} AS _level", cells)
+
+        # Adaptive execution sizes tasks by their input, and these rows are about to multiply.
+        spread = frame.repartition(shuffle_partitions(frame.sparkSession), *self.keys, value)
+        ends = (*self._ends(value, self.tolerance), *self._ends(value, self._reach))
+        names = ("_low", "_high", "_outer_low", "_outer_high")
+        bounded = spread.selectExpr("*", *(f"{end} AS {name}" for end, name in zip(ends, names)))
+        levels = bounded.selectExpr(
+            "*", f"explode(sequence({_SINGLE_VALUE}, {self.depth - 1})) AS _level"
+        )
+        # On each level, the cells strictly between the two ends, less those of the next level.
+        bits = _BITS_PER_LEVEL
+        inside = levels.selectExpr(
+            "*",
+            f"shiftright(_low, _level * {bits}) + 1 AS _first",
+            f"shiftright(_high, _level * {bits}) - 1 AS _last",
+            f"shiftleft(shiftright(_first - 1, {bits}) + 1, {bits}) AS _first_coarser",
+            f"shiftleft(shiftright(_last + 1, {bits}), {bits}) - 1 AS _last_coarser",
+        )
+        runs = inside.selectExpr(
+            "*",
+            f"""explode(CASE
+                WHEN _level = {_SINGLE_VALUE}
+                THEN array(array(_outer_low, _low), array(greatest(_high, _low + 1), _outer_high))
+                WHEN _level < {self.depth - 1} AND _first_coarser <= _last_coarser
+                THEN array(array(_first, _first_coarser - 1), array(_last_coarser + 1, _last))
+                ELSE array(array(_first, _last)) END) AS _run""",
+        )
+        return runs.where("_run[0] <= _run[1]").selectExpr(
+            *frame.columns, "_level", "explode(sequence(_run[0], _run[1])) AS _cell"
+        )
 
 
 def _block(level: int, cell: str, value: str) -> str:
     return f"struct({level} AS _level, {cell} AS _cell, {value} AS _value)"
-
-
-def _at_level(level: int, cells: str) -> str:
-    return f"transform({cells}, c -> struct({level} AS _level, c AS _cell))"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import lookup_join
+from evenkeel.sources.tables import write_table
 
 _IDS_PER_WORD = 5
 _BITS_PER_ID = 6
@@ -35,8 +36,7 @@ class BloomTable:
         words = marks.groupBy("word_no").agg(F.expr("bit_or(mask) AS bits"))
         files = words.repartition(n_words // _WORDS_PER_FILE + 1, "word_no")
         stored = files.sortWithinPartitions("word_no").selectExpr("*", f"{n_words}L AS n_words")
-        stored.write.mode("overwrite").parquet(path)
-        return cls(frame.sparkSession.read.schema(_SCHEMA).parquet(path), n_words)
+        return cls(write_table(stored, path), n_words)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "BloomTable":

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,59 +23,51 @@ def sigma_clip(
     ``sigmas`` population standard deviations plus ``slack``. Keys and values must not be null.
 
     Equal values are counted first. A key with few distinct values then runs all its passes
-    inside one row. A key with many runs each pass as a Spark job.
+    inside one task. A key with many runs each pass as a Spark job.
     """
     if sigmas < 1 or slack < 0:
         raise ValueError("need sigmas >= 1 and slack >= 0, or every value could be dropped")
     counts = value_counts(frame.selectExpr(*keys, f"`{value}` AS x"), [*keys, "x"])
     if is_small(frame):
-        return _clip_within_rows(counts, keys, sigmas, slack)
+        return _clip_within_tasks(counts, keys, sigmas, slack)
 
     counts = materialize(counts, "value-counts")
     sizes = value_counts(counts, keys, "n_values")
     large = sizes.where(f"n_values > {hot_key_rows(frame.sparkSession)}").select(*keys)
     if large.isEmpty():
-        return _clip_within_rows(counts, keys, sigmas, slack)
+        return _clip_within_tasks(counts, keys, sigmas, slack)
     large = materialize(large, "large-keys")
     of_small_keys = lookup_join(counts, large, keys, "left_anti")
     of_large_keys = materialize(lookup_join(counts, large, keys, "left_semi"), "value-counts")
-    return _clip_within_rows(of_small_keys, keys, sigmas, slack).unionByName(
+    return _clip_within_tasks(of_small_keys, keys, sigmas, slack).unionByName(
         _clip_across_tasks(of_large_keys, keys, sigmas, slack)
     )
 
 
-def _clip_within_rows(
+def _clip_within_tasks(
     counts: DataFrame, keys: Sequence[str], sigmas: float, slack: float
 ) -> DataFrame:
-    def weight(values: str) -> str:
-        return f"aggregate({values}, 0L, (s, v) -> s + v.n)"
+    """Each key is one row with its counted values; a batch of keys is clipped side by side."""
 
-    # Welford's update gives the mean and the squared deviations in one stable sweep.
-    one_pass = f"""aggregate(
-        state.kept,
-        (0D AS n, 0D AS mean, 0D AS squares),
-        (m, v) -> (
-            m.n + v.n AS n,
-            m.mean + (v.x - m.mean) * (v.n / (m.n + v.n)) AS mean,
-            m.squares + (m.n * v.n / (m.n + v.n)) * (v.x - m.mean) * (v.x - m.mean) AS squares),
-        m -> filter(state.kept,
-                    v -> abs(v.x - m.mean) <= {sigmas!r}D * sqrt(m.squares / m.n) + {slack!r}D))"""
-    # Every pass but the last drops a distinct value, so one pass per value is always enough.
-    all_passes = f"""aggregate(
-        seen,
-        (seen AS kept, -1 AS size_before),
-        (state, unused) -> if(size(state.kept) = state.size_before, state,
-                              ({one_pass} AS kept, size(state.kept) AS size_before)),
-        state -> state.kept)"""
-    listed = counts.groupBy(*keys).agg(
-        *expressions("sort_array(collect_list(struct(x, n))) AS seen", "sum(n) AS n_all")
-    )
-    return listed.selectExpr(*keys, "n_all", f"{all_passes} AS kept").selectExpr(
-        *keys,
-        f"{weight('kept')} AS n_kept",
-        f"n_all - {weight('kept')} AS n_dropped",
-        f"aggregate(kept, 0D, (s, v) -> s + v.x * v.n) / {weight('kept')} AS mean",
-    )
+    @F.arrow_udf("n_kept bigint, n_dropped bigint, mean double")
+    def clip(lists: pa.Array) -> pa.Array:
+        entries, size = lists.flatten(), len(lists)
+        key = lists.value_parent_indices().to_numpy()
+        x, n = entries.field("x").to_numpy(), entries.field("n").to_numpy()
+        n_all = np.bincount(key, n, size)
+        while True:
+            n_kept = np.bincount(key, n, size)
+            mean = np.bincount(key, n * x, size) / n_kept
+            distance = np.abs(x - mean[key])
+            deviation = np.sqrt(np.bincount(key, n * distance**2, size) / n_kept)
+            dropped = distance > (sigmas * deviation + slack)[key]
+            if not dropped.any():
+                columns = [n_kept.astype(np.int64), (n_all - n_kept).astype(np.int64), mean]
+                return pa.StructArray.from_arrays(columns, ["n_kept", "n_dropped", "mean"])
+            key, x, n = key[~dropped], x[~dropped], n[~dropped]
+
+    listed = counts.groupBy(*keys).agg(F.expr("collect_list(struct(x, n)) AS counted"))
+    return listed.select(*keys, clip("counted").alias("result")).select(*keys, "result.*")
 
 
 def _clip_across_tasks(
@@ -81,32 +75,24 @@ def _clip_across_tasks(
 ) -> DataFrame:
     """The kept values of a key always form an interval, so a pass only has to narrow that."""
     whole = counts.groupBy(*keys).agg(
-        *expressions(
-            "sum(n) AS n_all", "sum(x * n) / sum(n) AS mean", "min(x) AS low", "max(x) AS high"
-        )
+        *expressions("sum(n) AS n_all", "min(x) AS low", "max(x) AS high")
     )
-    state = materialize(whole, "clip-bounds")
+    bounds = materialize(whole, "clip-bounds")
     while True:
-        kept = lookup_join(counts, state, keys).where("x BETWEEN low AND high")
-        means = kept.groupBy(*keys).agg(F.expr("sum(x * n) / sum(n) AS kept_mean"))
+        kept = lookup_join(counts, bounds, keys).where("x BETWEEN low AND high")
+        means = kept.groupBy(*keys).agg(F.expr("sum(x * n) / sum(n) AS mean"))
         centred = lookup_join(kept, materialize(means, "clip-means"), keys)
-        moments = centred.groupBy(*keys, "n_all", "kept_mean").agg(
+        moments = centred.groupBy(*keys, "n_all", "mean").agg(
             *expressions(
                 "sum(n) AS n_kept",
-                "min(x) AS least_kept",
-                "max(x) AS most_kept",
-                f"{sigmas!r}D * sqrt(sum(n * pow(x - kept_mean, 2)) / sum(n)) + {slack!r}D AS reach",
+                "min(x) AS low",
+                "max(x) AS high",
+                f"{sigmas!r}D * sqrt(sum(n * pow(x - mean, 2)) / sum(n)) + {slack!r}D AS reach",
             )
         )
-        narrowed = moments.selectExpr(
-            *keys,
-            "n_all",
-            "n_kept",
-            "kept_mean AS mean",
-            "greatest(least_kept, kept_mean - reach) AS low",
-            "least(most_kept, kept_mean + reach) AS high",
-            "least_kept < kept_mean - reach OR most_kept > kept_mean + reach AS drops",
-        )
-        state = materialize(narrowed, "clip-bounds")
-        if state.where("drops").isEmpty():
+        state = materialize(moments, "clip-moments")
+        if state.where("low < mean - reach OR high > mean + reach").isEmpty():
             return state.selectExpr(*keys, "n_kept", "n_all - n_kept AS n_dropped", "mean")
+        bounds = state.selectExpr(
+            *keys, "n_all", "greatest(low, mean - reach) AS low", "least(high, mean + reach) AS high"
+        )

@@ -21,7 +21,8 @@ _MAX_HOT_KEYS = 1000
 _SAMPLES_PER_HOT_KEY = 30
 # Emitting a joined pair costs far less than shuffling and sorting a row.
 _PAIRS_PER_ROW = 100
-_SALTED_TYPES = ("bigint", "double", "string")
+# Doubles are left out of a salt, since a retried task may add up a sum in another order.
+_SALTED_TYPES = ("bigint", "string")
 
 
 def hot_key_splits(frame: DataFrame, keys: Sequence[str], rows_per_split: int) -> dict[int, int]:

@@ -70,7 +70,8 @@ def running(
     if keys and is_small(frame):
         return frame.withColumns(_window_columns(keys, order, measures))
 
-    slices = Slices.fit(sample_from or frame, keys, order, task_count(frame))
+    sampled = frame if sample_from is None else sample_from
+    slices = Slices.fit(sampled, keys, order, task_count(frame))
     group = ["_key", *keys]
     sliced = slices.assign(frame).repartitionById(slices.count, "_slice")
     local = sliced.withColumns(_window_columns([*group, "_slice"], order, measures))

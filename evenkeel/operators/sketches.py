@@ -1,6 +1,7 @@
 """Estimates from mergeable sketches, whose size does not grow with the number of rows."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from evenkeel.functions.columns import ColumnOrName, expressions
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
+# A KLL sketch of this size is off by under 0.04% of the ranks in 99 of 100 cases.
+_QUANTILE_SKETCH_SIZE = 8192
 # A frequent-items sketch that tracks m items miscounts by at most this many times n / m.
 _MISCOUNT_FACTOR = 3.5
 _MERGE_GROUPS = 256
@@ -19,27 +22,49 @@ def distinct_sketch(column: ColumnOrName) -> Column:
     return F.hll_sketch_agg(column, _DISTINCT_SKETCH_BITS)
 
 
+def estimated_quantiles(frame: DataFrame, column: str, shares: Sequence[float]) -> DataFrame:
+    """One row with ``quantiles``: a value of the column near each share of its ranks.
+
+    The error in rank stays well within 0.1% of the rows. An empty column gives no row.
+    """
+    merged = _sketch_of_all(
+        frame,
+        column,
+        f"kll_sketch_agg_double(value, {_QUANTILE_SKETCH_SIZE})",
+        f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})",
+    )
+    ranks = ", ".join(f"{share!r}D" for share in shares)
+    return merged.selectExpr(f"kll_sketch_get_quantile_double(sketch, array({ranks})) AS quantiles")
+
+
 def frequent_values(frame: DataFrame, column: str, share: float, error: float) -> DataFrame:
     """The non-null values that fill at least ``share`` of the column, with estimated ``n_rows``.
 
     Estimates are off by at most ``error`` of all rows. No value at or above the share is missed,
-    and none below ``share - 2 * error`` is reported. Only sketches are shuffled, and they are
-    merged in two steps so that no task receives those of all the others.
+    and none below ``share - 2 * error`` is reported.
     """
     if not 0 < 2 * error < share <= 1:
         raise ValueError("need 0 < 2 * error < share <= 1")
     tracked = math.ceil(_MISCOUNT_FACTOR / error)
     most = math.ceil(1 / (share - 2 * error))
-    values = frame.where(F.isnotnull(column)).selectExpr(
-        f"`{column}` AS value", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
-    )
-    partial = values.groupBy("merge_group").agg(
-        *expressions(f"approx_top_k_accumulate(value, {tracked}) AS sketch", "count(*) AS n")
-    )
-    # Grouping by a constant gives no row for an empty input, where there is no sketch to read.
-    merged = partial.groupBy(F.lit("all")).agg(
-        *expressions(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n) AS n")
+    merged = _sketch_of_all(
+        frame,
+        column,
+        f"approx_top_k_accumulate(value, {tracked})",
+        f"approx_top_k_combine(sketch, {tracked})",
     )
     estimates = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most}))")
     frequent = estimates.where(f"count >= n * {share - error!r}D")
     return frequent.selectExpr(f"item AS `{column}`", "count AS n_rows")
+
+
+def _sketch_of_all(frame: DataFrame, column: str, build: str, merge: str) -> DataFrame:
+    """The ``sketch`` and the count ``n`` of all non-null values, or no row if there are none.
+
+    Sketches are merged in two steps, so that no task receives those of all the others.
+    """
+    values = frame.where(F.isnotnull(column)).selectExpr(
+        f"`{column}` AS value", f"spark_partition_id() % {_MERGE_GROUPS} AS merge_group"
+    )
+    partial = values.groupBy("merge_group").agg(*expressions(f"{build} AS sketch", "count(*) AS n"))
+    return partial.groupBy(F.lit("all")).agg(*expressions(f"{merge} AS sketch", "sum(n) AS n"))

@@ -5,7 +5,6 @@ which row is where. Here the cuts are sampled once and become constants of the p
 is a pure function of the row. The sample decides only how even the slices are.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,7 +15,8 @@ from pyspark.sql.types import ArrayType
 from evenkeel.functions.columns import evaluate_once
 from evenkeel.sizing import sample_fraction
 
-MAX_SLICES = 20_000
+_MAX_SLICES = 20_000
+_MAX_SAMPLES = 500_000
 
 
 @dataclass(frozen=True)
@@ -41,20 +41,20 @@ class Slices:
         samples_per_slice: int = 100,
     ) -> "Slices":
         """Choose up to ``wanted`` slices from a sample of bounded size."""
-        wanted = min(wanted, MAX_SLICES)
+        wanted = min(wanted, _MAX_SLICES)
         position = F.struct(F.xxhash64(F.lit(0), *keys).alias("_key"), *order)
-        positions = frame.sample(sample_fraction(frame), seed=1).select(position.alias("at"))
-        trimmed = positions.orderBy(F.rand(2)).limit(wanted * samples_per_slice)
-        sample = trimmed.orderBy("at").selectExpr("at._key", "to_json(at)").collect()
-        step = max(1, math.ceil(len(sample) / wanted))
-        chosen = sample[step::step]
+        sample = frame.sample(sample_fraction(frame), seed=1).select(position.alias("at"))
+        trimmed = sample.orderBy(F.rand(2)).limit(min(wanted * samples_per_slice, _MAX_SAMPLES))
+        chosen = trimmed.selectExpr("sort_array(collect_list(at)) AS sorted").selectExpr(
+            f"filter(sorted, (at, i) -> i > 0 AND i % ceil(size(sorted) / {wanted}) = 0) AS cuts"
+        )
+        # A leading null lets cut n start slice n.
+        as_json, key_hashes = chosen.selectExpr("to_json(array_prepend(cuts, NULL))", "cuts._key").first()
 
-        # A leading null lets cut n start slice n. JSON shortens timestamps, which may swap two
-        # cuts, so they are sorted again; any ascending cuts will do.
-        as_json = F.lit("[" + ",".join(["null", *(text for _, text in chosen)]) + "]")
-        shape = positions.schema["at"].dataType.toNullable()
-        cuts = F.sort_array(F.from_json(as_json, ArrayType(shape)))
-        return cls(len(chosen) + 1, position.cast(shape), cuts, frozenset(key for key, _ in chosen))
+        # JSON shortens timestamps, which may swap two cuts. Any ascending cuts will do.
+        shape = sample.schema["at"].dataType.toNullable()
+        cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(shape)))
+        return cls(len(key_hashes) + 1, position.cast(shape), cuts, frozenset(key_hashes))
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add the hash ``_key`` and, by an unrolled binary search, the number ``_slice``."""

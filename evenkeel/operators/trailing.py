@@ -32,11 +32,15 @@ def trailing_totals(
     the start of the next. Both parts are running sums. Nothing is subtracted, so an enormous
     amount outside a window cannot blur the window's total.
     """
+    # At one instant, events have negative turns and so come before the probes. Rows that differ
+    # in any column take different turns, which lets a crowded instant be divided between tasks.
     happened = events.selectExpr(
-        *keys, f"`{time}` AS _at", "false AS _is_probe", f"`{amount}` AS _amount"
+        *keys, f"`{time}` AS _at", "~shiftrightunsigned(hash(*), 1) AS _turn", f"`{amount}` AS _amount"
     )
     ends = f"(`{time}` AS _at, true AS _is_end), (`{time}` - {length:d}L AS _at, false AS _is_end)"
-    asked = probes.selectExpr("*", "true AS _is_probe", f"inline(array({ends}))").drop(time)
+    asked = probes.selectExpr(
+        f"* EXCEPT (`{time}`)", "shiftrightunsigned(hash(*), 1) AS _turn", f"inline(array({ends}))"
+    )
     timeline = stack([asked, happened]).withColumn("_period", period_number(F.col("_at"), length))
     one = F.expr("int(_amount IS NOT NULL)")
     sums = {
@@ -45,7 +49,7 @@ def trailing_totals(
         "_n_to_come": Running("sum", one, Span.ONWARD),
         "_total_to_come": Running("sum", "_amount", Span.ONWARD),
     }
-    answered = running(timeline, [*keys, "_period"], ["_at", "_is_probe"], sums).where("_is_probe")
+    answered = running(timeline, [*keys, "_period"], ["_at", "_turn"], sums).where("_turn >= 0")
     return answered.selectExpr(
         *(f"`{name}`" for name in probes.columns if name != time),
         "if(_is_end, _n_so_far, _n_to_come) AS n",

@@ -129,7 +129,7 @@ def recent_prices(laptops: DataFrame, offers: DataFrame, hours: int = 720) -> Da
     dated = priced(configured(offers)).where("listed_at IS NOT NULL")
     parts = trailing_band_totals(
         stock.select("row_id", *CONFIGURATION, epoch_micros("stocked_at").alias("time")),
-        dated.select(*CONFIGURATION, "sale_price", epoch_micros("listed_at").alias("time")),
+        dated.withColumn("time", epoch_micros("listed_at")).drop("listed_at"),
         Band(MODEL, SPEED_TOLERANCE),
         value="proc_speed",
         time="time",

@@ -7,6 +7,7 @@ from evenkeel.operators.band import band_self_join
 from evenkeel.operators.custom import reduce_rows
 from evenkeel.operators.ordering import number_rows
 from evenkeel.operators.quantiles import exact_percentiles
+from evenkeel.operators.sketches import estimated_quantiles
 from evenkeel.operators.topk import bottom_k, bottom_k_distinct, first_k_per_key
 from evenkeel.sources.delimited import parse_delimited, write_delimited
 from evenkeel.workspace import checkpointed, reusable
@@ -70,13 +71,10 @@ def percentiles(readings: DataFrame) -> DataFrame:
     return exact_percentiles(values, "metric_value", "line_id")
 
 
-def estimated_percentiles(readings: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """The percentiles 1 to 99 in one pass, each off by at most ``rank_error`` of all ranks."""
-    shares = ", ".join(f"{pct / 100}D" for pct in range(1, 100))
-    estimates = readings.selectExpr(
-        f"percentile_approx(metric_value, array({shares}), {round(1 / rank_error)}) AS estimates"
-    )
-    return estimates.selectExpr("posexplode(estimates)").selectExpr(
+def estimated_percentiles(readings: DataFrame) -> DataFrame:
+    """The percentiles 1 to 99 of all values, from a sketch built in one pass."""
+    estimates = estimated_quantiles(readings, "metric_value", [pct / 100 for pct in range(1, 100)])
+    return estimates.selectExpr("posexplode(quantiles)").selectExpr(
         "pos + 1 AS pct", "col AS metric_value"
     )
 

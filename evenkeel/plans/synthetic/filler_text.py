@@ -1,6 +1,6 @@
 """Filler text in sentences, with an exact total number of words."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.draws import Draws
@@ -57,21 +57,14 @@ def _line_length(n_words: int, n_lines: int, seed: int) -> Column:
 
 def _into_sentences(lines: DataFrame, draws: Draws) -> DataFrame:
     """One row per sentence, with the words of the line before its ``start`` and its ``length``."""
-    n_words = F.col("n_words")
-
-    def end_of(start: Column) -> Column:
-        drawn = draws.integer("sentence length", SHORTEST_SENTENCE, LONGEST_SENTENCE + 1, start)
-        return F.least(n_words, start + drawn.cast("int"))
-
-    def add_sentence(marks: Column, _: Column) -> Column:
-        start = F.element_at(marks, -1)
-        return F.when(start < n_words, F.array_append(marks, end_of(start))).otherwise(marks)
-
-    enough_turns = F.expr(f"sequence(0, n_words div {SHORTEST_SENTENCE})")
-    marks = F.aggregate(enough_turns, F.expr("array(0)"), add_sentence)
-    starts = lines.withColumn("start", F.explode(marks)).where("start < n_words")
-    start = F.col("start")
-    return starts.select("row_no", "start", (end_of(start) - start).alias("length"))
+    enough = f"explode(sequence(0, (n_words - 1) div {SHORTEST_SENTENCE})) AS turn"
+    drawn = draws.integer("sentence length", SHORTEST_SENTENCE, LONGEST_SENTENCE + 1, "turn")
+    so_far = Window.partitionBy("row_no").orderBy("turn").rowsBetween(Window.unboundedPreceding, 0)
+    turns = lines.selectExpr("*", enough).withColumn("drawn", drawn)
+    starts = turns.withColumn("start", F.sum("drawn").over(so_far) - F.col("drawn"))
+    return starts.where("start < n_words").selectExpr(
+        "row_no", "start", "least(drawn, n_words - start) AS length"
+    )
 
 
 def _worded(sentences: DataFrame, vocabulary: Choices, seed: int) -> DataFrame:

@@ -12,8 +12,8 @@ HOT_KEY_ROWS = "spark.evenkeel.hotKeyRows"
 
 
 def small_input_bytes(spark: SparkSession) -> int:
-    """The size on disk up to which data takes the plain plan and may be broadcast."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(8 * 1024 * 1024)))
+    """The size on disk up to which an input takes the plain plan."""
+    return int(spark.conf.get(SMALL_INPUT_BYTES, str(4 * 1024 * 1024)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -39,7 +39,7 @@ def is_small(frame: DataFrame) -> bool:
 
 def are_small_to_pair(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames read so little that even pairing up a hot key's rows is affordable."""
-    return input_bytes(left) * input_bytes(right) <= (small_input_bytes(left.sparkSession) / 6) ** 2
+    return input_bytes(left) * input_bytes(right) <= (small_input_bytes(left.sparkSession) / 3) ** 2
 
 
 def is_plain_scan(frame: DataFrame) -> bool:
@@ -48,9 +48,9 @@ def is_plain_scan(frame: DataFrame) -> bool:
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's pessimistic estimate of the rows of ``frame`` allows a broadcast."""
+    """Whether the estimated size of ``frame`` is within the session's limit for a broadcast."""
     estimate = int(frame._jdf.queryExecution().analyzed().stats().sizeInBytes())
-    return estimate <= small_input_bytes(frame.sparkSession)
+    return estimate <= frame.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def task_count(frame: DataFrame) -> int:

@@ -5,6 +5,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.sources.output import replacing
+
 
 def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     """Replace the table at ``path`` with ``frame`` in buckets of ``key``, and return it.
@@ -13,8 +15,7 @@ def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> DataF
     as many tasks as hold its rows.
     """
     name = _catalog_name(path, key, buckets)
-    writer = frame.write.bucketBy(buckets, key).sortBy(key)
-    writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+    replacing(frame, path).bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=path)
     return frame.sparkSession.table(name)
 
 

@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.sources.output import replacing
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -19,8 +21,7 @@ _ROWS_PER_FILE = 5_000_000
 
 def write_csv(records: DataFrame, path: str) -> None:
     """Replace the CSV files at ``path``. Null is an empty field and the empty string is ``""``."""
-    writer = records.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.csv(path, **_DIALECT)
+    replacing(records, path).option("maxRecordsPerFile", _ROWS_PER_FILE).csv(path, **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from evenkeel.functions.columns import evaluate_once
 from evenkeel.sources.lines import write_lines
+from evenkeel.sources.output import replacing
 from evenkeel.workspace import scratch_path
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -101,7 +102,7 @@ def write_json(records: DataFrame, path: str) -> DataFrame:
 
     Rows keep their order, and null fields are written out rather than left off.
     """
-    records.write.mode("overwrite").json(path, ignoreNullFields=False)
+    replacing(records, path).json(path, ignoreNullFields=False)
     return records.sparkSession.read.json(path, records.schema)
 
 
@@ -120,7 +121,7 @@ def infer_table(lines: DataFrame, path: str) -> DataFrame:
     if not schema.fields:
         return spark.read.text(valid_lines).select()
     renamed = inferred.select(F.struct("*").cast(schema).alias("record")).select("record.*")
-    renamed.write.mode("overwrite").parquet(path)
+    replacing(renamed, path).parquet(path)
     return spark.read.schema(schema).parquet(path)
 
 

@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from evenkeel.sources.output import replacing
+from evenkeel.workspace import hadoop_path
+
 DELETED = "_deleted"
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -59,16 +63,15 @@ class KeyedTable:
         rows, kind = changes.to(self._fields().add(DELETED, "boolean")), "changes"
         if len(live) >= self.snapshot_every:
             rows, kind = self._newest_rows({**self._read_versions(live), version: rows}), "snapshot"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(f"{self.path}/{version:010d}-{kind}")
+        folder = f"{self.path}/{version:010d}-{kind}"
+        replacing(rows, folder).option(_WRITE_SUCCESS_MARKER, "true").parquet(folder)
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
     def _live_folders(self) -> dict[int, str]:
         """The committed folders from the newest snapshot on, by version."""
-        markers = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/*/_SUCCESS")
-        file_system = markers.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/_SUCCESS")
         names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or ())
         live = {}
         for name in sorted(names):

@@ -6,6 +6,8 @@ happens to bad lines is the caller's choice: skip them, count them, set them asi
 
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.sources.output import replacing
+
 _QUOTED_CHARACTERS = 200
 
 
@@ -20,7 +22,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Replace the text files at ``path`` with the column ``line``."""
-    lines.select("line").write.mode("overwrite").text(path)
+    replacing(lines.select("line"), path).text(path)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

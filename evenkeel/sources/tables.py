@@ -7,6 +7,7 @@ is declared here, which spares a Spark job for inferring it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.sources.output import replacing
 from evenkeel.workspace import materialize
 
 SCHEMAS = {
@@ -48,7 +49,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
-    frame.write.mode("overwrite").parquet(path)
+    replacing(frame, path).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

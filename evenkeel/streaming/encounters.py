@@ -15,7 +15,6 @@ from evenkeel.operators.cogroup import stack
 from evenkeel.plans.encounters.distances import valid_readings
 from evenkeel.sources.keyed_table import DELETED, KeyedTable
 from evenkeel.streaming.runtime import LiveTable, upsert_stream
-from evenkeel.workspace import materialize
 
 GAP_MINUTES = 30
 _KEYS = ["person_id", "started_at"]
@@ -36,8 +35,7 @@ def track_sessions(
     def changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
         spans = _slot_spans(batch, gap_minutes).withColumn("is_stored", F.lit(False))
         if table.latest_version() >= 0:
-            spans = materialize(spans, "new-spans")
-            stored = table.read().join(spans.select("person_id").distinct(), "person_id", "semi")
+            stored = table.read().join(batch.select("person_id").distinct(), "person_id", "semi")
             spans = stack([spans, stored.withColumn("is_stored", F.lit(True))])
         return _changed_sessions(spans, gap_minutes)
 

@@ -1,9 +1,11 @@
-"""The job that runs a stream."""
+"""Jobs that run a stream. Each ends once it has caught up, unless it is given an interval."""
 
 from pyspark.sql import SparkSession
 
 from evenkeel.plans.report import Report
+from evenkeel.streaming import metrics, text
 from evenkeel.streaming.feeds import start_feed
+from evenkeel.streaming.runtime import stream_lines
 
 
 def stream(
@@ -14,6 +16,18 @@ def stream(
     interval: str = "",
     files_per_batch: int = 0,
 ) -> Report:
-    """Start or resume a feed; it ends once caught up, unless given an interval like '1 minute'."""
+    """Start or resume a feed on the Parquet files that arrive in a folder of tables."""
     rows = start_feed(spark, feed, tables, folder, interval, files_per_batch).final()
     return Report(rows, rows_to_show=20)
+
+
+def watch_text(spark: SparkSession, arrivals: str, folder: str, interval: str = "") -> Report:
+    """Start or resume the sender statistics of the tagged text files that arrive in a folder."""
+    rows = text.track_senders(stream_lines(spark, arrivals), folder, interval).final()
+    return Report(rows, rows_to_show=20)
+
+
+def watch_metrics(spark: SparkSession, arrivals: str, folder: str, interval: str = "") -> Report:
+    """Start or resume the list of the smallest readings in the files that arrive in a folder."""
+    rows = metrics.track_best(stream_lines(spark, arrivals), folder, interval).final()
+    return Report(rows.orderBy("place"), rows_to_show=20)

@@ -2,44 +2,51 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from evenkeel.streaming.feeds import start_feed
+from evenkeel.sources.tables import read_table
+from evenkeel.streaming import encounters, exams, laptops, metrics, text
+from evenkeel.streaming.runtime import stream_table
 from evenkeel.workspace import scratch_path
 
 
-def _caught_up(spark: SparkSession, tables: str, feed: str) -> DataFrame:
-    return start_feed(spark, feed, tables, scratch_path(spark, feed)).final()
-
-
 def stream_sender_text_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Each sender's text statistics, updated batch by batch."""
-    return _caught_up(spark, tables, "sender-stats")
+    lines = stream_table(spark, tables, "text_lines")
+    return text.track_senders(lines, scratch_path(spark, "sender-stats")).final()
 
 
 def stream_sender_hourly_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Each sender's lines, words and uses of the critical word per hour of sending."""
-    return _caught_up(spark, tables, "sender-hours")
+    lines = stream_table(spark, tables, "text_lines")
+    return text.track_sender_hours(lines, scratch_path(spark, "sender-hours")).final()
 
 
 def stream_best_metrics(spark: SparkSession, tables: str) -> DataFrame:
     """The ten smallest readings, published anew after each batch."""
-    return _caught_up(spark, tables, "best-metrics")
+    lines = stream_table(spark, tables, "metric_lines")
+    return metrics.track_best(lines, scratch_path(spark, "best-metrics")).final()
 
 
 def stream_exam_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each candidate's verdict and latest address, from separate streams of both."""
-    return _caught_up(spark, tables, "verdicts")
+    scores = stream_table(spark, tables, "exam_scores")
+    emails = stream_table(spark, tables, "exam_emails")
+    return exams.track_verdicts(scores, emails, scratch_path(spark, "verdicts")).final()
 
 
 def stream_distinct_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each pair of an id and a score, passed on exactly once."""
-    return _caught_up(spark, tables, "distinct-scores")
+    scores = stream_table(spark, tables, "exam_scores")
+    return exams.pass_on_new_scores(scores, scratch_path(spark, "distinct-scores")).final()
 
 
 def stream_similar_avg_price(spark: SparkSession, tables: str) -> DataFrame:
     """Each stocked laptop's mean similar price over the offers received."""
-    return _caught_up(spark, tables, "laptop-prices")
+    stock = read_table(spark, tables, "laptops")
+    offers = stream_table(spark, tables, "laptop_offers")
+    return laptops.track_prices(stock, offers, scratch_path(spark, "laptop-prices")).final()
 
 
 def stream_encounter_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """Each person's episodes of contact, with the closest approach of each."""
-    return _caught_up(spark, tables, "encounter-sessions")
+    readings = stream_table(spark, tables, "encounters")
+    return encounters.track_sessions(readings, scratch_path(spark, "sessions")).final()

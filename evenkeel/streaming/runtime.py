@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from evenkeel.sources.keyed_table import KeyedTable
 from evenkeel.sources.tables import SCHEMAS, table_path
@@ -32,17 +32,25 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The present and future Parquet files of a table, as a stream with its declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only as the match of a pattern, so the name is made into one.
-    return reader.parquet(re.sub(r"(.)\Z", r"[\1]", table_path(folder, name)))
+    pattern = re.sub(r"(.)\Z", r"[\1]", table_path(folder, name))
+    return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(pattern)
+
+
+def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The present and future text files in a folder, as a stream with the column ``line``."""
+    return _reader(spark, files_per_batch).text(folder).withColumnRenamed("value", "line")
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs a batch every ``interval``, or without one until it has caught up."""
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
 
 
 def upsert_stream(

@@ -5,10 +5,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sizing import is_plain_scan, is_small
 
+_PROCESS_ID = uuid.uuid4().hex
+_own_folders: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -26,9 +30,23 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing has used yet, in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/evenkeel-{application}/{purpose}-{uuid.uuid4().hex[:12]}"
+    """A path that nothing has used yet, in this process's own part of the shared folder."""
+    own_folder = f"{shared_folder(spark)}/evenkeel-{_PROCESS_ID}"
+    _own_folders.add(own_folder)
+    return f"{own_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folder that this process made. Frames that read from it stop working."""
+    while _own_folders:
+        file_system, own_folder = hadoop_path(spark, _own_folders.pop())
+        file_system.delete(own_folder, True)
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def materialize(frame: DataFrame, purpose: str) -> DataFrame:
@@ -60,9 +78,10 @@ def checkpointed(frame: DataFrame) -> DataFrame:
 def cached_for_iteration(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a loop aggregates it again and again.
 
-    The lineage stays, so Spark recomputes whatever a lost executor held. The summary of a small
-    input goes into one partition, which saves every iteration a shuffle.
+    Spark reads again whatever a lost executor held. A frame that turns out to be small goes into
+    one partition, which saves every iteration a shuffle.
     """
+    frame = reusable(frame, "iterated")
     cached = (frame.coalesce(1) if is_small(frame) else frame).persist()
     try:
         yield cached

@@ -50,13 +50,13 @@ def test_a_hot_key_is_spread_over_the_tasks(fixed_partitions, payload):
     assert largest_partition_share(skew_join([lookup, rows], ["key"])) < 0.45
 
 
-def test_a_lookup_is_broadcast_only_while_it_is_small(fixed_partitions):
+def test_a_lookup_is_broadcast_only_while_it_is_small(spark):
     def plan(size):
-        lookup = fixed_partitions.range(size).toDF("key")
-        return physical_plan(lookup_join(skewed(fixed_partitions, 2000, "a"), lookup, ["key"]))
+        lookup = spark.range(size).toDF("key")
+        return physical_plan(lookup_join(skewed(spark, 5_000_000, "a"), lookup, ["key"]))
 
     assert "BroadcastHashJoin" in plan(10)
-    assert "Broadcast" not in plan(10_000)
+    assert "Broadcast" not in plan(5_000_000)
 
 
 @pytest.mark.parametrize(("requested", "used"), [(11, 11), (5, 8)])

@@ -94,10 +94,10 @@ def test_a_restart_queues_only_candidates_without_a_mail(spark, tmp_path):
 
 
 def test_the_store_keeps_every_row_and_joins_without_a_shuffle(splitting, awkward_tables, tmp_path):
-    jobs.store_exam_tables(splitting, awkward_tables, str(tmp_path))
-    jobs.store_exam_tables(splitting, awkward_tables, str(tmp_path))
-    for table in splitting.catalog.listTables(pattern="bucketed_*"):
-        splitting.sql(f"DROP TABLE {table.name}")
+    for catalog_is_lost in (False, True, True):
+        jobs.store_exam_tables(splitting, awkward_tables, str(tmp_path))
+        for table in splitting.catalog.listTables(pattern="bucketed_*") if catalog_is_lost else ():
+            splitting.sql(f"DROP TABLE {table.name}")
 
     store = storage.read_store(splitting, str(tmp_path))
     for name, stored in zip(storage.TABLE_NAMES, store):

@@ -95,3 +95,11 @@ def test_csv_output_replaces_earlier_output(spark, tmp_path):
     for value in ("old", "new"):
         write_csv(from_records(spark, [(value, 1)], "a string, b int"), str(tmp_path))
     assert lines_in(tmp_path) == ["a,b", "new,1"]
+
+
+@pytest.mark.parametrize("target", ["", "notes.txt"], ids=["its folder", "the file itself"])
+def test_a_file_that_is_not_earlier_output_is_never_replaced(spark, tmp_path, target):
+    write_text(tmp_path / "notes.txt", ["keep me"])
+    with pytest.raises(ValueError, match="notes.txt is not output"):
+        write_csv(spark.range(1), str(tmp_path / target))
+    assert (tmp_path / "notes.txt").read_text() == "keep me\n"

@@ -14,7 +14,7 @@ from evenkeel.sources.tables import table_path
 from evenkeel.streaming import jobs, queries
 from evenkeel.streaming.feeds import FEEDS, start_feed
 from tests.compare import assert_same_rows, assert_same_table, sql_result
-from tests.tables import arrow_table
+from tests.tables import arrow_table, write_text
 
 QUERY_OF_FEED = {
     "sender-stats": queries.stream_sender_text_stats,
@@ -102,6 +102,16 @@ def test_a_late_reading_joins_two_sessions_while_the_stream_runs(spark, tmp_path
         live.query.stop()
 
 
+def test_raw_text_files_can_be_watched(spark, tmp_path):
+    for n, (message, reading) in enumerate([("1 // a bb", "b 2"), ("1 // imperdiet", "a 1")]):
+        write_text(tmp_path / "text" / f"{n}.txt", [message])
+        write_text(tmp_path / "metrics" / f"{n}.txt", [reading])
+        senders = jobs.watch_text(spark, f"{tmp_path}/text", f"{tmp_path}/senders").rows
+        best = jobs.watch_metrics(spark, f"{tmp_path}/metrics", f"{tmp_path}/best").rows
+    assert_same_rows(senders, [("1", 2, 3, 9, 1)])
+    assert_same_rows(best, [(1, "a", 1.0), (2, "b", 2.0)])
+
+
 def test_an_unknown_feed_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="sender-stats"):
         start_feed(spark, "weather", str(tmp_path), str(tmp_path))

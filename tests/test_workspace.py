@@ -1,4 +1,6 @@
+from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,3 +48,11 @@ def test_sizes_come_from_the_files_and_are_huge_when_unknown(spark, small_tables
     paired = offers.join(offers.select("make"), "make")
     assert sizing.is_small(paired) and not sizing.fits_broadcast(paired)
     assert not sizing.is_small(spark.createDataFrame(offers.rdd, offers.schema))
+
+
+def test_discarding_scratch_leaves_the_rest_of_the_shared_folder_alone(spark):
+    (stored,) = workspace.materialize(spark.range(1).coalesce(1), "ids").inputFiles()
+    foreign = Path(workspace.shared_folder(spark), "evenkeel-of-another-process")
+    foreign.mkdir()
+    workspace.discard_scratch(spark)
+    assert foreign.exists() and not Path(urlparse(stored).path).exists()
