@@ -30,5 +30,6 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     place where the filter uses it, so a line would be parsed again for each condition. Filters
     do not move below a generator, and this one yields exactly one row per input row.
     """
-    record = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select("*", F.inline(F.array(record)))
+    names = ", ".join(columns)
+    computed = frame.withColumns(columns)
+    return computed.selectExpr(f"* EXCEPT ({names})", f"inline(array(struct({names})))")

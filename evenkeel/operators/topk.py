@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import ColumnOrName
@@ -28,20 +28,25 @@ def bottom_k(frame: DataFrame, order: Sequence[str], k: int) -> DataFrame:
 
 
 def bottom_k_distinct(frame: DataFrame, value: str, k: int) -> DataFrame:
-    """One row, the smallest, for each of the ``k`` smallest distinct numbers in ``value``.
+    """One row, the smallest, for each of the ``k`` smallest distinct non-null numbers."""
+    contenders = frame.where(may_be_among_smallest(frame, value, k))
+    smallest = contenders.groupBy(value).agg(F.min(F.struct(*frame.columns)).alias("_row"))
+    return bottom_k(smallest.select("_row.*"), [value], k)
+
 
-    Nulls are ignored. The ``k``-th smallest value of any part of the input is an upper bound for
-    the answer, so a look at the first rows lets almost all others be dropped before the shuffle.
+def may_be_among_smallest(frame: DataFrame, value: str, k: int) -> Column:
+    """A condition that holds for the ``k`` smallest distinct numbers and usually for few others.
+
+    The ``k``-th smallest value of any part of the input is an upper bound for those of the whole,
+    so a look at the first rows is enough.
     """
     _require_positive(k)
-    contenders = frame.where(F.isnotnull(value))
     if not is_small(frame):
-        pilot = contenders.where(~F.isnan(value)).select(value).take(_PILOT_ROWS)
+        pilot = frame.select(value).dropna().take(_PILOT_ROWS)
         seen = sorted({row[0] for row in pilot})
         if len(seen) >= k:
-            contenders = contenders.where(F.col(value) <= seen[k - 1])
-    smallest = contenders.groupBy(value).agg(F.min(F.struct(*frame.columns)).alias("_row"))
-    return bottom_k(smallest.select("_row.*"), [value], k)
+            return F.col(value) <= seen[k - 1]
+    return F.isnotnull(value)
 
 
 def first_k_per_key(

@@ -1,5 +1,6 @@
-"""The three text files of an exam sitting, with lines ``ID NAME``, ``ID EMAIL`` and ``ID SCORE``."""
+"""The text files of an exam sitting, with lines ``ID NAME``, ``ID EMAIL`` and ``ID SCORE``."""
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from evenkeel.functions.columns import evaluate_once
 from evenkeel.functions.numbers import finite_or_null, parse_double
 from evenkeel.operators.cogroup import stack
 from evenkeel.sources.delimited import parse_delimited, write_delimited
-from evenkeel.sources.lines import accepted, read_lines, rejected
+from evenkeel.sources.lines import accepted, count_skipped, parsed_once, read_lines, rejected
 from evenkeel.sources.tables import write_table
 
 FILE_NAMES = {"ids": "examIds.txt", "emails": "examEmails.txt", "scores": "examScores.txt"}
@@ -26,13 +27,21 @@ class Sitting(NamedTuple):
 
 
 def read_exam_lines(
-    spark: SparkSession, folder: str, kinds: tuple[str, ...] = tuple(FILE_NAMES)
+    spark: SparkSession, folder: str, kinds: Iterable[str] = FILE_NAMES
 ) -> DataFrame:
     """The lines of the files in ``folder``, each with its ``file_kind``."""
     files = {kind: read_lines(spark, f"{folder}/{FILE_NAMES[kind]}") for kind in kinds}
     return stack([lines.selectExpr(f"'{k}' AS file_kind", "line") for k, lines in files.items()])
 
 
+def read_sitting(
+    spark: SparkSession, folder: str, kinds: Iterable[str] = FILE_NAMES, strict: bool = False
+) -> tuple[Sitting, int]:
+    """The records of the files in ``folder`` and the number of lines that were skipped."""
+    parsed = parsed_once(parse_exam_lines(read_exam_lines(spark, folder, kinds)))
+    return to_sitting(parsed), count_skipped(parsed, strict)
+
+
 def write_exam_files(sitting: Sitting, folder: str) -> None:
     """Replace the three files in ``folder``."""
     for (kind, value), records in zip(VALUE_COLUMNS.items(), sitting):

@@ -4,16 +4,14 @@ from pyspark.sql import SparkSession
 
 from evenkeel.plans.exams import files, passing, storage, verdicts
 from evenkeel.plans.report import Report
-from evenkeel.sources.lines import count_skipped, rejected, require_clean
+from evenkeel.sources.lines import rejected, require_clean
 from evenkeel.sources.records import from_records
-from evenkeel.sources.tables import read_table, with_row_ids, write_table
+from evenkeel.sources.tables import with_row_ids, write_table
 
 
 def exam_pass_count(spark: SparkSession, folder: str, strict: bool = False) -> Report:
     """Count the registered candidates with a score above 9.0 in a folder of exam files."""
-    parsed = files.parse_exam_lines(files.read_exam_lines(spark, folder, ("ids", "scores")))
-    skipped = count_skipped(parsed, strict)
-    sitting = files.to_sitting(parsed)
+    sitting, skipped = files.read_sitting(spark, folder, ["ids", "scores"], strict)
     result = passing.count_passed(sitting.candidates, sitting.scores).first()
     rows = from_records(spark, [result], "n_passed bigint")
     return Report(rows, {"passed": result.n_passed, "skipped lines": skipped})
@@ -23,10 +21,9 @@ def exam_verdicts(
     spark: SparkSession, folder: str, output: str, all_ids: bool = False, strict: bool = False
 ) -> Report:
     """Write the verdicts of the ids found in all three exam files, or of the ids found in any."""
-    parsed = files.parse_exam_lines(files.read_exam_lines(spark, folder))
-    skipped = count_skipped(parsed, strict)
+    sitting, skipped = files.read_sitting(spark, folder, strict=strict)
     decide = verdicts.verdicts_for_all_ids if all_ids else verdicts.matched_verdicts
-    rows = write_table(decide(files.to_sitting(parsed)), output)
+    rows = write_table(decide(sitting), output)
     return Report(rows, {"ids" if all_ids else "verdicts": rows.count(), "skipped lines": skipped})
 
 
@@ -43,10 +40,8 @@ def ingest_exam_files(
 
 def merge_exam_scores(spark: SparkSession, folder: str, table: str, strict: bool = False) -> Report:
     """Upsert the score file of a folder into the standing table of best scores."""
-    parsed = files.parse_exam_lines(files.read_exam_lines(spark, folder, ("scores",)))
-    skipped = count_skipped(parsed, strict)
-    standing = storage.best_score_table(spark, table)
-    rows = storage.merge_scores(standing, files.to_sitting(parsed).scores)
+    delivery, skipped = files.read_sitting(spark, folder, ["scores"], strict)
+    rows = storage.merge_scores(storage.best_score_table(spark, table), delivery.scores)
     outcomes = dict(rows.groupBy("outcome").count().collect())
     return Report(rows, {**outcomes, "skipped lines": skipped})
 
@@ -55,14 +50,13 @@ def store_exam_tables(
     spark: SparkSession, tables: str, output: str, buckets: int = storage.STORE_BUCKETS
 ) -> Report:
     """Copy the three standing exam tables into a store that is bucketed by candidate."""
-    standing = files.Sitting._make(read_table(spark, tables, n) for n in storage.TABLE_NAMES)
-    store = storage.write_store(standing, output, buckets)
+    store = storage.write_store(storage.read_standing(spark, tables), output, buckets)
     sizes = {name: table.count() for name, table in zip(storage.TABLE_NAMES, store)}
     return Report(storage.store_contents(store), sizes)
 
 
 def queue_verdict_mails(spark: SparkSession, tables: str, outbox: str) -> Report:
     """Queue a verdict mail for each candidate of the standing tables who has none yet."""
-    standing = files.Sitting._make(read_table(spark, tables, n) for n in storage.TABLE_NAMES)
-    rows = verdicts.queue_mails(verdicts.verdict_mails(standing), outbox)
+    mails = verdicts.verdict_mails(storage.read_standing(spark, tables))
+    rows = verdicts.queue_mails(mails, outbox)
     return Report(rows, {"mails in the outbox": rows.count()})

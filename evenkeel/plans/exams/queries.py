@@ -23,10 +23,6 @@ def _delivery(spark: SparkSession, tables: str) -> files.Sitting:
     return files.to_sitting(_delivered_lines(spark, tables))
 
 
-def _standing(spark: SparkSession, tables: str) -> files.Sitting:
-    return files.Sitting._make(read_table(spark, tables, name) for name in storage.TABLE_NAMES)
-
-
 def _candidates(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "candidates")
 
@@ -70,13 +66,13 @@ def export_distinct_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def exam_store_by_candidate(spark: SparkSession, tables: str) -> DataFrame:
     """Store the standing tables in matching buckets; list the bucket of each id in each."""
-    store = storage.write_store(_standing(spark, tables), scratch_path(spark, "exam-store"))
-    return storage.store_contents(store)
+    standing = storage.read_standing(spark, tables)
+    return storage.store_contents(storage.write_store(standing, scratch_path(spark, "exam-store")))
 
 
 def verdict_mail_outbox(spark: SparkSession, tables: str) -> DataFrame:
     """Queue one verdict mail per candidate in an outbox folder. Nothing is sent."""
-    mails = verdicts.verdict_mails(_standing(spark, tables))
+    mails = verdicts.verdict_mails(storage.read_standing(spark, tables))
     return verdicts.queue_mails(mails, scratch_path(spark, "outbox"))
 
 
@@ -88,12 +84,12 @@ def approx_passed_id_filter(spark: SparkSession, tables: str) -> DataFrame:
 
 def standing_verdicts_matched(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict for each address row of the ids that are in all three standing tables."""
-    return verdicts.matched_verdicts(_standing(spark, tables))
+    return verdicts.matched_verdicts(storage.read_standing(spark, tables))
 
 
 def standing_verdicts_all_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Every id of the standing tables, with address and verdict where it has both."""
-    return verdicts.verdicts_for_all_ids(_standing(spark, tables))
+    return verdicts.verdicts_for_all_ids(storage.read_standing(spark, tables))
 
 
 def attempt_verdicts(spark: SparkSession, tables: str) -> DataFrame:
@@ -207,12 +203,12 @@ def retake_pass_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def candidate_cogroup(spark: SparkSession, tables: str) -> DataFrame:
     """All names, scores and addresses of each id in one record."""
-    return register.gathered(_standing(spark, tables))
+    return register.gathered(storage.read_standing(spark, tables))
 
 
 def candidate_records(spark: SparkSession, tables: str) -> DataFrame:
     """The distinct names and addresses of each id, and its best score as a list of at most one."""
-    standing = _standing(spark, tables)
+    standing = storage.read_standing(spark, tables)
     sides = {
         "candidate_names": standing.candidates.distinct(),
         "best_scores": rules.best_scores(standing.scores),
@@ -223,7 +219,7 @@ def candidate_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def exam_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """The gaps, repeats and odd scores that make pass counts and verdict lists disagree."""
-    return register.issues(_standing(spark, tables))
+    return register.issues(storage.read_standing(spark, tables))
 
 
 def linked_candidate_ids(spark: SparkSession, tables: str) -> DataFrame:
@@ -236,7 +232,7 @@ def exam_row_counts(spark: SparkSession, tables: str) -> DataFrame:
     return stack(
         [
             table.selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
-            for name, table in zip(storage.TABLE_NAMES, _standing(spark, tables))
+            for name, table in zip(storage.TABLE_NAMES, storage.read_standing(spark, tables))
         ]
     )
 

@@ -12,13 +12,18 @@ from evenkeel.sources.buckets import read_bucketed, stored_bucket, write_buckete
 from evenkeel.sources.delimited import read_delimited, write_delimited
 from evenkeel.sources.keyed_table import KeyedTable
 from evenkeel.sources.lines import accepted
-from evenkeel.sources.tables import SCHEMAS
+from evenkeel.sources.tables import SCHEMAS, read_table
 from evenkeel.workspace import materialize
 
 TABLE_NAMES = ("candidates", "exam_emails", "exam_scores")
 STORE_BUCKETS = 10
 
 
+def read_standing(spark: SparkSession, tables: str) -> Sitting:
+    """The three standing tables of a folder of tables."""
+    return Sitting._make(read_table(spark, tables, name) for name in TABLE_NAMES)
+
+
 def write_store(sitting: Sitting, folder: str, buckets: int = STORE_BUCKETS) -> Sitting:
     """Replace the store in ``folder`` with the three tables, bucketed alike by id."""
     return Sitting._make(

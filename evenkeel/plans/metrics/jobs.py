@@ -1,11 +1,13 @@
 """Metric jobs on text files."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from evenkeel.operators.topk import may_be_among_smallest
 from evenkeel.plans.metrics import readings
 from evenkeel.plans.report import Report
 from evenkeel.sources.delimited import read_delimited
-from evenkeel.sources.lines import accepted, count_skipped
+from evenkeel.sources.lines import accepted, count_skipped, parsed_once
 
 
 def best_metrics(
@@ -17,6 +19,9 @@ def best_metrics(
 ) -> Report:
     """Print the smallest readings of a metric file, or its smallest distinct values."""
     parsed = read_delimited(spark, path, readings.FIELDS)
-    skipped = count_skipped(parsed, strict)
+    # One pass over the file keeps all that matters: the bad lines and the few contenders.
+    contends = may_be_among_smallest(accepted(parsed), "metric_value", count)
+    relevant = parsed_once(parsed.where(contends | F.isnotnull("problem")))
+    skipped = count_skipped(relevant, strict)
     select = readings.best_distinct if distinct else readings.best
-    return Report(select(accepted(parsed), count), {"skipped lines": skipped}, rows_to_show=count)
+    return Report(select(accepted(relevant), count), {"skipped lines": skipped}, rows_to_show=count)

@@ -55,8 +55,8 @@ def best_names(readings: DataFrame, k: int = BEST_COUNT) -> DataFrame:
 
 def in_order(readings: DataFrame) -> DataFrame:
     """Every reading with its overall ``place`` by value, name and line, and sorted by it."""
-    parsed_once = reusable(readings, "readings")
-    placed = number_rows(parsed_once, [], ["metric_value", "metric_name", "line_id"])
+    order = ["metric_value", "metric_name", "line_id"]
+    placed = number_rows(reusable(readings, "readings"), [], order)
     return checkpointed(placed.select("line_id", "place", *FIELDS))
 
 

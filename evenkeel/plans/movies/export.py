@@ -9,9 +9,9 @@ from evenkeel.operators.cogroup import stack
 from evenkeel.operators.ordering import number_rows
 from evenkeel.operators.topk import first_k_per_key
 from evenkeel.sources.json_lines import json_field_types, parse_json_objects, write_json
-from evenkeel.sources.lines import accepted, rejected
+from evenkeel.sources.lines import accepted, parsed_once, rejected
 from evenkeel.sources.tables import with_row_ids, write_table
-from evenkeel.workspace import materialize, reusable
+from evenkeel.workspace import materialize
 
 FIELDS = {"Title": "text", "Major_Genre": "text", "Release_Date": "text", "IMDB_Rating": "number"}
 GOOD_RATING = 6.5
@@ -73,8 +73,8 @@ def best_first(movies: DataFrame) -> DataFrame:
 
 def placed_by_rating(movies: DataFrame) -> DataFrame:
     """Every movie with its overall ``place`` in the order of :func:`best_first`."""
-    parsed_once = materialize(movies.select("line_id", "title", "rating"), "movies")
-    keyed = parsed_once.selectExpr("*", "rating IS NULL AS unrated", "-rating AS shortfall")
+    stored = materialize(movies.select("line_id", "title", "rating"), "movies")
+    keyed = stored.selectExpr("*", "rating IS NULL AS unrated", "-rating AS shortfall")
     placed = number_rows(keyed, [], ["unrated", "shortfall", "line_id"])
     return placed.select("line_id", "place", "title", "rating")
 
@@ -88,8 +88,7 @@ def best_per_genre(movies: DataFrame, k: int = 10, above: float = GOOD_RATING) -
 
 def ingest(parsed: DataFrame, output: str) -> DataFrame:
     """Replace the tables ``movies`` and ``quarantine`` in ``output``; return a row per line."""
-    only_broken_lines = F.expr("if(problem IS NULL, NULL, line)")
-    parsed = reusable(parsed.withColumn("line", only_broken_lines), "parsed-movies")
+    parsed = parsed_once(parsed)
     movies = write_table(accepted(parsed), f"{output}/movies")
     broken = write_table(rejected(parsed).select("line_id", "line"), f"{output}/quarantine")
     return stack(

@@ -5,8 +5,10 @@ happens to bad lines is the caller's choice: skip them, count them, set them asi
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from evenkeel.sources.output import replacing
+from evenkeel.workspace import reusable
 
 _QUOTED_CHARACTERS = 200
 
@@ -25,6 +27,11 @@ def write_lines(lines: DataFrame, path: str) -> None:
     replacing(lines.select("line"), path).text(path)
 
 
+def parsed_once(parsed: DataFrame) -> DataFrame:
+    """Prepare parsed lines for several uses. Only bad lines keep their text."""
+    return reusable(parsed.withColumn("line", F.expr("if(problem IS NULL, NULL, line)")), "parsed")
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The records of the lines that parsed."""
     return parsed.where("problem IS NULL").drop("line", "problem")
