@@ -6,6 +6,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from evenkeel import catalog
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"evenkeel {job.__name__}").getOrCreate()
     try:
         job(spark, **arguments).show()
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"evenkeel: {error}", file=sys.stderr)
         return 1
     finally:

@@ -18,6 +18,11 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def sql_double(number: float) -> str:
+    """SQL text for a finite double. Without the suffix, Spark would read it as a decimal."""
+    return f"{float(number)!r}D"
+
+
 def expressions(*texts: str) -> list[Column]:
     """SQL expressions as columns: what ``selectExpr`` does, for use in ``agg``."""
     return [F.expr(text) for text in texts]

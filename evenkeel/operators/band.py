@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
+from evenkeel.functions.columns import sql_double
 from evenkeel.operators.joins import lookup_join, skew_join
 from evenkeel.sizing import are_small_to_pair, fits_broadcast, shuffle_partitions
 from evenkeel.workspace import materialize, reusable
@@ -21,7 +22,10 @@ BLOCK = ("_level", "_cell", "_value")
 _MAX_VALUES_PER_CELL = 64
 _BITS_PER_LEVEL = 4
 _MAX_DEPTH = 12
+# The level of the blocks that hold one distinct value each.
 _SINGLE_VALUE = -1
+# Numbers farther out share this cell, which keeps arithmetic on cells within 64 bits.
+_OUTERMOST_CELL = 4e18
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
 
@@ -97,8 +101,8 @@ def with_neighbours(frame: DataFrame, value: str, step: float, name: str) -> Dat
 
     The sums are plain doubles. A value too large for the step to change it comes only once.
     """
-    own = f"`{value}`"
-    reached = f"array_distinct(array({own}, {own} - {step!r}D, {own} + {step!r}D))"
+    own, offset = f"`{value}`", sql_double(step)
+    reached = f"array_distinct(array({own}, {own} - {offset}, {own} + {offset}))"
     return frame.selectExpr("*", f"explode({reached}) AS `{name}`")
 
 
@@ -157,12 +161,13 @@ class Band:
 
     def within(self, left: str, right: str) -> str:
         """SQL for whether two columns are at most the tolerance apart."""
-        return f"abs(`{left}` - `{right}`) <= {self.tolerance!r}D"
+        return f"abs(`{left}` - `{right}`) <= {sql_double(self.tolerance)}"
 
     def cell(self, number: str) -> str:
         """SQL for the finest cell of a number. It never falls as the number rises."""
         width = 2 * self.tolerance / 2 ** (self.depth * _BITS_PER_LEVEL)
-        return f"floor(greatest(least(({number}) / {width!r}D, 4e18), -4e18))"
+        in_cells = f"({number}) / {sql_double(width)}"
+        return f"floor(greatest(least({in_cells}, {_OUTERMOST_CELL}), -{_OUTERMOST_CELL}))"
 
     def cells_in_reach(self, value: str) -> str:
         """SQL for the array of all finest cells in which a column can have a match."""
@@ -178,7 +183,8 @@ class Band:
         return self.tolerance * (1 + 2**-50)
 
     def _ends(self, value: str, distance: float) -> tuple[str, str]:
-        return self.cell(f"`{value}` - {distance!r}D"), self.cell(f"`{value}` + {distance!r}D")
+        offset = sql_double(distance)
+        return self.cell(f"`{value}` - {offset}"), self.cell(f"`{value}` + {offset}")
 
     def _with_covering_cells(self, frame: DataFrame, value: str) -> DataFrame:
         """A row for each ``(_level, _cell)`` of those that together hold a band exactly once."""

@@ -87,12 +87,16 @@ def _clip_across_tasks(
                 "sum(n) AS n_kept",
                 "min(x) AS low",
                 "max(x) AS high",
-                f"{sigmas!r}D * sqrt(sum(n * pow(x - mean, 2)) / sum(n)) + {slack!r}D AS reach",
+                "sqrt(sum(n * pow(x - mean, 2)) / sum(n)) AS deviation",
             )
         )
-        state = materialize(moments, "clip-moments")
+        reach = F.col("deviation") * sigmas + slack
+        state = materialize(moments.withColumn("reach", reach), "clip-moments")
         if state.where("low < mean - reach OR high > mean + reach").isEmpty():
             return state.selectExpr(*keys, "n_kept", "n_all - n_kept AS n_dropped", "mean")
         bounds = state.selectExpr(
-            *keys, "n_all", "greatest(low, mean - reach) AS low", "least(high, mean + reach) AS high"
+            *keys,
+            "n_all",
+            "greatest(low, mean - reach) AS low",
+            "least(high, mean + reach) AS high",
         )

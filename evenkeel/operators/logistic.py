@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from evenkeel.functions.columns import sql_double
 from evenkeel.workspace import cached_for_iteration
 
 _MAX_STEPS = 200
@@ -27,7 +28,7 @@ class LogisticCurve:
 
     def probability(self, x: str) -> Column:
         """The chance of success at the values of column ``x``."""
-        return F.expr(f"1 / (1 + exp(-({self.intercept!r}D + {self.slope!r}D * `{x}`)))")
+        return 1 / (1 + F.exp(-self.intercept - self.slope * F.col(x)))
 
 
 def fit_logistic(counts: DataFrame, x: str, trials: str, successes: str) -> LogisticCurve | None:
@@ -69,8 +70,8 @@ def _likelihood_at(
     terms = data.selectExpr(
         "n",
         "y",
-        f"x - {centre!r}D AS u",
-        f"{level!r}D + {slope!r}D * u AS z",
+        f"x - {sql_double(centre)} AS u",
+        f"{sql_double(level)} + {sql_double(slope)} * u AS z",
         "1 / (1 + exp(-z)) AS p",
         "n * p * (1 - p) AS w",
     )

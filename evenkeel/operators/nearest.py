@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from evenkeel.functions.columns import sql_double
 from evenkeel.operators.cogroup import stack
 from evenkeel.operators.ordering import Running, Span, running
 from evenkeel.workspace import reusable
@@ -39,8 +40,8 @@ def with_nearest_value(
     measured = with_adjacent_values(probes, known, keys, value, value).selectExpr(
         *probes.columns,
         f"least({own} - below, above - {own}) AS distance",
-        f"""if({own} - below <= distance + {tie!r}D,
-               least(below, {own} - distance - {tie!r}D), above) AS _lowest_tied""",
+        f"""if({own} - below <= distance + {sql_double(tie)},
+               least(below, {own} - distance - {sql_double(tie)}), above) AS _lowest_tied""",
     )
     resolved = with_adjacent_values(measured, known, keys, "_lowest_tied", value)
     return resolved.selectExpr(*probes.columns, "distance", "above AS nearest")

@@ -100,7 +100,10 @@ def _window_columns(
         span: _window(group, order, span, last=-1 if span is Span.BEFORE else 0)
         for span in {measure.span for measure in measures.values()}
     }
-    return {name: _AGGREGATES[m.how](m.column).over(windows[m.span]) for name, m in measures.items()}
+    return {
+        name: _AGGREGATES[measure.how](measure.column).over(windows[measure.span])
+        for name, measure in measures.items()
+    }
 
 
 def _across_slices(

@@ -27,7 +27,8 @@ def with_ranks(
         "last_rank": Running("sum", F.expr(size)),
         "n_ranked": Running("sum", F.expr(size), Span.WHOLE),
     }
-    return running(frame, keys, order, sums).selectExpr("*", f"last_rank - {size} + 1 AS first_rank")
+    ranked = running(frame, keys, order, sums)
+    return ranked.selectExpr("*", f"last_rank - {size} + 1 AS first_rank")
 
 
 def ranked_median(value: str) -> Column:

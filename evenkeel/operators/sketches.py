@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import ColumnOrName, expressions
+from evenkeel.functions.columns import ColumnOrName, expressions, sql_double
 
 # 2**14 registers give a standard error of 0.8%.
 _DISTINCT_SKETCH_BITS = 14
@@ -33,7 +33,7 @@ def estimated_quantiles(frame: DataFrame, column: str, shares: Sequence[float])
         f"kll_sketch_agg_double(value, {_QUANTILE_SKETCH_SIZE})",
         f"kll_merge_agg_double(sketch, {_QUANTILE_SKETCH_SIZE})",
     )
-    ranks = ", ".join(f"{share!r}D" for share in shares)
+    ranks = ", ".join(sql_double(share) for share in shares)
     return merged.selectExpr(f"kll_sketch_get_quantile_double(sketch, array({ranks})) AS quantiles")
 
 
@@ -54,7 +54,7 @@ def frequent_values(frame: DataFrame, column: str, share: float, error: float) -
         f"approx_top_k_combine(sketch, {tracked})",
     )
     estimates = merged.selectExpr("n", f"inline(approx_top_k_estimate(sketch, {most}))")
-    frequent = estimates.where(f"count >= n * {share - error!r}D")
+    frequent = estimates.where(f"count >= n * {sql_double(share - error)}")
     return frequent.selectExpr(f"item AS `{column}`", "count AS n_rows")
 
 

@@ -49,24 +49,26 @@ class Slices:
             f"filter(sorted, (at, i) -> i > 0 AND i % ceil(size(sorted) / {wanted}) = 0) AS cuts"
         )
         # A leading null lets cut n start slice n.
-        as_json, key_hashes = chosen.selectExpr("to_json(array_prepend(cuts, NULL))", "cuts._key").first()
+        text, hashes = chosen.selectExpr("to_json(array_prepend(cuts, NULL))", "cuts._key").first()
 
         # JSON shortens timestamps, which may swap two cuts. Any ascending cuts will do.
         shape = sample.schema["at"].dataType.toNullable()
-        cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(shape)))
-        return cls(len(key_hashes) + 1, position.cast(shape), cuts, frozenset(key_hashes))
+        cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(shape)))
+        return cls(len(hashes) + 1, position.cast(shape), cuts, frozenset(hashes))
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add the hash ``_key`` and, by an unrolled binary search, the number ``_slice``."""
         found, steps = "0", []
         for bit in reversed(range((self.count - 1).bit_length())):
             further = f"{found} | {1 << bit}"
-            steps.append(f"if(get(_cuts, {further}) <= _position, {further}, {found}) AS _step_{bit}")
+            is_reached = f"get(_cuts, {further}) <= _position"
+            steps.append(f"if({is_reached}, {further}, {found}) AS _step_{bit}")
             found = f"_step_{bit}"
         located = frame.withColumns({"_position": self.position, "_cuts": self.cuts})
         searched = located.selectExpr("*", "_position._key", *steps)
         # A filter pushed through the steps would grow exponentially, as each uses the last thrice.
-        return evaluate_once(searched, _slice=F.expr(found)).select(*frame.columns, "_key", "_slice")
+        sealed = evaluate_once(searched, _slice=F.expr(found))
+        return sealed.select(*frame.columns, "_key", "_slice")
 
     def of_cut_keys(self, frame: DataFrame) -> DataFrame:
         """The rows of ``frame`` whose key may continue in another slice."""

@@ -77,7 +77,7 @@ def contenders_per_key(frame: DataFrame, keys: Sequence[str], value: str, k: int
     """
     if is_small(frame):
         return frame
-    sample = frame.sample(sample_fraction(frame), seed=1).select(*keys, F.col(value).alias("_bound"))
+    sample = frame.selectExpr(*keys, f"`{value}` AS _bound").sample(sample_fraction(frame), seed=1)
     kth = first_k_per_key(sample, keys, ["_bound"], k).where(f"place = {k:d}").drop("place")
     bounds = materialize(kth, "contender-bounds")
     if not fits_broadcast(bounds):

@@ -34,13 +34,12 @@ def trailing_totals(
     """
     # At one instant, events have negative turns and so come before the probes. Rows that differ
     # in any column take different turns, which lets a crowded instant be divided between tasks.
+    turn = "shiftrightunsigned(hash(*), 1)"
     happened = events.selectExpr(
-        *keys, f"`{time}` AS _at", "~shiftrightunsigned(hash(*), 1) AS _turn", f"`{amount}` AS _amount"
+        *keys, f"`{time}` AS _at", f"-1 - {turn} AS _turn", f"`{amount}` AS _amount"
     )
     ends = f"(`{time}` AS _at, true AS _is_end), (`{time}` - {length:d}L AS _at, false AS _is_end)"
-    asked = probes.selectExpr(
-        f"* EXCEPT (`{time}`)", "shiftrightunsigned(hash(*), 1) AS _turn", f"inline(array({ends}))"
-    )
+    asked = probes.selectExpr("*", f"{turn} AS _turn", f"inline(array({ends}))").drop(time)
     timeline = stack([asked, happened]).withColumn("_period", period_number(F.col("_at"), length))
     one = F.expr("int(_amount IS NOT NULL)")
     sums = {
@@ -58,7 +57,14 @@ def trailing_totals(
 
 
 def trailing_band_totals(
-    probes: DataFrame, events: DataFrame, band: Band, value: str, time: str, amount: str, length: int
+    probes: DataFrame,
+    events: DataFrame,
+    band: Band,
+    *,
+    value: str,
+    time: str,
+    amount: str,
+    length: int,
 ) -> DataFrame:
     """Window totals over the events with the probe's keys and a ``value`` within its band.
 

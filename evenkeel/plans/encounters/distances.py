@@ -13,6 +13,7 @@ from evenkeel.operators.ordering import Running, Span, running
 from evenkeel.operators.quantiles import ranked_median, with_ranks
 from evenkeel.sources.csv_files import read_csv, write_csv
 
+# The column names that encounter files carry.
 CSV_HEADER = ("personId", "approachValue")
 _BY_DISTANCE = ["approach_value", "row_id"]
 
@@ -49,7 +50,8 @@ def profiles(encounters: DataFrame) -> DataFrame:
 
 def write_encounters(encounters: DataFrame, path: str) -> None:
     """Replace the CSV files at ``path``. A distance that is not finite is written as missing."""
-    write_csv(encounters.select("person_id", finite_or_null("approach_value")).toDF(*CSV_HEADER), path)
+    rows = encounters.select("person_id", finite_or_null("approach_value"))
+    write_csv(rows.toDF(*CSV_HEADER), path)
 
 
 def read_encounters(spark: SparkSession, path: str) -> DataFrame:

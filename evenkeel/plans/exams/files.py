@@ -13,6 +13,7 @@ from evenkeel.sources.delimited import parse_delimited, write_delimited
 from evenkeel.sources.lines import accepted, count_skipped, parsed_once, read_lines, rejected
 from evenkeel.sources.tables import write_table
 
+# The name of each kind of file in the folder of a sitting, and the column its values fill.
 FILE_NAMES = {"ids": "examIds.txt", "emails": "examEmails.txt", "scores": "examScores.txt"}
 VALUE_COLUMNS = {"ids": "candidate_name", "emails": "email", "scores": "score"}
 SCORE_FIELDS = {"candidate_id": "bigint", "score": "double"}

@@ -75,7 +75,7 @@ def rank_candidates(candidates: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def sweep_pass_marks(candidates: DataFrame, scores: DataFrame) -> DataFrame:
-    """For every mark in tenths, how many registered ids are above it and how many at least at it."""
+    """For every mark in tenths, how many registered ids exceed it and how many reach it."""
     last_mark = round(HIGHEST_SCORE * 10)
     nearest = registered_best_scores(candidates, scores).selectExpr(
         "best_score", f"int(greatest(0, least({last_mark}, rint(best_score * 10)))) AS tenths"

@@ -1,4 +1,8 @@
-"""Exam queries over a folder of tables."""
+"""Exam queries over a folder of tables.
+
+``exam_lines`` holds the lines of one delivery of exam files. The entry points in ``jobs`` run the
+same logic on the files themselves, count the skipped lines and have a strict mode.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,7 +4,8 @@ WITH fields AS (
 ), checked AS (
     SELECT *, CASE
         WHEN file_kind NOT IN ('ids', 'emails', 'scores') THEN 'bad_kind'
-        WHEN NOT regexp_full_match(id, '[-+]?[0-9]+') OR TRY_CAST(id AS BIGINT) IS NULL THEN 'bad_id'
+        WHEN NOT regexp_full_match(id, '[-+]?[0-9]+') THEN 'bad_id'
+        WHEN TRY_CAST(id AS BIGINT) IS NULL THEN 'bad_id'
         WHEN value = '' THEN 'no_value'
         WHEN file_kind = 'scores' AND (
             regexp_full_match(value, '[-+]?[0-9]+([.][0-9]+)?([eE][-+]?[0-9]+)?')

@@ -16,5 +16,6 @@ SELECT
     candidate_id,
     email,
     verdict,
-    if(name[1] BETWEEN 'a' AND 'z', upper(name[1]), name[1]) || name[2:] || ': ' || verdict AS message
+    if(name[1] BETWEEN 'a' AND 'z', upper(name[1]), name[1]) || name[2:]
+        || ': ' || verdict AS message
 FROM mails

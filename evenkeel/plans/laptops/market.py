@@ -13,6 +13,7 @@ from evenkeel.operators.cogroup import cogroup
 from evenkeel.operators.custom import Fold, fold_by_key, reduce_rows
 from evenkeel.operators.joins import lookup_join
 from evenkeel.plans.laptops.matching import MODEL, of_known_model, priced
+from evenkeel.sources.records import from_records
 from evenkeel.workspace import materialize
 
 
@@ -42,9 +43,10 @@ def catalog_summary(catalog: DataFrame, offers: DataFrame) -> DataFrame:
         "n",
         "total",
     )
-    overall = offers.sparkSession.sql("SELECT explode(array('listed', 'unlisted')) AS summary_level")
+    overall = from_records(offers.sparkSession, [["listed"], ["unlisted"]], "summary_level string")
     return cogroup([levels, overall], ["summary_level", *MODEL]).agg(
-        *expressions("coalesce(sum(n), 0) AS n_offers", "try_divide(sum(total), sum(n)) AS avg_price")
+        F.expr("coalesce(sum(n), 0) AS n_offers"),
+        F.expr("try_divide(sum(total), sum(n)) AS avg_price"),
     )
 
 
@@ -65,7 +67,7 @@ def best_value(offers: DataFrame) -> DataFrame:
 
 
 def lowest_prices(offers: DataFrame) -> DataFrame:
-    """Per model: its offers and their total, its lowest price with its count, and the next price."""
+    """Per model: its offers, their total, its lowest price with its count, and the next price."""
 
     def merge(a: tuple, b: tuple) -> tuple:
         (n_a, total_a, low_a, at_low_a, next_a), (n_b, total_b, low_b, at_low_b, next_b) = a, b
@@ -133,13 +135,13 @@ def speed_lines(offers: DataFrame) -> DataFrame:
 
 def instalments(offers: DataFrame, months: int = 12, budget: float = 1000.0) -> DataFrame:
     """Each positive price as equal monthly cents plus a remainder, and its distance to a budget."""
-    in_cents = priced(offers).where("sale_price > 0").selectExpr(
-        "offer_id", "sale_price", "try_cast(floor(sale_price * 100 + 0.5) AS bigint) AS cents"
-    )
-    return in_cents.selectExpr(
+    cents = "try_cast(sale_price * 100 + 0.5 AS bigint)"
+    excess = F.col("sale_price") - budget
+    for_sale = priced(offers).where("sale_price > 0")
+    return for_sale.select(
         "offer_id",
-        f"cents div {months:d} AS monthly_cents",
-        f"cents % {months:d} AS remaining_cents",
-        f"abs(sale_price - {budget!r}D) AS budget_distance",
-        f"greatest(sale_price - {budget!r}D, 0) / {budget!r}D AS share_over_budget",
+        F.expr(f"{cents} div {months:d} AS monthly_cents"),
+        F.expr(f"{cents} % {months:d} AS remaining_cents"),
+        F.abs(excess).alias("budget_distance"),
+        (F.greatest(excess, F.lit(0.0)) / budget).alias("share_over_budget"),
     )

@@ -116,7 +116,8 @@ def join_size(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     """
     stocked = reusable(stock_counts(laptops), "stock-counts")
     offered = reusable(offer_totals(offers), "offer-totals")
-    similar = stocked.join(similar_totals(stocked.drop("n_laptops"), offered), CONFIGURATION, "left")
+    nearby = similar_totals(stocked.drop("n_laptops"), offered)
+    similar = stocked.join(nearby, CONFIGURATION, "left")
     sides = [
         similar.selectExpr(*MODEL, "n_laptops", "CAST(n AS decimal(19)) * n_laptops AS n_similar"),
         offered.selectExpr(*MODEL, "n AS n_offers"),

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import expressions
+from evenkeel.functions.columns import expressions, sql_double
 from evenkeel.functions.numbers import finite_or_null
 from evenkeel.functions.strings import ascii_lower
 from evenkeel.operators.joins import lookup_join
@@ -57,9 +57,7 @@ class PriceModel:
 
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which stays within the range of the training prices."""
-        speed, time, market_level, market_speed, lowest, highest = (
-            f"{value!r}D" for value in self.effects
-        )
+        speed, time, market_level, market_speed, lowest, highest = map(sql_double, self.effects)
         described = _with_name_hash(offers).selectExpr("*", *_FEATURES)
         market = f"({market_level} + {market_speed} * s)"
         log_price = f"{market} + coalesce(trust * (level + {speed} * s - {market}), 0) + {time} * t"
@@ -110,13 +108,14 @@ def train(sums: DataFrame, path: str) -> PriceModel:
         level = float(np.log(DEFAULT_PRICE))
         effects, half_trust_offers = (0.0, 0.0, level, 0.0, level, level), 1.0
 
+    speed, time = map(sql_double, effects[:2])
     levels = (
         _with_name_hash(sums)
         .groupBy("name_hash")
         .agg(
             *expressions(
-                f"sum(n) / (sum(n) + {half_trust_offers!r}D) AS trust",
-                f"sum(y - {effects[0]!r}D * s - {effects[1]!r}D * t) / sum(n) AS level",
+                f"sum(n) / (sum(n) + {sql_double(half_trust_offers)}) AS trust",
+                f"sum(y - {speed} * s - {time} * t) / sum(n) AS level",
             )
         )
     )

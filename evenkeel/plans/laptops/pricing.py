@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import expressions
+from evenkeel.functions.columns import expressions, sql_double
 from evenkeel.functions.times import MICROS_PER_HOUR, epoch_micros
 from evenkeel.operators.aggregates import merge_totals, value_counts
 from evenkeel.operators.band import Band, band_aggregate
@@ -112,7 +112,7 @@ def fallback_prices(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     nearest = with_nearest_value(
         stocked_configurations(stock), totals, MODEL, "proc_speed", _EQUALLY_NEAR
     )
-    unpriced = nearest.where(f"(distance <= {SPEED_TOLERANCE}D) IS NOT TRUE")
+    unpriced = nearest.where(f"(distance <= {sql_double(SPEED_TOLERANCE)}) IS NOT TRUE")
     prices = totals.selectExpr(*MODEL, "proc_speed AS nearest", "total / n AS fallback_price")
     fallbacks = lookup_join(reusable(unpriced, "unpriced"), prices, [*MODEL, "nearest"], "left")
     listed = lookup_join(stock, fallbacks, CONFIGURATION).selectExpr(
@@ -152,4 +152,4 @@ def underpriced(offers: DataFrame, share: float = 0.75, min_peers: int = 10) ->
         "n - 1 AS n_peers",
         "try_divide(total - sale_price, n - 1) AS peer_avg_price",
     )
-    return compared.where(f"{share!r}D * peer_avg_price - sale_price > {_PRICE_SLACK}D")
+    return compared.where(share * F.col("peer_avg_price") - F.col("sale_price") > _PRICE_SLACK)

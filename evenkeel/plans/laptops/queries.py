@@ -1,4 +1,7 @@
-"""Laptop queries over a folder of tables."""
+"""Laptop queries over a folder of tables.
+
+The entry points in ``jobs`` take the laptops and the offers by path and report their figures.
+"""
 
 import datetime
 
@@ -124,7 +127,8 @@ def dearest_offer_per_model(spark: SparkSession, tables: str) -> DataFrame:
 
 def catalog_price_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Offers and mean prices per catalog model, per make, inside the catalog and outside it."""
-    return market.catalog_summary(read_table(spark, tables, "laptop_models"), _offers(spark, tables))
+    catalog = read_table(spark, tables, "laptop_models")
+    return market.catalog_summary(catalog, _offers(spark, tables))
 
 
 def best_value_offers(spark: SparkSession, tables: str) -> DataFrame:

@@ -2,7 +2,9 @@ WITH distances AS (
     SELECT l.*, o.proc_speed AS offer_speed, o.price, abs(l.proc_speed - o.proc_speed) AS distance
     FROM (SELECT DISTINCT * EXCLUDE (stocked_at) FROM ({{usable_laptops}})) AS l
     LEFT JOIN (
-        SELECT make, model, proc_speed, avg(sale_price) AS price FROM ({{usable_offers}}) GROUP BY ALL
+        SELECT make, model, proc_speed, avg(sale_price) AS price
+        FROM ({{usable_offers}})
+        GROUP BY ALL
     ) AS o USING (make, model)
     WHERE registration IS NOT NULL
 ), measured AS (

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import constant, expressions
+from evenkeel.functions.columns import constant, expressions, sql_double
 from evenkeel.functions.times import week_start
 from evenkeel.operators.aggregates import merge_totals, totals_by_key, value_counts
 from evenkeel.operators.cogroup import cogroup
@@ -41,7 +41,7 @@ def tiers(
 
 
 def _assign_to_tiers(prices: DataFrame, centres: Sequence[float]) -> DataFrame:
-    distances = "array({})".format(", ".join(f"abs(sale_price - {c!r}D)" for c in centres))
+    distances = "array({})".format(", ".join(f"abs(sale_price - {sql_double(c)})" for c in centres))
     nearest = F.expr(f"array_position({distances}, array_min({distances})) AS tier")
     return prices.groupBy(nearest).agg(
         *expressions("sum(n)", "sum(sale_price * n) / sum(n)", "min(sale_price)", "max(sale_price)")
@@ -68,8 +68,8 @@ def weekly_index(offers: DataFrame, iterations: int = 10) -> DataFrame:
             expected = dict(_level_sums(configurations, factors).collect())
             factors = {week: total / expected[week] for week, _, total in weeks}
     index = [(week, n, factors[week] / factors[weeks[0].week]) for week, n, _ in weeks]
-    table = from_records(offers.sparkSession, index, "week int, n_offers bigint, price_index double")
-    return table.selectExpr("date_from_unix_date(week) AS week_start", "n_offers", "price_index")
+    rows = from_records(offers.sparkSession, index, "week int, n_offers bigint, price_index double")
+    return rows.selectExpr("date_from_unix_date(week) AS week_start", "n_offers", "price_index")
 
 
 def _level_sums(configurations: DataFrame, factors: dict[int, float]) -> DataFrame:

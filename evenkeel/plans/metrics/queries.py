@@ -1,4 +1,8 @@
-"""Metric queries over a folder of tables."""
+"""Metric queries over a folder of tables.
+
+``metric_lines`` holds the lines of a metric file. The entry point in ``jobs`` runs the same logic
+on the file itself, prints the result, counts the skipped lines and has a strict mode.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructType
 
+from evenkeel.functions.columns import sql_double
 from evenkeel.operators.aggregates import value_counts
 from evenkeel.operators.cogroup import stack
 from evenkeel.operators.ordering import number_rows
@@ -13,6 +14,7 @@ from evenkeel.sources.lines import accepted, parsed_once, rejected
 from evenkeel.sources.tables import with_row_ids, write_table
 from evenkeel.workspace import materialize
 
+# The fields of the export that the jobs use, and how each is read.
 FIELDS = {"Title": "text", "Major_Genre": "text", "Release_Date": "text", "IMDB_Rating": "number"}
 GOOD_RATING = 6.5
 
@@ -81,7 +83,7 @@ def placed_by_rating(movies: DataFrame) -> DataFrame:
 
 def best_per_genre(movies: DataFrame, k: int = 10, above: float = GOOD_RATING) -> DataFrame:
     """The ``k`` best movies rated above a limit in each genre; the earlier line wins a tie."""
-    good = movies.where(f"major_genre IS NOT NULL AND rating > {above!r}D")
+    good = movies.where(f"major_genre IS NOT NULL AND rating > {sql_double(above)}")
     best = first_k_per_key(good, ["major_genre"], [F.desc("rating"), "line_id"], k)
     return best.select("major_genre", "place", "line_id", "title", "rating")
 
@@ -108,4 +110,5 @@ def field_profile(lines: DataFrame) -> DataFrame:
     per_field = materialize(per_field, "field-counts")
     n_objects = per_field.where("field_name IS NULL").select("n").scalar()
     fields = per_field.where("field_name IS NOT NULL")
-    return fields.select("field_name", F.inline("types"), (n_objects - F.col("n")).alias("n_missing"))
+    n_missing = n_objects - F.col("n")
+    return fields.select("field_name", F.inline("types"), n_missing.alias("n_missing"))

@@ -1,33 +1,40 @@
-"""Movie queries over a folder of tables."""
+"""Movie queries over a folder of tables.
+
+``movie_lines`` holds the lines of an export. The entry points in ``jobs`` run the same logic on
+the files themselves and write to a path of the caller's choice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.plans.movies import export
 from evenkeel.sources.json_lines import infer_table, write_json
 from evenkeel.sources.lines import accepted
-from evenkeel.sources.tables import read_table
+from evenkeel.sources.tables import read_lines_table, read_table
 from evenkeel.workspace import scratch_path
 
 _CHART_LENGTH = 100
 
 
 def _lines(spark: SparkSession, tables: str) -> DataFrame:
-    return read_table(spark, tables, "movie_lines")
+    return read_lines_table(spark, tables, "movie_lines")
 
 
 def _movies(spark: SparkSession, tables: str) -> DataFrame:
     return accepted(export.parse_movie_lines(_lines(spark, tables)))
 
 
+def _good_comedies(spark: SparkSession, tables: str) -> DataFrame:
+    return export.good_movies(read_table(spark, tables, "movie_lines"), "Comedy")
+
+
 def good_comedies(spark: SparkSession, tables: str) -> DataFrame:
     """Write the comedies rated above 6.5 as JSON Lines, best first, and read them back."""
-    comedies = export.good_movies(_lines(spark, tables), "Comedy")
-    return export.write_listing(comedies, scratch_path(spark, "good-comedies"))
+    return export.write_listing(_good_comedies(spark, tables), scratch_path(spark, "good-comedies"))
 
 
 def good_comedy_titles(spark: SparkSession, tables: str) -> DataFrame:
     """The line and the title of each comedy rated above 6.5."""
-    return export.good_movies(_lines(spark, tables), "Comedy").select("line_id", "title")
+    return _good_comedies(spark, tables).select("line_id", "title")
 
 
 def movie_listing(spark: SparkSession, tables: str) -> DataFrame:

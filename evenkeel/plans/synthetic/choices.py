@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import constant
+from evenkeel.functions.columns import constant, expressions
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.ordering import number_rows
 from evenkeel.workspace import materialize
@@ -53,7 +53,7 @@ class Choices:
             F.expr("_number - 1 AS _position"), F.struct(*fields).alias("_row")
         )
         slots = F.posexplode(F.array(*positions.values())).alias("_slot", "_position")
-        found = lookup_join(frame.select("*", slots), materialize(numbered, "choices"), ["_position"])
-        return found.groupBy(*frame.columns).agg(
-            *(F.expr(f"max(if(_slot = {i}, _row, NULL)) AS {name}") for i, name in enumerate(positions))
-        )
+        wanted = frame.select("*", slots)
+        found = lookup_join(wanted, materialize(numbered, "choices"), ["_position"])
+        columns = (f"max(if(_slot = {i}, _row, NULL)) AS {n}" for i, n in enumerate(positions))
+        return found.groupBy(*frame.columns).agg(*expressions(*columns))

@@ -9,6 +9,7 @@ from evenkeel.plans.synthetic.choices import Choices
 from evenkeel.plans.synthetic.tables import DEFAULT_SEED, numbered_rows, require_at_least
 from evenkeel.sources.tagged import TAG_MARK
 
+# The number of words in a sentence, and the chance of a comma after a word that does not end it.
 SHORTEST_SENTENCE = 2
 LONGEST_SENTENCE = 13
 COMMA_CHANCE = 0.2
@@ -76,5 +77,6 @@ def _worded(sentences: DataFrame, vocabulary: Choices, seed: int) -> DataFrame:
     for i in slots[1:]:
         gap = F.when(draws.chance(f"comma {i}", COMMA_CHANCE), ", ").otherwise(" ")
         parts.append(F.when(F.expr(f"length > {i}"), F.concat(gap, f"pick_{i}.word")))
-    picked = vocabulary.pick(sentences.selectExpr("*", "xxhash64(row_no, start) AS sentence_id"), positions)
+    identified = sentences.selectExpr("*", "xxhash64(row_no, start) AS sentence_id")
+    picked = vocabulary.pick(identified, positions)
     return picked.withColumn("text", F.concat_ws("", *parts, F.lit(".")))

@@ -1,4 +1,7 @@
-"""Synthetic counterparts of the tables in a folder, each as large as the real one."""
+"""Synthetic counterparts of the tables in a folder, each as large as the real one.
+
+The entry points in ``jobs`` take the sizes, the seed and the output path as arguments instead.
+"""
 
 import math
 from collections.abc import Callable
@@ -88,7 +91,8 @@ def generate_exam_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def generate_exam_attempts(spark: SparkSession, tables: str) -> DataFrame:
     """Exam data as one flat table, with a row for each distinct score of each candidate."""
-    return _candidates(spark, tables).selectExpr("* EXCEPT (scores)", "explode_outer(scores) AS score")
+    candidates = _candidates(spark, tables)
+    return candidates.selectExpr("* EXCEPT (scores)", "explode_outer(scores) AS score")
 
 
 def generate_laptops(spark: SparkSession, tables: str) -> DataFrame:

@@ -55,7 +55,10 @@ def metrics(
     """Random names with values that are uniform from 0 to below ``limit``."""
     draws = Draws(seed)
     return numbered_rows(spark, n_rows).withColumns(
-        {"metric_name": draws.text("metric", NAME_LENGTH), "metric_value": draws.uniform("value", limit)}
+        {
+            "metric_name": draws.text("metric", NAME_LENGTH),
+            "metric_value": draws.uniform("value", limit),
+        }
     )
 
 

@@ -1,17 +1,18 @@
 """Attributing lines without a sender by multinomial naive Bayes.
 
-A sender's score for a line is split into a part that is the same for every known word and a gain
+A sender's score for a line is split into a cost that is the same for every known word and a gain
 for the words that the sender has used. The model therefore stores only the pairs of word and
 sender that occur, and a line is joined only to its own words.
 """
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import constant, expressions
+from evenkeel.functions.columns import constant, expressions, sql_double
 from evenkeel.functions.strings import split_words
 from evenkeel.operators.aggregates import value_counts
 from evenkeel.operators.joins import lookup_join
@@ -28,44 +29,71 @@ _LINE_TOKEN = ""
 _WORD_COUNTER = -1
 
 
-def likeliest_senders(
-    parsed: DataFrame, senders: Sequence[str] = KNOWN_SENDERS, smoothing: float = SMOOTHING
-) -> DataFrame:
-    """For each line with words but no sender, the likeliest of ``senders`` and its ``log_score``.
+def likeliest_senders(parsed: DataFrame, senders: Sequence[str] = KNOWN_SENDERS) -> DataFrame:
+    """Learn from the lines of ``senders`` and attribute those that have words but no sender."""
+    return WordHabits.learn(parsed, senders).attribute(parsed.where("sender = '' AND body != ''"))
 
-    The model is trained on the lines of ``senders``, and words it has not seen are ignored. Among
-    senders that score alike, the one that sorts first wins.
+
+@dataclass(frozen=True)
+class WordHabits:
+    """A trained model. Senders are numbered by their position in the sorted ``senders``.
+
+    ``gains`` has a row per token with a list of ``(sender_no, gain)``, at most one per sender.
     """
-    senders = sorted(set(senders))
-    uses = materialize(_uses_by_token(parsed, senders), "word-uses")
-    totals = uses.selectExpr(f"token = '{_LINE_TOKEN}' AS is_line", "posexplode(uses)")
-    per_sender = (
-        totals.groupBy("col.sender_no")
-        .agg(
+
+    senders: list[str]
+    cost_per_word: list[float]
+    gains: DataFrame
+
+    @classmethod
+    def learn(
+        cls, messages: DataFrame, senders: Sequence[str], smoothing: float = SMOOTHING
+    ) -> "WordHabits":
+        """Count the words of the given senders; other lines are ignored."""
+        senders = sorted(set(senders))
+        uses = materialize(_uses_by_token(messages, senders), "word-uses")
+        totals = _sender_totals(uses)
+        n_lines = sum(row.n_lines for row in totals)
+        pseudo_words = smoothing * max(1, sum(row.vocabulary_part for row in totals))
+        costs = [0.0] * len(senders)
+        for row in totals:
+            costs[row.sender_no] = math.log(smoothing / (row.n_words + pseudo_words))
+
+        def per_sender(gain: str) -> str:
+            return f"transform(uses, u -> struct(u.sender_no AS sender_no, {gain} AS gain))"
+
+        priors = per_sender(f"ln(u.n / {n_lines})")
+        habits = per_sender(f"log1p(u.n / {sql_double(smoothing)})")
+        counted = f"array_append({habits}, struct({_WORD_COUNTER} AS sender_no, 1D AS gain))"
+        gains = f"if(token = '{_LINE_TOKEN}', {priors}, {counted}) AS gains"
+        return cls(senders, costs, uses.selectExpr("token", gains))
+
+    def attribute(self, lines: DataFrame) -> DataFrame:
+        """The likeliest ``sender`` of each ``body`` and its ``log_score``, by ``line_id``.
+
+        Words never seen in training are ignored. Of senders that score alike, the first wins.
+        """
+        gains = lookup_join(_tokens(lines, "line_id"), self.gains, ["token"])
+        per_sender = (
+            gains.selectExpr("line_id", "inline(gains)")
+            .groupBy("line_id", "sender_no")
+            .agg(F.expr("sum(gain) AS gain"))
+        )
+        per_line = per_sender.groupBy("line_id").agg(
             *expressions(
-                "sum(if(is_line, col.n, 0)) AS n_lines",
-                "sum(if(is_line, 0, col.n)) AS n_words",
-                "count_if(pos = 0 AND NOT is_line) AS n_listed_first",
+                f"sum(if(sender_no = {_WORD_COUNTER}, gain, 0)) AS n_known",
+                "collect_list(struct(sender_no, gain)) FILTER (WHERE sender_no >= 0) AS gains",
             )
         )
-        .collect()
-    )
-    n_lines = sum(row.n_lines for row in per_sender)
-    vocabulary = max(1, sum(row.n_listed_first for row in per_sender))
-    per_known_word = [0.0] * len(senders)
-    for row in per_sender:
-        per_known_word[row.sender_no] = math.log(smoothing / (row.n_words + smoothing * vocabulary))
-
-    gains = uses.selectExpr(
-        "token",
-        f"""if(token = '{_LINE_TOKEN}',
-            transform(uses, u -> (u.sender_no AS sender_no, ln(u.n / {n_lines}) AS gain)),
-            array_append(
-                transform(uses, u -> (u.sender_no AS sender_no, log1p(u.n / {smoothing!r}D) AS gain)),
-                ({_WORD_COUNTER} AS sender_no, 1D AS gain))) AS gains""",
-    )
-    untagged = _tokens(parsed.where("sender = '' AND body != ''"), "line_id")
-    return _best_scores(lookup_join(untagged, gains, ["token"]), senders, per_known_word)
+        costs = constant(self.cost_per_word, "array<double>")
+        scored = per_line.withColumn("costs", costs).selectExpr(
+            "line_id",
+            "transform(gains, g -> g.gain + n_known * costs[g.sender_no]) AS scores",
+            "array_max(scores) AS log_score",
+            f"filter(gains.sender_no, (n, i) -> scores[i] >= log_score - {_TIED_SCORES}) AS tied",
+        )
+        sender = F.get(constant(self.senders, "array<string>"), F.array_min("tied"))
+        return scored.select("line_id", sender.alias("sender"), "log_score")
 
 
 def _tokens(lines: DataFrame, key: str) -> DataFrame:
@@ -73,34 +101,23 @@ def _tokens(lines: DataFrame, key: str) -> DataFrame:
     return lines.select(key, F.explode(tokens).alias("token"))
 
 
-def _uses_by_token(parsed: DataFrame, senders: Sequence[str]) -> DataFrame:
+def _uses_by_token(messages: DataFrame, senders: Sequence[str]) -> DataFrame:
     """Per token, a list of ``(sender_no, n)`` with at most one entry per sender."""
-    numbers = from_records(parsed.sparkSession, enumerate(senders), "sender_no int, sender string")
-    training = lookup_join(parsed, numbers, ["sender"])
-    counts = value_counts(_tokens(training, "sender_no"), ["token", "sender_no"])
+    spark = messages.sparkSession
+    numbers = from_records(spark, enumerate(senders), "sender_no int, sender string")
+    tokens = _tokens(lookup_join(messages, numbers, ["sender"]), "sender_no")
+    counts = value_counts(tokens, ["token", "sender_no"])
     return counts.groupBy("token").agg(F.expr("collect_list(struct(sender_no, n)) AS uses"))
 
 
-def _best_scores(
-    token_gains: DataFrame, senders: Sequence[str], per_known_word: list[float]
-) -> DataFrame:
-    per_sender = (
-        token_gains.selectExpr("line_id", "inline(gains)")
-        .groupBy("line_id", "sender_no")
-        .agg(F.expr("sum(gain) AS gain"))
-    )
-    per_line = per_sender.groupBy("line_id").agg(
+def _sender_totals(uses: DataFrame) -> list[Row]:
+    """One row per trained sender. Each distinct word is in one sender's ``vocabulary_part``."""
+    entries = uses.selectExpr(f"token = '{_LINE_TOKEN}' AS is_line", "posexplode(uses) AS (i, u)")
+    totals = entries.groupBy("u.sender_no").agg(
         *expressions(
-            f"sum(if(sender_no = {_WORD_COUNTER}, gain, 0)) AS n_known",
-            "collect_list(struct(sender_no, gain)) FILTER (WHERE sender_no >= 0) AS gains",
+            "sum(if(is_line, u.n, 0)) AS n_lines",
+            "sum(if(is_line, 0, u.n)) AS n_words",
+            "count_if(i = 0 AND NOT is_line) AS vocabulary_part",
         )
     )
-    scored = per_line.withColumn("costs", constant(per_known_word, "array<double>")).selectExpr(
-        "line_id",
-        """transform(gains, g -> (g.sender_no AS sender_no,
-                                  g.gain + n_known * costs[g.sender_no] AS score)) AS scores""",
-        "array_max(scores.score) AS log_score",
-    )
-    winner = F.expr(f"array_min(filter(scores, s -> s.score >= log_score - {_TIED_SCORES}).sender_no)")
-    sender = F.get(constant(list(senders), "array<string>"), winner)
-    return scored.select("line_id", sender.alias("sender"), "log_score")
+    return totals.collect()

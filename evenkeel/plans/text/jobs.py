@@ -10,7 +10,11 @@ from evenkeel.sources.tagged import parse_tagged, read_tagged
 
 
 def sender_stats(
-    spark: SparkSession, path: str, output: str, word: str = stats.CRITICAL_WORD, strict: bool = False
+    spark: SparkSession,
+    path: str,
+    output: str,
+    word: str = stats.CRITICAL_WORD,
+    strict: bool = False,
 ) -> Report:
     """Write each sender's lines, words, longest word length and uses of the critical word."""
     parsed = read_tagged(spark, path)

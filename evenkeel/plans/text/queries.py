@@ -1,10 +1,14 @@
-"""Text queries over a folder of tables."""
+"""Text queries over a folder of tables.
+
+``text_lines`` holds the lines of a tagged text file. The entry points in ``jobs`` run the same
+logic on the file itself, count the skipped lines and have a strict mode.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.plans.text import attribution, stats, vocabulary
 from evenkeel.sources.lines import accepted
-from evenkeel.sources.tables import read_table
+from evenkeel.sources.tables import read_lines_table, read_table
 from evenkeel.sources.tagged import parse_tagged, parse_tagged_untrimmed
 from evenkeel.workspace import scratch_path
 
@@ -17,6 +21,10 @@ def _messages(spark: SparkSession, tables: str) -> DataFrame:
     return accepted(parse_tagged(_lines(spark, tables)))
 
 
+def _parsed_on_all_cores(spark: SparkSession, tables: str) -> DataFrame:
+    return parse_tagged(read_lines_table(spark, tables, "text_lines"))
+
+
 def sender_text_stats(spark: SparkSession, tables: str) -> DataFrame:
     """Each sender's lines, words, longest word and uses of the critical word."""
     return stats.summarise(_messages(spark, tables))
@@ -45,24 +53,25 @@ def sender_longest_lines(spark: SparkSession, tables: str) -> DataFrame:
 
 def tagged_text_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Load the text into a table of measured messages and a quarantine; list the messages."""
-    return stats.ingest(parse_tagged(_lines(spark, tables)), scratch_path(spark, "text-tables"))
+    return stats.ingest(_parsed_on_all_cores(spark, tables), scratch_path(spark, "text-tables"))
 
 
 def word_frequencies(spark: SparkSession, tables: str) -> DataFrame:
     """How often and by how many senders each word is used, and whether it is in the word list."""
-    return vocabulary.frequencies(_messages(spark, tables), read_table(spark, tables, "word_list"))
+    messages = accepted(_parsed_on_all_cores(spark, tables))
+    return vocabulary.frequencies(messages, read_table(spark, tables, "word_list"))
 
 
 def sender_top_words(spark: SparkSession, tables: str) -> DataFrame:
     """Each sender's ten most used words."""
-    return vocabulary.top_words(_messages(spark, tables))
+    return vocabulary.top_words(accepted(_parsed_on_all_cores(spark, tables)))
 
 
 def approx_sender_vocabulary(spark: SparkSession, tables: str) -> DataFrame:
     """An estimate of how many different words each sender uses."""
-    return vocabulary.estimated_sizes(_messages(spark, tables))
+    return vocabulary.estimated_sizes(accepted(_parsed_on_all_cores(spark, tables)))
 
 
 def untagged_line_senders(spark: SparkSession, tables: str) -> DataFrame:
     """The likeliest sender of each line that lost its tag, judged by its words."""
-    return attribution.likeliest_senders(parse_tagged(_lines(spark, tables)))
+    return attribution.likeliest_senders(_parsed_on_all_cores(spark, tables))

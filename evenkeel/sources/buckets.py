@@ -15,7 +15,8 @@ def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> DataF
     as many tasks as hold its rows.
     """
     name = _catalog_name(path, key, buckets)
-    replacing(frame, path).bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=path)
+    writer = replacing(frame, path).bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=path)
     return frame.sparkSession.table(name)
 
 

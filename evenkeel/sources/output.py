@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from evenkeel.workspace import hadoop_path
 
-# How the names of the data files, markers and checksums that Spark writes begin.
-_SPARK_FILE_PREFIXES = ("part-", ".part-", "_", "._", ".spark-staging-")
+# How the names of the files and staging folders of a Spark write begin, after any leading dot.
+_SPARK_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", "__magic", "spark-staging-")
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
@@ -18,6 +18,6 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     if file_system.exists(location):
         for entry in file_system.listStatus(location):
             name = entry.getPath().getName()
-            if not name.startswith(_SPARK_FILE_PREFIXES):
+            if not name.lstrip(".").startswith(_SPARK_FILE_PREFIXES):
                 raise ValueError(f"not replacing {path}: {name} is not output of an earlier run")
     return frame.write.mode("overwrite")

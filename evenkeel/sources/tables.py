@@ -7,6 +7,7 @@ is declared here, which spares a Spark job for inferring it.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.sizing import input_bytes
 from evenkeel.sources.output import replacing
 from evenkeel.workspace import materialize
 
@@ -30,6 +31,7 @@ SCHEMAS = {
     "text_lines": "line_id bigint, sent_at timestamp_ntz, line string",
     "word_list": "word string",
 }
+_BYTES_PER_ROW_GROUP = 8 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,6 +49,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, name), name)
 
 
+def read_lines_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table of lines that are costly to process, spread so that every core has some.
+
+    Parquet is split only between row groups, so a modest table would keep most cores idle. A
+    table with enough data for all of them is read as it is.
+    """
+    lines, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    is_modest = input_bytes(lines) < cores * _BYTES_PER_ROW_GROUP
+    return lines.repartition(cores, "line_id") if is_modest else lines
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return what it now holds."""
     replacing(frame, path).parquet(path)

@@ -16,7 +16,11 @@ def stream(
     interval: str = "",
     files_per_batch: int = 0,
 ) -> Report:
-    """Start or resume a feed on the Parquet files that arrive in a folder of tables."""
+    """Start or resume a feed on the Parquet files that arrive in a folder of tables.
+
+    The feeds are sender-stats, sender-hours, best-metrics, verdicts, distinct-scores,
+    laptop-prices and encounter-sessions. An interval is written like '1 minute'.
+    """
     rows = start_feed(spark, feed, tables, folder, interval, files_per_batch).final()
     return Report(rows, rows_to_show=20)
 

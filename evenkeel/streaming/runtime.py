@@ -50,7 +50,8 @@ def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReade
 def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs a batch every ``interval``, or without one until it has caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**trigger)
 
 
 def upsert_stream(

@@ -16,7 +16,7 @@ ODD_TIMES = [None, SKIPPED_TIME, DOUBLED_TIME, datetime(1969, 12, 31, 23, 59, 59
 
 HOT_ID = 2**62 + 1
 IDS = [*range(-3, 40), 2**53 + 1, 2**63 - 1, -(2**63), HOT_ID]
-ODD_TEXT = ["", " ", "a b", " pad ", "UPPER", "émile", "￿", "😀", 'q"uote', "co,mma", "o'ne"]
+ODD_TEXT = ["", " ", "a b", " pad ", "UPPER", "émile", "\uffff", "😀", 'q"uote', "co,mma", "o'ne"]
 
 
 def tables() -> dict[str, list[tuple]]:
@@ -70,12 +70,13 @@ def _exam_tables(rng):
     candidates += [(n, "zed") for n in (100, 101, 102, 103, 104)] + [(HOT_ID, "hot")] * 12
 
     odd_addresses = [None, "", "  ", "no-at", " Pad@example.com ", "none@example.com", "É@x", "é@x"]
-    emails = [
-        (n, _mostly(rng, f"u{rng.randrange(45)}@example.com", odd_addresses, 0.4), _time(rng, 1, 480))
-        for n in rng.choices(IDS, k=70) + [HOT_ID] * 12
-    ]
+
+    def address():
+        return _mostly(rng, f"u{rng.randrange(45)}@example.com", odd_addresses, 0.4)
+
+    emails = [(n, address(), _time(rng, 1, 480)) for n in rng.choices(IDS, k=70) + [HOT_ID] * 12]
     chain = rng.sample(range(200, 260), 60)
-    emails += [(n, f"c{i + step}@example.com", START) for i, n in enumerate(chain) for step in (0, 1)]
+    emails += [(n, f"c{i + j}@example.com", START) for i, n in enumerate(chain) for j in (0, 1)]
     emails += [(300 + n, "FIVE@example.com" if n else "five@example.com", None) for n in range(5)]
     emails += [(310 + n, "six@example.com", None) for n in range(6)]
     return {
@@ -86,11 +87,12 @@ def _exam_tables(rng):
 
 
 def _exam_lines(rng):
-    odd_ids = ["007", "+7", "-3", "7.0", "x", "", " 7", "9" * 19, str(2**63 - 1), "0" * 30 + "8", "٧"]
+    long_ids = ["9" * 19, str(2**63 - 1), "0" * 30 + "8"]
+    odd_ids = ["007", "+7", "-3", "7.0", "x", "", " 7", *long_ids, "\u0667"]
     odd_scores = ["9", "9.0", "9.50", "9.5E0", "9,5", "NaN", "1e999", ".5", "9.", "9.5d", "", "-1"]
     values = {
         "ids": lambda: rng.choice(["ana", "bo", "", "😀"]),
-        "emails": lambda: rng.choice(["a@example.com", "B@example.com", "￿", "😀", ""]),
+        "emails": lambda: rng.choice(["a@example.com", "B@example.com", "\uffff", "😀", ""]),
         "scores": lambda: _mostly(rng, str(rng.randrange(95) / 10), odd_scores, 0.3),
         "notes": lambda: "9.9",
     }
@@ -98,7 +100,8 @@ def _exam_lines(rng):
         candidate = _mostly(rng, str(_mostly(rng, rng.randrange(40), [1], 0.3)), odd_ids)
         separator = _mostly(rng, " ", ["  ", "\t"], 0.05)
         yield kind, candidate + separator + values[kind]() + _mostly(rng, "", [" ", " extra"])
-    yield from [("ids", ""), ("scores", "7"), ("scores", "41 9.0"), ("emails", "41 x"), ("ids", "41 y")]
+    yield from [("ids", ""), ("scores", "7")]
+    yield from [("scores", "41 9.0"), ("emails", "41 x"), ("ids", "41 y")]
 
 
 def _laptop_tables(rng):
@@ -134,11 +137,14 @@ def _laptop_tables(rng):
 
 
 def _metric_lines(rng):
-    odd_values = ["2.5E-4", "0.00025", "0", "-0.0", "+1", "NaN", "-Infinity", "1e999", "1,5", "1e300"]
+    odd_values = ["2.5E-4", "0.00025", "0", "-0.0", "+1"]
+    odd_values += ["NaN", "-Infinity", "1e999", "1,5", "1e300"]
+    odd_names = ["", "HOT", "\uffff", "😀"]
     for _ in range(260):
-        name = _mostly(rng, rng.choice(["hot", f"m{rng.randrange(30)}"]), ["", "HOT", "￿", "😀"])
+        name = _mostly(rng, rng.choice(["hot", f"m{rng.randrange(30)}"]), odd_names)
         value = _mostly(rng, str(rng.randrange(60) / 10), odd_values, 0.1)
-        yield name + _mostly(rng, " ", ["  ", "\t"], 0.05) + value + _mostly(rng, "", [" ", " again"])
+        separator = _mostly(rng, " ", ["  ", "\t"], 0.05)
+        yield name + separator + value + _mostly(rng, "", [" ", " again"])
     yield from ["", "lonely", "low -3", "low -3"] + ["hot 2.0"] * 20
 
 
@@ -162,9 +168,10 @@ def _movie_lines(rng):
 
 def _text_lines(rng):
     usual = ["sed", "sed", "imperdiet", "a", "lorem", "Lorem", "ipsum,", "dolor."]
-    odd = ["Imperdiet", "imperdiet.", "", "//", "...", "a.b,.", "t\tab", "n b", "ÉTÉ", "😀" * 9]
+    odd = ["Imperdiet", "imperdiet.", "", "//", "...", "a.b,.", "t\tab", "n\xa0b", "ÉTÉ", "😀" * 9]
+    odd_senders = ["07", " 2", "", " ", "200", "201", "10", "x/"]
     for _ in range(200):
-        sender = _mostly(rng, rng.choice("11123"), ["07", " 2", "", " ", "200", "201", "10", "x/"], 0.3)
+        sender = _mostly(rng, rng.choice("11123"), odd_senders, 0.3)
         words = [_mostly(rng, rng.choice(usual), odd) for _ in range(rng.randrange(9))]
         yield sender + _mostly(rng, " // ", ["//", " ", " /// "]) + " ".join(words)
     yield from ["", "//", "4 //", "5 //   ", "6////", "8////x", "9 // é", "never seen before"]
@@ -182,6 +189,7 @@ def _encounters(rng):
         )
         for _ in range(300)
     ]
-    around_the_gap = [SKIPPED_TIME + timedelta(minutes=m, microseconds=m // 60) for m in (-31, 0, 30, 60)]
-    rows += [("person_9", 1.0, time) for time in around_the_gap] + [(None, None, None)]
+    around_the_gap = [timedelta(minutes=m, microseconds=m // 60) for m in (-31, 0, 30, 60)]
+    rows += [("person_9", 1.0, SKIPPED_TIME + offset) for offset in around_the_gap]
+    rows += [(None, None, None)]
     return _with_repeats(rng, rows) + [("person_0", 5.0, START)] * 60

@@ -27,7 +27,7 @@ def check(spark, request):
 
 def test_parse_long_takes_only_plain_integers_that_fit(check):
     good = {"7": 7, "+7": 7, "-007": -7, str(2**63 - 1): 2**63 - 1, "0" * 40 + "1": 1}
-    bad = ["", " 7", "7\n", "7.0", "7L", "1e3", "٧", str(2**63), None]
+    bad = ["", " 7", "7\n", "7.0", "7L", "1e3", "\u0667", str(2**63), None]
     check(numbers.parse_long("x"), "string", good | dict.fromkeys(bad))
 
 
@@ -49,7 +49,7 @@ def test_label_by_threshold(check, inclusive, at_threshold):
 
 
 def test_words_are_separated_by_plain_spaces_only(check):
-    cases = {"  a  b ": ["a", "b"], "a\tb c": ["a\tb c"], "": [], " ": []}
+    cases = {"  a  b ": ["a", "b"], "a\tb\xa0c": ["a\tb\xa0c"], "": [], " ": []}
     check(strings.split_words("x"), "string", cases)
 
 

@@ -17,6 +17,6 @@ def shuffle_count(frame: DataFrame) -> int:
 
 def largest_partition_share(frame: DataFrame) -> float:
     """The share of the rows that the fullest partition holds. Every column is computed."""
-    sizes = frame.withColumn("partition", F.spark_partition_id()).toArrow()["partition"].value_counts()
-    counts = sizes.field("counts").to_pylist()
+    placed = frame.withColumn("partition", F.spark_partition_id()).toArrow()
+    counts = placed["partition"].value_counts().field("counts").to_pylist()
     return max(counts) / sum(counts)

@@ -50,7 +50,10 @@ def test_self_join_lists_each_close_pair_once(spark, values, tolerance):
     frame = from_records(spark, enumerate(values), "id int, x double")
     pairs = band_self_join(frame, [], "x", "id", tolerance).select("left_id", "right_id")
     expected = [
-        (i, j) for j, b in enumerate(values) for i, a in enumerate(values[:j]) if abs(a - b) <= tolerance
+        (i, j)
+        for j, b in enumerate(values)
+        for i, a in enumerate(values[:j])
+        if abs(a - b) <= tolerance
     ]
     assert_same_rows(pairs, expected)
 
@@ -71,7 +74,8 @@ def test_continuous_values_cost_far_less_than_their_pairs(splitting):
     points = splitting.range(n).selectExpr("'k' AS key", f"3 + id / {n} * 0.2D AS x")
     summaries = totals_by_key(points.selectExpr("*", "1D AS one"), ["key", "x"], "one")
     band = Band(["key"], 0.1).refined_for(summaries, "x")
-    work = band.join_blocks(points, "x", band.summarise_blocks(summaries, "x", merge_totals)).count()
+    blocks = band.summarise_blocks(summaries, "x", merge_totals)
+    work = band.join_blocks(points, "x", blocks).count()
     pairs = band_aggregate(points, summaries, ["key"], "x", 0.1, merge_totals).groupBy().sum("n")
     assert pairs.first()[0] == pytest.approx(0.75 * n * n, rel=1e-3)
     assert work < 100 * n

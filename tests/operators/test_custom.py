@@ -19,7 +19,8 @@ def weighted_sum():
 def test_a_rule_gives_the_same_rows_however_the_input_is_divided(session):
     for partitions in (1, 5, 40):
         frame = session.range(0, 30, numPartitions=partitions).selectExpr("id * 7 % 30 AS x")
-        assert_same_rows(reduce_rows(frame, lambda rows: rows.nsmallest(3, "x")), [(0,), (1,), (2,)])
+        smallest = reduce_rows(frame, lambda rows: rows.nsmallest(3, "x"))
+        assert_same_rows(smallest, [(0,), (1,), (2,)])
 
 
 def test_a_rule_is_not_called_on_an_empty_table(spark):
@@ -28,7 +29,10 @@ def test_a_rule_is_not_called_on_an_empty_table(spark):
 
 def test_a_fold_equals_the_built_in_aggregate(session):
     frame = session.range(0, 3000, numPartitions=3).selectExpr(
-        "if(id % 3 = 0, 0, id % 400) AS key", "id % 2 = 0 AS even", "id / 8 AS x", "id % 5 AS weight"
+        "if(id % 3 = 0, 0, id % 400) AS key",
+        "id % 2 = 0 AS even",
+        "id / 8 AS x",
+        "id % 5 AS weight",
     )
     folded = fold_by_key(frame, ["key", "even"], ["x", "weight"], weighted_sum())
     built_in = frame.groupBy("key", "even").agg(F.count("*"), F.expr("sum(x * weight)"))

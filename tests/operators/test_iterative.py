@@ -47,7 +47,8 @@ def test_clipping_repeats_until_nothing_is_dropped(session):
         "alone": [5.0],
     }
     rows = [(key, x) for key, values in samples.items() for x in values]
-    result = sigma_clip(from_records(session, rows, "key string, x double"), ["key"], "x", 3.0, 1e-6)
+    frame = from_records(session, rows, "key string, x double")
+    result = sigma_clip(frame, ["key"], "x", 3.0, 1e-6)
     assert_same_rows(result, [(key, *clipped(values, 3)) for key, values in samples.items()])
 
 

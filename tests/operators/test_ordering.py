@@ -85,7 +85,8 @@ def test_numbering_survives_tasks_that_fail_halfway(splitting):
 def test_weighted_median(session):
     rng = random.Random(5)
     rows = [(key, float(x), rng.randint(1, 4)) for key in range(12) for x in range(1 + key**2)]
-    ranked = with_ranks(from_records(session, rows, "key int, x double, n bigint"), ["key"], ["x"], "n")
+    frame = from_records(session, rows, "key int, x double, n bigint")
+    ranked = with_ranks(frame, ["key"], ["x"], "n")
     expected = [
         (key, statistics.median(x for k, x, n in rows if k == key for _ in range(n)))
         for key in range(12)

@@ -50,14 +50,16 @@ def test_exactly_the_mark_is_told_passed(spark, dirty, tmp_path):
     assert report.figures["ids"] == 6
 
 
-@pytest.mark.parametrize("job", [jobs.exam_verdicts, jobs.ingest_exam_files, jobs.merge_exam_scores])
+@pytest.mark.parametrize(
+    "job", [jobs.exam_verdicts, jobs.ingest_exam_files, jobs.merge_exam_scores]
+)
 def test_strict_mode_fails_before_anything_is_written(spark, dirty, tmp_path, job):
     with pytest.raises(MalformedLineError, match="bad_score: '3 9,9'"):
         job(spark, dirty, str(tmp_path / "out"), strict=True)
     assert not (tmp_path / "out").exists()
 
 
-def test_ingest_puts_each_line_in_one_table_and_a_rerun_replaces_them(spark, dirty, clean, tmp_path):
+def test_each_line_lands_in_one_table_and_a_rerun_replaces_them(spark, dirty, clean, tmp_path):
     def table(name):
         return spark.read.parquet(str(tmp_path / "out" / name))
 
@@ -84,10 +86,11 @@ def test_merging_a_delivery_twice_changes_nothing(spark, clean, tmp_path):
 
 def test_a_restart_queues_only_candidates_without_a_mail(spark, tmp_path):
     def queue(scores):
-        emails = [(n, f"{n}@example.com", None) for n in (1, 2)]
-        tables = write_tables(tmp_path, candidates=[(1, "ana")], exam_emails=emails, exam_scores=scores)
+        tables = write_tables(tmp_path, exam_scores=scores)
         return jobs.queue_verdict_mails(spark, tables, str(tmp_path / "outbox")).rows
 
+    emails = [(n, f"{n}@example.com", None) for n in (1, 2)]
+    write_tables(tmp_path, candidates=[(1, "ana")], exam_emails=emails)
     queue([(1, 5.0, None)])
     outbox = queue([(1, 9.9, None), (2, 9.0, None)])
     assert_same_rows(outbox.select("message"), [("Ana: FAILED",), ("Candidate: PASSED",)])

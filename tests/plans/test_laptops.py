@@ -46,7 +46,7 @@ def test_prices_by_speed_need_exactly_reached_speeds(spark, paths):
     ("tables", "share_of_baseline"),
     [("small_tables", 1.0), ("medium_tables", 0.85), ("large_tables", 0.85)],
 )
-def test_the_price_model_beats_the_mean_per_model(spark, tables, share_of_baseline, request, tmp_path):
+def test_predictions_beat_the_mean_per_model(spark, tables, share_of_baseline, request, tmp_path):
     tables = request.getfixturevalue(tables)
     held_out = f"""
         WITH offers AS ({USABLE_OFFERS}),
@@ -85,7 +85,8 @@ def test_a_saved_model_predicts_alike_and_never_sees_held_out_prices(spark, smal
     offers = read_table(spark, small_tables, "laptop_offers")
     original = rows_of(price_model.backtest(offers, HELD_OUT_FROM, f"{tmp_path}/a").predictions)
 
-    price_model.backtest(offers.where(f"listed_at < '{HELD_OUT_FROM}'"), HELD_OUT_FROM, f"{tmp_path}/b")
+    earlier = offers.where(f"listed_at < '{HELD_OUT_FROM}'")
+    price_model.backtest(earlier, HELD_OUT_FROM, f"{tmp_path}/b")
     later = offers.where(offers.offer_id.isin([offer for offer, _ in original])).drop("sale_price")
     predicted = price_model.PriceModel.load(spark, f"{tmp_path}/b").predict(later)
     assert_same_rows(predicted.select("offer_id", "predicted_price"), original)

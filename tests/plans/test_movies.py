@@ -53,7 +53,8 @@ def test_ingest_sets_broken_lines_aside_unchanged(session, movie_file, tmp_path)
 
 
 def test_json_files_become_a_table(spark, movie_file, tmp_path):
-    assert jobs.json_to_table(spark, movie_file, f"{tmp_path}/out").figures == {"rows": 7, "fields": 3}
+    report = jobs.json_to_table(spark, movie_file, f"{tmp_path}/out")
+    assert report.figures == {"rows": 7, "fields": 3}
 
 
 def test_ranked_files_follow_place_when_taken_by_name(session, medium_tables, tmp_path):

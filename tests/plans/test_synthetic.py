@@ -55,7 +55,8 @@ def test_the_counterpart_of_a_table_grows_with_it(spark, name, awkward_tables, e
 
 
 def test_counterparts_have_the_size_of_their_table(spark, small_tables):
-    offers, encounters = (read_table(spark, small_tables, n) for n in ("laptop_offers", "encounters"))
+    offers = read_table(spark, small_tables, "laptop_offers")
+    encounters = read_table(spark, small_tables, "encounters")
     assert queries.generate_laptop_offers(spark, small_tables).count() == offers.count()
     readings = queries.generate_encounters_csv(spark, small_tables).count()
     assert readings % 40 == 0 and 0 <= readings - encounters.count() < 40
@@ -132,7 +133,8 @@ def test_metric_files_hold_exactly_the_generated_values(spark, tmp_path):
 
 
 def test_encounter_files_hold_exactly_the_generated_values(spark, tmp_path):
-    rows = rows_of(jobs.generate_encounters(spark, str(tmp_path), 4, N // 4, 0.2).rows.drop("row_no"))
+    report = jobs.generate_encounters(spark, str(tmp_path), 4, N // 4, skew=0.2)
+    rows = rows_of(report.rows.drop("row_no"))
     written = [r for r in csv.reader(lines_in(tmp_path)) if r != ["personId", "approachValue"]]
     assert lines_in(tmp_path)[0] == "personId,approachValue"
     assert [(person, float(value)) for person, value in written] == rows

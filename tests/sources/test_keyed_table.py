@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from evenkeel.sources.keyed_table import KeyedTable
 from evenkeel.sources.records import from_records
@@ -36,7 +35,7 @@ def test_upserts_and_deletes_follow_a_dictionary_across_snapshots(spark, table):
 def test_an_interrupted_upsert_leaves_no_trace_and_can_be_repeated(spark, table, tmp_path):
     table.upsert(from_records(spark, [("a", 1)], SCHEMA))
     with pytest.raises(Exception, match="power cut"):
-        table.upsert(spark.range(1).select(F.raise_error("power cut").alias("key"), F.expr("2 value")))
+        table.upsert(spark.range(1).selectExpr("raise_error('power cut') AS key", "2 AS value"))
     assert_same_rows(table.read(), [("a", 1)])
 
     # The files of a version are in place, but the job died before marking them complete.

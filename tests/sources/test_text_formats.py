@@ -81,7 +81,7 @@ def test_untrimmed_tags_keep_spaces_and_lose_text_after_a_second_mark(spark):
 
 
 def test_csv_round_trip_changes_no_text(spark, tmp_path):
-    pieces = ["", '"', ",", "\n", "\r", " ", "\\", "#", "\t", "\0", "﻿", "😀", "name"]
+    pieces = ["", '"', ",", "\n", "\r", " ", "\\", "#", "\t", "\0", "\ufeff", "😀", "name"]
     texts = {"".join(three) for three in itertools.product(pieces, repeat=3)}
     rows = [(text, i / 7) for i, text in enumerate(sorted(texts))] + [(None, None), ("", None)]
     schema = "name string, value double"

@@ -97,7 +97,8 @@ def test_a_late_reading_joins_two_sessions_while_the_stream_runs(spark, tmp_path
         assert live.read().count() == 3
         send(30, -5)
         live.query.processAllAvailable()
-        assert_same_rows(live.read(), [("p", at(-5), at(60), 4, 40.0), ("p", at(91), at(91), 1, 9.0)])
+        sessions = [("p", at(-5), at(60), 4, 40.0), ("p", at(91), at(91), 1, 9.0)]
+        assert_same_rows(live.read(), sessions)
     finally:
         live.query.stop()
 
