@@ -19,8 +19,8 @@ def constant(value: list | dict, data_type: str) -> Column:
 
 
 def sql_double(number: float) -> str:
-    """SQL text for a finite double. Without the suffix, Spark would read it as a decimal."""
-    return f"{float(number)!r}D"
+    """SQL text for exactly this double. Spark would read a bare ``0.1`` as a decimal."""
+    return f"double('{float(number)!r}')"
 
 
 def expressions(*texts: str) -> list[Column]:
