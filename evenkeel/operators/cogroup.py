@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evenkeel.operators.aggregates import value_counts
@@ -37,15 +37,13 @@ def cogroup_lists(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFr
         (value,) = (column for column in side.columns if column not in keys)
         renamed.append(side.withColumnRenamed(value, name))
     counted = value_counts(stack(renamed), [*keys, *sides], "_copies")
-    lists = (
-        F.expr(
-            f"""flatten(transform(
-                sort_array(collect_list(struct(`{name}` AS value, _copies))
-                           FILTER (WHERE `{name}` IS NOT NULL)),
-                run -> array_repeat(run.value, int(run._copies)))) AS `{name}`"""
-        )
-        for name in sides
-    )
     all_null = " AND ".join(f"`{name}` IS NULL" for name in sides)
     missing = F.expr(f"sum(if({all_null}, _copies, 0)) AS n_missing")
-    return counted.groupBy(*keys).agg(*lists, missing)
+    return counted.groupBy(*keys).agg(*map(_spelled_out, sides), missing)
+
+
+def _spelled_out(name: str) -> Column:
+    """Aggregate: the sorted non-null values of a column, each as often as its ``_copies``."""
+    run = f"if(`{name}` IS NULL, NULL, struct(`{name}` AS value, int(_copies) AS n))"
+    repeated = f"transform(sort_array(collect_list({run})), run -> array_repeat(run.value, run.n))"
+    return F.expr(f"flatten({repeated}) AS `{name}`")

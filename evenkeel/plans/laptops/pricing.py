@@ -108,10 +108,10 @@ def cheapest_offers(laptops: DataFrame, offers: DataFrame, k: int = 3) -> DataFr
 def fallback_prices(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     """The laptops without a similar offer, with the mean price at their model's nearest speed."""
     stock = registered(laptops).select("registration", *CONFIGURATION)
-    totals = materialize(offer_totals(offers), "offer-totals")
-    nearest = with_nearest_value(
-        stocked_configurations(stock), totals, MODEL, "proc_speed", _EQUALLY_NEAR
-    )
+    stocked = reusable(stocked_configurations(stock), "stocked-configurations")
+    relevant = offer_totals(offers).join(stocked.select(*MODEL).distinct(), MODEL, "left_semi")
+    totals = materialize(relevant, "offer-totals")
+    nearest = with_nearest_value(stocked, totals, MODEL, "proc_speed", _EQUALLY_NEAR)
     unpriced = nearest.where(f"(distance <= {sql_double(SPEED_TOLERANCE)}) IS NOT TRUE")
     prices = totals.selectExpr(*MODEL, "proc_speed AS nearest", "total / n AS fallback_price")
     fallbacks = lookup_join(reusable(unpriced, "unpriced"), prices, [*MODEL, "nearest"], "left")

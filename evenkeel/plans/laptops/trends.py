@@ -56,31 +56,41 @@ def weekly_index(offers: DataFrame, iterations: int = 10) -> DataFrame:
     """
     dated = priced(configured(offers)).where("sale_price > 0 AND listed_at IS NOT NULL")
     weekly = dated.withColumn("week", F.unix_date(week_start("listed_at")))
-    cells = totals_by_key(weekly, [*CONFIGURATION, "week"], "sale_price")
-    # A configuration's list has at most one entry per calendar week.
-    per_configuration = cells.groupBy(*CONFIGURATION).agg(
-        *expressions("collect_list(struct(week, n, total)) AS cells", "sum(total) AS turnover")
-    )
-    with cached_for_iteration(per_configuration.drop(*CONFIGURATION)) as configurations:
-        weeks = sorted(merge_totals(configurations.selectExpr("inline(cells)"), ["week"]).collect())
-        factors = {week: 1.0 for week, _, _ in weeks}
+    cells = materialize(totals_by_key(weekly, [*CONFIGURATION, "week"], "sale_price"), "cells")
+    weeks = sorted(merge_totals(cells, ["week"]).collect())
+
+    factors = {week: 1.0 for week, _, _ in weeks}
+    with cached_for_iteration(_listing_patterns(cells)) as patterns:
         for _ in range(iterations if weeks else 0):
-            expected = dict(_level_sums(configurations, factors).collect())
-            factors = {week: total / expected[week] for week, _, total in weeks}
+            level_sums = dict(_level_sums(patterns, factors).collect())
+            factors = {week: total / level_sums[week] for week, _, total in weeks}
     index = [(week, n, factors[week] / factors[weeks[0].week]) for week, n, _ in weeks]
     rows = from_records(offers.sparkSession, index, "week int, n_offers bigint, price_index double")
     return rows.selectExpr("date_from_unix_date(week) AS week_start", "n_offers", "price_index")
 
 
-def _level_sums(configurations: DataFrame, factors: dict[int, float]) -> DataFrame:
+def _listing_patterns(cells: DataFrame) -> DataFrame:
+    """The ``turnover`` of all configurations with one ``pattern`` of offer counts per week.
+
+    Such configurations scale alike, so the long tail of rare ones shrinks to a few rows. A
+    pattern has at most one entry per calendar week.
+    """
+    per_configuration = cells.groupBy(*CONFIGURATION).agg(
+        *expressions("sort_array(collect_list(struct(week, n))) AS pattern", "sum(total) AS total")
+    )
+    return per_configuration.groupBy("pattern").agg(F.expr("sum(total) AS turnover"))
+
+
+def _level_sums(patterns: DataFrame, factors: dict[int, float]) -> DataFrame:
     """Per week, the sum over its offers of the level that ``factors`` imply for each."""
     first = min(factors)
     by_week = [factors.get(week, 0.0) for week in range(first, max(factors) + 1, 7)]
-    weight = f"aggregate(cells, 0D, (s, c) -> s + c.n * factors[int((c.week - {first}) div 7)])"
-    levels = configurations.withColumn("factors", constant(by_week, "array<double>")).selectExpr(
-        "cells", f"turnover / {weight} AS level"
+    weight = f"aggregate(pattern, 0D, (s, p) -> s + p.n * factors[int((p.week - {first}) div 7)])"
+    levels = patterns.withColumn("factors", constant(by_week, "array<double>")).selectExpr(
+        "pattern", f"turnover / {weight} AS level"
     )
-    return levels.selectExpr("level", "inline(cells)").groupBy("week").agg(F.expr("sum(n * level)"))
+    per_week = levels.selectExpr("level", "inline(pattern)").groupBy("week")
+    return per_week.agg(F.expr("sum(n * level)"))
 
 
 def daily_counts(offers: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ class WordHabits:
         per_line = per_sender.groupBy("line_id").agg(
             *expressions(
                 f"sum(if(sender_no = {_WORD_COUNTER}, gain, 0)) AS n_known",
-                "collect_list(struct(sender_no, gain)) FILTER (WHERE sender_no >= 0) AS gains",
+                "collect_list(if(sender_no >= 0, struct(sender_no, gain), NULL)) AS gains",
             )
         )
         costs = constant(self.cost_per_word, "array<double>")
