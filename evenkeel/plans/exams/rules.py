@@ -14,6 +14,8 @@ from evenkeel.functions.times import epoch_micros
 from evenkeel.operators.cogroup import cogroup
 
 ID = ["candidate_id"]
+
+# The pass mark, the top of the scale, and how often a candidate may sit the exam.
 PASS_MARK = 9.0
 HIGHEST_SCORE = 9.9
 ALLOWED_ATTEMPTS = 5

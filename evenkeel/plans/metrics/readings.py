@@ -13,6 +13,7 @@ from evenkeel.sources.delimited import parse_delimited, write_delimited
 from evenkeel.workspace import checkpointed, reusable
 
 FIELDS = {"metric_name": "string", "metric_value": "double"}
+# How many readings a list of the best ones holds by default.
 BEST_COUNT = 10
 # The slack lets readings that differ by exactly a tenth in decimal match as doubles too.
 CLOSE_TOLERANCE = 0.100000001

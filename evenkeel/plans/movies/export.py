@@ -16,6 +16,7 @@ from evenkeel.workspace import materialize
 
 # The fields of the export that the jobs use, and how each is read.
 FIELDS = {"Title": "text", "Major_Genre": "text", "Release_Date": "text", "IMDB_Rating": "number"}
+# A movie is good if its rating is above this.
 GOOD_RATING = 6.5
 
 

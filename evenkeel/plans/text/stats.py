@@ -11,6 +11,7 @@ from evenkeel.operators.custom import Fold, fold_by_key
 from evenkeel.sources.lines import accepted, rejected
 from evenkeel.sources.tables import write_table
 
+# The word whose uses are counted unless the caller names another.
 CRITICAL_WORD = "imperdiet"
 MEASURES = ("n_words", "max_word_length", "occurrences")
 STATS_SCHEMA = "n_lines bigint, n_words bigint, max_word_length int, occurrences bigint"

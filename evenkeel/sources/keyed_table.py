@@ -89,10 +89,9 @@ class KeyedTable:
         if len(versions) == 1:
             (newest,) = versions.values()
         else:
-            numbered = (
-                rows.select(*self.keys, F.struct("*").alias("_row"), F.lit(n).alias("_version"))
-                for n, rows in versions.items()
-            )
+            numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in versions.items())
+            columns = [*self._fields().names, DELETED]
+            latest = (F.max_by(c, "_version").alias(c) for c in columns if c not in self.keys)
             by_key = reduce(DataFrame.union, numbered).groupBy(*self.keys)
-            newest = by_key.agg(F.expr("max_by(_row, _version) AS _row")).select("_row.*")
+            newest = by_key.agg(*latest).select(*columns)
         return newest.where(f"NOT {DELETED}")

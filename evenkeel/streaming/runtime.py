@@ -43,7 +43,8 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default, Spark ignores a file that was last modified a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

@@ -3,6 +3,7 @@ import pytest
 from evenkeel.sources.keyed_table import KeyedTable
 from evenkeel.sources.records import from_records
 from tests.compare import assert_same_rows
+from tests.inspection import physical_plan
 
 SCHEMA = "key string, value int"
 
@@ -54,6 +55,12 @@ def test_a_committed_version_cannot_be_written_again(spark, table):
         table.upsert(from_records(spark, [("a", 2)], SCHEMA), version=5)
 
 
+def test_a_filter_on_the_key_reaches_every_version(spark, table):
+    for value in (1, 2):
+        table.upsert(from_records(spark, [("a", value), ("b", value)], SCHEMA))
+    assert physical_plan(table.read().where("key = 'a'")).count("EqualTo(key,a)") == 2
+
+
 def test_a_read_is_not_changed_by_later_upserts(spark, table):
     table.upsert(from_records(spark, [("a", 1)], SCHEMA))
     earlier = table.read()

@@ -1,5 +1,6 @@
 """Streams give the batch result whatever the batches, the order of arrival and the restarts."""
 
+import os
 import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -113,6 +114,14 @@ def test_raw_text_files_can_be_watched(spark, tmp_path):
     assert_same_rows(best, [(1, "a", 1.0), (2, "b", 2.0)])
 
 
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, tmp_path):
+    write_text(tmp_path / "in" / "new.txt", ["new 2"])
+    jobs.watch_metrics(spark, f"{tmp_path}/in", f"{tmp_path}/best")
+    os.utime(write_text(tmp_path / "in" / "old.txt", ["old 1"]), (0, 0))
+    best = jobs.watch_metrics(spark, f"{tmp_path}/in", f"{tmp_path}/best").rows
+    assert_same_rows(best, [(1, "old", 1.0), (2, "new", 2.0)])
+
+
 def test_an_unknown_feed_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="sender-stats"):
         start_feed(spark, "weather", str(tmp_path), str(tmp_path))
