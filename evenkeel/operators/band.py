@@ -10,9 +10,10 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import sql_double
-from evenkeel.operators.joins import lookup_join, skew_join
+from evenkeel.operators.joins import skew_join
 from evenkeel.sizing import are_small_to_pair, fits_broadcast, shuffle_partitions
 from evenkeel.workspace import materialize, reusable
 
@@ -79,9 +80,9 @@ def band_aggregate(
 ) -> DataFrame:
     """For each of the distinct ``points``, merge the ``summaries`` that lie within its band.
 
-    Both frames have ``keys`` and ``value``, and ``summaries`` is already reduced to a few rows for
-    each of their combinations. ``merge(rows, group)`` reduces summaries further, to the columns
-    ``group`` and the summary's own. Points with an empty band give no row.
+    Both frames have ``keys`` and ``value``, and ``summaries`` is already reduced for each of their
+    combinations. ``merge(rows, group)`` reduces summaries further, to the columns ``group`` and
+    the summary's own. Points with an empty band give no row.
 
     The work grows with the number of distinct values and not with the number of close pairs,
     also where the values are continuous; see :class:`Band`.
@@ -151,12 +152,13 @@ class Band:
         return merge(blocks, [*self.keys, *BLOCK]) if self.depth else blocks
 
     def join_blocks(self, frame: DataFrame, value: str, blocks: DataFrame) -> DataFrame:
-        """Join each row to the blocks that make up its band. ``blocks`` has few rows per block."""
-        probes = self._with_covering_cells(frame, value)
-        if self.depth and not fits_broadcast(blocks):
-            # Spark's estimate ignores that the probes have multiplied, and might broadcast them.
-            blocks = blocks.hint("merge")
-        joined = lookup_join(probes, blocks, ["_cell", "_level", *self.keys])
+        """Join each row to the rows of the blocks that make up its band."""
+        probes, on = self._with_covering_cells(frame, value), ["_cell", "_level", *self.keys]
+        if fits_broadcast(blocks):
+            joined = probes.join(F.broadcast(blocks), on)
+        else:
+            # Spark's estimate ignores how the probes have multiplied, and might broadcast them.
+            joined = skew_join([probes, blocks.hint("merge") if self.depth else blocks], on)
         return joined.where(f"_level != {_SINGLE_VALUE} OR {self.within(value, '_value')}")
 
     def within(self, left: str, right: str) -> str:

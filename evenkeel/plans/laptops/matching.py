@@ -67,7 +67,10 @@ def similar_totals(
 def configuration_pairs(
     laptops: DataFrame, offers: DataFrame, tolerance: float = SPEED_TOLERANCE
 ) -> DataFrame:
-    """Every stocked and offered configuration that are similar, with the matches behind them."""
+    """Every stocked and offered configuration that are similar, with the matches behind them.
+
+    ``n_pairs`` is null if it exceeds 64 bits.
+    """
     stocked = stock_counts(laptops).withColumnRenamed("proc_speed", "laptop_speed")
     offered = offer_totals(offers).withColumnRenamed("proc_speed", "offer_speed")
     stocked, offered = reusable(stocked, "stock-counts"), reusable(offered, "offer-totals")

@@ -50,11 +50,14 @@ def pooled_prices(
     """``n_pairs`` and ``avg_price`` per registration, from the totals of offered configurations.
 
     Laptops that share a registration pool their matches, and one without any match has no row.
+    ``n_pairs`` is null if it exceeds 64 bits; the price is still given.
     """
     stock = registered(laptops).select("registration", *CONFIGURATION)
     similar = similar_totals(stocked_configurations(stock), totals, tolerance)
-    pooled = merge_totals(lookup_join(stock, similar, CONFIGURATION), ["registration"])
-    return pooled.selectExpr("registration", "n AS n_pairs", "total / n AS avg_price")
+    per_registration = lookup_join(stock, similar, CONFIGURATION).groupBy("registration")
+    return per_registration.agg(
+        *expressions("try_sum(n) AS n_pairs", "sum(total) / sum(double(n)) AS avg_price")
+    )
 
 
 def prices_by_speed(laptops: DataFrame, offers: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
+_SHOWN_CHARACTERS = 500
+
 
 @dataclass(frozen=True)
 class Report:
@@ -17,6 +19,6 @@ class Report:
     def show(self) -> None:
         """Print the first rows and the figures."""
         if self.rows_to_show:
-            self.rows.show(self.rows_to_show, truncate=False)
+            self.rows.show(self.rows_to_show, truncate=_SHOWN_CHARACTERS)
         for name, value in self.figures.items():
             print(f"{name}: {value}")

@@ -54,10 +54,11 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def task_count(frame: DataFrame) -> int:
-    """How many tasks should share ``frame``: all cores, and more as the input grows."""
+    """How many tasks should share ``frame``: all cores, in more waves as the input grows."""
     spark = frame.sparkSession
-    by_size = input_bytes(frame) // max(small_input_bytes(spark), 1)
-    return min(shuffle_partitions(spark), max(spark.sparkContext.defaultParallelism, by_size))
+    cores = spark.sparkContext.defaultParallelism
+    waves = 1 + input_bytes(frame) // max(cores * small_input_bytes(spark), 1)
+    return min(shuffle_partitions(spark), cores * waves)
 
 
 def sample_fraction(frame: DataFrame) -> float:

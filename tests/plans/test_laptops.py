@@ -3,7 +3,8 @@ from datetime import date, datetime
 
 import pytest
 
-from evenkeel.plans.laptops import jobs, price_model, queries
+from evenkeel.plans.laptops import jobs, price_model, pricing, queries
+from evenkeel.sources.records import from_records
 from evenkeel.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, rows_of, sql_result
 from tests.tables import write_tables
@@ -42,6 +43,14 @@ def test_prices_by_speed_need_exactly_reached_speeds(spark, paths):
     assert report.figures == {"speeds": 3}
 
 
+def test_a_price_survives_more_pairs_than_64_bits_can_count(spark):
+    configuration = "make string, model string, proc_speed double"
+    stock = from_records(spark, [("r", "A", "X", 3.0)] * 4, f"registration string, {configuration}")
+    totals = [("A", "X", 3.0, 2**62, 700.0 * 2**62)]
+    offered = from_records(spark, totals, f"{configuration}, n bigint, total double")
+    assert_same_rows(pricing.pooled_prices(stock, offered), [("r", None, 700.0)])
+
+
 @pytest.mark.parametrize(
     ("tables", "share_of_baseline"),
     [("small_tables", 1.0), ("medium_tables", 0.85), ("large_tables", 0.85)],

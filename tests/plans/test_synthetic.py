@@ -62,6 +62,25 @@ def test_counterparts_have_the_size_of_their_table(spark, small_tables):
     assert readings % 40 == 0 and 0 <= readings - encounters.count() < 40
 
 
+def test_counterparts_have_the_shape_of_their_table(spark, medium_tables):
+    persons = queries.generate_encounters_csv(spark, medium_tables).collect()
+    assert_shares((row.person_id == "person_0" for row in persons), {True: 0.1, False: 0.9})
+
+    lines = queries.generate_tagged_text(spark, medium_tables).collect()
+    senders, bodies = zip(*(row.line.split(" // ") for row in lines))
+    assert set(map(int, senders)) == set(range(1, 201))
+    assert len(" ".join(bodies).split(" ")) == 20 * len(lines)
+
+
+def test_random_columns_fill_their_ranges(spark):
+    rows = synthetic.random_columns(spark, N).collect()
+    assert_shares((int(row.fraction * 10) for row in rows), evenly(range(10)))
+    assert_shares((row.big_number >> 60 for row in rows), evenly(range(8)))
+    assert {row.percent for row in rows} == set(range(100))
+    assert {row.offset for row in rows} == set(range(-50, 50))
+    assert all(re.fullmatch("[a-z]{16}", row.label) for row in rows)
+
+
 def test_rows_depend_on_the_seed_but_not_on_the_partitions(spark, models, words, monkeypatch):
     def generate(seed):
         frames = [
