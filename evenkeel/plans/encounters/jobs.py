@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from evenkeel.plans.encounters import distances
 from evenkeel.plans.report import Report
-from evenkeel.sources.tables import with_row_ids, write_table
+from evenkeel.sources.tables import read_table, with_row_ids, write_table
 
 
 def sort_encounters(spark: SparkSession, path: str, output: str) -> Report:
@@ -12,3 +12,9 @@ def sort_encounters(spark: SparkSession, path: str, output: str) -> Report:
     encounters = with_row_ids(distances.read_encounters(spark, path), "row_id")
     rows = write_table(distances.secondary_sort(encounters), output)
     return Report(rows, {"readings": rows.count()})
+
+
+def export_encounters(spark: SparkSession, tables: str, output: str) -> Report:
+    """Write the persons and distances of the encounter table as CSV with a header."""
+    distances.write_encounters(read_table(spark, tables, "encounters"), output)
+    return Report(distances.read_encounters(spark, output))

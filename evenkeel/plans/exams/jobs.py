@@ -6,7 +6,7 @@ from evenkeel.plans.exams import files, passing, storage, verdicts
 from evenkeel.plans.report import Report
 from evenkeel.sources.lines import rejected, require_clean
 from evenkeel.sources.records import from_records
-from evenkeel.sources.tables import with_row_ids, write_table
+from evenkeel.sources.tables import read_table, with_row_ids, write_table
 
 
 def exam_pass_count(spark: SparkSession, folder: str, strict: bool = False) -> Report:
@@ -60,3 +60,22 @@ def queue_verdict_mails(spark: SparkSession, tables: str, outbox: str) -> Report
     mails = verdicts.verdict_mails(storage.read_standing(spark, tables))
     rows = verdicts.queue_mails(mails, outbox)
     return Report(rows, {"mails in the outbox": rows.count()})
+
+
+def export_scores(spark: SparkSession, tables: str, output: str) -> Report:
+    """Write the standing scores as a score file without repeated lines."""
+    rows = storage.export_scores(read_table(spark, tables, "exam_scores"), output)
+    return Report(rows, {"lines": rows.count()})
+
+
+def save_pass_filter(spark: SparkSession, tables: str, output: str) -> Report:
+    """Save a compact summary of the ids that passed, to screen registers with later."""
+    saved = storage.build_pass_filter(read_table(spark, tables, "exam_scores"), output)
+    return Report(saved.words, {"64-bit words": saved.n_words})
+
+
+def screen_register(spark: SparkSession, tables: str, pass_filter: str, output: str) -> Report:
+    """Write the registered ids that a saved summary reports as possibly having passed."""
+    candidates = read_table(spark, tables, "candidates")
+    rows = write_table(storage.shortlist(candidates, pass_filter), output)
+    return Report(rows, {"shortlisted ids": rows.count()})

@@ -82,8 +82,9 @@ def verdict_mail_outbox(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_passed_id_filter(spark: SparkSession, tables: str) -> DataFrame:
     """The registered ids that may have passed, according to a saved Bloom filter."""
-    passed = storage.build_pass_filter(_scores(spark, tables), scratch_path(spark, "pass-filter"))
-    return passed.screen(_candidates(spark, tables).select(*rules.ID), "candidate_id").distinct()
+    path = scratch_path(spark, "pass-filter")
+    storage.build_pass_filter(_scores(spark, tables), path)
+    return storage.shortlist(_candidates(spark, tables), path)
 
 
 def standing_verdicts_matched(spark: SparkSession, tables: str) -> DataFrame:

@@ -89,3 +89,9 @@ def distinct_scores(scores: DataFrame) -> DataFrame:
 def build_pass_filter(scores: DataFrame, path: str) -> BloomTable:
     """Save a compact summary of the ids with a score above the mark."""
     return BloomTable.build(scored(scores).where(above_pass_mark("score")), "candidate_id", path)
+
+
+def shortlist(candidates: DataFrame, filter_path: str) -> DataFrame:
+    """Each registered id that the saved filter lets through: all who passed, and a few more."""
+    passed = BloomTable.load(candidates.sparkSession, filter_path)
+    return passed.screen(candidates.select(*ID), "candidate_id").distinct()

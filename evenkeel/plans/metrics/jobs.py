@@ -8,6 +8,7 @@ from evenkeel.plans.metrics import readings
 from evenkeel.plans.report import Report
 from evenkeel.sources.delimited import read_delimited
 from evenkeel.sources.lines import accepted, count_skipped, parsed_once
+from evenkeel.sources.tables import with_row_ids
 
 
 def best_metrics(
@@ -25,3 +26,12 @@ def best_metrics(
     skipped = count_skipped(relevant, strict)
     select = readings.best_distinct if distinct else readings.best
     return Report(select(accepted(relevant), count), {"skipped lines": skipped}, rows_to_show=count)
+
+
+def sort_metrics(spark: SparkSession, path: str, output: str, strict: bool = False) -> Report:
+    """Write a metric file again as files that, taken by name, ascend in value and name."""
+    parsed = with_row_ids(read_delimited(spark, path, readings.FIELDS), "line_id")
+    skipped = count_skipped(parsed, strict)
+    rows = readings.ascending(accepted(parsed))
+    readings.write_metric_file(rows, output)
+    return Report(rows, {"skipped lines": skipped})

@@ -59,7 +59,7 @@ def best_metrics_per_name(spark: SparkSession, tables: str) -> DataFrame:
 
 def metrics_ascending(spark: SparkSession, tables: str) -> DataFrame:
     """All readings, smallest first."""
-    return _readings(spark, tables).orderBy("metric_value", "metric_name", "line_id")
+    return readings.ascending(_readings(spark, tables))
 
 
 def metrics_sorted(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,7 @@ FIELDS = {"metric_name": "string", "metric_value": "double"}
 BEST_COUNT = 10
 # The slack lets readings that differ by exactly a tenth in decimal match as doubles too.
 CLOSE_TOLERANCE = 0.100000001
+_ORDER = ["metric_value", "metric_name", "line_id"]
 
 
 def parse_metric_lines(lines: DataFrame) -> DataFrame:
@@ -54,10 +55,14 @@ def best_names(readings: DataFrame, k: int = BEST_COUNT) -> DataFrame:
     return reduce_rows(readings.select(*FIELDS), leaders)
 
 
+def ascending(readings: DataFrame) -> DataFrame:
+    """The readings sorted by value, name and line."""
+    return readings.orderBy(*_ORDER)
+
+
 def in_order(readings: DataFrame) -> DataFrame:
-    """Every reading with its overall ``place`` by value, name and line, and sorted by it."""
-    order = ["metric_value", "metric_name", "line_id"]
-    placed = number_rows(reusable(readings, "readings"), [], order)
+    """The rows of :func:`ascending`, in that order and each with its overall ``place``."""
+    placed = number_rows(reusable(readings, "readings"), [], _ORDER)
     return checkpointed(placed.select("line_id", "place", *FIELDS))
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from evenkeel.plans.movies import export
 from evenkeel.plans.report import Report
-from evenkeel.sources.json_lines import infer_schema, infer_table
-from evenkeel.sources.lines import read_lines
+from evenkeel.sources.json_lines import infer_schema, infer_table, write_json
+from evenkeel.sources.lines import accepted, read_lines
 from evenkeel.sources.tables import with_row_ids
 
 log = logging.getLogger(__name__)
@@ -26,6 +26,13 @@ def good_comedies(spark: SparkSession, path: str, output: str) -> Report:
     return Report(written.orderBy(F.desc("Rating"), "Title", "Release"), rows_to_show=20)
 
 
+def rank_movies(spark: SparkSession, path: str, output: str) -> Report:
+    """Write all movies with their place as JSON Lines, best first and unrated last."""
+    lines = read_lines(spark, path).withColumn("line_id", F.monotonically_increasing_id())
+    placed = export.placed_by_rating(accepted(export.parse_movie_lines(lines)))
+    return Report(write_json(placed, output))
+
+
 def ingest_movies(spark: SparkSession, path: str, output: str) -> Report:
     """Load a movie export into a typed table and a quarantine for broken lines."""
     lines = with_row_ids(read_lines(spark, path), "line_id")

@@ -12,7 +12,7 @@ from tests.tables import write_tables
 
 
 def test_sorted_files_hold_each_person_together_and_ascending(session, awkward_tables, tmp_path):
-    distances.write_encounters(read_table(session, awkward_tables, "encounters"), f"{tmp_path}/csv")
+    jobs.export_encounters(session, awkward_tables, f"{tmp_path}/csv")
     jobs.sort_encounters(session, f"{tmp_path}/csv", f"{tmp_path}/out")
 
     written = pa.concat_tables(map(pq.read_table, sorted(tmp_path.glob("out/part-*"))))

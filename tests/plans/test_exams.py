@@ -11,7 +11,7 @@ from evenkeel.sources.lines import MalformedLineError
 from evenkeel.sources.tables import read_table
 from tests.compare import assert_same_rows, assert_same_table, rows_of, sql_result
 from tests.inspection import physical_plan, shuffle_count
-from tests.tables import write_tables, write_text
+from tests.tables import lines_in, write_tables, write_text
 
 SCORES = ["1 9.5", "1 3.0", "2 9.0", "2 8.9", "3 4.2", "5 9.9", "6 9.7"]
 
@@ -33,9 +33,9 @@ def dirty(tmp_path):
     return write_sitting(tmp_path / "dirty", [*SCORES, "3 9,9", "x 9.9"])
 
 
-def test_exactly_the_mark_does_not_count_as_passed(spark, clean, dirty):
-    assert jobs.exam_pass_count(spark, clean, strict=True).figures["passed"] == 2
-    assert jobs.exam_pass_count(spark, dirty).figures == {"passed": 2, "skipped lines": 2}
+def test_exactly_the_mark_does_not_count_as_passed(session, clean, dirty):
+    assert jobs.exam_pass_count(session, clean, strict=True).figures["passed"] == 2
+    assert jobs.exam_pass_count(session, dirty).figures == {"passed": 2, "skipped lines": 2}
 
 
 def test_exactly_the_mark_is_told_passed(spark, dirty, tmp_path):
@@ -96,6 +96,20 @@ def test_a_restart_queues_only_candidates_without_a_mail(spark, tmp_path):
     assert_same_rows(outbox.select("message"), [("Ana: FAILED",), ("Candidate: PASSED",)])
 
 
+def test_an_exported_score_file_loses_no_digit_and_repeats_no_line(spark, tmp_path):
+    scores = [(2**63 - 1, 9.5, None)] * 2 + [(1, 0.1 + 0.2, None), (1, None, None)]
+    jobs.export_scores(spark, write_tables(tmp_path, exam_scores=scores), f"{tmp_path}/out")
+    assert sorted(lines_in(tmp_path / "out")) == [f"1 {0.1 + 0.2}", f"{2**63 - 1} 9.5"]
+
+
+def test_a_saved_filter_screens_a_later_register(spark, tmp_path):
+    tables = write_tables(tmp_path, exam_scores=[(1, 9.1, None), (2, 9.0, None), (3, 9.9, None)])
+    jobs.save_pass_filter(spark, tables, f"{tmp_path}/filter")
+    write_tables(tmp_path, exam_scores=[], candidates=[(1, "a"), (1, "b"), (2, "c"), (4, "d")])
+    report = jobs.screen_register(spark, tables, f"{tmp_path}/filter", f"{tmp_path}/out")
+    assert_same_rows(report.rows, [(1,)])
+
+
 def test_the_store_keeps_every_row_and_joins_without_a_shuffle(splitting, awkward_tables, tmp_path):
     for catalog_is_lost in (False, True, True):
         jobs.store_exam_tables(splitting, awkward_tables, str(tmp_path))

@@ -14,14 +14,14 @@ def metric_file(tmp_path):
     return write_text(tmp_path / "m.txt", ["e 4", "b 1.0", "c 2", "a 1E0 x", "d 3", "f NaN"])
 
 
-def test_best_metrics_come_smallest_first(spark, metric_file):
-    report = jobs.best_metrics(spark, metric_file, count=3)
+def test_best_metrics_come_smallest_first(session, metric_file):
+    report = jobs.best_metrics(session, metric_file, count=3)
     assert rows_of(report.rows) == [(1, "a", 1.0), (2, "b", 1.0), (3, "c", 2.0)]
     assert report.figures == {"skipped lines": 1}
 
 
-def test_two_spellings_of_a_number_are_one_distinct_value(spark, metric_file):
-    report = jobs.best_metrics(spark, metric_file, count=3, distinct=True)
+def test_two_spellings_of_a_number_are_one_distinct_value(session, metric_file):
+    report = jobs.best_metrics(session, metric_file, count=3, distinct=True)
     assert rows_of(report.rows) == [(1, "a", 1.0), (2, "c", 2.0), (3, "d", 3.0)]
 
 
@@ -30,6 +30,11 @@ def test_strict_mode_names_the_bad_line(spark, metric_file):
         jobs.best_metrics(spark, metric_file, strict=True)
 
 
+def test_a_metric_file_is_sorted_as_numbers(spark, metric_file, tmp_path):
+    assert jobs.sort_metrics(spark, metric_file, f"{tmp_path}/out").figures == {"skipped lines": 1}
+    assert lines_in(tmp_path / "out") == ["a 1.0", "b 1.0", "c 2.0", "d 3.0", "e 4.0"]
+
+
 def test_sorted_files_follow_place_when_taken_by_name(session, medium_tables, tmp_path):
     parsed = readings.parse_metric_lines(read_table(session, medium_tables, "metric_lines"))
     readings.write_metric_file(readings.in_order(accepted(parsed)), str(tmp_path))

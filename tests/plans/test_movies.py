@@ -57,6 +57,11 @@ def test_json_files_become_a_table(spark, movie_file, tmp_path):
     assert report.figures == {"rows": 7, "fields": 3}
 
 
+def test_a_movie_file_is_ranked(spark, movie_file, tmp_path):
+    jobs.rank_movies(spark, movie_file, f"{tmp_path}/out")
+    assert [json.loads(line)["title"] for line in lines_in(tmp_path / "out")] == list("DAEGFBC")
+
+
 def test_ranked_files_follow_place_when_taken_by_name(session, medium_tables, tmp_path):
     movies = accepted(export.parse_movie_lines(read_table(session, medium_tables, "movie_lines")))
     write_json(export.placed_by_rating(movies), str(tmp_path))
