@@ -13,6 +13,10 @@ from evenkeel.sizing import is_small, task_count
 from evenkeel.sources.records import from_records
 
 _MIN_THIN_SLICES = 1024
+_HOLDS_MIDDLE_RANK = (
+    "(n_ranked + 1) div 2 BETWEEN first_rank AND last_rank",
+    "n_ranked div 2 + 1 BETWEEN first_rank AND last_rank",
+)
 
 
 def with_ranks(
@@ -31,12 +35,14 @@ def with_ranks(
     return ranked.selectExpr("*", f"last_rank - {size} + 1 AS first_rank")
 
 
+def holds_median() -> Column:
+    """Whether a row of :func:`with_ranks` has one of the middle ranks of its key."""
+    return F.expr(" OR ".join(_HOLDS_MIDDLE_RANK))
+
+
 def ranked_median(value: str) -> Column:
     """Aggregate over :func:`with_ranks`: the middle value, or the mean of the two middle ones."""
-    lower, upper = (
-        f"max(if({rank} BETWEEN first_rank AND last_rank, `{value}`, NULL))"
-        for rank in ("(n_ranked + 1) div 2", "n_ranked div 2 + 1")
-    )
+    lower, upper = (f"max(if({holds}, `{value}`, NULL))" for holds in _HOLDS_MIDDLE_RANK)
     return F.expr(f"{lower} / 2 + {upper} / 2")
 
 

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions, sql_double
 from evenkeel.functions.times import MICROS_PER_HOUR, epoch_micros
-from evenkeel.operators.aggregates import merge_totals, value_counts
+from evenkeel.operators.aggregates import merge_totals
 from evenkeel.operators.band import Band, band_aggregate
-from evenkeel.operators.cogroup import cogroup
+from evenkeel.operators.band_median import band_distribution
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.nearest import with_nearest_value
-from evenkeel.operators.quantiles import ranked_median, with_ranks
 from evenkeel.operators.topk import contenders_per_key, first_k_per_key
 from evenkeel.operators.trailing import trailing_band_totals
 from evenkeel.plans.laptops.matching import (
@@ -75,19 +74,10 @@ def prices_by_speed(laptops: DataFrame, offers: DataFrame) -> DataFrame:
 
 def price_guide(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     """The lowest, median, mean and highest similar price of every stocked configuration."""
-
-    def merge(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-        return counts.groupBy(*group, "sale_price").agg(F.expr("sum(n) AS n"))
-
-    stocked = reusable(stocked_configurations(laptops), "stocked-configurations")
-    offered = value_counts(priced(configured(offers)), [*CONFIGURATION, "sale_price"])
-    similar = band_aggregate(stocked, offered, MODEL, "proc_speed", SPEED_TOLERANCE, merge)
-    ranked = with_ranks(similar, CONFIGURATION, ["sale_price"], weight="n")
-    return cogroup([ranked, stocked], CONFIGURATION).agg(
-        *expressions("coalesce(sum(n), 0) AS n_offers", "min(sale_price) AS min_price"),
-        ranked_median("sale_price").alias("median_price"),
-        *expressions("sum(sale_price * n) / sum(n) AS avg_price", "max(sale_price) AS max_price"),
-    )
+    stocked, offered = stocked_configurations(laptops), priced(configured(offers))
+    guide = band_distribution(stocked, offered, MODEL, "proc_speed", SPEED_TOLERANCE, "sale_price")
+    figures = ("n_offers", "min_price", "median_price", "avg_price", "max_price")
+    return guide.toDF(*CONFIGURATION, *figures)
 
 
 def cheapest_offers(laptops: DataFrame, offers: DataFrame, k: int = 3) -> DataFrame:

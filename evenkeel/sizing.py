@@ -39,7 +39,8 @@ def is_small(frame: DataFrame) -> bool:
 
 def are_small_to_pair(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames read so little that even pairing up a hot key's rows is affordable."""
-    return input_bytes(left) * input_bytes(right) <= (small_input_bytes(left.sparkSession) / 3) ** 2
+    a, b, limit = input_bytes(left), input_bytes(right), small_input_bytes(left.sparkSession)
+    return max(a, b) <= limit and a * b <= (limit / 3) ** 2
 
 
 def is_plain_scan(frame: DataFrame) -> bool:

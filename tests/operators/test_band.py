@@ -1,5 +1,6 @@
 import math
 import random
+import statistics
 
 import pytest
 from hypothesis import given, settings
@@ -13,9 +14,11 @@ from evenkeel.operators.band import (
     band_self_join,
     with_neighbours,
 )
+from evenkeel.operators.band_median import band_distribution
 from evenkeel.operators.nearest import with_nearest_value
 from evenkeel.operators.trailing import trailing_band_totals, trailing_totals
 from evenkeel.sources.records import from_records
+from evenkeel.workspace import materialize
 from tests.compare import assert_same_rows
 
 EDGE_VALUES = [
@@ -81,6 +84,25 @@ def test_continuous_values_cost_far_less_than_their_pairs(splitting):
     assert work < 100 * n
 
 
+def test_band_medians_of_continuous_amounts_are_exact(session):
+    rng = random.Random(6)
+    rows = [
+        ("k", rng.randrange(300, 340) / 100, rng.choice([0.5, rng.random(), rng.gauss(0, 9)]))
+        for _ in range(9000)
+    ]
+    rows += [("k", 5.0, -40.0), ("k", 5.0, 50.0), ("k", 6.0, 7.0)]
+    points = [2.0, 5.0, 6.0, *(n / 100 for n in range(290, 350, 3))]
+    frame = materialize(from_records(session, rows, "key string, x double, amount double"), "rows")
+
+    def described(point):
+        near = [amount for _, x, amount in rows if abs(x - point) <= 0.1]
+        measures = (min, statistics.median, statistics.fmean, max)
+        return "k", point, len(near), *(measure(near) if near else None for measure in measures)
+
+    actual = band_distribution(keyed(session, points), frame, ["key"], "x", 0.1, "amount")
+    assert_same_rows(actual, map(described, points))
+
+
 def test_neighbours_are_plain_sums(spark):
     reached = with_neighbours(keyed(spark, [3.2, 1e300]), "x", 0.1, "y")
     assert sorted(row.y for row in reached.collect()) == [3.2 - 0.1, 3.2, 3.2 + 0.1, 1e300]
