@@ -16,10 +16,13 @@ from evenkeel.plans.laptops.matching import MODEL, of_known_model, priced
 from evenkeel.sources.records import from_records
 from evenkeel.workspace import materialize
 
+# Speeds outside this range are slips, such as a figure in MHz.
+PLAUSIBLE_SPEED = "proc_speed > 0 AND proc_speed < 10"
+
 
 def plausible(offers: DataFrame) -> DataFrame:
     """The offers with a positive price and a speed that can be in GHz."""
-    return priced(offers).where("sale_price > 0 AND proc_speed > 0 AND proc_speed < 10")
+    return priced(offers).where(f"sale_price > 0 AND {PLAUSIBLE_SPEED}")
 
 
 def catalog_summary(catalog: DataFrame, offers: DataFrame) -> DataFrame:

@@ -1,25 +1,28 @@
 """Predicting an offer's price from its model, speed and date.
 
-The log price is a level per model plus effects of speed and time that all models share. Working
-in logs keeps the odd tenfold price from pulling a level far. A model with few offers leans
-towards a second fit over the whole market, which alone prices models that were never seen.
-Training takes one pass over the offers, because both fits need only sums per model.
+The log price is a line over speed for each laptop model, plus a trend over the weeks that all
+models share. Working in logs keeps the odd tenfold price from pulling a line far. A model with
+few offers borrows the usual slope, and leans towards a line through the whole market, which
+alone prices the models that were never seen.
+
+Training reads the offers once, into cells of one configuration and week.
 """
 
 import datetime
 import logging
+import math
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from evenkeel.functions.columns import expressions, sql_double
-from evenkeel.functions.numbers import finite_or_null
+from evenkeel.functions.columns import expressions
 from evenkeel.functions.strings import ascii_lower
 from evenkeel.operators.joins import lookup_join
-from evenkeel.plans.laptops.market import plausible
+from evenkeel.plans.laptops.market import PLAUSIBLE_SPEED, plausible
 from evenkeel.plans.laptops.matching import MODEL, of_known_model
 from evenkeel.sources.records import from_records
 from evenkeel.sources.tables import write_table
@@ -30,41 +33,58 @@ log = logging.getLogger(__name__)
 # What is predicted if there is no training offer at all.
 DEFAULT_PRICE = 1000.0
 
-# The variables are speed (s), listing time in years from 2026 (t) and log price (y).
-_FEATURES = ("proc_speed AS s", "datediff(date(listed_at), DATE '2026-01-01') / 365D AS t")
-_PRODUCTS = list(combinations_with_replacement("sty", 2))
-_LEVELS_SCHEMA = "name_hash bigint, trust double, level double"
-_EFFECTS_SCHEMA = (
-    "speed_effect double, time_effect double, market_level double, market_speed_effect double, "
-    "lowest double, highest double"
-)
-# Keeps an effect near zero when its variable hardly varies in the training offers.
+# However often an offer is repeated, its cell weighs no more than this many offers.
+_MAX_CELL_WEIGHT = 50
+# A model's own slope and the usual one count equally at this sum of squared speed deviations.
+_USUAL_SLOPE_WEIGHT = 1.0
+# Keeps a shared effect near zero when its variable hardly varies in the training offers.
 _RIDGE = 1e-3
 
+_FEATURES = ("proc_speed AS speed", "floor(datediff(date(listed_at), '2026-01-05') / 7) AS week")
+_VARIABLES = ("speed", "week", "y")
+_PRODUCTS = list(combinations_with_replacement(_VARIABLES, 2))
+_LINES_SCHEMA = "name_hash bigint, trust double, level double, slope double"
+
+
+class Market(NamedTuple):
+    """What all laptop models share, in log prices. The defaults stand for no knowledge."""
+
+    level: float = math.log(DEFAULT_PRICE)
+    slope: float = 0.0
+    weekly_trend: float = 0.0
+    usual_model_slope: float = 0.0
+    half_trust_weight: float = 1.0
+    lowest: float = math.log(DEFAULT_PRICE)
+    highest: float = math.log(DEFAULT_PRICE)
+
+
+_MARKET_SCHEMA = ", ".join(f"{name} double" for name in Market._fields)
+
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A trained model: a table of ``levels`` per laptop model and one row of shared ``effects``."""
+    """A trained model: a table of ``lines``, one per laptop model, and the ``market``."""
 
-    levels: DataFrame
-    effects: Row
+    lines: DataFrame
+    market: Market
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         """Open the model that :func:`train` saved at ``path``."""
-        levels = spark.read.schema(_LEVELS_SCHEMA).parquet(f"{path}/levels")
-        return cls(levels, spark.read.schema(_EFFECTS_SCHEMA).parquet(f"{path}/effects").first())
+        market = spark.read.schema(_MARKET_SCHEMA).parquet(f"{path}/market").first()
+        return cls(spark.read.schema(_LINES_SCHEMA).parquet(f"{path}/lines"), Market(*market))
 
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which stays within the range of the training prices."""
-        speed, time, market_level, market_speed, lowest, highest = map(sql_double, self.effects)
+        market = self.market
+        by_market = market.level + market.slope * F.col("speed")
+        towards_own_line = F.col("trust") * (F.expr("level + slope * speed") - by_market)
+        y = by_market + F.zeroifnull(towards_own_line) + market.weekly_trend * F.col("week")
+        in_range = F.greatest(F.lit(market.lowest), F.least(F.lit(market.highest), y))
+
         described = _with_name_hash(offers).selectExpr("*", *_FEATURES)
-        market = f"({market_level} + {market_speed} * s)"
-        log_price = f"{market} + coalesce(trust * (level + {speed} * s - {market}), 0) + {time} * t"
-        return lookup_join(described, self.levels, ["name_hash"], "left").selectExpr(
-            *offers.columns,
-            f"exp(greatest({lowest}, least({highest}, {log_price}))) AS predicted_price",
-        )
+        with_lines = lookup_join(described, self.lines, ["name_hash"], "left")
+        return with_lines.select(*offers.columns, F.exp(in_range).alias("predicted_price"))
 
 
 @dataclass(frozen=True)
@@ -76,52 +96,31 @@ class Backtest:
     baseline_error: float | None
 
 
-def model_sums(offers: DataFrame) -> DataFrame:
-    """Per exact make and model, the sums that training needs, over its dated, priced offers."""
+def training_cells(offers: DataFrame) -> DataFrame:
+    """The priced offers per configuration and week: ``n``, ``total`` and mean log price ``y``."""
     usable = plausible(of_known_model(offers)).where("listed_at IS NOT NULL")
-    rows = usable.selectExpr(*MODEL, "sale_price", *_FEATURES, "ln(sale_price) AS y")
-    return rows.groupBy(*MODEL).agg(
-        *expressions(
-            "count(*) AS n",
-            "avg(sale_price) AS mean_price",
-            "min(y) AS lowest",
-            "max(y) AS highest",
-            *(f"sum({a}) AS {a}" for a in "sty"),
-            *(f"covar_pop({a}, {b}) * count(*) AS {a}{b}" for a, b in _PRODUCTS),
-        )
+    return usable.groupBy(*MODEL, *expressions(*_FEATURES)).agg(
+        *expressions("count(*) AS n", "sum(sale_price) AS total", "avg(ln(sale_price)) AS y")
     )
 
 
-def train(sums: DataFrame, path: str) -> PriceModel:
-    """Fit a model to :func:`model_sums` and save it at ``path``, replacing an earlier one."""
-    pooled = sums.selectExpr(
-        "count(*) AS n_models",
-        "min(lowest) AS lowest",
-        "max(highest) AS highest",
-        *(f"sum({a}) AS {a}" for a in "nsty"),
-        *(f"sum({a}{b}) AS within_{a}{b}" for a, b in _PRODUCTS),
-        *(f"sum({a}{b} + {a} * {b} / n) AS raw_{a}{b}" for a, b in _PRODUCTS),
-    ).first()
-    if pooled.n_models:
-        effects, half_trust_offers = _fit_effects(pooled)
-    else:
-        level = float(np.log(DEFAULT_PRICE))
-        effects, half_trust_offers = (0.0, 0.0, level, 0.0, level, level), 1.0
-
-    speed, time = map(sql_double, effects[:2])
-    levels = (
-        _with_name_hash(sums)
-        .groupBy("name_hash")
-        .agg(
-            *expressions(
-                f"sum(n) / (sum(n) + {sql_double(half_trust_offers)}) AS trust",
-                f"sum(y - {speed} * s - {time} * t) / sum(n) AS level",
-            )
-        )
+def train(cells: DataFrame, path: str) -> PriceModel:
+    """Fit a model to :func:`training_cells` and save it at ``path``, replacing an earlier one."""
+    moments = materialize(_moments_per_model(cells), "model-moments")
+    market = _fit_market(moments)
+
+    own_evidence = F.col("speed_y") - market.weekly_trend * F.col("speed_week")
+    borrowed = _USUAL_SLOPE_WEIGHT * market.usual_model_slope
+    slope = (own_evidence + borrowed) / (F.col("speed_speed") + _USUAL_SLOPE_WEIGHT)
+    lines = moments.select(
+        "name_hash",
+        (F.col("weight") / (F.col("weight") + market.half_trust_weight)).alias("trust"),
+        (F.col("y") - slope * F.col("speed") - market.weekly_trend * F.col("week")).alias("level"),
+        slope.alias("slope"),
     )
-    write_table(levels, f"{path}/levels")
-    write_table(from_records(sums.sparkSession, [effects], _EFFECTS_SCHEMA), f"{path}/effects")
-    return PriceModel.load(sums.sparkSession, path)
+    write_table(lines, f"{path}/lines")
+    write_table(from_records(cells.sparkSession, [market], _MARKET_SCHEMA), f"{path}/market")
+    return PriceModel.load(cells.sparkSession, path)
 
 
 def backtest(offers: DataFrame, first_held_out_day: datetime.date, path: str) -> Backtest:
@@ -130,16 +129,16 @@ def backtest(offers: DataFrame, first_held_out_day: datetime.date, path: str) ->
     The baseline predicts the mean training price of the exact make and model, or of all offers.
     """
     is_earlier = f"listed_at < TIMESTAMP_NTZ '{first_held_out_day.isoformat()}'"
-    sums = materialize(model_sums(offers.where(is_earlier)), "model-sums")
-    later = of_known_model(offers).where(f"NOT {is_earlier} AND proc_speed > 0 AND proc_speed < 10")
-    predictions = train(sums, path).predict(later)
-
-    overall_mean = sums.agg(F.expr("sum(mean_price * n) / sum(n)")).scalar()
-    compared = lookup_join(predictions, sums.select(*MODEL, "mean_price"), MODEL, "left")
-    actual = finite_or_null("sale_price")
-    errors = compared.where("sale_price > 0").agg(
-        F.avg(F.abs(actual - F.col("predicted_price"))),
-        F.avg(F.abs(actual - F.coalesce("mean_price", overall_mean))),
+    cells = materialize(training_cells(offers.where(is_earlier)), "training-cells")
+    later = of_known_model(offers).where(f"NOT {is_earlier} AND {PLAUSIBLE_SPEED}")
+    predictions = train(cells, path).predict(later)
+
+    mean_price = F.expr("sum(total) / sum(n) AS mean_price")
+    means = materialize(cells.groupBy(*MODEL).agg(mean_price), "mean-prices")
+    baseline = F.coalesce("mean_price", cells.agg(mean_price).scalar())
+    errors = lookup_join(plausible(predictions), means, MODEL, "left").agg(
+        F.expr("avg(abs(sale_price - predicted_price))"),
+        F.avg(F.abs(F.col("sale_price") - baseline)),
     )
     result = Backtest(predictions.select("offer_id", "predicted_price"), *errors.first())
     log.info("mean absolute error %s, baseline %s", result.model_error, result.baseline_error)
@@ -147,25 +146,64 @@ def backtest(offers: DataFrame, first_held_out_day: datetime.date, path: str) ->
 
 
 def _with_name_hash(rows: DataFrame) -> DataFrame:
-    """Spellings of a make and model that differ only in case or padding share a level."""
+    """Spellings of a make and model that differ only in case or padding share a line."""
     return rows.withColumn("name_hash", F.xxhash64(*(ascii_lower(F.trim(name)) for name in MODEL)))
 
 
-def _fit_effects(pooled: Row) -> tuple[tuple[float, ...], float]:
-    """The shared effects, and the number of offers at which a model's level is half trusted."""
+def _moments_per_model(cells: DataFrame) -> DataFrame:
+    """The weighted mean of each variable, and for each two the sum of products of deviations."""
+    weighted = _with_name_hash(cells).selectExpr("*", f"n / (1 + n / {_MAX_CELL_WEIGHT}) AS w")
+    return weighted.groupBy("name_hash").agg(
+        *expressions(
+            "count(*) AS n_cells",
+            "min(y) AS lowest",
+            "max(y) AS highest",
+            *_weighted_moments("w"),
+        )
+    )
+
 
-    def matrix(kind: str) -> np.ndarray:
-        return np.array([[pooled[f"{kind}_{min(a, b)}{max(a, b)}"] for a in "sty"] for b in "sty"])
+def _weighted_moments(w: str) -> list[str]:
+    means = (f"sum({w} * {a}) / sum({w}) AS {a}" for a in _VARIABLES)
+    products = (
+        f"sum({w} * {a} * {b}) - sum({w} * {a}) * sum({w} * {b}) / sum({w}) AS {a}_{b}"
+        for a, b in _PRODUCTS
+    )
+    return [f"sum({w}) AS weight", *means, *products]
 
-    n, means = pooled.n, np.array([pooled[a] for a in "sty"]) / pooled.n
-    within, overall = matrix("within"), matrix("raw") - n * np.outer(means, means)
-    speed, time = np.linalg.solve(within[:2, :2] + _RIDGE * np.eye(2), within[:2, 2])
-    market_speed = (overall[0, 2] - time * overall[0, 1]) / (overall[0, 0] + _RIDGE)
-    market_level = means[2] - market_speed * means[0] - time * means[1]
 
-    residual, market_residual = np.array([-speed, -time, 1]), np.array([-market_speed, -time, 1])
-    noise = residual @ within @ residual / max(n - pooled.n_models, 1)
-    between_models = market_residual @ overall @ market_residual / n - noise
-    half_trust_offers = max(noise, 0) / max(between_models, 1e-9)
-    effects = (speed, time, market_level, market_speed, pooled.lowest, pooled.highest)
-    return tuple(map(float, effects)), float(half_trust_offers)
+def _fit_market(moments: DataFrame) -> Market:
+    """Least squares on the variation within models, and on that within and between them."""
+    pooled = moments.selectExpr(
+        "sum(n_cells - 1) AS degrees_of_freedom",
+        "min(lowest) AS lowest",
+        "max(highest) AS highest",
+        *(f"sum({a}_{b}) AS within_{a}_{b}" for a, b in _PRODUCTS),
+        *_weighted_moments("weight"),
+    ).first()
+    if pooled.weight is None:
+        return Market()
+
+    def matrix(prefix: str) -> np.ndarray:
+        names = ([f"{prefix}{min(a, b)}_{max(a, b)}" for a in _VARIABLES] for b in _VARIABLES)
+        return np.array([[pooled[name] for name in row] for row in names])
+
+    def squared_error(products: np.ndarray, slope: float, trend: float) -> float:
+        residual = np.array([-slope, -trend, 1])
+        return max(0.0, float(residual @ products @ residual))
+
+    within = matrix("within_")
+    overall = within + matrix("")
+    usual_slope, trend = np.linalg.solve(within[:2, :2] + _RIDGE * np.eye(2), within[:2, 2])
+    slope = (overall[0, 2] - trend * overall[0, 1]) / (overall[0, 0] + _RIDGE)
+    noise = squared_error(within, usual_slope, trend) / max(pooled.degrees_of_freedom, 1)
+    spread_of_models = squared_error(overall, slope, trend) / pooled.weight
+    return Market(
+        level=float(pooled.y - slope * pooled.speed - trend * pooled.week),
+        slope=float(slope),
+        weekly_trend=float(trend),
+        usual_model_slope=float(usual_slope),
+        half_trust_weight=noise / max(spread_of_models, 1e-9),
+        lowest=pooled.lowest,
+        highest=pooled.highest,
+    )

@@ -2,6 +2,7 @@ import math
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from evenkeel.plans.laptops import jobs, price_model, pricing, queries
 from evenkeel.sources.records import from_records
@@ -85,6 +86,19 @@ def test_every_later_offer_gets_a_positive_finite_price(session, tables, request
     assert all(0 < price < math.inf for _, price in rows_of(predictions))
 
 
+def test_one_endlessly_repeated_offer_does_not_mislead_the_model(spark, medium_tables, tmp_path):
+    offers = read_table(spark, medium_tables, "laptop_offers")
+    make, model, _ = offers.groupBy("make", "model").count().orderBy(F.desc("count")).first()
+    flood = spark.range(15_000).selectExpr(
+        "-id", f"'{make}'", f"'{model}'", "3.4D", "300D", "TIMESTAMP_NTZ '2026-03-01'"
+    )
+    usual, flooded = (
+        price_model.backtest(rows, HELD_OUT_FROM, str(tmp_path)).model_error
+        for rows in (offers, offers.union(flood))
+    )
+    assert flooded < 1.1 * usual
+
+
 def test_a_price_is_predicted_even_without_training_offers(spark, tmp_path):
     tables = write_tables(tmp_path, laptop_offers=[(1, "A", "X", 3.0, None, datetime(2026, 4, 1))])
     assert_same_rows(queries.offer_price_model(spark, tables), [(1, price_model.DEFAULT_PRICE)])
