@@ -4,7 +4,7 @@ from pyspark.sql import SparkSession
 
 from evenkeel.plans.report import Report
 from evenkeel.plans.text import stats
-from evenkeel.sources.lines import accepted, count_skipped, read_lines
+from evenkeel.sources.lines import accepted, count_skipped, read_lines, require_clean
 from evenkeel.sources.tables import with_row_ids, write_table
 from evenkeel.sources.tagged import parse_tagged, read_tagged
 
@@ -23,9 +23,12 @@ def sender_stats(
     return Report(rows, {"senders": rows.count(), "skipped lines": skipped}, rows_to_show=20)
 
 
-def ingest_text(spark: SparkSession, path: str, output: str) -> Report:
+def ingest_text(spark: SparkSession, path: str, output: str, strict: bool = False) -> Report:
     """Load tagged text into a table of measured messages and a quarantine for other lines."""
     lines = with_row_ids(read_lines(spark, path), "line_id")
-    rows = stats.ingest(parse_tagged(lines), output)
+    parsed = parse_tagged(lines)
+    if strict:
+        require_clean(parsed)
+    rows = stats.ingest(parsed, output)
     kept = rows.count()
     return Report(rows, {"messages": kept, "quarantined lines": lines.count() - kept})

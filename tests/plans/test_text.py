@@ -33,9 +33,10 @@ def test_untrimmed_statistics_count_the_leading_space_and_lose_the_tail(spark, t
     assert_same_rows(stats.summarise_untrimmed(messages), [("1 ", 2, 8, 10, 1), ("2 ", 1, 4, 9, 1)])
 
 
-def test_strict_mode_names_the_bad_line(spark, text_file, tmp_path):
+@pytest.mark.parametrize("job", [jobs.sender_stats, jobs.ingest_text])
+def test_strict_mode_names_the_bad_line(spark, text_file, tmp_path, job):
     with pytest.raises(MalformedLineError, match="no_tag: 'lost'"):
-        jobs.sender_stats(spark, text_file, str(tmp_path / "out"), strict=True)
+        job(spark, text_file, str(tmp_path / "out"), strict=True)
 
 
 def test_kept_and_quarantined_lines_add_up_also_after_a_rerun(spark, text_file, tmp_path):
