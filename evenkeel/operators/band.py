@@ -88,9 +88,11 @@ def band_aggregate(
     also where the values are continuous; see :class:`Band`.
     """
     band = Band(keys, tolerance)
+    if not are_small_to_pair(points, summaries):
+        summaries = reusable(summaries, "band-summaries")
+    # Once stored, the summaries count by their own size and not by that of the rows behind them.
     is_large = not are_small_to_pair(points, summaries)
     if is_large:
-        summaries = reusable(summaries, "band-summaries")
         band = band.refined_for(summaries, value)
     blocks = band.summarise_blocks(summaries, value, merge)
     merged = merge(band.join_blocks(points, value, blocks), [*keys, value])

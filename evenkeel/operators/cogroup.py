@@ -1,12 +1,16 @@
 """Grouping several inputs by one key at once. PySpark's own cogroup takes only two."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from evenkeel.operators.aggregates import value_counts
+from evenkeel.operators.ordering import number_rows
+from evenkeel.workspace import reusable
+
+PAGE_SIZE = 1000
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
@@ -30,20 +34,56 @@ def cogroup_lists(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFr
     list, and ``n_missing`` counts the null values, which are left out.
 
     Copies of a value travel as one row with a count and are spelled out only in the result. A
-    key's lists must still fit in one row; where they may not, aggregate with :func:`cogroup`.
+    key's lists must still fit in one row; where they may not, use :func:`cogroup_pages`.
+    """
+    by_key = _counted_values(sides, keys).groupBy(*keys)
+    return by_key.agg(*map(_spelled_out, sides), _n_missing(sides))
+
+
+def cogroup_pages(
+    sides: Mapping[str, DataFrame], keys: Sequence[str], page_size: int = PAGE_SIZE
+) -> DataFrame:
+    """The content of :func:`cogroup_lists` in rows of bounded size, however large a key is.
+
+    A value is listed once, and ``<side>_copies`` says at the same position how often it occurs.
+    A key with more than ``page_size`` distinct values continues on further rows, which different
+    tasks may build. Taken by ``page``, from 1, each side's values ascend.
     """
+    if page_size < 1:
+        raise ValueError(f"page_size must be at least 1, got {page_size}")
+    counted = reusable(_counted_values(sides, keys), "counted-values")
+    paged = number_rows(counted, keys, list(sides), "_place").withColumn(
+        "page", F.expr(f"(_place - 1) div {page_size:d} + 1")
+    )
+    runs = paged.groupBy(*keys, "page").agg(
+        *(F.expr(_sorted_runs(name)).alias(name) for name in sides), _n_missing(sides)
+    )
+    values = (f"`{name}`.value AS `{name}`" for name in sides)
+    copies = (f"`{name}`.n AS `{name}_copies`" for name in sides)
+    return runs.selectExpr(*keys, "page", *values, *copies, "n_missing")
+
+
+def _counted_values(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Each distinct value of a key, in the column named after its side, with its ``_copies``."""
     renamed = []
     for name, side in sides.items():
         (value,) = (column for column in side.columns if column not in keys)
         renamed.append(side.withColumnRenamed(value, name))
-    counted = value_counts(stack(renamed), [*keys, *sides], "_copies")
-    all_null = " AND ".join(f"`{name}` IS NULL" for name in sides)
-    missing = F.expr(f"sum(if({all_null}, _copies, 0)) AS n_missing")
-    return counted.groupBy(*keys).agg(*map(_spelled_out, sides), missing)
+    return value_counts(stack(renamed), [*keys, *sides], "_copies")
+
+
+def _n_missing(names: Iterable[str]) -> Column:
+    all_null = " AND ".join(f"`{name}` IS NULL" for name in names)
+    return F.expr(f"sum(if({all_null}, _copies, 0)) AS n_missing")
+
+
+def _sorted_runs(name: str) -> str:
+    """SQL aggregate: the non-null values of a column as a sorted list of ``(value, n)``."""
+    run = f"if(`{name}` IS NULL, NULL, struct(`{name}` AS value, _copies AS n))"
+    return f"sort_array(collect_list({run}))"
 
 
 def _spelled_out(name: str) -> Column:
     """Aggregate: the sorted non-null values of a column, each as often as its ``_copies``."""
-    run = f"if(`{name}` IS NULL, NULL, struct(`{name}` AS value, int(_copies) AS n))"
-    repeated = f"transform(sort_array(collect_list({run})), run -> array_repeat(run.value, run.n))"
+    repeated = f"transform({_sorted_runs(name)}, run -> array_repeat(run.value, int(run.n)))"
     return F.expr(f"flatten({repeated}) AS `{name}`")

@@ -17,11 +17,9 @@ from evenkeel.operators.cogroup import stack
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.ordering import Running, Span, running
 from evenkeel.sizing import are_small_to_pair
+from evenkeel.sources.tables import with_row_ids
 from evenkeel.workspace import materialize, reusable
 
-# Two independent 64-bit hashes name a timeline; sorting them is much cheaper than sorting its key.
-_TIMELINE = ("_timeline_a", "_timeline_b")
-
 
 def trailing_totals(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, amount: str, length: int
@@ -81,19 +79,15 @@ def trailing_band_totals(
     event_counts = reusable(value_counts(events, point, "n_events"), "event-counts")
     if not are_small_to_pair(probes, events):
         band = band.refined_for(event_counts, value)
-    blocks = band.summarise_blocks(event_counts, value, merge)
-    pairs = band.join_blocks(value_counts(probes, point, "n_probes"), value, blocks)
-    copy_events = F.expr("n_events < 2 * n_probes")
-    timelines = {
-        name: F.when(copy_events, F.xxhash64(F.lit(name), *point)).otherwise(
-            F.xxhash64(F.lit(name), *block)
-        )
-        for name in _TIMELINE
-    }
-    routes = materialize(pairs.withColumns(timelines), "timeline-routes")
+    # A timeline is named by the id of its block or point, which sorts faster than their keys.
+    blocks = with_row_ids(band.summarise_blocks(event_counts, value, merge), "_block_id")
+    points = with_row_ids(value_counts(probes, point, "n_probes"), "_point_id")
+    timeline = "if(n_events < 2 * n_probes, -1 - _point_id, _block_id) AS _timeline"
+    pairs = band.join_blocks(points, value, blocks).selectExpr(*block, f"`{value}`", timeline)
+    routes = materialize(pairs, "timeline-routes")
 
     def routed(rows: DataFrame, by: list[str]) -> DataFrame:
-        return lookup_join(rows, routes.select(*by, *_TIMELINE).distinct(), by).drop(*by)
+        return lookup_join(rows, routes.select(*by, "_timeline").distinct(), by).drop(*by)
 
     visits, copies = routed(probes, point), routed(band.into_blocks(events, value), block)
-    return trailing_totals(visits, copies, _TIMELINE, time, amount, length).drop(*_TIMELINE)
+    return trailing_totals(visits, copies, ["_timeline"], time, amount, length).drop("_timeline")

@@ -11,10 +11,12 @@ from evenkeel.sources.tables import read_table, with_row_ids, write_table
 
 def exam_pass_count(spark: SparkSession, folder: str, strict: bool = False) -> Report:
     """Count the registered candidates with a score above 9.0 in a folder of exam files."""
-    sitting, skipped = files.read_sitting(spark, folder, ["ids", "scores"], strict)
-    result = passing.count_passed(sitting.candidates, sitting.scores).first()
-    rows = from_records(spark, [result], "n_passed bigint")
-    return Report(rows, {"passed": result.n_passed, "skipped lines": skipped})
+    parsed = files.parse_exam_lines(files.read_exam_lines(spark, folder, ["ids", "scores"]))
+    passed, skipped = passing.count_passed(parsed).first()
+    if strict and skipped:
+        require_clean(parsed)
+    rows = from_records(spark, [(passed,)], "n_passed bigint")
+    return Report(rows, {"passed": passed, "skipped lines": skipped})
 
 
 def exam_verdicts(

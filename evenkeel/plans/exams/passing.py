@@ -18,10 +18,24 @@ from evenkeel.plans.exams.rules import (
 from evenkeel.workspace import reusable
 
 
-def count_passed(candidates: DataFrame, scores: DataFrame) -> DataFrame:
-    """One row with ``n_passed``: the distinct registered ids with a score above the mark."""
-    passed = registered_best_scores(candidates, scores.where(above_pass_mark("score")))
-    return passed.selectExpr("count(*) AS n_passed")
+def count_passed(parsed: DataFrame) -> DataFrame:
+    """One row on parsed exam lines: ``n_passed`` distinct registered ids, and ``n_skipped`` lines.
+
+    Both figures come from a single pass over the id and score lines. Failed attempts are dropped
+    before the shuffle, and all bad lines are counted under one null id.
+    """
+    is_bad, is_listing = F.isnotnull("problem"), F.expr("file_kind = 'ids'")
+    lines = parsed.where("file_kind IN ('ids', 'scores')")
+    relevant = lines.where(is_bad | is_listing | above_pass_mark("score"))
+    per_id = relevant.groupBy(F.when(~is_bad, F.col("candidate_id"))).agg(
+        F.bool_or(is_listing).alias("listed"),
+        F.bool_or(~is_listing).alias("passed"),
+        F.count("problem").alias("n_bad"),
+    )
+    return per_id.selectExpr(
+        "count_if(listed AND passed AND n_bad = 0) AS n_passed",
+        "coalesce(sum(n_bad), 0) AS n_skipped",
+    )
 
 
 def passing_best_scores(scores: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ same logic on the files themselves, count the skipped lines and have a strict mo
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.operators.aggregates import argmax_by_key, value_counts
-from evenkeel.operators.cogroup import cogroup_lists, stack
+from evenkeel.operators.cogroup import cogroup_pages, stack
 from evenkeel.operators.joins import co_partition, skew_join
 from evenkeel.plans.exams import attempts, files, passing, register, rules, storage, verdicts
 from evenkeel.sizing import shuffle_partitions
@@ -37,8 +37,7 @@ def _scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def exam_pass_count(spark: SparkSession, tables: str) -> DataFrame:
     """How many registered candidates of the delivered files scored above the mark."""
-    delivery = _delivery(spark, tables)
-    return passing.count_passed(delivery.candidates, delivery.scores)
+    return passing.count_passed(_delivered_lines(spark, tables)).select("n_passed")
 
 
 def exam_verdicts_matched(spark: SparkSession, tables: str) -> DataFrame:
@@ -211,15 +210,23 @@ def candidate_cogroup(spark: SparkSession, tables: str) -> DataFrame:
     return register.gathered(storage.read_standing(spark, tables))
 
 
+def candidate_cogroup_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """All names, scores and addresses of each id with their counts, in records of bounded size."""
+    return register.gathered_in_pages(storage.read_standing(spark, tables))
+
+
 def candidate_records(spark: SparkSession, tables: str) -> DataFrame:
-    """The distinct names and addresses of each id, and its best score as a list of at most one."""
+    """The distinct names and addresses of each id, and its best score as a list of at most one.
+
+    An id with too many of them for one record continues on further pages.
+    """
     standing = storage.read_standing(spark, tables)
     sides = {
-        "candidate_names": standing.candidates.distinct(),
+        "candidate_names": standing.candidates,
         "best_scores": rules.best_scores(standing.scores),
-        "emails": standing.emails.select(*rules.ID, "email").distinct(),
+        "emails": standing.emails.select(*rules.ID, "email"),
     }
-    return cogroup_lists(sides, rules.ID).drop("n_missing")
+    return cogroup_pages(sides, rules.ID).select(*rules.ID, "page", *sides)
 
 
 def exam_reconciliation(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,7 @@ from evenkeel.functions.columns import expressions
 from evenkeel.functions.numbers import finite_or_null
 from evenkeel.functions.strings import ascii_capitalize, ascii_lower, split_words
 from evenkeel.operators.aggregates import value_counts
-from evenkeel.operators.cogroup import cogroup, cogroup_lists
+from evenkeel.operators.cogroup import PAGE_SIZE, cogroup, cogroup_lists, cogroup_pages
 from evenkeel.operators.components import smallest_connected_node
 from evenkeel.operators.joins import lookup_join, skew_join
 from evenkeel.operators.topk import first_k_per_key
@@ -20,8 +20,8 @@ ISSUES = {
     "not_registered": "count(listed) = 0",
     "listed_twice": "count(listed) > 1",
     "no_score": "count(score) = 0",
-    "no_email": "count(email_hash) = 0",
-    "several_emails": "min(email_hash) != max(email_hash)",
+    "no_email": "count(addressed) = 0",
+    "several_emails": "count(addressed) > 1",
     "score_out_of_range": f"min(score) < 0 OR max(score) > {HIGHEST_SCORE}",
     "borderline": f"max(score) = {PASS_MARK}",
 }
@@ -34,21 +34,21 @@ def named_attempts(candidates: DataFrame, scores: DataFrame) -> DataFrame:
 
 def gathered(sitting: Sitting) -> DataFrame:
     """All names, scores and addresses of each id as sorted lists, and how many were missing."""
-    sides = {
-        "candidate_names": sitting.candidates.select(*ID, "candidate_name"),
-        "scores": _with_finite_scores(sitting.scores).select(*ID, "score"),
-        "emails": sitting.emails.select(*ID, "email"),
-    }
-    return cogroup_lists(sides, ID)
+    return cogroup_lists(_sides(sitting), ID)
+
+
+def gathered_in_pages(sitting: Sitting, page_size: int = PAGE_SIZE) -> DataFrame:
+    """The content of :func:`gathered`, with repeats counted and long lists cut into pages."""
+    return cogroup_pages(_sides(sitting), ID, page_size)
 
 
 def issues(sitting: Sitting) -> DataFrame:
     """One row per id and entry of ``ISSUES`` that applies to it."""
-    # Hashes show whether addresses differ just as well, and keep the aggregate free of sorting.
-    email_hash = "if(trim(email) != '', xxhash64(trim(email)), NULL) AS email_hash"
+    # Comparing addresses inside the aggregate would make Spark sort all the scores as well.
+    addresses = sitting.emails.selectExpr(*ID, "trim(email) AS email").where("email != ''")
     sides = [
         sitting.candidates.selectExpr(*ID, "true AS listed"),
-        sitting.emails.selectExpr(*ID, email_hash),
+        addresses.distinct().selectExpr(*ID, "true AS addressed"),
         _with_finite_scores(sitting.scores).select(*ID, "score"),
     ]
     checks = ", ".join(f"if({test}, '{issue}', NULL)" for issue, test in ISSUES.items())
@@ -93,5 +93,13 @@ def linked_ids(emails: DataFrame) -> DataFrame:
     )
 
 
+def _sides(sitting: Sitting) -> dict[str, DataFrame]:
+    return {
+        "candidate_names": sitting.candidates.select(*ID, "candidate_name"),
+        "scores": _with_finite_scores(sitting.scores).select(*ID, "score"),
+        "emails": sitting.emails.select(*ID, "email"),
+    }
+
+
 def _with_finite_scores(scores: DataFrame) -> DataFrame:
     return scores.withColumn("score", finite_or_null("score"))

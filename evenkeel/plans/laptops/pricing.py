@@ -17,6 +17,7 @@ from evenkeel.operators.trailing import trailing_band_totals
 from evenkeel.plans.laptops.matching import (
     CONFIGURATION,
     MODEL,
+    SPEED_STEP,
     SPEED_TOLERANCE,
     configured,
     offer_totals,
@@ -59,6 +60,30 @@ def pooled_prices(
     )
 
 
+def price_differences(laptops: DataFrame, offers: DataFrame) -> DataFrame:
+    """The registrations that lose similar offers under a speed test without slack.
+
+    Each has its price under both tests and the ``missed_share`` of its matches. The price without
+    slack is null if every match is missed.
+    """
+    stock = registered(laptops).select("registration", *CONFIGURATION)
+    stocked = reusable(stocked_configurations(stock), "stocked-configurations")
+    totals = reusable(offer_totals(offers), "offer-totals")
+    without_slack = similar_totals(stocked, totals, SPEED_STEP).withColumnsRenamed(
+        {"n": "n_found", "total": "total_found"}
+    )
+    both = similar_totals(stocked, totals).join(without_slack, CONFIGURATION, "left")
+    matched = lookup_join(stock, reusable(both, "similar-totals"), CONFIGURATION)
+    compared = matched.groupBy("registration").agg(
+        *expressions(
+            "sum(total) / sum(double(n)) AS avg_price",
+            "sum(total_found) / sum(double(n_found)) AS avg_price_as_coded",
+            "sum(double(n - coalesce(n_found, 0))) / sum(double(n)) AS missed_share",
+        )
+    )
+    return compared.where("missed_share > 0")
+
+
 def prices_by_speed(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     """The mean offer price per speed, each offer weighted by the laptops that reach it.
 

@@ -35,6 +35,11 @@ def similar_laptop_avg_price_as_coded(spark: SparkSession, tables: str) -> DataF
     return pricing.similar_prices(laptops, offers, tolerance=matching.SPEED_STEP)
 
 
+def similar_price_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
+    """The laptops whose price rests on other offers without slack in the speed test."""
+    return pricing.price_differences(_laptops(spark, tables), _offers(spark, tables))
+
+
 def avg_price_by_speed(spark: SparkSession, tables: str) -> DataFrame:
     """The mean offer price per speed, weighted by the laptops at or a tenth beside that speed."""
     return pricing.prices_by_speed(_laptops(spark, tables), _offers(spark, tables))

@@ -4,9 +4,10 @@ from pyspark.sql import SparkSession
 
 from evenkeel.plans.report import Report
 from evenkeel.plans.text import stats
-from evenkeel.sources.lines import accepted, count_skipped, read_lines, require_clean
+from evenkeel.sources.lines import read_lines, require_clean
 from evenkeel.sources.tables import with_row_ids, write_table
 from evenkeel.sources.tagged import parse_tagged, read_tagged
+from evenkeel.workspace import materialize
 
 
 def sender_stats(
@@ -18,8 +19,12 @@ def sender_stats(
 ) -> Report:
     """Write each sender's lines, words, longest word length and uses of the critical word."""
     parsed = read_tagged(spark, path)
-    skipped = count_skipped(parsed, strict)
-    rows = write_table(stats.summarise(accepted(parsed), word=word), output)
+    # Exactly the bad lines have an empty sender, so one pass over the text counts them too.
+    totals = materialize(stats.summarise(parsed, word=word), "sender-totals")
+    (skipped,) = totals.where("sender = ''").selectExpr("coalesce(sum(n_lines), 0)").first()
+    if strict and skipped:
+        require_clean(parsed)
+    rows = write_table(totals.where("sender != ''"), output)
     return Report(rows, {"senders": rows.count(), "skipped lines": skipped}, rows_to_show=20)
 
 

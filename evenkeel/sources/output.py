@@ -1,5 +1,7 @@
 """Replacing earlier output without putting other files at risk."""
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from evenkeel.workspace import hadoop_path
@@ -12,7 +14,8 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
     """A writer that replaces what Spark wrote to ``path`` before.
 
     Spark's overwrite mode clears whatever is there, so a mistyped path could cost unrelated
-    data. A path that holds anything but Spark output is refused.
+    data. A path that holds anything but Spark output is refused, and so is one that ``frame``
+    reads from, since it would be cleared before it is read.
     """
     file_system, location = hadoop_path(frame.sparkSession, path)
     if file_system.exists(location):
@@ -20,4 +23,11 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
             name = entry.getPath().getName()
             if not name.lstrip(".").startswith(_SPARK_FILE_PREFIXES):
                 raise ValueError(f"not replacing {path}: {name} is not output of an earlier run")
+        if _reads_from(frame, file_system.makeQualified(location).toUri().toString()):
+            raise ValueError(f"not replacing {path}: it is an input of this job")
     return frame.write.mode("overwrite")
+
+
+def _reads_from(frame: DataFrame, folder_uri: str) -> bool:
+    folders = {file.rpartition("/")[0] for file in frame.inputFiles()}
+    return urlsplit(folder_uri) in map(urlsplit, folders)

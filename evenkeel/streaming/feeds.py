@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources.tables import read_table
-from evenkeel.streaming import encounters, exams, laptops, metrics, text
+from evenkeel.streaming import deliveries, encounters, exams, laptops, metrics, text
 from evenkeel.streaming.runtime import LiveTable, stream_table
 
 # For each feed: the function that starts it and the tables it takes.
@@ -11,6 +11,7 @@ FEEDS = {
     "sender-stats": (text.track_senders, ["text_lines"]),
     "sender-hours": (text.track_sender_hours, ["text_lines"]),
     "best-metrics": (metrics.track_best, ["metric_lines"]),
+    "exam-ingest": (deliveries.load_lines, ["exam_lines"]),
     "verdicts": (exams.track_verdicts, ["exam_scores", "exam_emails"]),
     "distinct-scores": (exams.pass_on_new_scores, ["exam_scores"]),
     "laptop-prices": (laptops.track_prices, ["laptops", "laptop_offers"]),

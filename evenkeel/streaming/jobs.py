@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 from evenkeel.plans.report import Report
-from evenkeel.streaming import metrics, text
+from evenkeel.streaming import deliveries, metrics, text
 from evenkeel.streaming.feeds import start_feed
 from evenkeel.streaming.runtime import stream_lines
 
@@ -18,7 +18,7 @@ def stream(
 ) -> Report:
     """Start or resume a feed on the Parquet files that arrive in a folder of tables.
 
-    The feeds are sender-stats, sender-hours, best-metrics, verdicts, distinct-scores,
+    The feeds are sender-stats, sender-hours, best-metrics, exam-ingest, verdicts, distinct-scores,
     laptop-prices and encounter-sessions. An interval is written like '1 minute'.
     """
     rows = start_feed(spark, feed, tables, folder, interval, files_per_batch).final()
@@ -35,3 +35,10 @@ def watch_metrics(spark: SparkSession, arrivals: str, folder: str, interval: str
     """Start or resume the list of the smallest readings in the files that arrive in a folder."""
     rows = metrics.track_best(stream_lines(spark, arrivals), folder, interval).final()
     return Report(rows.orderBy("place"), rows_to_show=20)
+
+
+def watch_exam_files(spark: SparkSession, arrivals: str, folder: str, interval: str = "") -> Report:
+    """Start or resume the loading of exam files, of which each delivery arrives in a subfolder."""
+    lines = deliveries.stream_deliveries(spark, arrivals)
+    rows = deliveries.load_lines(lines, folder, interval).final()
+    return Report(rows, dict(sorted(rows.groupBy("destination").count().collect())))

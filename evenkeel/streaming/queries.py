@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sources.tables import read_table
-from evenkeel.streaming import encounters, exams, laptops, metrics, text
+from evenkeel.streaming import deliveries, encounters, exams, laptops, metrics, text
 from evenkeel.streaming.runtime import stream_table
 from evenkeel.workspace import scratch_path
 
@@ -26,6 +26,12 @@ def stream_best_metrics(spark: SparkSession, tables: str) -> DataFrame:
     return metrics.track_best(lines, scratch_path(spark, "best-metrics")).final()
 
 
+def stream_exam_files_ingest(spark: SparkSession, tables: str) -> DataFrame:
+    """Every delivered exam line, loaded once as typed values or set aside with its problem."""
+    lines = stream_table(spark, tables, "exam_lines")
+    return deliveries.load_lines(lines, scratch_path(spark, "exam-ingest")).final()
+
+
 def stream_exam_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each candidate's verdict and latest address, from separate streams of both."""
     scores = stream_table(spark, tables, "exam_scores")

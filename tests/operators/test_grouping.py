@@ -1,11 +1,12 @@
 """Top-k selection, arg-max and cogroups."""
 
 import random
+from collections import Counter
 
 import pytest
 
 from evenkeel.operators.aggregates import argmax_by_key
-from evenkeel.operators.cogroup import cogroup, cogroup_lists
+from evenkeel.operators.cogroup import cogroup, cogroup_lists, cogroup_pages
 from evenkeel.operators.topk import (
     bottom_k,
     bottom_k_distinct,
@@ -14,7 +15,7 @@ from evenkeel.operators.topk import (
 )
 from evenkeel.sources.records import from_records
 from tests.compare import assert_same_rows, rows_of
-from tests.inspection import physical_plan, shuffle_count
+from tests.inspection import largest_partition_share, physical_plan, shuffle_count
 
 METRICS = [("e", 4.0), ("b", 1.0), ("c", 2.0), ("a", 1.0), ("d", 3.0)]
 
@@ -77,6 +78,43 @@ def test_cogroup_lists_keep_repeats_and_never_multiply(session):
     assert_same_rows(cogroup_lists(sides, ["key"]), expected)
 
 
+@pytest.mark.parametrize("page_size", [1, 7])
+def test_pages_are_bounded_and_together_hold_every_value(session, page_size):
+    draw = random.Random(page_size).choice
+    keys, names, scores = [1] * 5 + [2, 3, None], [None, "", *"abcdé"], [None, *range(40)]
+    rows = {
+        "names": [(draw(keys), draw(names)) for _ in range(60)],
+        "scores": [(draw(keys), draw(scores)) for _ in range(200)],
+    }
+    sides = {
+        "names": from_records(session, rows["names"], "key int, v string"),
+        "scores": from_records(session, rows["scores"], "key int, v int"),
+    }
+    result = cogroup_pages(sides, ["key"], page_size).orderBy("page").collect()
+    assert all(len(page.names) + len(page.scores) <= page_size for page in result)
+    for key in set(keys):
+        pages = [page for page in result if page.key == key]
+        assert [page.page for page in pages] == list(range(1, len(pages) + 1))
+        missing = 0
+        for side in sides:
+            expected = Counter(value for own_key, value in rows[side] if own_key == key)
+            missing += expected.pop(None, 0)
+            found = [run for page in pages for run in zip(page[side], page[f"{side}_copies"])]
+            assert found == sorted(expected.items())
+        assert sum(page.n_missing for page in pages) == missing
+
+
+def test_the_pages_of_one_key_are_built_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.evenkeel.smallInputBytes", "0")
+    session.conf.set("spark.evenkeel.hotKeyRows", "5")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sides = {"values": session.range(20_000).selectExpr("1 AS key", "id")}
+    assert largest_partition_share(cogroup_pages(sides, ["key"], 50)) < 0.25
+    with pytest.raises(ValueError, match="page_size"):
+        cogroup_pages(sides, ["key"], 0)
+
+
 def test_cogrouping_three_frames_takes_one_shuffle(spark):
     frames = [spark.range(9).selectExpr("id % 3 AS key", f"id AS {name}") for name in "abc"]
     assert shuffle_count(cogroup(frames, ["key"]).max()) == 1

@@ -21,11 +21,13 @@ QUERY_OF_FEED = {
     "sender-stats": queries.stream_sender_text_stats,
     "sender-hours": queries.stream_sender_hourly_stats,
     "best-metrics": queries.stream_best_metrics,
+    "exam-ingest": queries.stream_exam_files_ingest,
     "verdicts": queries.stream_exam_verdicts,
     "distinct-scores": queries.stream_distinct_scores,
     "laptop-prices": queries.stream_similar_avg_price,
     "encounter-sessions": queries.stream_encounter_sessions,
 }
+APPENDING_FEEDS = ("distinct-scores", "exam-ingest")
 PARTS = 4
 
 
@@ -64,7 +66,7 @@ def test_the_result_is_current_after_every_restart(spark, feed, awkward_tables,
         replay.catch_up()
 
 
-@pytest.mark.parametrize("feed", [feed for feed in FEEDS if feed != "distinct-scores"])
+@pytest.mark.parametrize("feed", [feed for feed in FEEDS if feed not in APPENDING_FEEDS])
 def test_a_batch_that_was_written_but_not_acknowledged_counts_once(
     spark, feed, awkward_tables, tmp_path, monkeypatch
 ):
@@ -83,6 +85,36 @@ def test_a_batch_that_was_written_but_not_acknowledged_counts_once(
     replay.catch_up()
 
 
+@pytest.mark.parametrize("feed", APPENDING_FEEDS)
+def test_a_batch_that_was_appended_but_not_acknowledged_counts_once(
+    spark, feed, awkward_tables, tmp_path
+):
+    replay = Replay(spark, feed, awkward_tables, tmp_path)
+    for part in range(2):
+        replay.deliver(part)
+    replay.catch_up()
+    for acknowledgement in ("1", ".1.crc"):
+        Path(replay.state, "checkpoint", "commits", acknowledgement).unlink()
+    replay.deliver(2)
+    replay.catch_up()
+
+
+def test_exam_files_are_loaded_delivery_by_delivery(spark, tmp_path):
+    # The address is made up for the test, and the second score line is broken on purpose.
+    write_text(tmp_path / "in" / "march" / "examScores.txt", ["1 9.5", "2 absent"])
+    report = jobs.watch_exam_files(spark, f"{tmp_path}/in", f"{tmp_path}/loaded")
+    assert report.figures == {"quarantine": 1, "scores": 1}
+
+    write_text(tmp_path / "in" / "march" / "examIds.txt", ["1 ana"])
+    write_text(tmp_path / "in" / "april" / "examEmails.txt" / "part-0", ["1 ana@example.com"])
+    write_text(tmp_path / "in" / "april" / "examScores.txt", ["1 9.5"])
+    report = jobs.watch_exam_files(spark, f"{tmp_path}/in", f"{tmp_path}/loaded")
+    assert report.figures == {"emails": 1, "ids": 1, "quarantine": 1, "scores": 2}
+    (bad,) = report.rows.where("destination = 'quarantine'").collect()
+    assert (bad.line, bad.problem, bad.candidate_id) == ("2 absent", "bad_score", None)
+    assert bad.source_file.endswith("march/examScores.txt")
+
+
 def test_a_late_reading_joins_two_sessions_while_the_stream_runs(spark, tmp_path):
     def at(minutes):
         return datetime(2026, 1, 5) + timedelta(minutes=minutes)
