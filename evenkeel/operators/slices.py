@@ -27,6 +27,7 @@ class Slices:
     """
 
     count: int
+    key_hash: Column
     position: Column
     cuts: Column
     cut_keys: frozenset[int]
@@ -42,7 +43,8 @@ class Slices:
     ) -> "Slices":
         """Choose up to ``wanted`` slices from a sample of bounded size."""
         wanted = min(wanted, _MAX_SLICES)
-        position = F.struct(F.xxhash64(F.lit(0), *keys).alias("_key"), *order)
+        key_hash = F.xxhash64(F.lit(0), *keys)
+        position = F.struct(key_hash.alias("_key"), *order)
         sample = frame.sample(sample_fraction(frame), seed=1).select(position.alias("at"))
         trimmed = sample.orderBy(F.rand(2)).limit(min(wanted * samples_per_slice, _MAX_SAMPLES))
         chosen = trimmed.selectExpr("sort_array(collect_list(at)) AS sorted").selectExpr(
@@ -54,7 +56,7 @@ class Slices:
         # JSON shortens timestamps, which may swap two cuts. Any ascending cuts will do.
         shape = sample.schema["at"].dataType.toNullable()
         cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(shape)))
-        return cls(len(hashes) + 1, position.cast(shape), cuts, frozenset(hashes))
+        return cls(len(hashes) + 1, key_hash, position.cast(shape), cuts, frozenset(hashes))
 
     def assign(self, frame: DataFrame) -> DataFrame:
         """Add the hash ``_key`` and, by an unrolled binary search, the number ``_slice``."""
@@ -73,4 +75,5 @@ class Slices:
     def of_cut_keys(self, frame: DataFrame) -> DataFrame:
         """The rows of ``frame`` whose key may continue in another slice."""
         hashes = ", ".join(f"{key}L" for key in sorted(self.cut_keys))
-        return self.assign(frame).where(f"_key IN ({hashes})" if hashes else "false")
+        keyed = frame.withColumn("_key", self.key_hash)
+        return self.assign(keyed.where(f"_key IN ({hashes})" if hashes else "false").drop("_key"))

@@ -38,7 +38,9 @@ def trailing_totals(
     )
     ends = f"(`{time}` AS _at, true AS _is_end), (`{time}` - {length:d}L AS _at, false AS _is_end)"
     asked = probes.selectExpr("*", f"{turn} AS _turn", f"inline(array({ends}))").drop(time)
-    timeline = stack([asked, happened]).withColumn("_period", period_number(F.col("_at"), length))
+    # Running sums read their input three times, which would repeat any join behind it.
+    moments = reusable(stack([asked, happened]), "timeline")
+    timeline = moments.withColumn("_period", period_number(F.col("_at"), length))
     one = F.expr("int(_amount IS NOT NULL)")
     sums = {
         "_n_so_far": Running("sum", one),

@@ -11,6 +11,7 @@ from evenkeel.operators.cogroup import cogroup_pages, stack
 from evenkeel.operators.joins import co_partition, skew_join
 from evenkeel.plans.exams import attempts, files, passing, register, rules, storage, verdicts
 from evenkeel.sizing import shuffle_partitions
+from evenkeel.sources.lines import accepted
 from evenkeel.sources.records import from_records
 from evenkeel.sources.tables import read_table
 from evenkeel.workspace import scratch_path
@@ -47,7 +48,7 @@ def exam_verdicts_matched(spark: SparkSession, tables: str) -> DataFrame:
 
 def exam_verdicts_all_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Every id of any delivered file, with address and verdict where it has both."""
-    return verdicts.verdicts_for_all_ids(_delivery(spark, tables))
+    return verdicts.verdicts_by_id(accepted(_delivered_lines(spark, tables)))
 
 
 def exam_files_ingest(spark: SparkSession, tables: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions
 from evenkeel.functions.strings import ascii_capitalize
-from evenkeel.operators.cogroup import cogroup
+from evenkeel.operators.cogroup import cogroup, stack
 from evenkeel.operators.joins import skew_join
 from evenkeel.plans.exams.files import Sitting
 from evenkeel.plans.exams.rules import ID, best_scores, ranked_addresses, scored, verdict
@@ -22,16 +22,21 @@ def matched_verdicts(sitting: Sitting) -> DataFrame:
 
 
 def verdicts_for_all_ids(sitting: Sitting) -> DataFrame:
-    """One row per id of any table, with its smallest address and its verdict.
-
-    Both are null unless the id has an address as well as a score; it need not be registered.
-    """
+    """The rows of :func:`verdicts_by_id` for the ids of any of the three tables."""
     sides = [
         sitting.candidates.select(*ID),
         sitting.emails.select(*ID, "email"),
         scored(sitting.scores).select(*ID, "score"),
     ]
-    per_id = cogroup(sides, ID).agg(*expressions("min(email) AS email", "max(score) AS score"))
+    return verdicts_by_id(stack(sides))
+
+
+def verdicts_by_id(records: DataFrame) -> DataFrame:
+    """Each id's smallest address and verdict, from records with an optional email and score.
+
+    Both are null unless the id has an address as well as a score; it need not be registered.
+    """
+    per_id = records.groupBy(*ID).agg(*expressions("min(email) AS email", "max(score) AS score"))
     complete = F.expr("email IS NOT NULL AND score IS NOT NULL")
     return per_id.select(
         *ID,

@@ -43,7 +43,8 @@ _RIDGE = 1e-3
 _FEATURES = ("proc_speed AS speed", "floor(datediff(date(listed_at), '2026-01-05') / 7) AS week")
 _VARIABLES = ("speed", "week", "y")
 _PRODUCTS = list(combinations_with_replacement(_VARIABLES, 2))
-_LINES_SCHEMA = "name_hash bigint, trust double, level double, slope double"
+_PLAIN_NAMES = ["plain_make", "plain_model"]
+_LINES_SCHEMA = "plain_make string, plain_model string, trust double, level double, slope double"
 
 
 class Market(NamedTuple):
@@ -82,8 +83,8 @@ class PriceModel:
         y = by_market + F.zeroifnull(towards_own_line) + market.weekly_trend * F.col("week")
         in_range = F.greatest(F.lit(market.lowest), F.least(F.lit(market.highest), y))
 
-        described = _with_name_hash(offers).selectExpr("*", *_FEATURES)
-        with_lines = lookup_join(described, self.lines, ["name_hash"], "left")
+        described = _with_plain_names(offers).selectExpr("*", *_FEATURES)
+        with_lines = lookup_join(described, self.lines, _PLAIN_NAMES, "left")
         return with_lines.select(*offers.columns, F.exp(in_range).alias("predicted_price"))
 
 
@@ -113,7 +114,7 @@ def train(cells: DataFrame, path: str) -> PriceModel:
     borrowed = _USUAL_SLOPE_WEIGHT * market.usual_model_slope
     slope = (own_evidence + borrowed) / (F.col("speed_speed") + _USUAL_SLOPE_WEIGHT)
     lines = moments.select(
-        "name_hash",
+        *_PLAIN_NAMES,
         (F.col("weight") / (F.col("weight") + market.half_trust_weight)).alias("trust"),
         (F.col("y") - slope * F.col("speed") - market.weekly_trend * F.col("week")).alias("level"),
         slope.alias("slope"),
@@ -145,15 +146,15 @@ def backtest(offers: DataFrame, first_held_out_day: datetime.date, path: str) ->
     return result
 
 
-def _with_name_hash(rows: DataFrame) -> DataFrame:
+def _with_plain_names(rows: DataFrame) -> DataFrame:
     """Spellings of a make and model that differ only in case or padding share a line."""
-    return rows.withColumn("name_hash", F.xxhash64(*(ascii_lower(F.trim(name)) for name in MODEL)))
+    return rows.withColumns({f"plain_{name}": ascii_lower(F.trim(name)) for name in MODEL})
 
 
 def _moments_per_model(cells: DataFrame) -> DataFrame:
     """The weighted mean of each variable, and for each two the sum of products of deviations."""
-    weighted = _with_name_hash(cells).selectExpr("*", f"n / (1 + n / {_MAX_CELL_WEIGHT}) AS w")
-    return weighted.groupBy("name_hash").agg(
+    weighted = _with_plain_names(cells).selectExpr("*", f"n / (1 + n / {_MAX_CELL_WEIGHT}) AS w")
+    return weighted.groupBy(*_PLAIN_NAMES).agg(
         *expressions(
             "count(*) AS n_cells",
             "min(y) AS lowest",

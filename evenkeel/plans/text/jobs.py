@@ -6,7 +6,7 @@ from evenkeel.plans.report import Report
 from evenkeel.plans.text import stats
 from evenkeel.sources.lines import read_lines, require_clean
 from evenkeel.sources.tables import with_row_ids, write_table
-from evenkeel.sources.tagged import parse_tagged, read_tagged
+from evenkeel.sources.tagged import parse_tagged, parse_tagged_untrimmed
 from evenkeel.workspace import materialize
 
 
@@ -16,15 +16,23 @@ def sender_stats(
     output: str,
     word: str = stats.CRITICAL_WORD,
     strict: bool = False,
+    untrimmed: bool = False,
 ) -> Report:
-    """Write each sender's lines, words, longest word length and uses of the critical word."""
-    parsed = read_tagged(spark, path)
-    # Exactly the bad lines have an empty sender, so one pass over the text counts them too.
-    totals = materialize(stats.summarise(parsed, word=word), "sender-totals")
-    (skipped,) = totals.where("sender = ''").selectExpr("coalesce(sum(n_lines), 0)").first()
+    """Write each sender's lines, words, longest word length and uses of the critical word.
+
+    Untrimmed figures are those of a naive split, which keeps the spaces around a sender and counts
+    empty words. They serve to reconcile older results.
+    """
+    parse = parse_tagged_untrimmed if untrimmed else parse_tagged
+    summarise = stats.summarise_untrimmed if untrimmed else stats.summarise
+    parsed = parse(read_lines(spark, path))
+    # Bad lines share a null sender, so that one pass over the text counts them too.
+    attributed = parsed.selectExpr("if(problem IS NULL, sender, NULL) AS sender", "body")
+    totals = materialize(summarise(attributed, word=word), "sender-totals")
+    (skipped,) = totals.where("sender IS NULL").selectExpr("coalesce(sum(n_lines), 0)").first()
     if strict and skipped:
         require_clean(parsed)
-    rows = write_table(totals.where("sender != ''"), output)
+    rows = write_table(totals.where("sender IS NOT NULL"), output)
     return Report(rows, {"senders": rows.count(), "skipped lines": skipped}, rows_to_show=20)
 
 

@@ -55,3 +55,11 @@ def test_attribution_recovers_held_out_senders_better_than_guessing(spark, large
     actual = [truth[line_id] for line_id, _, _ in guesses]
     hits = sum(truth[line_id] == sender for line_id, sender, _ in guesses)
     assert hits > 2 * max(map(actual.count, set(actual)))
+
+
+def test_untrimmed_statistics_keep_an_empty_sender_apart_from_bad_lines(spark, tmp_path):
+    # The last two lines are broken on purpose.
+    path = write_text(tmp_path / "text.txt", ["7 // a imperdiet", "//bb", "no tag", "8 //"])
+    report = jobs.sender_stats(spark, path, f"{tmp_path}/out", untrimmed=True)
+    assert_same_rows(report.rows, [("7 ", 1, 3, 9, 1), ("", 1, 1, 2, 0)])
+    assert report.figures == {"senders": 2, "skipped lines": 2}
