@@ -20,8 +20,8 @@ ISSUES = {
     "not_registered": "count(listed) = 0",
     "listed_twice": "count(listed) > 1",
     "no_score": "count(score) = 0",
-    "no_email": "count(addressed) = 0",
-    "several_emails": "count(addressed) > 1",
+    "no_email": "count_if(addressed) = 0",
+    "several_emails": "count_if(addressed) > 1",
     "score_out_of_range": f"min(score) < 0 OR max(score) > {HIGHEST_SCORE}",
     "borderline": f"max(score) = {PASS_MARK}",
 }
@@ -45,10 +45,10 @@ def gathered_in_pages(sitting: Sitting, page_size: int = PAGE_SIZE) -> DataFrame
 def issues(sitting: Sitting) -> DataFrame:
     """One row per id and entry of ``ISSUES`` that applies to it."""
     # Comparing addresses inside the aggregate would make Spark sort all the scores as well.
-    addresses = sitting.emails.selectExpr(*ID, "trim(email) AS email").where("email != ''")
+    addresses = sitting.emails.selectExpr(*ID, "nullif(trim(email), '') AS email").distinct()
     sides = [
         sitting.candidates.selectExpr(*ID, "true AS listed"),
-        addresses.distinct().selectExpr(*ID, "true AS addressed"),
+        addresses.selectExpr(*ID, "email IS NOT NULL AS addressed"),
         _with_finite_scores(sitting.scores).select(*ID, "score"),
     ]
     checks = ", ".join(f"if({test}, '{issue}', NULL)" for issue, test in ISSUES.items())

@@ -172,3 +172,11 @@ def test_retake_chances_are_the_maximum_likelihood_curve(spark, tables, request)
 
 def test_retake_chances_without_candidates(spark, empty_tables):
     assert queries.retake_pass_model(spark, empty_tables).isEmpty()
+
+
+def test_an_id_known_only_by_a_blank_address_is_still_reconciled(spark, tmp_path):
+    emails = [(1, None, None), (2, "  ", None), (2, None, None), (3, "a@x", None), (3, "", None)]
+    tables = write_tables(tmp_path, candidates=[], exam_scores=[], exam_emails=emails)
+    expected = [(n, issue) for n in (1, 2, 3) for issue in ("not_registered", "no_score")]
+    expected += [(1, "no_email"), (2, "no_email")]
+    assert_same_rows(queries.exam_reconciliation(spark, tables), expected)
