@@ -69,7 +69,17 @@ def running(
     """
     if keys and is_small(frame):
         return frame.withColumns(_window_columns(keys, order, measures))
+    return running_in_slices(frame, keys, order, measures, sample_from)
 
+
+def running_in_slices(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    measures: Mapping[str, Running],
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """Like :func:`running`, but with the plan that splits keys however few the rows are."""
     sampled = frame if sample_from is None else sample_from
     slices = Slices.fit(sampled, keys, order, task_count(frame))
     group = ["_key", *keys]

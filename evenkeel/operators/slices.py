@@ -17,6 +17,8 @@ from evenkeel.sizing import sample_fraction
 
 _MAX_SLICES = 20_000
 _MAX_SAMPLES = 500_000
+# Leaves enough samples where a frame has filtered out many of the rows that it reads.
+_OVERSAMPLING = 4
 
 
 @dataclass(frozen=True)
@@ -45,8 +47,10 @@ class Slices:
         wanted = min(wanted, _MAX_SLICES)
         key_hash = F.xxhash64(F.lit(0), *keys)
         position = F.struct(key_hash.alias("_key"), *order)
-        sample = frame.sample(sample_fraction(frame), seed=1).select(position.alias("at"))
-        trimmed = sample.orderBy(F.rand(2)).limit(min(wanted * samples_per_slice, _MAX_SAMPLES))
+        size = min(wanted * samples_per_slice, _MAX_SAMPLES)
+        drawn = frame.sample(sample_fraction(frame, size * _OVERSAMPLING), seed=1)
+        sample = drawn.select(position.alias("at"))
+        trimmed = sample.orderBy(F.rand(2)).limit(size)
         chosen = trimmed.selectExpr("sort_array(collect_list(at)) AS sorted").selectExpr(
             f"filter(sorted, (at, i) -> i > 0 AND i % ceil(size(sorted) / {wanted}) = 0) AS cuts"
         )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import ColumnOrName
-from evenkeel.sizing import fits_broadcast, is_small, sample_fraction
+from evenkeel.sizing import fits_broadcast, hot_key_rows, is_small, sample_fraction, task_count
 from evenkeel.workspace import materialize
 
 _PILOT_ROWS = 20_000
@@ -77,7 +77,8 @@ def contenders_per_key(frame: DataFrame, keys: Sequence[str], value: str, k: int
     """
     if is_small(frame):
         return frame
-    sample = frame.selectExpr(*keys, f"`{value}` AS _bound").sample(sample_fraction(frame), seed=1)
+    fraction = sample_fraction(frame, hot_key_rows(frame.sparkSession) * task_count(frame) // 2)
+    sample = frame.selectExpr(*keys, f"`{value}` AS _bound").sample(fraction, seed=1)
     kth = first_k_per_key(sample, keys, ["_bound"], k).where(f"place = {k:d}").drop("place")
     bounds = materialize(kth, "contender-bounds")
     if not fits_broadcast(bounds):

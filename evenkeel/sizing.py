@@ -1,19 +1,29 @@
 """Size checks that decide when an operator needs its protection against skew.
 
 Finding hot keys costs an extra Spark job, which is wasted on an input that a single task could
-process in a moment. These checks read file sizes from the plan and run no job. They only ever
-choose between plans that give the same rows.
+process in a moment. The checks count rows, because bytes mislead: a hot key compresses best.
+They only ever choose between plans that give the same rows.
 """
 
+from dataclasses import dataclass, field
+from functools import lru_cache
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-SMALL_INPUT_BYTES = "spark.evenkeel.smallInputBytes"
+SMALL_INPUT_ROWS = "spark.evenkeel.smallInputRows"
 HOT_KEY_ROWS = "spark.evenkeel.hotKeyRows"
 
+# An input of wide rows counts as one row for every so many bytes.
+_BYTES_PER_ROW = 16
+# Testing a pair inside a join costs next to nothing compared with the jobs that would avoid it.
+_PAIRS_PER_ROW = 25_000
+_MAX_FOOTERS_READ_DIRECTLY = 16
+
 
-def small_input_bytes(spark: SparkSession) -> int:
-    """The size on disk up to which an input takes the plain plan."""
-    return int(spark.conf.get(SMALL_INPUT_BYTES, str(4 * 1024 * 1024)))
+def small_input_rows(spark: SparkSession) -> int:
+    """The number of rows up to which an input takes the plain plan."""
+    return int(spark.conf.get(SMALL_INPUT_ROWS, "400000"))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -28,19 +38,27 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def input_bytes(frame: DataFrame) -> int:
     """The total size of the sources that ``frame`` reads; huge if Spark does not know it."""
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
+    return sum(int(source.stats().sizeInBytes()) for source in _sources(frame))
+
+
+def input_rows(frame: DataFrame) -> int:
+    """The total number of rows in the sources that ``frame`` reads.
+
+    Parquet files are counted from their footers. Other sources take a Spark job.
+    """
+    return sum(_rows_of(source, frame.sparkSession) for source in _sources(frame))
 
 
 def is_small(frame: DataFrame) -> bool:
-    """Whether ``frame`` reads so little that no key in it can overload a task."""
-    return input_bytes(frame) <= small_input_bytes(frame.sparkSession)
+    """Whether ``frame`` reads so few rows that no key in it can overload a task."""
+    limit = small_input_rows(frame.sparkSession)
+    return input_bytes(frame) <= limit * _BYTES_PER_ROW and input_rows(frame) <= limit
 
 
 def are_small_to_pair(left: DataFrame, right: DataFrame) -> bool:
-    """Whether two frames read so little that even pairing up a hot key's rows is affordable."""
-    a, b, limit = input_bytes(left), input_bytes(right), small_input_bytes(left.sparkSession)
-    return max(a, b) <= limit and a * b <= (limit / 3) ** 2
+    """Whether two frames read so few rows that even pairing up all of them is affordable."""
+    affordable = small_input_rows(left.sparkSession) * _PAIRS_PER_ROW
+    return is_small(left) and is_small(right) and input_rows(left) * input_rows(right) <= affordable
 
 
 def is_plain_scan(frame: DataFrame) -> bool:
@@ -57,13 +75,55 @@ def fits_broadcast(frame: DataFrame) -> bool:
 def task_count(frame: DataFrame) -> int:
     """How many tasks should share ``frame``: all cores, in more waves as the input grows."""
     spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    waves = 1 + input_bytes(frame) // max(cores * small_input_bytes(spark), 1)
-    return min(shuffle_partitions(spark), cores * waves)
+    cores, most = spark.sparkContext.defaultParallelism, shuffle_partitions(spark)
 
+    def tasks_for(rows: int) -> int:
+        return min(most, cores * (1 + rows // max(cores * small_input_rows(spark), 1)))
 
-def sample_fraction(frame: DataFrame) -> float:
-    """The share of ``frame`` that makes a small input, but enough to meet every hot key."""
-    spark = frame.sparkSession
-    by_size = small_input_bytes(spark) / max(input_bytes(frame), 1)
-    return min(1.0, max(by_size, 1 / hot_key_rows(spark)))
+    by_size = tasks_for(input_bytes(frame) // _BYTES_PER_ROW)
+    return most if by_size == most else max(by_size, tasks_for(input_rows(frame)))
+
+
+def sample_fraction(frame: DataFrame, rows: int) -> float:
+    """The share of the input of ``frame`` that amounts to about ``rows`` rows."""
+    return min(1.0, rows / max(input_rows(frame), 1))
+
+
+def _sources(frame: DataFrame) -> list[JavaObject]:
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return [leaves.apply(i) for i in range(leaves.size())]
+
+
+@dataclass(frozen=True)
+class _Listing:
+    """One listing of a table's files. Spark never changes it, so its rows are counted once."""
+
+    identity: str
+    source: JavaObject = field(compare=False)
+    spark: SparkSession = field(compare=False)
+
+
+def _rows_of(source: JavaObject, spark: SparkSession) -> int:
+    if (known := source.stats().rowCount()).isDefined():
+        return int(known.get())
+    if source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet":
+        files = source.relation().location()
+        identity = f"{files} {files.sizeInBytes()} {spark._jvm.System.identityHashCode(files)}"
+        return _parquet_rows(_Listing(identity, source, spark))
+    return _counted_by_a_job(source, spark)
+
+
+@lru_cache(maxsize=64)
+def _parquet_rows(listing: _Listing) -> int:
+    jvm, configuration = listing.spark._jvm, listing.spark._jsc.hadoopConfiguration()
+    files = listing.source.relation().location().allFiles()
+    if files.size() > _MAX_FOOTERS_READ_DIRECTLY:
+        return _counted_by_a_job(listing.source, listing.spark)
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footers = (reader.readFooter(configuration, files.apply(i)) for i in range(files.size()))
+    return sum(group.getRowCount() for footer in footers for group in footer.getBlocks().toArray())
+
+
+def _counted_by_a_job(source: JavaObject, spark: SparkSession) -> int:
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return datasets.ofRows(spark._jsparkSession, source).count()

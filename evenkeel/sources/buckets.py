@@ -20,6 +20,12 @@ def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> DataF
     return frame.sparkSession.table(name)
 
 
+def append_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> None:
+    """Add one sorted file to each bucket of the table at ``path``. No key may be hot."""
+    writer = frame.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(_catalog_name(path, key, buckets), "parquet", "append", path=path)
+
+
 def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets: int) -> DataFrame:
     """Open a table that :func:`write_bucketed` wrote, possibly in another session."""
     name = _catalog_name(path, key, buckets)

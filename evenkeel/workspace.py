@@ -49,15 +49,31 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def materialize(frame: DataFrame, purpose: str) -> DataFrame:
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the duration of a block."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def materialize(frame: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
     """Compute ``frame`` once into a scratch table and return that table.
 
     This cuts the lineage, fixes any arbitrary choice made while computing the rows, and lets
-    later size checks see the true size instead of an estimate.
+    later size checks see the true size instead of an estimate. Nothing can need the shuffles
+    behind the table again, so Spark is told to release them at once.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    frame.write.parquet(path)
+    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -36,7 +36,7 @@ def spark(tmp_path_factory):
 def splitting(spark):
     """A session in which every input counts as large and a key with six rows as hot."""
     session = spark.newSession()
-    session.conf.set(sizing.SMALL_INPUT_BYTES, "0")
+    session.conf.set(sizing.SMALL_INPUT_ROWS, "0")
     session.conf.set(sizing.HOT_KEY_ROWS, "5")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
@@ -49,19 +49,25 @@ def session(request):
     return request.getfixturevalue(request.param)
 
 
+def _sample_tables(size):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], size)
+
+
 @pytest.fixture(scope="session")
 def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -20,7 +20,7 @@ def rows(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.evenkeel.smallInputBytes", "0")
+    session.conf.set("spark.evenkeel.smallInputRows", "0")
     session.conf.set("spark.evenkeel.hotKeyRows", "20")
 
     def in_any_order(batches):

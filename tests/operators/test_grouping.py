@@ -50,7 +50,7 @@ def test_first_k_per_key(spark, k):
 
 def test_contenders_are_few_and_include_every_winner(spark):
     session = spark.newSession()
-    session.conf.set("spark.evenkeel.smallInputBytes", "40000")
+    session.conf.set("spark.evenkeel.smallInputRows", "2500")
     frame = session.range(50_000).selectExpr(
         "if(id % 500 = 0, id, id % 3) AS key", "pmod(xxhash64(id), 9999) AS value", "id"
     )
@@ -106,7 +106,7 @@ def test_pages_are_bounded_and_together_hold_every_value(session, page_size):
 
 def test_the_pages_of_one_key_are_built_by_many_tasks(spark):
     session = spark.newSession()
-    session.conf.set("spark.evenkeel.smallInputBytes", "0")
+    session.conf.set("spark.evenkeel.smallInputRows", "0")
     session.conf.set("spark.evenkeel.hotKeyRows", "5")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     sides = {"values": session.range(20_000).selectExpr("1 AS key", "id")}

@@ -17,7 +17,7 @@ def fixed_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.evenkeel.smallInputBytes", "1000")
+    session.conf.set("spark.evenkeel.smallInputRows", "125")
     session.conf.set("spark.evenkeel.hotKeyRows", "100")
     return session
 
