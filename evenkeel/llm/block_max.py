@@ -6,6 +6,7 @@ these maxima up to a bound per block, scores blocks from the highest bound down,
 remaining bound reaches its k-th best score.
 """
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,14 @@ class SparseVector(NamedTuple):
     terms: np.ndarray
     weights: np.ndarray
 
+    def norm(self) -> float:
+        """The Euclidean length."""
+        return math.sqrt(self.weights @ self.weights)
+
+    def unit(self) -> "SparseVector":
+        """The vector scaled to length 1."""
+        return SparseVector(self.terms, self.weights / self.norm())
+
 
 class BlockMaxIndex(NamedTuple):
     """Postings sorted by term and vector, with their offsets and maxima per term and block."""
@@ -37,9 +46,9 @@ class BlockMaxIndex(NamedTuple):
     def build(
         cls, vectors: Sequence[SparseVector], n_terms: int, block_size: int = 64
     ) -> "BlockMaxIndex":
-        """Index unit vectors. Bounds are tightest if similar vectors are next to each other."""
+        """Index the vectors. Bounds are tightest if similar vectors are next to each other."""
         terms = np.concatenate([np.empty(0, np.int64), *(vector.terms for vector in vectors)])
-        weights = np.concatenate([np.empty(0), *(vector.weights for vector in vectors)])
+        weights = np.concatenate([np.empty(0), *(vector.unit().weights for vector in vectors)])
         sizes = np.array([len(vector.terms) for vector in vectors], np.int64)
         owners = np.repeat(np.arange(len(vectors), dtype=np.int32), sizes)
         n_blocks = -(-len(vectors) // block_size)
@@ -56,11 +65,12 @@ class BlockMaxIndex(NamedTuple):
 
         The best comes first, and ties go to the earlier place.
         """
+        query = query.unit()
         bounds = query.weights @ self.maxima[query.terms]
         waiting = np.argsort(-bounds)[: np.count_nonzero(bounds)]
         places, cosines, step = np.empty(0, np.int64), np.empty(0), 4
         while len(waiting):
-            found, scores = self.score_blocks(query, waiting[:step])
+            found, scores = self._score(query, waiting[:step])
             places, cosines = np.append(places, found), np.append(cosines, scores)
             best = np.lexsort((places, -cosines))[:k]
             places, cosines, waiting, step = places[best], cosines[best], waiting[step:], 4 * step
@@ -68,7 +78,7 @@ class BlockMaxIndex(NamedTuple):
                 waiting = waiting[bounds[waiting] + 10.0**-_DIGITS >= cosines[-1]]
         return places, cosines
 
-    def score_blocks(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _score(self, query: SparseVector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The places and cosines of the vectors in ``blocks`` that share a term with ``query``."""
         cells = (query.terms[:, None] * self.maxima.shape[1] + blocks).ravel()
         lengths = self.offsets[cells + 1] - self.offsets[cells]

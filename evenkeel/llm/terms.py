@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from evenkeel.llm.arrays import binary_array, bounded_batches, flat_bytes, offsets_of
 
-_STEM_LETTERS = 4
+_STEM_LETTERS = (4, 5, 6, 7)
 _STEM_MARK = "*"
 _TEXT_BYTES_AT_ONCE = 2 << 20
 _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -19,22 +19,20 @@ _IS_WORD_BYTE = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(
 def term_counts(texts: pa.Array, vocabulary: pa.Array | None = None) -> tuple[pa.Array, ...]:
     """A vocabulary, and ascending triples of text, term and count as three arrays.
 
-    Without a ``vocabulary``, it is made of all terms of the texts. A stem is the first four letters
-    and a star, which lets a word's other forms count although they were never seen.
+    Without a ``vocabulary``, it is made of all terms of the texts. A stem is a word's first few
+    letters and a star for the rest, which lets its other forms count although they were never seen.
     """
     words, owners = _words(texts)
     encoded = words.dictionary_encode()
     distinct, numbers = encoded.dictionary, encoded.indices.to_numpy()
-    stems = pc.binary_join_element_wise(
-        pc.utf8_slice_codeunits(distinct, 0, _STEM_LETTERS), _STEM_MARK, ""
-    )
-    has_stem = pc.greater_equal(pc.utf8_length(distinct), _STEM_LETTERS)
-    forms = pa.concat_arrays([distinct, pc.if_else(has_stem, stems, None)])
+    forms = pa.concat_arrays([distinct, *(_stems(distinct, n) for n in _STEM_LETTERS)])
     if vocabulary is None:
         vocabulary = forms.drop_null().unique()
-    terms = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy().reshape(2, -1)[:, numbers]
-    form, place = np.nonzero(terms >= 0)
-    pairs, counts = np.unique(owners[place] << 32 | terms[form, place], return_counts=True)
+    known = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
+    by_word = known.reshape(1 + len(_STEM_LETTERS), len(distinct))
+    places = np.flatnonzero((by_word >= 0).any(axis=0)[numbers])
+    terms = by_word[:, numbers[places]]
+    pairs, counts = np.unique((owners[places] << 32 | terms)[terms >= 0], return_counts=True)
     return vocabulary, pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
@@ -53,7 +51,7 @@ def document_frequencies(frame: DataFrame, group: str) -> DataFrame:
 
 
 def with_term_counts(frame: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
-    """Replace ``text`` by the ``terms`` that it has, as places in ``vocabulary``, and ``counts``."""
+    """Replace ``text`` by its ``terms``, as places in ``vocabulary``, and their ``counts``."""
     added = StructType.fromDDL("terms array<bigint>, counts array<bigint>")
     schema = StructType([*frame.drop("text").schema, *added])
 
@@ -68,9 +66,15 @@ def with_term_counts(frame: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     return frame.mapInArrow(count, schema)
 
 
+def _stems(words: pa.Array, letters: int) -> pa.Array:
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), _STEM_MARK, "")
+    return pc.if_else(pc.greater(pc.utf8_length(words), letters), stems, None)
+
+
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The runs between spaces and punctuation in lower case, and the text that each is from."""
-    data, offsets = flat_bytes(pc.binary_join_element_wise(pc.utf8_lower(texts), "  ", ""))
+    lowered = pc.utf8_lower(texts.cast(pa.string()))
+    data, offsets = flat_bytes(pc.binary_join_element_wise(lowered, "  ", ""))
     in_word = _IS_WORD_BYTE.take(data)
     # In UTF-8, the signs of Latin-1 begin with C2, and general punctuation with E2 80.
     signs, marks = np.flatnonzero(data == 0xC2), np.flatnonzero(data == 0xE2)

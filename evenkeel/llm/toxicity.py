@@ -28,10 +28,10 @@ from evenkeel.workspace import materialize
 
 _FOLDS = 5
 # A term must be this many times as common in toxic examples as in the others.
-_MIN_RATE_RATIO = 8
+_MIN_RATE_RATIO = 10
 # The weight of a voter who always says "clean", so that a few distant neighbours prove nothing.
 _DOUBT = 1.0
-_TERMS_IN_EVIDENCE = 5
+_ITEMS_IN_EVIDENCE = 5
 _SCORES = """doc_id bigint, score double, evidence_terms array<string>,
     neighbours array<struct<example_id: bigint, cosine: double, toxic: boolean>>"""
 
@@ -39,13 +39,14 @@ _SCORES = """doc_id bigint, score double, evidence_terms array<string>,
 def score_toxicity(
     documents: DataFrame,
     labels: DataFrame,
-    k: int = 10,
+    k: int = 40,
     max_examples: int = 20_000,
     max_postings: int = 2_000_000,
     max_terms: int = 4096,
 ) -> DataFrame:
     """Per row of ``documents``: ``doc_id``, ``score``, ``evidence_terms`` and ``neighbours``.
 
+    The evidence is the five heaviest terms and the five nearest of the ``k`` examples that voted.
     ``labels`` has ``doc_id`` and ``toxic``. The examples are a sample of the labelled texts with at
     most ``max_examples`` texts, half for each kind, and ``max_postings`` index entries. With
     ``max_terms``, that bounds the index that every task gets. Only its text decides a row's score.
@@ -73,7 +74,7 @@ def score_toxicity(
         others = _Voters.of([example for example in examples if example.fold != fold], idf, k)
         for place, example in enumerate(examples):
             if example.fold == fold and len(example.terms):
-                votes[place] = others.vote(_unit_vector(example.terms, example.counts, idf))[0]
+                votes[place] = others.vote(_tf_idf(example.terms, example.counts, idf))[0]
     # Each example also stands for the labels of its kind that the sample left out.
     stands_for = np.array([n_labels.get(0, 0), n_labels.get(1, 0)]) / np.maximum(sizes.sum(0), 1)
     kinds = np.array([example.toxic for example in examples], np.int64)
@@ -103,17 +104,21 @@ class _Voters:
     @classmethod
     def of(cls, examples: Sequence[_Example], idf: np.ndarray, k: int) -> "_Voters":
         """Index the examples that have any term, grouped by their heaviest one."""
-        pairs = [(_unit_vector(e.terms, e.counts, idf), e) for e in examples if idf[e.terms].any()]
+        pairs = [(_tf_idf(e.terms, e.counts, idf), e) for e in examples if idf[e.terms].any()]
         pairs.sort(key=lambda pair: pair[0].terms[pair[0].weights.argmax()])
         index = BlockMaxIndex.build([vector for vector, _ in pairs], len(idf))
         ids = np.array([example.doc_id for _, example in pairs], np.int64)
         return cls(index, ids, np.array([example.toxic for _, example in pairs], bool), idf, k)
 
     def vote(self, vector: SparseVector) -> tuple[float, np.ndarray, np.ndarray]:
-        """The toxic share of the votes, and the places and cosines of those who cast them."""
+        """The vote for "toxic", and the places and cosines of those who voted.
+
+        A cosine cannot tell one stray term from many, so the vote grows with the vector's length.
+        """
         places, cosines = self.index.search(vector, self.k)
         closeness = cosines**2
-        return closeness[self.is_toxic[places]].sum() / (closeness.sum() + _DOUBT), places, cosines
+        share = closeness[self.is_toxic[places]].sum() / (closeness.sum() + _DOUBT)
+        return share * math.log1p(vector.norm()), places, cosines
 
 
 def _sample(texts: DataFrame, labels: DataFrame, counts: dict[int, int], size: int) -> DataFrame:
@@ -143,7 +148,8 @@ def _choose_terms(sample: DataFrame, sizes: np.ndarray, limit: int) -> tuple[lis
     totals = [*(sizes.sum(axis=0) - sizes).tolist(), sizes.sum(axis=0).tolist()]
     surpluses = ", ".join(_surplus_evidence(fold, *total) for fold, total in enumerate(totals))
     rated = counted.selectExpr("term", f"array({surpluses}) AS surplus")
-    best = rated.where("array_max(surplus) > 0").orderBy(-F.array_max("surplus"), "term").take(limit)
+    highest = F.array_max("surplus")
+    best = rated.where(highest > 0).orderBy(highest.desc(), "term").take(limit)
     is_chosen = np.array([row.surplus for row in best]).reshape(len(best), _FOLDS + 1).T > 0
     return [row.term for row in best], is_chosen
 
@@ -157,7 +163,7 @@ def _surplus_evidence(fold: int, n_clean: int, n_toxic: int) -> str:
         return " + ".join(f"if({x} > 0, -{x} * ln({x} / {whole}), 0)" for x in shares)
 
     ratio = f"{entropy(f'{clean} + {toxic}', n)} - ({entropy(clean, n_clean)})"
-    surplus = f"{ratio} - ({entropy(toxic, n_toxic)}) - {sql_double(math.log(n + 1) + 3)}"
+    surplus = f"{ratio} - ({entropy(toxic, n_toxic)}) - {sql_double(math.log(n + 1) + 2)}"
     return f"if({toxic} * {n_clean} > {_MIN_RATE_RATIO} * {clean} * {n_toxic}, {surplus}, 0)"
 
 
@@ -178,9 +184,9 @@ def _collect_examples(sample: DataFrame, max_postings: int) -> list[_Example]:
     ]
 
 
-def _unit_vector(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> SparseVector:
+def _tf_idf(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> SparseVector:
     weights = (1 + np.log(counts)) * idf[terms]
-    return SparseVector(terms[weights > 0], weights[weights > 0] / math.sqrt(weights @ weights))
+    return SparseVector(terms[weights > 0], weights[weights > 0])
 
 
 def _fit_curve(votes: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
@@ -207,19 +213,22 @@ def _scored(
     schema = to_arrow_schema(StructType.fromDDL(_SCORES))
     intercept, slope = curve
 
-    def judge(row: dict) -> dict:
-        vector = _unit_vector(np.int64(row["terms"]), np.int64(row["counts"]), voters.idf)
-        share, places, cosines = voters.vote(vector)
-        heaviest = vector.terms[np.argsort(-vector.weights, kind="stable")[:_TERMS_IN_EVIDENCE]]
+    def assess(row: dict) -> dict:
+        vote, terms, neighbours = 0.0, [], []
+        if row["terms"]:
+            vector = _tf_idf(np.array(row["terms"]), np.array(row["counts"]), voters.idf)
+            vote, places, cosines = voters.vote(vector)
+            terms = vector.terms[np.argsort(-vector.weights, kind="stable")]
+            neighbours = list(zip(voters.ids[places], cosines, voters.is_toxic[places]))
         return {
             "doc_id": row["doc_id"],
-            "score": _logistic(intercept + slope * share),
-            "evidence_terms": [vocabulary[term] for term in heaviest],
-            "neighbours": list(zip(voters.ids[places], cosines, voters.is_toxic[places])),
+            "score": _logistic(intercept + slope * vote),
+            "evidence_terms": [vocabulary[term] for term in terms[:_ITEMS_IN_EVIDENCE]],
+            "neighbours": neighbours[:_ITEMS_IN_EVIDENCE],
         }
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pylist([judge(row) for row in rows_in([batch])], schema)
+            yield pa.RecordBatch.from_pylist([assess(row) for row in rows_in([batch])], schema)
 
     return corpus.mapInArrow(score, _SCORES)
