@@ -50,6 +50,8 @@ _HINT_BITS = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# Far beyond Unicode. Python would refuse to convert thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -73,7 +75,7 @@ def parse(html: str) -> list[Node]:
     run ends at each block boundary and line break, and has single spaces between its words.
     """
     builder = _TreeBuilder()
-    builder.feed(html)
+    builder.feed(_ENDLESS_REFERENCE.sub("\ufffd", html))
     builder.close()
     builder.end_run()
     return builder.nodes
