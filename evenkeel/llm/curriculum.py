@@ -113,7 +113,7 @@ def plan_curriculum(
 
 
 def _content() -> Column:
-    return F.xxhash64(F.struct("*").cast("string")).alias("content")
+    return F.xxhash64("text", "source", F.struct("*").cast("string")).alias("content")
 
 
 def _weighed_sources(sizes: DataFrame, schedule: Column) -> DataFrame:

@@ -31,8 +31,9 @@ def pack(
     length = F.col("length").cast("bigint").alias("length")
     keyed = carried.select(F.struct("*").alias("piece"), length, F.xxhash64(*order).alias("lot"))
     rows = with_row_ids(keyed, "row")
-    runs = np.array(plan_packing(_histogram(rows, capacity)), np.int64).reshape(-1, len(Run._fields))
-    plan = rows.sparkSession.createDataFrame(pa.table(dict(zip(Run._fields, runs.T))))
+    runs = plan_packing(_histogram(rows, capacity))
+    columns = np.array(runs, np.int64).reshape(-1, len(Run._fields)).T
+    plan = rows.sparkSession.createDataFrame(pa.table(dict(zip(Run._fields, columns))))
     ranked = running_in_slices(rows, ["length"], ["lot", "row"], {"place": Running.count()})
     matched = ranked.join(F.broadcast(plan), "length").selectExpr(
         "*", "place - 1 - first_rank AS nth"

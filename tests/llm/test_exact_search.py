@@ -17,7 +17,7 @@ def brute_force(rows, k):
         exact = sum(math.floor(256 * a) * math.floor(256 * b) for a, b in zip(left, right))
         return max(-MAX_SCORE, min(exact, MAX_SCORE))
 
-    usable = [(vec_id, vector) for vec_id, vector in rows if vec_id is not None and is_usable(vector)]
+    usable = [(n, vector) for n, vector in rows if n is not None and is_usable(vector)]
     for query_id, query in usable:
         if query_id % 10 == 0:
             ranked = sorted((-score(query, vector), n) for n, vector in usable if n != query_id)

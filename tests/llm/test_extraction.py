@@ -26,8 +26,8 @@ CHATTER = f"<p>{prose(4, 50)}</p>"
 LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">Site</a></h1><nav>{LINKS}</nav></header><main><article>
         <header>{TITLE}</header>{BODY}<footer>Filed under things</footer></article>
-        <section id="comments"><h2>Replies</h2>{f"<article>{CHATTER}</article>" * 9}</section></main>
-        <aside>{CHATTER}</aside><footer>{CHATTER}</footer>""",
+        <section id="comments"><h2>Replies</h2>{f"<article>{CHATTER}</article>" * 9}</section>
+        </main><aside>{CHATTER}</aside><footer>{CHATTER}</footer>""",
     "named": f"""<div class="cookie-banner">{CHATTER}<button>OK</button></div>
         <div id="topNav">{LINKS}</div><div class="wrap has-sidebar"><div class="post-content">
         {TITLE}{BODY}</div><div class="sidebar">{CHATTER}{LINKS}</div></div>
@@ -38,8 +38,8 @@ LAYOUTS = {
         <aside>{CHATTER}</aside><p>{BLOCKS[3]}</p><form><p>Sign up for our letters</p><input></form>
         <p>{BLOCKS[4]}</p><div class="related"><h3>More</h3>{LINKS}</div>
         <div id="comments">{CHATTER * 3}</div></article>""",
-    "anonymous": f"""<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{TITLE}{BODY}</div>
-        <div class="x4"><h3>More</h3>{LINKS}</div></div><div class="x5">(c) Some company</div>""",
+    "anonymous": f"""<div class="x1">{LINKS}</div><div class="x2"><div class="x3">{TITLE}{BODY}
+        </div><div class="x4"><h3>More</h3>{LINKS}</div></div><div>(c) Some company</div>""",
     "table": f"""<table><tr><td colspan=2>Site name<tr><td>{LINKS}<td>{TITLE}{BODY}
         <tr><td colspan=2>(c) Some company</table>""",
     "one form": f"<form><nav>{LINKS}</nav><div id=content>{TITLE}{BODY}</div><input></form>",

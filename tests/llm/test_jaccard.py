@@ -37,7 +37,7 @@ def brute_force_components(rows):
             merged = groups[left] | groups[right]
             groups = [merged if place in merged else own for place, own in enumerate(groups)]
     ids = [{rows[place][0] for place in group} - {None} for group in groups]
-    return [(row[0], len(own), min(group, default=None)) for row, own, group in zip(rows, sets, ids)]
+    return [(row[0], len(own), min(met, default=None)) for row, own, met in zip(rows, sets, ids)]
 
 
 def families():

@@ -59,8 +59,8 @@ def test_insults_are_caught_anywhere_and_only_the_text_counts(session):
     def text(n):
         return " ".join([prose(n, 50), *random.Random(n).choices(INSULTS, k=0 if n % 5 else 3)])
 
-    unlabelled = [(1, f"{prose(1, 50_000)} Zwarf, QUIBBET!"), (2, "you grobnoodle"), (3, text(1000))]
-    rows = [*((n, text(n)) for n in range(1000, 1500)), *unlabelled]
+    unseen = [(1, f"{prose(1, 50_000)} Zwarf, QUIBBET!"), (2, "you grobnoodle"), (3, text(1000))]
+    rows = [*((n, text(n)) for n in range(1000, 1500)), *unseen]
     rows += [(None, odd) for _, odd in odd_rows()]
     labels = [(n, int(n % 5 == 0)) for n in range(1000, 1400)]
     labels += [(1000, 0), (1001, 0), (1002, None), (None, 1), (9999, 1)]
@@ -94,6 +94,7 @@ def test_held_out_scores_on_the_sample_corpus_are_accurate_and_calibrated(spark,
     rows = queries.toxicity_scores(spark, large_tables).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 3 == 1) for row in rows)
     held_out = [row for row in rows if row.held_out and row.doc_id in truth]
-    toxic, predicted, score = np.array([(truth[r.doc_id], r.predicted, r.score) for r in held_out]).T
+    toxic = np.array([truth[row.doc_id] for row in held_out])
+    predicted, score = np.array([(row.predicted, row.score) for row in held_out]).T
     assert predicted[toxic == 1].mean() > 0.8 and toxic[predicted == 1].mean() > 0.95
     assert np.mean((score - toxic) ** 2) < 0.02 and abs(score.mean() - toxic.mean()) < 0.015
