@@ -1,9 +1,11 @@
 """Predicting an offer's price from its model, speed and date.
 
-The log price is a line over speed for each laptop model, plus a trend over the weeks that all
-models share. Working in logs keeps the odd tenfold price from pulling a line far. A model with
-few offers borrows the usual slope, and leans towards a line through the whole market, which
-alone prices the models that were never seen.
+The log price is a line over speed for each laptop model, plus an offset for each configuration,
+plus a trend over the weeks that all models share. Every offer weighs the same, and working in logs
+keeps the odd tenfold price from pulling far. Offsets are shrunken, so a configuration with few
+offers stays on its line, while one with very many gets its own price without tilting that line. A
+model with few offers borrows the usual slope, and leans towards a line through the whole market,
+which alone prices the models that were never seen.
 
 Training reads the offers once, into cells of one configuration and week.
 """
@@ -11,12 +13,13 @@ Training reads the offers once, into cells of one configuration and week.
 import datetime
 import logging
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions
@@ -33,8 +36,10 @@ log = logging.getLogger(__name__)
 # What is predicted if there is no training offer at all.
 DEFAULT_PRICE = 1000.0
 
-# However often an offer is repeated, its cell weighs no more than this many offers.
-_MAX_CELL_WEIGHT = 50
+# The ridge penalty on offsets: with this many offers, a configuration gets half of its own.
+_OFFSET_PENALTY = 10
+# A configuration whose log prices scatter this much between weeks counts half towards the trend.
+_ERRATIC_VARIANCE = 0.02
 # A model's own slope and the usual one count equally at this sum of squared speed deviations.
 _USUAL_SLOPE_WEIGHT = 1.0
 # Keeps a shared effect near zero when its variable hardly varies in the training offers.
@@ -42,9 +47,11 @@ _RIDGE = 1e-3
 
 _FEATURES = ("proc_speed AS speed", "floor(datediff(date(listed_at), '2026-01-05') / 7) AS week")
 _VARIABLES = ("speed", "week", "y")
+_WITHIN_A_CONFIGURATION = ("week", "y")
 _PRODUCTS = list(combinations_with_replacement(_VARIABLES, 2))
 _PLAIN_NAMES = ["plain_make", "plain_model"]
 _LINES_SCHEMA = "plain_make string, plain_model string, trust double, level double, slope double"
+_OFFSETS_SCHEMA = "plain_make string, plain_model string, speed double, offset double"
 
 
 class Market(NamedTuple):
@@ -64,28 +71,30 @@ _MARKET_SCHEMA = ", ".join(f"{name} double" for name in Market._fields)
 
 @dataclass(frozen=True)
 class PriceModel:
-    """A trained model: a table of ``lines``, one per laptop model, and the ``market``."""
+    """A trained model: ``lines`` per laptop model, ``offsets`` per configuration, the market."""
 
     lines: DataFrame
+    offsets: DataFrame
     market: Market
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":
         """Open the model that :func:`train` saved at ``path``."""
         market = spark.read.schema(_MARKET_SCHEMA).parquet(f"{path}/market").first()
-        return cls(spark.read.schema(_LINES_SCHEMA).parquet(f"{path}/lines"), Market(*market))
+        lines = spark.read.schema(_LINES_SCHEMA).parquet(f"{path}/lines")
+        offsets = spark.read.schema(_OFFSETS_SCHEMA).parquet(f"{path}/offsets")
+        return cls(lines, offsets, Market(*market))
 
     def predict(self, offers: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which stays within the range of the training prices."""
         market = self.market
-        by_market = market.level + market.slope * F.col("speed")
-        towards_own_line = F.col("trust") * (F.expr("level + slope * speed") - by_market)
-        y = by_market + F.zeroifnull(towards_own_line) + market.weekly_trend * F.col("week")
+        y = _on_line(market) + F.zeroifnull("offset")
         in_range = F.greatest(F.lit(market.lowest), F.least(F.lit(market.highest), y))
 
         described = _with_plain_names(offers).selectExpr("*", *_FEATURES)
         with_lines = lookup_join(described, self.lines, _PLAIN_NAMES, "left")
-        return with_lines.select(*offers.columns, F.exp(in_range).alias("predicted_price"))
+        with_offsets = lookup_join(with_lines, self.offsets, [*_PLAIN_NAMES, "speed"], "left")
+        return with_offsets.select(*offers.columns, F.exp(in_range).alias("predicted_price"))
 
 
 @dataclass(frozen=True)
@@ -107,7 +116,8 @@ def training_cells(offers: DataFrame) -> DataFrame:
 
 def train(cells: DataFrame, path: str) -> PriceModel:
     """Fit a model to :func:`training_cells` and save it at ``path``, replacing an earlier one."""
-    moments = materialize(_moments_per_model(cells), "model-moments")
+    configurations = materialize(_moments_per_configuration(cells), "configuration-moments")
+    moments = materialize(_moments_per_model(configurations), "model-moments")
     market = _fit_market(moments)
 
     own_evidence = F.col("speed_y") - market.weekly_trend * F.col("speed_week")
@@ -119,7 +129,9 @@ def train(cells: DataFrame, path: str) -> PriceModel:
         (F.col("y") - slope * F.col("speed") - market.weekly_trend * F.col("week")).alias("level"),
         slope.alias("slope"),
     )
-    write_table(lines, f"{path}/lines")
+    lined = lookup_join(configurations, write_table(lines, f"{path}/lines"), _PLAIN_NAMES)
+    offset = (F.col("y") - _on_line(market)) * F.expr(f"weight / (weight + {_OFFSET_PENALTY})")
+    write_table(lined.select(*_PLAIN_NAMES, "speed", offset.alias("offset")), f"{path}/offsets")
     write_table(from_records(cells.sparkSession, [market], _MARKET_SCHEMA), f"{path}/market")
     return PriceModel.load(cells.sparkSession, path)
 
@@ -151,24 +163,48 @@ def _with_plain_names(rows: DataFrame) -> DataFrame:
     return rows.withColumns({f"plain_{name}": ascii_lower(F.trim(name)) for name in MODEL})
 
 
-def _moments_per_model(cells: DataFrame) -> DataFrame:
-    """The weighted mean of each variable, and for each two the sum of products of deviations."""
-    weighted = _with_plain_names(cells).selectExpr("*", f"n / (1 + n / {_MAX_CELL_WEIGHT}) AS w")
-    return weighted.groupBy(*_PLAIN_NAMES).agg(
-        *expressions(
-            "count(*) AS n_cells",
-            "min(y) AS lowest",
-            "max(y) AS highest",
-            *_weighted_moments("w"),
+def _on_line(market: Market) -> Column:
+    """The log price by a row's model line, as far as that is trusted, and else by the market."""
+    by_market = market.level + market.slope * F.col("speed")
+    towards_own_line = F.col("trust") * (F.expr("level + slope * speed") - by_market)
+    return by_market + F.zeroifnull(towards_own_line) + market.weekly_trend * F.col("week")
+
+
+def _moments_per_configuration(cells: DataFrame) -> DataFrame:
+    return (
+        _with_plain_names(cells)
+        .groupBy(*_PLAIN_NAMES, "speed")
+        .agg(
+            *expressions("count(*) AS n_cells", "min(y) AS lowest", "max(y) AS highest"),
+            *expressions(*_weighted_moments("double(n)", _WITHIN_A_CONFIGURATION)),
         )
     )
 
 
-def _weighted_moments(w: str) -> list[str]:
-    means = (f"sum({w} * {a}) / sum({w}) AS {a}" for a in _VARIABLES)
+def _moments_per_model(configurations: DataFrame) -> DataFrame:
+    """The moments that are left for a model's line once the best offsets are taken out.
+
+    An offset absorbs ``n / (n + penalty)`` of its configuration's distance from the line. The rest
+    pulls on the line, and the variation within the configuration tells of the trend.
+    """
+    pulling = configurations.selectExpr("*", f"weight / (1 + weight / {_OFFSET_PENALTY}) AS pull")
+    within = [f"{a}_{b}" for a, b in combinations_with_replacement(_WITHIN_A_CONFIGURATION, 2)]
+    steadiness = 1 / (1 + F.col("y_y") / F.col("n_cells") / _ERRATIC_VARIANCE)
+    moments = pulling.groupBy(*_PLAIN_NAMES).agg(
+        *expressions("sum(n_cells) AS n_cells", "min(lowest) AS lowest", "max(highest) AS highest"),
+        *expressions(*_weighted_moments("pull")),
+        *(F.sum(steadiness * F.col(name)).alias(f"within_{name}") for name in within),
+    )
+    totals = moments.withColumns({name: F.col(name) + F.col(f"within_{name}") for name in within})
+    return totals.drop(*(f"within_{name}" for name in within))
+
+
+def _weighted_moments(w: str, variables: Sequence[str] = _VARIABLES) -> list[str]:
+    """The weighted mean of each variable, and for each two the sum of products of deviations."""
+    means = (f"sum({w} * {a}) / sum({w}) AS {a}" for a in variables)
     products = (
         f"sum({w} * {a} * {b}) - sum({w} * {a}) * sum({w} * {b}) / sum({w}) AS {a}_{b}"
-        for a, b in _PRODUCTS
+        for a, b in combinations_with_replacement(variables, 2)
     )
     return [f"sum({w}) AS weight", *means, *products]
 
