@@ -1,11 +1,15 @@
 """Keyed aggregates that are combined within each task before anything is shuffled."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions
+from evenkeel.workspace import materialize
+
+log = logging.getLogger(__name__)
 
 
 def argmax_by_key(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -34,3 +38,14 @@ def merge_totals(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
 def value_counts(frame: DataFrame, columns: Sequence[str], name: str = "n") -> DataFrame:
     """Each distinct combination of ``columns`` with its number of rows."""
     return frame.groupBy(*columns).agg(F.expr(f"count(*) AS `{name}`"))
+
+
+def narrow_counts(frame: DataFrame, *counts: str) -> DataFrame:
+    """Turn decimal ``counts`` into 64-bit numbers. One that does not fit stays, with a warning."""
+    stored = materialize(frame, "counts")
+    for name, largest in zip(counts, stored.agg(*map(F.max, counts)).first()):
+        if largest is None or largest < 1 << 63:
+            stored = stored.withColumn(name, F.col(name).cast("bigint"))
+        else:
+            log.warning("%s reaches %s, beyond 64 bits, and is given as a decimal", name, largest)
+    return stored

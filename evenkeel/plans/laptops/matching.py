@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions
 from evenkeel.functions.numbers import is_finite
-from evenkeel.operators.aggregates import merge_totals, totals_by_key, value_counts
+from evenkeel.operators.aggregates import merge_totals, narrow_counts, totals_by_key, value_counts
 from evenkeel.operators.band import band_aggregate, band_join, with_neighbours
 from evenkeel.operators.cogroup import cogroup
 from evenkeel.workspace import reusable
@@ -69,19 +69,20 @@ def configuration_pairs(
 ) -> DataFrame:
     """Every stocked and offered configuration that are similar, with the matches behind them.
 
-    ``n_pairs`` is null if it exceeds 64 bits.
+    ``n_pairs`` is a decimal if any of its values exceeds 64 bits.
     """
     stocked = stock_counts(laptops).withColumnRenamed("proc_speed", "laptop_speed")
     offered = offer_totals(offers).withColumnRenamed("proc_speed", "offer_speed")
     stocked, offered = reusable(stocked, "stock-counts"), reusable(offered, "offer-totals")
     pairs = band_join(stocked, offered, MODEL, "laptop_speed", "offer_speed", tolerance)
-    return pairs.selectExpr(
+    counted = pairs.selectExpr(
         *MODEL,
         "laptop_speed",
         "offer_speed",
-        "try_multiply(n_laptops, n) AS n_pairs",
+        "CAST(n_laptops AS decimal(19)) * n AS n_pairs",
         "total / n AS avg_price",
     )
+    return narrow_counts(counted, "n_pairs")
 
 
 def reached_speeds(laptops: DataFrame) -> DataFrame:
@@ -92,7 +93,7 @@ def reached_speeds(laptops: DataFrame) -> DataFrame:
 def pairs_per_model(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     """Per model: its rows on each side, the pairs a join would form, and its share of all pairs.
 
-    ``n_pairs`` is null if it exceeds 64 bits; the share is still given.
+    ``n_pairs`` is a decimal if any of its values exceeds 64 bits.
     """
     sides = [
         of_known_model(laptops).selectExpr(*MODEL, "1 AS laptop"),
@@ -103,19 +104,20 @@ def pairs_per_model(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     )
     counts = reusable(counts, "model-counts")
     pairs = F.expr("double(n_laptops) * n_offers")
-    return counts.withColumns(
+    paired = counts.withColumns(
         {
-            "n_pairs": F.try_multiply("n_laptops", "n_offers"),
+            "n_pairs": F.expr("CAST(n_laptops AS decimal(19)) * n_offers"),
             "pair_share": F.try_divide(pairs, counts.agg(F.sum(pairs)).scalar()),
         }
     )
+    return narrow_counts(paired, "n_pairs")
 
 
 def join_size(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     """One row: the rows on each side, and their pairs before and after the speed test.
 
     Counting by configuration costs no more than sampling would, so the figures are exact. A
-    number of pairs is null if it exceeds 64 bits.
+    number of pairs is a decimal if it exceeds 64 bits.
     """
     stocked = reusable(stock_counts(laptops), "stock-counts")
     offered = reusable(offer_totals(offers), "offer-totals")
@@ -128,9 +130,10 @@ def join_size(laptops: DataFrame, offers: DataFrame) -> DataFrame:
     per_model = cogroup(sides, MODEL).agg(
         *expressions("sum(n_laptops) AS stock", "sum(n_offers) AS offers", "sum(n_similar) AS near")
     )
-    return per_model.selectExpr(
+    sizes = per_model.selectExpr(
         "coalesce(sum(stock), 0) AS n_laptops",
         "coalesce(sum(offers), 0) AS n_offers",
-        "try_cast(coalesce(sum(CAST(stock AS decimal(19)) * offers), 0) AS bigint) AS model_pairs",
-        "try_cast(coalesce(sum(near), 0) AS bigint) AS similar_pairs",
+        "coalesce(sum(CAST(stock AS decimal(19)) * offers), 0) AS model_pairs",
+        "coalesce(sum(near), 0) AS similar_pairs",
     )
+    return narrow_counts(sizes, "model_pairs", "similar_pairs")

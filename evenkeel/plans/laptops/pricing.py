@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions, sql_double
 from evenkeel.functions.times import MICROS_PER_HOUR, epoch_micros
-from evenkeel.operators.aggregates import merge_totals
+from evenkeel.operators.aggregates import merge_totals, totals_by_key
 from evenkeel.operators.band import Band, band_aggregate
 from evenkeel.operators.band_median import band_distribution
 from evenkeel.operators.joins import lookup_join
@@ -35,6 +35,7 @@ from evenkeel.workspace import materialize, reusable
 _EQUALLY_NEAR = 1e-9
 # A price must undercut a limit by more than this, so that the order of a sum decides nothing.
 _PRICE_SLACK = 1e-6
+_BITS_PER_MAGNITUDE = 16
 
 
 def similar_prices(
@@ -50,13 +51,14 @@ def pooled_prices(
     """``n_pairs`` and ``avg_price`` per registration, from the totals of offered configurations.
 
     Laptops that share a registration pool their matches, and one without any match has no row.
-    ``n_pairs`` is null if it exceeds 64 bits; the price is still given.
+    ``n_pairs`` is a decimal, since it may exceed 64 bits.
     """
     stock = registered(laptops).select("registration", *CONFIGURATION)
     similar = similar_totals(stocked_configurations(stock), totals, tolerance)
     per_registration = lookup_join(stock, similar, CONFIGURATION).groupBy("registration")
     return per_registration.agg(
-        *expressions("try_sum(n) AS n_pairs", "sum(total) / sum(double(n)) AS avg_price")
+        F.expr("sum(CAST(n AS decimal(38))) AS n_pairs"),
+        F.expr("sum(total) / sum(double(n)) AS avg_price"),
     )
 
 
@@ -160,14 +162,30 @@ def recent_prices(laptops: DataFrame, offers: DataFrame, hours: int = 720) -> Da
 
 
 def underpriced(offers: DataFrame, share: float = 0.75, min_peers: int = 10) -> DataFrame:
-    """The offers below ``share`` of the mean price of at least ``min_peers`` similar offers."""
-    rows = priced(configured(offers)).select("offer_id", *CONFIGURATION, "sale_price")
-    totals = reusable(offer_totals(offers), "offer-totals")
-    similar = similar_totals(totals.select(*CONFIGURATION), totals).where(f"n > {min_peers:d}")
-    compared = lookup_join(rows, similar, CONFIGURATION).selectExpr(
+    """The offers below ``share`` of the mean price of at least ``min_peers`` similar offers.
+
+    Taking an enormous price out of a total would leave only rounding errors. Prices are therefore
+    summed by order of magnitude, and an offer is taken out of the sum of its own order alone.
+    """
+    magnitude = f"int(floor(log2(abs(sale_price) + 1) / {_BITS_PER_MAGNITUDE})) AS magnitude"
+    rows = priced(configured(offers)).selectExpr("* EXCEPT (listed_at)", magnitude)
+    keys = [*CONFIGURATION, "magnitude"]
+    totals = reusable(totals_by_key(rows, keys, "sale_price"), "offer-totals")
+
+    def merge(parts: DataFrame, group: Sequence[str]) -> DataFrame:
+        return merge_totals(parts, [*group, "magnitude"])
+
+    offered = totals.select(*CONFIGURATION).distinct()
+    similar = band_aggregate(offered, totals, MODEL, "proc_speed", SPEED_TOLERANCE, merge)
+    band = Window.partitionBy(*CONFIGURATION)
+    lower = band.orderBy("magnitude").rowsBetween(Window.unboundedPreceding, -1)
+    higher = band.orderBy("magnitude").rowsBetween(1, Window.unboundedFollowing)
+    others = F.zeroifnull(F.sum("total").over(lower)) + F.zeroifnull(F.sum("total").over(higher))
+    peers = similar.withColumns({"n_peers": F.sum("n").over(band) - 1, "others": others})
+    compared = lookup_join(rows, peers.where(f"n_peers >= {min_peers:d}"), keys).selectExpr(
         "offer_id",
         "sale_price",
-        "n - 1 AS n_peers",
-        "try_divide(total - sale_price, n - 1) AS peer_avg_price",
+        "n_peers",
+        "try_divide(others + (total - sale_price), n_peers) AS peer_avg_price",
     )
     return compared.where(share * F.col("peer_avg_price") - F.col("sale_price") > _PRICE_SLACK)

@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import constant, expressions, sql_double
 from evenkeel.functions.times import week_start
-from evenkeel.operators.aggregates import merge_totals, totals_by_key, value_counts
+from evenkeel.operators.aggregates import merge_totals, value_counts
 from evenkeel.operators.cogroup import cogroup
 from evenkeel.plans.laptops.matching import CONFIGURATION, configured, priced
 from evenkeel.sources.records import from_records, number_range
 from evenkeel.workspace import cached_for_iteration, materialize
 
 STARTING_CENTRES = (500.0, 1000.0, 1500.0, 2000.0)
+_LARGE_UNIT = 2.0**256
 
 
 def tiers(
@@ -56,7 +57,7 @@ def weekly_index(offers: DataFrame, iterations: int = 10) -> DataFrame:
     """
     dated = priced(configured(offers)).where("sale_price > 0 AND listed_at IS NOT NULL")
     weekly = dated.withColumn("week", F.unix_date(week_start("listed_at")))
-    cells = materialize(totals_by_key(weekly, [*CONFIGURATION, "week"], "sale_price"), "cells")
+    cells = _scaled_cells(weekly)
     weeks = sorted(merge_totals(cells, ["week"]).collect())
 
     factors = {week: 1.0 for week, _, _ in weeks}
@@ -69,6 +70,20 @@ def weekly_index(offers: DataFrame, iterations: int = 10) -> DataFrame:
     return rows.selectExpr("date_from_unix_date(week) AS week_start", "n_offers", "price_index")
 
 
+def _scaled_cells(weekly: DataFrame) -> DataFrame:
+    """``n`` and ``total`` per configuration and week, in a unit in which no sum can overflow.
+
+    The index does not depend on the unit. Summing in both units spares a pass for the top price.
+    """
+    sums = weekly.groupBy(*CONFIGURATION, "week").agg(
+        *expressions("count(*) AS n", "sum(sale_price) AS total"),
+        F.sum(F.col("sale_price") / _LARGE_UNIT).alias("large_total"),
+    )
+    cells = materialize(sums, "cells")
+    is_ordinary = cells.where(F.col("large_total") > _LARGE_UNIT).isEmpty()
+    return cells if is_ordinary else cells.withColumn("total", F.col("large_total"))
+
+
 def _listing_patterns(cells: DataFrame) -> DataFrame:
     """The ``turnover`` of all configurations with one ``pattern`` of offer counts per week.
 

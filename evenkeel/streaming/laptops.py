@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from evenkeel.operators.aggregates import narrow_counts
 from evenkeel.plans.laptops.matching import CONFIGURATION, offer_totals
 from evenkeel.plans.laptops.pricing import pooled_prices
 from evenkeel.streaming.runtime import LiveTable, upsert_stream
@@ -18,4 +19,8 @@ def track_prices(
     stores totals per offered configuration, and prices are derived from them when read.
     """
     totals = upsert_stream(offer_totals(offers), folder, _TOTALS_SCHEMA, CONFIGURATION, interval)
-    return LiveTable(totals.query, lambda: pooled_prices(laptops, totals.read()))
+
+    def prices() -> DataFrame:
+        return narrow_counts(pooled_prices(laptops, totals.read()), "n_pairs")
+
+    return LiveTable(totals.query, prices)

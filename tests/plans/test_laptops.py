@@ -1,10 +1,13 @@
 import math
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from evenkeel.operators.aggregates import narrow_counts
 from evenkeel.plans.laptops import jobs, price_model, pricing, queries
+from evenkeel.plans.laptops.market import plausible
 from evenkeel.sources.records import from_records
 from evenkeel.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, rows_of, sql_result
@@ -44,12 +47,14 @@ def test_prices_by_speed_need_exactly_reached_speeds(spark, paths):
     assert report.figures == {"speeds": 3}
 
 
-def test_a_price_survives_more_pairs_than_64_bits_can_count(spark):
+def test_more_pairs_than_64_bits_can_count_are_reported_as_a_decimal(spark, caplog):
     configuration = "make string, model string, proc_speed double"
     stock = from_records(spark, [("r", "A", "X", 3.0)] * 4, f"registration string, {configuration}")
     totals = [("A", "X", 3.0, 2**62, 700.0 * 2**62)]
     offered = from_records(spark, totals, f"{configuration}, n bigint, total double")
-    assert_same_rows(pricing.pooled_prices(stock, offered), [("r", None, 700.0)])
+    prices = narrow_counts(pricing.pooled_prices(stock, offered), "n_pairs")
+    assert_same_rows(prices, [("r", Decimal(2**64), 700.0)])
+    assert f"n_pairs reaches {2**64}" in caplog.text
 
 
 @pytest.mark.parametrize(
@@ -86,17 +91,56 @@ def test_every_later_offer_gets_a_positive_finite_price(session, tables, request
     assert all(0 < price < math.inf for _, price in rows_of(predictions))
 
 
-def test_one_endlessly_repeated_offer_does_not_mislead_the_model(spark, medium_tables, tmp_path):
+def error_on(offers, backtest):
+    compared = plausible(offers).join(backtest.predictions, "offer_id")
+    return compared.selectExpr("avg(abs(sale_price - predicted_price))").first()[0]
+
+
+ANY_DAY = "TIMESTAMP_NTZ '2026-01-05' + make_dt_interval(int(id % 91))"
+FLOODS = {
+    "all weeks": ("3.4D", "300D", ANY_DAY),
+    "training only": ("3.4D", "300D", "TIMESTAMP_NTZ '2026-03-01'"),
+    "top speed in the last training week": ("4.4D", "300D", "TIMESTAMP_NTZ '2026-03-22'"),
+    "price ignores speed": ("double((24 + id % 20) / 10)", "900D + pmod(hash(id), 200)", ANY_DAY),
+}
+
+
+@pytest.mark.parametrize("flood", FLOODS)
+def test_a_flood_of_one_model_does_not_mislead_the_model(spark, medium_tables, tmp_path, flood):
     offers = read_table(spark, medium_tables, "laptop_offers")
     make, model, _ = offers.groupBy("make", "model").count().orderBy(F.desc("count")).first()
-    flood = spark.range(15_000).selectExpr(
-        "-id", f"'{make}'", f"'{model}'", "3.4D", "300D", "TIMESTAMP_NTZ '2026-03-01'"
-    )
-    usual, flooded = (
-        price_model.backtest(rows, HELD_OUT_FROM, str(tmp_path)).model_error
-        for rows in (offers, offers.union(flood))
-    )
-    assert flooded < 1.1 * usual
+    added = spark.range(15_000).selectExpr("-id", f"'{make}'", f"'{model}'", *FLOODS[flood])
+    flooded = price_model.backtest(offers.union(added), HELD_OUT_FROM, str(tmp_path))
+    assert flooded.model_error <= 0.85 * flooded.baseline_error
+    if flood == "training only":
+        # Repeats count, so the flooded configuration takes the flood's price. No other one may.
+        others = offers.where(f"NOT (make = '{make}' AND model = '{model}' AND proc_speed = 3.4D)")
+        usual = price_model.backtest(offers, HELD_OUT_FROM, f"{tmp_path}/usual")
+        assert error_on(others, flooded) < 1.1 * error_on(others, usual)
+
+
+@pytest.mark.parametrize("sample", range(4))
+def test_some_300_offers_are_enough_to_match_the_baseline(spark, medium_tables, tmp_path, sample):
+    offers = read_table(spark, medium_tables, "laptop_offers")
+    few = offers.where(f"pmod(xxhash64(offer_id), 100) = {sample}")
+    result = price_model.backtest(few, HELD_OUT_FROM, str(tmp_path))
+    assert result.model_error <= result.baseline_error
+
+
+def test_an_enormous_price_does_not_blur_the_mean_of_its_peers(session, tmp_path):
+    prices = [-1e20, *[1000.0] * 12]
+    offers = [(n, "A", "X", 3.0, price, None) for n, price in enumerate(prices)]
+    offers += [(20 + n, "B", "X", 3.0, price, None) for n, price in enumerate([-1e40, *prices])]
+    found = queries.underpriced_offers(session, write_tables(tmp_path, laptop_offers=offers))
+    assert_same_rows(found, [(0, -1e20, 12, 1000.0), (20, -1e40, 13, -1e20 / 13)])
+
+
+def test_the_price_index_survives_totals_beyond_the_largest_double(spark, tmp_path):
+    listings = [(1e308, 5), (1e308, 6), (5e307, 12), (5e307, 13)]
+    offers = [(day, "A", "X", 3.0, price, datetime(2026, 1, day)) for price, day in listings]
+    offers += [(20 + day, "B", "X", 3.0, 800.0, datetime(2026, 1, day)) for day in (5, 12)]
+    index = queries.weekly_price_index(spark, write_tables(tmp_path, laptop_offers=offers))
+    assert_same_rows(index, [(date(2026, 1, 5), 3, 1.0), (date(2026, 1, 12), 3, 0.5)])
 
 
 def test_a_price_is_predicted_even_without_training_offers(spark, tmp_path):
