@@ -25,6 +25,13 @@ _IS_ONE_OBJECT = """
     AND get(_parsed, 1)['_seal'] = string(xxhash64(line))
 """
 
+# The parser prints a number again through a double, which turns 1.50 into 1.5. Where a text may
+# have come about that way, the line is parsed once more with each number quoted between two marks.
+_MAY_BE_RESPELLED = r'\A(0\z|-?[0-9]+\.[0-9]+(E-?[0-9]+)?\z|"-?Infinity|[\[{])'
+_UP_TO_A_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)([0-9.eE+-]++)'
+_OPENING_MARK = "concat('<', xxhash64(line), '<')"
+_CLOSING_MARK = "concat('>', xxhash64(line), '>')"
+
 # For each kind of field: the type it is parsed as, and the SQL that turns that into its value.
 _KINDS = {
     "text": ("string", "{0}"),
@@ -49,7 +56,8 @@ def parse_json_objects(lines: DataFrame, fields: Mapping[str, str]) -> DataFrame
             raise ValueError(f"unsupported kind of field: {kind}")
         parsed_type, value = _KINDS[kind]
         declared.append(f"`{name}`: {parsed_type}")
-        values.append(value.format(f"get(_parsed, 0).`{name}`") + f" AS `{name}`")
+        value = value.format(f"get(_parsed, 0).`{name}`")
+        values.append(f"{_as_written(value, name) if kind == 'text' else value} AS `{name}`")
     parsed = _parse_sealed(lines, F.col("line"), f"struct<{', '.join(declared)}>")
     return parsed.selectExpr(
         "* EXCEPT (_parsed)",
@@ -86,6 +94,15 @@ def json_field_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def _as_written(text: str, name: str) -> str:
+    """SQL for the parsed ``text`` of the field ``name``, with numbers spelled as in the line."""
+    quoted = f"""concat('$1"', {_OPENING_MARK}, '$2', {_CLOSING_MARK}, '"')"""
+    marked_line = f"regexp_replace(line, r'{_UP_TO_A_NUMBER}', {quoted})"
+    marked = f"from_json({marked_line}, 'struct<`{name}`: string>').`{name}`"
+    marks = f"""concat('"?', {_OPENING_MARK}, '|', {_CLOSING_MARK}, '"?')"""
+    return f"if({text} RLIKE r'{_MAY_BE_RESPELLED}', regexp_replace({marked}, {marks}, ''), {text})"
+
+
 def _parse_sealed(lines: DataFrame, text: Column, element_type: str) -> DataFrame:
     seal = F.expr("""concat(',{"_seal":"', string(xxhash64(line)), '"}]')""")
     sealed = F.concat(F.lit("["), text, seal)

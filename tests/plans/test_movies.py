@@ -10,7 +10,7 @@ from evenkeel.sources.json_lines import write_json
 from evenkeel.sources.lines import accepted
 from evenkeel.sources.tables import read_table
 from tests.compare import assert_same_rows, rows_of, sql_result
-from tests.tables import lines_in, write_text
+from tests.tables import lines_in, write_tables, write_text
 
 MOVIES = [
     ("F", "Comedy", 6.6),
@@ -84,3 +84,18 @@ def test_the_inferred_table_holds_every_field_of_every_valid_line(spark, tables,
         filled[name] += n_lines * (json_type != "null")
     table = queries.movies_inferred_table(spark, tables).toArrow()
     assert [len(column) - column.null_count for column in table.columns] == list(filled.values())
+
+
+def test_numbers_in_place_of_a_title_keep_their_spelling(spark, tmp_path):
+    titles = ["1.50", "1e3", "12345678.5", "1e400", "-0", '{"a":[1.10,"2.0 \\" 3"],"b":-1E-2}']
+    lines = [f'{{"Title": {title}, "Major_Genre": "Comedy", "IMDB_Rating": 7}}' for title in titles]
+    tables = write_tables(tmp_path, movie_lines=enumerate(lines))
+    results = [
+        queries.good_comedies(spark, tables),
+        queries.movies_ingest(spark, tables),
+        queries.movies_by_rating(spark, tables),
+        queries.best_movies_per_genre(spark, tables),
+        jobs.good_comedies(spark, write_text(tmp_path / "in", lines), f"{tmp_path}/out").rows,
+    ]
+    for result in results:
+        assert_same_rows(result.select("title"), zip(titles))
