@@ -1,16 +1,16 @@
 """The k smallest rows, overall or per key, without sorting or shuffling the whole input."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import ColumnOrName
 from evenkeel.sizing import fits_broadcast, hot_key_rows, is_small, sample_fraction, task_count
 from evenkeel.workspace import materialize
 
-_PILOT_ROWS = 20_000
-
 
 def bottom_k(frame: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     """The first ``k`` rows in ascending ``order``, numbered from 1 in ``place``.
@@ -29,24 +29,43 @@ def bottom_k(frame: DataFrame, order: Sequence[str], k: int) -> DataFrame:
 
 def bottom_k_distinct(frame: DataFrame, value: str, k: int) -> DataFrame:
     """One row, the smallest, for each of the ``k`` smallest distinct non-null numbers."""
-    contenders = frame.where(may_be_among_smallest(frame, value, k))
+    contenders = smallest_per_task(frame.where(F.isnotnull(value)), value, k, distinct=True)
     smallest = contenders.groupBy(value).agg(F.min(F.struct(*frame.columns)).alias("_row"))
     return bottom_k(smallest.select("_row.*"), [value], k)
 
 
-def may_be_among_smallest(frame: DataFrame, value: str, k: int) -> Column:
-    """A condition that holds for the ``k`` smallest distinct numbers and usually for few others.
+def smallest_per_task(frame: DataFrame, value: str, k: int, distinct: bool) -> DataFrame:
+    """Each task's ``k`` smallest rows, or its smallest row for each of ``k`` distinct numbers.
 
-    The ``k``-th smallest value of any part of the input is an upper bound for those of the whole,
-    so a look at the first rows is enough.
+    Rows go by ``value`` and then by the other columns, and their order in the input has no effect.
+    A task that meets null values adds a row of nulls whose ``n_null`` counts them.
     """
     _require_positive(k)
-    if not is_small(frame):
-        pilot = frame.select(value).dropna().take(_PILOT_ROWS)
-        seen = sorted({row[0] for row in pilot})
-        if len(seen) >= k:
-            return F.col(value) <= seen[k - 1]
-    return F.isnotnull(value)
+    ties = [(name, "ascending") for name in frame.columns if name != value]
+
+    def first_k(rows: pa.Table) -> pa.Table:
+        if ties:
+            rows = rows.sort_by(ties, null_placement="at_start")
+        numbers = rows[value].to_numpy()
+        if distinct:
+            return rows.take(np.unique(numbers, return_index=True)[1][:k])
+        return rows.take(np.argsort(numbers, kind="stable")[:k])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept, n_null = [], 0
+        for batch in batches:
+            n_null += batch[value].null_count
+            rows = pa.concat_tables([*kept, pa.table(batch.filter(batch[value].is_valid()))])
+            numbers = rows[value].to_numpy()
+            kth = np.unique(numbers)[:k][-1:]
+            kept = [first_k(rows.filter(~(numbers > kth)))]
+        for rows in kept:
+            extra = [None] if n_null else []
+            tallied = rows.take(pa.array([*range(len(rows)), *extra], pa.int64()))
+            counts = pa.array([0] * len(rows) + [n_null] * len(extra), pa.int64())
+            yield from tallied.append_column("n_null", counts).to_batches()
+
+    return frame.mapInArrow(keep, frame.schema.toNullable().add("n_null", "long"))
 
 
 def first_k_per_key(

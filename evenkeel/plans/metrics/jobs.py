@@ -1,14 +1,14 @@
 """Metric jobs on text files."""
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from evenkeel.operators.topk import may_be_among_smallest
+from evenkeel.operators.topk import smallest_per_task
 from evenkeel.plans.metrics import readings
 from evenkeel.plans.report import Report
 from evenkeel.sources.delimited import read_delimited
-from evenkeel.sources.lines import accepted, count_skipped, parsed_once
+from evenkeel.sources.lines import accepted, count_skipped, require_clean
 from evenkeel.sources.tables import with_row_ids
+from evenkeel.workspace import materialize
 
 
 def best_metrics(
@@ -20,12 +20,15 @@ def best_metrics(
 ) -> Report:
     """Print the smallest readings of a metric file, or its smallest distinct values."""
     parsed = read_delimited(spark, path, readings.FIELDS)
-    # One pass over the file keeps all that matters: the bad lines and the few contenders.
-    contends = may_be_among_smallest(accepted(parsed), "metric_value", count)
-    relevant = parsed_once(parsed.where(contends | F.isnotnull("problem")))
-    skipped = count_skipped(relevant, strict)
+    # One pass keeps a few rows per task, and counts the bad lines as null values.
+    values = parsed.selectExpr("metric_name", "if(problem IS NULL, metric_value, NULL) AS value")
+    contenders = materialize(smallest_per_task(values, "value", count, distinct), "contenders")
+    skipped = contenders.selectExpr("coalesce(sum(n_null), 0)").first()[0]
+    if strict and skipped:
+        require_clean(parsed)
+    rows = contenders.where("n_null = 0").withColumnRenamed("value", "metric_value")
     select = readings.best_distinct if distinct else readings.best
-    return Report(select(accepted(relevant), count), {"skipped lines": skipped}, rows_to_show=count)
+    return Report(select(rows, count), {"skipped lines": skipped}, rows_to_show=count)
 
 
 def sort_metrics(spark: SparkSession, path: str, output: str, strict: bool = False) -> Report:

@@ -63,9 +63,12 @@ def metrics_ascending(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def metrics_sorted(spark: SparkSession, tables: str) -> DataFrame:
-    """Write all readings as sorted text files and list the overall place of each."""
+    """Write all readings as sorted text files and list the overall place of each.
+
+    Only a line feed ends a line of these files, so a name keeps any carriage return that it has.
+    """
     placed = readings.in_order(_readings(spark, tables))
-    readings.write_metric_file(placed, scratch_path(spark, "sorted-metrics"))
+    readings.write_metric_file(placed, scratch_path(spark, "sorted-metrics"), line_breaks="\n")
     return placed
 
 

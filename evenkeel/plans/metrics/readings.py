@@ -10,7 +10,7 @@ from evenkeel.operators.quantiles import exact_percentiles
 from evenkeel.operators.sketches import estimated_quantiles
 from evenkeel.operators.topk import bottom_k, bottom_k_distinct, first_k_per_key
 from evenkeel.sources.delimited import parse_delimited, write_delimited
-from evenkeel.workspace import checkpointed, reusable
+from evenkeel.workspace import reusable
 
 FIELDS = {"metric_name": "string", "metric_value": "double"}
 # How many readings a list of the best ones holds by default.
@@ -63,12 +63,13 @@ def ascending(readings: DataFrame) -> DataFrame:
 def in_order(readings: DataFrame) -> DataFrame:
     """The rows of :func:`ascending`, in that order and each with its overall ``place``."""
     placed = number_rows(reusable(readings, "readings"), [], _ORDER)
-    return checkpointed(placed.select("line_id", "place", *FIELDS))
+    # Spark drops the sort behind the places when a caller does not select them. This one stays.
+    return placed.select("line_id", "place", *FIELDS).sortWithinPartitions(*_ORDER)
 
 
-def write_metric_file(readings: DataFrame, path: str) -> None:
+def write_metric_file(readings: DataFrame, path: str, line_breaks: str = "\r\n") -> None:
     """Replace the metric files at ``path``; taken by name, they keep the order of the rows."""
-    write_delimited(readings.select(*FIELDS), path)
+    write_delimited(readings.select(*FIELDS), path, line_breaks=line_breaks)
 
 
 def percentiles(readings: DataFrame) -> DataFrame:

@@ -48,19 +48,22 @@ def read_delimited(
     return parse_delimited(read_lines(spark, path), fields, delimiter)
 
 
-def write_delimited(records: DataFrame, path: str, delimiter: str = " ") -> None:
+def write_delimited(
+    records: DataFrame, path: str, delimiter: str = " ", line_breaks: str = "\r\n"
+) -> None:
     """Replace the files at ``path`` with one line per record, keeping the order of the rows.
 
-    The format has no quoting, so the write fails on a value that would not read back.
+    The format has no quoting, so the write fails on a value that would not read back: one that
+    holds the delimiter or one of the ``line_breaks`` at which the intended reader ends a line.
     """
-    texts = (_field_text(field, delimiter) for field in records.schema)
+    texts = (_field_text(field, delimiter + line_breaks) for field in records.schema)
     write_lines(records.select(F.concat_ws(delimiter, *texts).alias("line")), path)
 
 
-def _field_text(field: StructField, delimiter: str) -> Column:
+def _field_text(field: StructField, separators: str) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, StringType):
-        writable = value.rlike(rf"\A[^\r\n{re.escape(delimiter)}]+\z")
+        writable = value.rlike(rf"\A[^{re.escape(separators)}]+\z")
     elif isinstance(field.dataType, DoubleType | FloatType):
         writable = is_finite(value)
     else:

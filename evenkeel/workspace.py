@@ -1,6 +1,7 @@
 """Intermediate tables on shared storage, so that losing an executor loses no work."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +13,8 @@ from evenkeel.sizing import is_plain_scan, is_small
 
 _PROCESS_ID = uuid.uuid4().hex
 _own_folders: set[str] = set()
+_open_blocks: list[tuple[SparkSession, str]] = []
+_settings_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -50,17 +53,21 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change a setting of the session for the duration of a block."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, value)
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a setting that the session leaves open a value, until no such block is running."""
+    with _settings_lock:
+        is_ours = (spark, key) in _open_blocks or spark.conf.get(key, None) is None
+        if is_ours:
+            _open_blocks.append((spark, key))
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        if is_ours:
+            with _settings_lock:
+                _open_blocks.remove((spark, key))
+                if (spark, key) not in _open_blocks:
+                    spark.conf.unset(key)
 
 
 def materialize(frame: DataFrame, purpose: str, compression: str = "snappy") -> DataFrame:
@@ -72,7 +79,7 @@ def materialize(frame: DataFrame, purpose: str, compression: str = "snappy") ->
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    with setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -82,14 +89,6 @@ def reusable(frame: DataFrame, purpose: str) -> DataFrame:
     return frame if is_plain_scan(frame) or is_small(frame) else materialize(frame, purpose)
 
 
-def checkpointed(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but the partitions and the order of their rows are kept."""
-    context = frame.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(frame.sparkSession))
-    return frame.checkpoint()
-
-
 @contextmanager
 def cached_for_iteration(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors while a loop aggregates it again and again.

@@ -1,5 +1,6 @@
 """Top-k selection, arg-max and cogroups."""
 
+import math
 import random
 from collections import Counter
 
@@ -12,6 +13,7 @@ from evenkeel.operators.topk import (
     bottom_k_distinct,
     contenders_per_key,
     first_k_per_key,
+    smallest_per_task,
 )
 from evenkeel.sources.records import from_records
 from tests.compare import assert_same_rows, rows_of
@@ -35,6 +37,21 @@ def test_distinct_values_are_found_when_the_first_rows_are_the_worst(splitting):
     assert rows_of(bottom_k_distinct(descending, "value", 2)) == [(1, 0.0), (2, 1.0)]
 
 
+@pytest.mark.parametrize("value", ["100000 - id", "if(id < 90000, 7, id % 50)"])
+def test_a_task_passes_on_at_most_k_rows_in_any_order(spark, value):
+    frame = spark.range(0, 100_000, numPartitions=4).selectExpr(f"double({value}) AS value", "id")
+    survivors = smallest_per_task(frame, "value", 10, distinct=True)
+    assert shuffle_count(survivors) == 0 and survivors.count() <= 4 * 10
+    expected = frame.groupBy("value").min("id").orderBy("value").limit(10)
+    assert rows_of(bottom_k_distinct(frame, "value", 10).drop("place")) == rows_of(expected)
+
+
+def test_distinct_values_follow_the_order_of_spark(splitting):
+    rows = [("n", math.nan), ("x", None), ("b", -0.0), ("a", 0.0), ("c", 1.0), (None, 1.0)] * 9
+    found = bottom_k_distinct(from_records(splitting, rows, "name string, x double"), "x", 5)
+    assert_same_rows(found, [(1, "a", 0.0), (2, None, 1.0), (3, "n", math.nan)])
+
+
 def test_selection_happens_before_any_shuffle(spark):
     frame = spark.range(1000).selectExpr("id % 3 AS key", "-id AS value")
     assert "TakeOrderedAndProject" in physical_plan(bottom_k(frame, ["value"], 3))

@@ -3,10 +3,11 @@
 import pytest
 
 from evenkeel.plans.metrics import jobs, queries, readings
+from evenkeel.sizing import input_rows
 from evenkeel.sources.lines import MalformedLineError, accepted
 from evenkeel.sources.tables import read_table
 from tests.compare import rows_of
-from tests.tables import lines_in, write_text
+from tests.tables import lines_in, write_tables, write_text
 
 
 @pytest.fixture
@@ -41,3 +42,16 @@ def test_sorted_files_follow_place_when_taken_by_name(session, medium_tables, tm
     written = [(name, float(value)) for name, value in (x.split(" ") for x in lines_in(tmp_path))]
     assert len(list(tmp_path.glob("part-*"))) > 1
     assert written == rows_of(queries.metrics_ascending(session, medium_tables).drop("line_id"))
+
+
+def test_the_best_of_a_descending_file_are_found_without_storing_it(spark, tmp_path):
+    path = write_text(tmp_path / "m.txt", [f"m {n}" for n in range(50_000, 0, -1)] + ["bad"] * 999)
+    report = jobs.best_metrics(spark, path, count=2)
+    assert rows_of(report.rows) == [(1, "m", 1.0), (2, "m", 2.0)]
+    assert report.figures == {"skipped lines": 999}
+    assert input_rows(report.rows) == 3
+
+
+def test_sorting_keeps_a_carriage_return_within_a_name(spark, tmp_path):
+    tables = write_tables(tmp_path, metric_lines=[(7, "a\rb 2"), (8, "c 1")])
+    assert rows_of(queries.metrics_sorted(spark, tables)) == [(8, 1, "c", 1.0), (7, 2, "a\rb", 2.0)]
