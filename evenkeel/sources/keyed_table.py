@@ -1,97 +1,144 @@
 """Upserts on plain Parquet folders that can be repeated or interrupted safely.
 
-Each upsert writes only its changed rows, to a new numbered folder. A folder counts once Spark
-has put its ``_SUCCESS`` marker there, and readers take the newest row of each key. Nothing that
-has been committed is rewritten, so a failed write leaves the table as it was.
+Each upsert writes only its changed rows, to a new numbered version with a folder for each
+partition that it touches. A manifest, written last, lists the folders that make up every partition
+as of that version, and readers take the newest row of each key. Nothing that has been committed is
+rewritten in place, so a failed write leaves the table as it was.
 """
 
-import re
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+import json
+import uuid
+from collections import deque
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, field
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from evenkeel.sources.output import replacing
 from evenkeel.workspace import hadoop_path
 
 DELETED = "_deleted"
-_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+_Folders = dict[int, list[str]]
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table at ``path`` with one row per ``keys``, changed by one writer at a time.
 
-    Every ``snapshot_every``-th version holds the whole table, which bounds the number of folders
-    a reader merges. Folders before the newest snapshot are no longer read and may be expired.
+    ``partition_by`` is SQL for a whole number that follows from the keys. A partition that has
+    collected ``merge_every`` folders is merged into one when it next changes, and the others are
+    neither read nor written. Folders that this object wrote are removed ``keep_versions`` versions
+    after they were merged. Those of earlier runs are left alone; see :meth:`live_folders`.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    partition_by: str = "0"
+    merge_every: int = 16
+    keep_versions: int = 16
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
+    _superseded: deque[list[str]] = field(default_factory=deque, init=False, repr=False)
 
     def latest_version(self) -> int:
         """The number of the newest committed version, or -1 for a table never written."""
-        return max(self._live_folders(), default=-1)
-
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not change the returned frame."""
-        versions = self._read_versions(self._live_folders())
-        if not versions:
-            return self.spark.range(0).select(
-                *(F.lit(None).cast(field.dataType).alias(field.name) for field in self._fields())
-            )
-        return self._newest_rows(versions).drop(DELETED)
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/manifests/[0-9]*.json")
+        manifests = file_system.globStatus(pattern)
+        return int(manifests[-1].getPath().getName().removesuffix(".json")) if manifests else -1
+
+    def live_folders(self) -> _Folders:
+        """For each partition, the folders below ``path`` that hold its current rows."""
+        if (version := self.latest_version()) < 0:
+            return {}
+        file_system, location = hadoop_path(self.spark, f"{self.path}/{_manifest_name(version)}")
+        stream = file_system.open(location)
+        try:
+            manifest = json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+        if manifest["partition_by"] != self.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {manifest['partition_by']}")
+        return {int(part): folders for part, folders in manifest["folders"].items()}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The current rows of some or all partitions. Later upserts do not change the frame."""
+        live = self.live_folders()
+        wanted = live.keys() if partitions is None else live.keys() & partitions
+        return self._newest_rows({part: live[part] for part in wanted}).drop(DELETED, "_version")
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, at most one per key, as the next or the given version.
 
         A row whose optional column ``_deleted`` is true removes its key instead.
         """
-        live = self._live_folders()
-        latest = max(live, default=-1)
+        latest, live = self.latest_version(), self.live_folders()
         version = latest + 1 if version is None else version
         if version <= latest:
             raise ValueError(f"{self.path} is already at version {latest}")
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        rows, kind = changes.to(self._fields().add(DELETED, "boolean")), "changes"
-        if len(live) >= self.snapshot_every:
-            rows, kind = self._newest_rows({**self._read_versions(live), version: rows}), "snapshot"
-        folder = f"{self.path}/{version:010d}-{kind}"
-        replacing(rows, folder).option(_WRITE_SUCCESS_MARKER, "true").parquet(folder)
-
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    def _live_folders(self) -> dict[int, str]:
-        """The committed folders from the newest snapshot on, by version."""
-        file_system, markers = hadoop_path(self.spark, f"{self.path}/*/_SUCCESS")
-        names = (m.getPath().getParent().getName() for m in file_system.globStatus(markers) or ())
-        live = {}
-        for name in sorted(names):
-            if match := re.fullmatch(r"([0-9]+)-(changes|snapshot)", name):
-                if match[2] == "snapshot":
-                    live.clear()
-                live[int(match[1])] = f"{self.path}/{name}"
-        return live
-
-    def _read_versions(self, folders: dict[int, str]) -> dict[int, DataFrame]:
-        stored = f"{self.schema}, {DELETED} boolean"
-        return {n: self.spark.read.schema(stored).parquet(folder) for n, folder in folders.items()}
-
-    def _newest_rows(self, versions: dict[int, DataFrame]) -> DataFrame:
-        if len(versions) == 1:
-            (newest,) = versions.values()
-        else:
-            numbered = (rows.withColumn("_version", F.lit(n)) for n, rows in versions.items())
-            columns = [*self._fields().names, DELETED]
-            latest = (F.max_by(c, "_version").alias(c) for c in columns if c not in self.keys)
-            by_key = reduce(DataFrame.union, numbered).groupBy(*self.keys)
-            newest = by_key.agg(*latest).select(*columns)
-        return newest.where(f"NOT {DELETED}")
+        rows = changes.withColumn("_version", F.lit(version)).to(self._stored_schema())
+        for part, folder in self._write(rows, version).items():
+            live.setdefault(part, []).append(folder)
+        crowded = {part: live.pop(part) for part in [*live] if len(live[part]) > self.merge_every}
+        if crowded:
+            merged = self._write(self._newest_rows(crowded), version)
+            live |= {part: [folder] for part, folder in merged.items()}
+        self._commit(version, live)
+        self._expire([_manifest_name(latest), *chain.from_iterable(crowded.values())])
+
+    def _stored_schema(self) -> StructType:
+        return StructType.fromDDL(f"{self.schema}, {DELETED} boolean, _version bigint")
+
+    def _newest_rows(self, partitions: _Folders) -> DataFrame:
+        schema = self._stored_schema()
+        paths = [f"{self.path}/{folder}" for folders in partitions.values() for folder in folders]
+        if not paths:
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return self.spark.range(0).select(*nulls)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        if len(paths) > len(partitions):
+            newest = (F.max_by(c, "_version").alias(c) for c in schema.names if c not in self.keys)
+            rows = rows.groupBy(*self.keys).agg(*newest).select(*schema.names)
+        return rows.where(f"NOT {DELETED}")
+
+    def _write(self, rows: DataFrame, version: int) -> dict[int, str]:
+        """Write rows to a folder that nothing has used, and return its subfolders by partition."""
+        name = f"{version:010d}-{uuid.uuid4().hex[:8]}"
+        placed = rows.withColumn("_part", F.expr(self.partition_by).cast("bigint"))
+        if self.partition_by != "0":
+            placed = placed.hint("rebalance", "_part")
+        placed.write.partitionBy("_part").parquet(f"{self.path}/{name}")
+        file_system, pattern = hadoop_path(self.spark, f"{self.path}/{name}/_part=*")
+        found = (entry.getPath().getName() for entry in file_system.globStatus(pattern))
+        folders = {int(child.removeprefix("_part=")): f"{name}/{child}" for child in found}
+        self._written.update(folders.values())
+        return folders
+
+    def _commit(self, version: int, live: _Folders) -> None:
+        name = _manifest_name(version)
+        file_system, draft = hadoop_path(self.spark, f"{self.path}/manifests/_{uuid.uuid4().hex}")
+        stream = file_system.create(draft)
+        try:
+            stream.write(json.dumps({"partition_by": self.partition_by, "folders": live}).encode())
+        finally:
+            stream.close()
+        if not file_system.rename(draft, hadoop_path(self.spark, f"{self.path}/{name}")[1]):
+            raise OSError(f"could not commit version {version} of {self.path}")
+        self._written.add(name)
+
+    def _expire(self, superseded: list[str]) -> None:
+        self._superseded.append(superseded)
+        if len(self._superseded) > self.keep_versions:
+            for name in self._written.intersection(self._superseded.popleft()):
+                file_system, own_output = hadoop_path(self.spark, f"{self.path}/{name}")
+                file_system.delete(own_output, True)
+                self._written.remove(name)
+
+
+def _manifest_name(version: int) -> str:
+    return f"manifests/{version:010d}.json"

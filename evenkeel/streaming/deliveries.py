@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.operators.cogroup import stack
 from evenkeel.plans.exams.files import FILE_NAMES, VALUE_COLUMNS, parse_exam_lines
-from evenkeel.streaming.runtime import LiveTable, resumable, stream_lines
+from evenkeel.streaming.runtime import LiveTable, start_resumable, stream_lines
 
 
 def stream_deliveries(spark: SparkSession, arrivals: str) -> DataFrame:
@@ -34,5 +34,6 @@ def load_lines(lines: DataFrame, folder: str, interval: str | None = None) -> Li
         "if(problem IS NULL, file_kind, 'quarantine') AS destination",
     )
     output = f"{folder}/table"
-    query = resumable(records, folder, interval).start(output, "parquet", partitionBy="destination")
+    writer = records.writeStream.format("parquet").partitionBy("destination").option("path", output)
+    query = start_resumable(lines.sparkSession, writer, folder, interval)
     return LiveTable(query, lambda: lines.sparkSession.read.schema(records.schema).parquet(output))

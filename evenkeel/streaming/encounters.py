@@ -4,43 +4,72 @@ Spark's session windows need a watermark to emit changes, so they would drop lat
 they send all readings of a person to one task. Here readings are first summarised per slot of
 the clock that is as long as the allowed gap. A slot can never span two sessions, and a person
 has at most 48 half-hour slots a day however many readings they send.
+
+The table is partitioned by a hash of the person and by the period in which a session starts.
+Sessions of more than a day share a period of their own, so a new reading can only touch sessions
+in that one and in the periods of the day before it. A batch reads no other partitions.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions
-from evenkeel.functions.times import MICROS_PER_MINUTE, epoch_micros, period_number
+from evenkeel.functions.times import MICROS_PER_HOUR, MICROS_PER_MINUTE, epoch_micros, period_number
 from evenkeel.operators.cogroup import stack
 from evenkeel.plans.encounters.distances import valid_readings
 from evenkeel.sources.keyed_table import DELETED, KeyedTable
 from evenkeel.streaming.runtime import LiveTable, upsert_stream
 
 GAP_MINUTES = 30
-_KEYS = ["person_id", "started_at"]
+_KEYS = ["person_id", "started_at", "period"]
 _SCHEMA = (
     "person_id string, started_at timestamp_ntz, ended_at timestamp_ntz, n_readings bigint, "
-    "closest double"
+    "closest double, period bigint"
 )
+_DAY = 24 * MICROS_PER_HOUR
+_PERIOD = 7 * _DAY
+# Earlier than the period of any timestamp.
+_PERIOD_OF_LONG_SESSIONS = -(10**9)
 
 
 def track_sessions(
-    encounters: DataFrame, folder: str, interval: str | None = None, gap_minutes: int = GAP_MINUTES
+    encounters: DataFrame,
+    folder: str,
+    interval: str | None = None,
+    gap_minutes: int = GAP_MINUTES,
+    person_buckets: int = 8,
 ) -> LiveTable:
     """Keep a table of sessions: runs of a person's readings at most ``gap_minutes`` apart.
 
     A late reading may extend a session backwards or join two; the old rows are then replaced.
+    ``person_buckets`` must stay the same when a stream is resumed.
     """
+    partition_by = f"period * {person_buckets:d} + pmod(xxhash64(person_id), {person_buckets:d})"
 
-    def changes(batch: DataFrame, table: KeyedTable) -> DataFrame:
-        spans = _slot_spans(batch, gap_minutes).withColumn("is_stored", F.lit(False))
-        if table.latest_version() >= 0:
-            stored = table.read().join(batch.select("person_id").distinct(), "person_id", "semi")
-            spans = stack([spans, stored.withColumn("is_stored", F.lit(True))])
-        return _changed_sessions(spans, gap_minutes)
+    def write_batch(table: KeyedTable, batch: DataFrame, version: int) -> None:
+        slots = _slot_spans(batch, gap_minutes).persist()
+        try:
+            # One row per period and bucket at most.
+            reached = _periods_in_reach(slots, gap_minutes).selectExpr(partition_by).distinct()
+            nearby = table.read({partition for (partition,) in reached.collect()})
+            stored = nearby.join(slots.select("person_id").distinct(), "person_id", "semi")
+            spans = stack([slots, stored]).withColumn("is_stored", F.isnotnull("period"))
+            table.upsert(_changed_sessions(spans, gap_minutes), version)
+        finally:
+            slots.unpersist()
 
     readings = valid_readings(encounters).where("seen_at IS NOT NULL")
-    return upsert_stream(readings, folder, _SCHEMA, _KEYS, interval, changes)
+    live = upsert_stream(readings, folder, _SCHEMA, _KEYS, interval, write_batch, partition_by)
+    return LiveTable(live.query, lambda: live.read().drop("period"))
+
+
+def _periods_in_reach(slots: DataFrame, gap_minutes: int) -> DataFrame:
+    """Each slot's person with every period in which a session that it can touch may be stored."""
+    gap = gap_minutes * MICROS_PER_MINUTE
+    first = period_number(epoch_micros("started_at") - gap - _DAY, _PERIOD)
+    last = period_number(epoch_micros("ended_at") + gap, _PERIOD)
+    periods = F.array_append(F.sequence(first, last), _PERIOD_OF_LONG_SESSIONS)
+    return slots.select("person_id", F.explode(periods).alias("period"))
 
 
 def _slot_spans(readings: DataFrame, gap_minutes: int) -> DataFrame:
@@ -75,5 +104,11 @@ def _changed_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
             "is_unchanged": F.every("is_stored").over(session),
         }
     )
-    changed = merged.where("NOT is_unchanged AND (opens OR is_stored)")
-    return changed.withColumn(DELETED, ~F.col("opens"))
+    start = epoch_micros("started_at")
+    is_short = epoch_micros("ended_at") - start <= _DAY
+    period = F.when(is_short, period_number(start, _PERIOD)).otherwise(_PERIOD_OF_LONG_SESSIONS)
+    changed = merged.where("NOT is_unchanged").withColumn("due", F.when(F.col("opens"), period))
+    # A stored row goes if it is absorbed, and also if it has grown long and moves.
+    outcomes = "array((due AS place, false AS gone), (nullif(period, due) AS place, true AS gone))"
+    moves = changed.selectExpr("*", f"inline({outcomes})").where("place IS NOT NULL")
+    return moves.withColumns({"period": F.col("place"), DELETED: F.col("gone")})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from evenkeel.functions.columns import expressions
 from evenkeel.operators.cogroup import cogroup
 from evenkeel.plans.exams.rules import ID, ranked_addresses, scored, verdict
-from evenkeel.streaming.runtime import LiveTable, resumable, upsert_stream
+from evenkeel.streaming.runtime import LiveTable, start_resumable, upsert_stream
 
 _VERDICT_SCHEMA = "candidate_id bigint, email string, best_score double, verdict string"
 _PAIR_SCHEMA = "candidate_id bigint, score double"
@@ -44,5 +44,6 @@ def pass_on_new_scores(scores: DataFrame, folder: str, interval: str | None = No
     pairs = scored(scores).selectExpr(*ID, "score + 0D AS score")
     new_pairs = pairs.mapInArrow(without_nearby_copies, _PAIR_SCHEMA).dropDuplicates()
     output = f"{folder}/table"
-    query = resumable(new_pairs, folder, interval).format("parquet").start(output)
+    writer = new_pairs.writeStream.format("parquet").option("path", output)
+    query = start_resumable(scores.sparkSession, writer, folder, interval)
     return LiveTable(query, lambda: scores.sparkSession.read.schema(_PAIR_SCHEMA).parquet(output))

@@ -15,8 +15,9 @@ def track_best(
 ) -> LiveTable:
     """Publish the ``k`` smallest readings after each batch. That list is the only state."""
 
-    def challenge(batch: DataFrame, published: KeyedTable) -> DataFrame:
-        return readings.best(batch.unionByName(published.read().drop("place")), k)
+    def challenge(published: KeyedTable, batch: DataFrame, version: int) -> None:
+        contenders = batch.unionByName(published.read().drop("place"))
+        published.upsert(readings.best(contenders, k), version)
 
     arriving = accepted(readings.parse_metric_lines(lines)).select(*readings.FIELDS)
     return upsert_stream(arriving, folder, _SCHEMA, ["place"], interval, challenge)

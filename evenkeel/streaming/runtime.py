@@ -6,6 +6,7 @@ the two. Starting it again with the same folder resumes it.
 
 import re
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,17 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from evenkeel.sources.keyed_table import KeyedTable
 from evenkeel.sources.tables import SCHEMAS, table_path
+from evenkeel.workspace import default_setting
+
+BATCH_BYTES = "spark.evenkeel.streamBatchBytes"
+
+_BATCH_BYTES_PER_CORE = 256 << 20
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -43,16 +55,28 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader that works off a backlog in batches of so many files, or else of bounded size."""
     # By default, Spark ignores a file that was last modified a week before the newest one.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    for_all_cores = str(spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
+    return reader.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, for_all_cores))
 
 
-def resumable(stream: DataFrame, folder: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs a batch every ``interval``, or without one until it has caught up."""
+def start_resumable(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None
+) -> StreamingQuery:
+    """Start a stream that runs a batch every ``interval``, or without one until it has caught up.
+
+    Rows count however late they come, so state never expires and may outgrow the heap. It is kept
+    in RocksDB unless the session names another store.
+    """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
-    return writer.trigger(**trigger)
+    with ExitStack() as settings:
+        for key, value in _STATE_SETTINGS.items():
+            settings.enter_context(default_setting(spark, key, value))
+        return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 
 def upsert_stream(
@@ -61,21 +85,22 @@ def upsert_stream(
     schema: str,
     keys: Sequence[str],
     interval: str | None = None,
-    to_changes: Callable[[DataFrame, KeyedTable], DataFrame] = lambda batch, table: batch,
+    write_batch: Callable[[KeyedTable, DataFrame, int], None] | None = None,
+    partition_by: str = "0",
 ) -> LiveTable:
-    """Upsert each batch's rows, or what ``to_changes`` makes of them, into a table in ``folder``.
+    """Upsert each batch's rows into a table in ``folder``, or let ``write_batch`` do the upsert.
 
     A batch becomes the table version of its own number, so one that is replayed after a failure
     is recognised and not applied twice.
     """
-    table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, keys)
+    table = KeyedTable(stream.sparkSession, f"{folder}/table", schema, keys, partition_by)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if batch_id > table.latest_version():
-            table.upsert(to_changes(batch, table), batch_id)
+            (write_batch or KeyedTable.upsert)(table, batch, batch_id)
         else:
             # The rows are already in the table, but the stream's state must still advance.
             batch.write.format("noop").mode("overwrite").save()
 
-    writer = resumable(stream, folder, interval).outputMode("update").foreachBatch(apply)
-    return LiveTable(writer.start(), table.read)
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    return LiveTable(start_resumable(stream.sparkSession, writer, folder, interval), table.read)

@@ -1,3 +1,6 @@
+from dataclasses import replace
+from unittest.mock import patch
+
 import pytest
 
 from evenkeel.sources.keyed_table import KeyedTable
@@ -10,7 +13,7 @@ SCHEMA = "key string, value int"
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"], merge_every=3)
 
 
 def test_a_new_table_is_empty(table):
@@ -19,7 +22,7 @@ def test_a_new_table_is_empty(table):
     assert table.read().dtypes == [("key", "string"), ("value", "int")]
 
 
-def test_upserts_and_deletes_follow_a_dictionary_across_snapshots(spark, table):
+def test_upserts_and_deletes_follow_a_dictionary_across_merges(spark, table):
     expected = {}
     for step in range(8):
         changes = [(f"k{step % 4}", step, False), (f"k{(step + 2) % 4}", None, step % 3 == 0)]
@@ -30,19 +33,18 @@ def test_upserts_and_deletes_follow_a_dictionary_across_snapshots(spark, table):
             if deleted:
                 del expected[key]
         assert_same_rows(table.read(), expected.items())
-        assert len({name.split("/")[-2] for name in table.read().inputFiles()}) <= 3
+        assert len({name.split("/")[-3] for name in table.read().inputFiles()}) <= 3
 
 
-def test_an_interrupted_upsert_leaves_no_trace_and_can_be_repeated(spark, table, tmp_path):
+def test_an_interrupted_upsert_leaves_no_trace_and_can_be_repeated(spark, table):
     table.upsert(from_records(spark, [("a", 1)], SCHEMA))
     with pytest.raises(Exception, match="power cut"):
         table.upsert(spark.range(1).selectExpr("raise_error('power cut') AS key", "2 AS value"))
     assert_same_rows(table.read(), [("a", 1)])
 
-    # The files of a version are in place, but the job died before marking them complete.
-    unmarked = from_records(spark, [("ghost", 9, False)], f"{SCHEMA}, _deleted boolean").write
-    unmarked.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-    unmarked.mode("overwrite").parquet(str(tmp_path / "table" / "0000000001-changes"))
+    # The files of a version are in place, but the job dies before committing them.
+    with patch.object(KeyedTable, "_commit", side_effect=OSError), pytest.raises(OSError):
+        table.upsert(from_records(spark, [("ghost", 9)], SCHEMA))
     assert_same_rows(table.read(), [("a", 1)])
 
     table.upsert(from_records(spark, [("b", 2)], SCHEMA))
@@ -58,7 +60,8 @@ def test_a_committed_version_cannot_be_written_again(spark, table):
 def test_a_filter_on_the_key_reaches_every_version(spark, table):
     for value in (1, 2):
         table.upsert(from_records(spark, [("a", value), ("b", value)], SCHEMA))
-    assert physical_plan(table.read().where("key = 'a'")).count("EqualTo(key,a)") == 2
+    plan = physical_plan(table.read().where("key = 'a'"))
+    assert plan.count("EqualTo(key,a)") == plan.count("FileScan") > 0
 
 
 def test_a_read_is_not_changed_by_later_upserts(spark, table):
@@ -66,3 +69,18 @@ def test_a_read_is_not_changed_by_later_upserts(spark, table):
     earlier = table.read()
     table.upsert(from_records(spark, [("a", 2)], SCHEMA))
     assert_same_rows(earlier, [("a", 1)])
+
+
+def test_only_touched_partitions_are_merged_and_only_own_folders_expire(spark, table, tmp_path):
+    earlier_run = replace(table, partition_by="length(key)", merge_every=1, keep_versions=1)
+    earlier_run.upsert(from_records(spark, [("a", 0), ("bb", 0)], SCHEMA))
+    inherited, this_run = earlier_run.live_folders(), replace(earlier_run)
+    for value in range(1, 5):
+        this_run.upsert(from_records(spark, [("a", value)], SCHEMA))
+    assert this_run.live_folders()[2] == inherited[2]
+    assert_same_rows(this_run.read({1, 9}), [("a", 4)])
+    assert all("_part=1" in name for name in this_run.read({1}).inputFiles())
+    remaining = sorted(int(f.parent.name[:10]) for f in tmp_path.glob("table/*/_part=1"))
+    assert remaining == [0, 3, 4, 4]
+    with pytest.raises(ValueError, match="partitioned by length"):
+        table.read()

@@ -14,6 +14,7 @@ from evenkeel.sources.keyed_table import KeyedTable
 from evenkeel.sources.tables import table_path
 from evenkeel.streaming import jobs, queries
 from evenkeel.streaming.feeds import FEEDS, start_feed
+from evenkeel.streaming.runtime import BATCH_BYTES
 from tests.compare import assert_same_rows, assert_same_table, sql_result
 from tests.tables import arrow_table, write_text
 
@@ -136,6 +137,47 @@ def test_a_late_reading_joins_two_sessions_while_the_stream_runs(spark, tmp_path
         live.query.stop()
 
 
+def test_a_small_batch_reads_and_writes_only_nearby_sessions(spark, tmp_path, monkeypatch):
+    def catch_up(readings):
+        rows = [(person, 1.0, start + timedelta(hours=hours)) for person, hours in readings]
+        add_file(str(tmp_path), "encounters", arrow_table("encounters", rows))
+        return start_feed(spark, "encounter-sessions", str(tmp_path), f"{tmp_path}/state").final()
+
+    def recorded_read(table, partitions=None):
+        rows = read(table, partitions)
+        files_read.append(len(rows.inputFiles()))
+        return rows
+
+    start, read, files_read = datetime(2026, 1, 5), KeyedTable.read, []
+    weekly = [(f"p{n}", 168 * week) for n in range(30) for week in range(6)]
+    catch_up([*weekly, *(("tireless", n / 2) for n in range(1000))])
+    assert len(list(tmp_path.glob("state/table/0000000000-*/_part=*"))) > 40
+    monkeypatch.setattr(KeyedTable, "read", recorded_read)
+    sessions = catch_up([("p1", 336.25), ("tireless", 500)])
+    assert files_read[0] <= 3
+    assert len(list(tmp_path.glob("state/table/0000000001-*/_part=*"))) == 2
+    expected = sql_result(str(tmp_path), duckdb_sql(queries.stream_encounter_sessions))
+    assert_same_table(sessions.toArrow(), expected)
+    grown = catch_up([("p2", n / 2) for n in range(60)]).where("person_id = 'p2'")
+    assert sorted(row.n_readings for row in grown.collect()) == [1] * 5 + [61]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(
+    spark, awkward_tables, tmp_path
+):
+    session = spark.newSession()
+    session.conf.set(BATCH_BYTES, "1")
+    replay = Replay(session, "distinct-scores", awkward_tables, tmp_path)
+    for part in range(PARTS):
+        replay.deliver(part)
+    live = start_feed(session, replay.feed, replay.arrivals, replay.state)
+    expected = sql_result(awkward_tables, duckdb_sql(queries.stream_distinct_scores))
+    assert_same_table(live.final().toArrow(), expected)
+    assert len(live.query.recentProgress) == PARTS
+    assert "rocksdbSstFileSize" in live.query.lastProgress.stateOperators[0].customMetrics
+    assert session.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_raw_text_files_can_be_watched(spark, tmp_path):
     for n, (message, reading) in enumerate([("1 // a bb", "b 2"), ("1 // imperdiet", "a 1")]):
         write_text(tmp_path / "text" / f"{n}.txt", [message])
