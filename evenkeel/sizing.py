@@ -49,6 +49,12 @@ def input_rows(frame: DataFrame) -> int:
     return sum(_rows_of(source, frame.sparkSession) for source in _sources(frame))
 
 
+def input_roots(frame: DataFrame) -> list[str]:
+    """The full paths of the files and folders that were named when ``frame`` was read."""
+    indexes = (source.relation().location() for source in _sources(frame) if _is_files(source))
+    return [root for index in indexes for root in index.rootPaths().mkString("\n").splitlines()]
+
+
 def is_small(frame: DataFrame) -> bool:
     """Whether ``frame`` reads so few rows that no key in it can overload a task."""
     limit = small_input_rows(frame.sparkSession)
@@ -94,6 +100,11 @@ def _sources(frame: DataFrame) -> list[JavaObject]:
     return [leaves.apply(i) for i in range(leaves.size())]
 
 
+def _is_files(source: JavaObject) -> bool:
+    is_relation = source.nodeName() == "LogicalRelation"
+    return is_relation and source.relation().getClass().getSimpleName() == "HadoopFsRelation"
+
+
 @dataclass(frozen=True)
 class _Listing:
     """One listing of a table's files. Spark never changes it, so its rows are counted once."""
@@ -106,7 +117,7 @@ class _Listing:
 def _rows_of(source: JavaObject, spark: SparkSession) -> int:
     if (known := source.stats().rowCount()).isDefined():
         return int(known.get())
-    if source.nodeName() == "LogicalRelation" and source.relation().toString() == "parquet":
+    if _is_files(source) and source.relation().toString() == "parquet":
         files = source.relation().location()
         identity = f"{files} {files.sizeInBytes()} {spark._jvm.System.identityHashCode(files)}"
         return _parquet_rows(_Listing(identity, source, spark))

@@ -5,17 +5,24 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from evenkeel.sizing import input_bytes, shuffle_partitions
 from evenkeel.sources.output import replacing
 
 
-def write_bucketed(frame: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
+def write_bucketed(
+    frame: DataFrame, path: str, key: str, buckets: int, file_bytes: int = 256 << 20
+) -> DataFrame:
     """Replace the table at ``path`` with ``frame`` in buckets of ``key``, and return it.
 
-    Nothing is shuffled: each task adds its own file to every bucket, so a hot key is written by
-    as many tasks as hold its rows.
+    Each bucket is divided among as many tasks as the size of the input calls for, and each task
+    writes one file. A hot key is spread over the tasks of its bucket by where its rows come from.
     """
     name = _catalog_name(path, key, buckets)
-    writer = replacing(frame, path).bucketBy(buckets, key).sortBy(key)
+    by_size = 1 + input_bytes(frame) // (buckets * file_bytes)
+    files = min(by_size, shuffle_partitions(frame.sparkSession))
+    task = f"pmod(hash(`{key}`), {buckets:d}) * {files} + pmod(spark_partition_id(), {files})"
+    dealt = frame.withColumn("_task", F.expr(task)).repartitionById(buckets * files, "_task")
+    writer = replacing(dealt.drop("_task"), path).bucketBy(buckets, key).sortBy(key)
     writer.saveAsTable(name, "parquet", path=path)
     return frame.sparkSession.table(name)
 

@@ -1,13 +1,14 @@
 """Replacing earlier output without putting other files at risk."""
 
-from urllib.parse import urlsplit
+from bisect import bisect_left
 
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from evenkeel.sizing import input_roots
 from evenkeel.workspace import hadoop_path
 
-# How the names of the files and staging folders of a Spark write begin, after any leading dot.
-_SPARK_FILE_PREFIXES = ("part-", "_SUCCESS", "_temporary", "__magic", "spark-staging-")
+# The names of the files and staging folders of a Spark write, as a Hadoop pattern.
+_SPARK_OUTPUT = "{,.}{part-,_SUCCESS,_temporary,__magic,spark-staging-}*"
 
 
 def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
@@ -15,19 +16,26 @@ def replacing(frame: DataFrame, path: str) -> DataFrameWriter:
 
     Spark's overwrite mode clears whatever is there, so a mistyped path could cost unrelated
     data. A path that holds anything but Spark output is refused, and so is one that ``frame``
-    reads from, since it would be cleared before it is read.
+    reads from, since it would be cleared before it is read. Names are matched within the JVM.
     """
-    file_system, location = hadoop_path(frame.sparkSession, path)
+    spark = frame.sparkSession
+    file_system, location = hadoop_path(spark, path)
     if file_system.exists(location):
-        for entry in file_system.listStatus(location):
-            name = entry.getPath().getName()
-            if not name.lstrip(".").startswith(_SPARK_FILE_PREFIXES):
-                raise ValueError(f"not replacing {path}: {name} is not output of an earlier run")
-        if _reads_from(frame, file_system.makeQualified(location).toUri().toString()):
+        is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter(_SPARK_OUTPUT)
+        entries = file_system.listStatus(location)
+        output = file_system.listStatus(location, is_output)
+        if len(entries) > len(output):
+            # The two listings agree up to the first foreign entry.
+            first = bisect_left(range(len(output)), True, key=lambda n: entries[n] != output[n])
+            name = entries[first].getPath().getName()
+            raise ValueError(f"not replacing {path}: {name} is not output of an earlier run")
+        folder = file_system.makeQualified(location).toString()
+        if any(_is_read_through(root, folder) for root in input_roots(frame)):
             raise ValueError(f"not replacing {path}: it is an input of this job")
     return frame.write.mode("overwrite")
 
 
-def _reads_from(frame: DataFrame, folder_uri: str) -> bool:
-    folders = {file.rpartition("/")[0] for file in frame.inputFiles()}
-    return urlsplit(folder_uri) in map(urlsplit, folders)
+def _is_read_through(root: str, folder: str) -> bool:
+    """Whether ``root`` is the folder, lies in it, or is a table that has it as a partition."""
+    is_partition = folder.startswith(f"{root}/") and "=" in folder.removeprefix(root)
+    return is_partition or f"{root}/".startswith(f"{folder}/")

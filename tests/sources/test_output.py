@@ -16,3 +16,10 @@ def test_output_beside_the_input_is_replaced(spark, tmp_path):
     table = write_table(spark.range(5), f"{tmp_path}/table-in")
     write_table(table, f"{tmp_path}/table")
     assert write_table(table.where("id > 2"), f"{tmp_path}/table").count() == 2
+
+
+def test_a_job_cannot_replace_a_partition_or_a_file_that_it_reads(spark, tmp_path):
+    spark.range(4).selectExpr("id", "1 AS day").write.parquet(f"{tmp_path}/t", partitionBy="day")
+    for source in ("t", "t/day=1/*.parquet"):
+        with pytest.raises(ValueError, match="input of this job"):
+            write_table(spark.read.parquet(f"{tmp_path}/{source}"), f"{tmp_path}/t/day=1")
