@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from evenkeel.operators.aggregates import value_counts
 from evenkeel.operators.ordering import number_rows
-from evenkeel.workspace import reusable
+from evenkeel.sizing import is_small
+from evenkeel.workspace import materialize, reusable
 
 PAGE_SIZE = 1000
+# Half of the 2 GB at which Spark fails on a row.
+MAX_ROW_BYTES = 1 << 30
+_BYTES_PER_ELEMENT = 8
+
+
+class OversizedKeyError(ValueError):
+    """A key has more values than one row can hold; :func:`cogroup_pages` has no such limit."""
 
 
 def stack(frames: Sequence[DataFrame]) -> DataFrame:
@@ -27,17 +35,29 @@ def cogroup(frames: Sequence[DataFrame], keys: Sequence[str]) -> GroupedData:
     return stack(frames).groupBy(*keys)
 
 
-def cogroup_lists(sides: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
+def cogroup_lists(
+    sides: Mapping[str, DataFrame], keys: Sequence[str], max_row_bytes: int = MAX_ROW_BYTES
+) -> DataFrame:
     """One row per key of any side, with each side's values as a sorted list under its name.
 
     Every side has the keys and one more column. Repeats stay, an absent side gives an empty
     list, and ``n_missing`` counts the null values, which are left out.
 
     Copies of a value travel as one row with a count and are spelled out only in the result. A
-    key's lists must still fit in one row; where they may not, use :func:`cogroup_pages`.
+    key's lists must still fit in one row. In a large input, one that would exceed
+    ``max_row_bytes`` raises :class:`OversizedKeyError` before any list is built.
     """
-    by_key = _counted_values(sides, keys).groupBy(*keys)
-    return by_key.agg(*map(_spelled_out, sides), _n_missing(sides))
+    counted = _counted_values(sides, keys)
+    if not is_small(counted):
+        counted = materialize(counted, "counted-values")
+        value = ", ".join(f"string(`{name}`)" for name in sides)
+        size = f"sum(_copies * ({_BYTES_PER_ELEMENT} + octet_length(coalesce({value})))) AS _bytes"
+        oversized = counted.groupBy(*keys).agg(F.expr(size)).where(F.col("_bytes") > max_row_bytes)
+        if row := oversized.first():
+            raise OversizedKeyError(
+                f"the lists of the key {row[:-1]} would take {row[-1]} bytes in one row"
+            )
+    return counted.groupBy(*keys).agg(*map(_spelled_out, sides), _n_missing(sides))
 
 
 def cogroup_pages(

@@ -86,6 +86,21 @@ def skew_join(
     return reduce(lambda left, right: left.join(right, on), inputs).drop(*on[len(keys) :])
 
 
+def repeat_rows(frame: DataFrame, count: str) -> DataFrame:
+    """Each row as often as its positive ``count`` says, which stands in for a join with copies.
+
+    In a large input, the repeats of one row are made by many tasks, a bounded run each.
+    """
+    spark, columns = frame.sparkSession, [f"`{name}`" for name in frame.columns if name != count]
+    run = hot_key_rows(spark)
+    runs = frame.selectExpr("*", f"explode(sequence(0L, `{count}` - 1, {run})) AS _done")
+    if not is_small(frame):
+        sourced = runs.withColumn("_source", F.spark_partition_id())
+        runs = sourced.repartition(shuffle_partitions(spark), "_source", "_done", *columns)
+    repeats = f"explode(sequence(1L, least(`{count}` - _done, {run})))"
+    return runs.selectExpr(*columns, repeats).selectExpr(*columns)
+
+
 def co_partition(
     frames: Sequence[DataFrame], keys: Sequence[str], partitions: int
 ) -> list[DataFrame]:

@@ -43,7 +43,7 @@ def exam_pass_count(spark: SparkSession, tables: str) -> DataFrame:
 
 def exam_verdicts_matched(spark: SparkSession, tables: str) -> DataFrame:
     """The verdict for each address of the ids that are in all three delivered files."""
-    return verdicts.matched_verdicts(_delivery(spark, tables))
+    return verdicts.verdicts_by_entry(accepted(_delivered_lines(spark, tables)))
 
 
 def exam_verdicts_all_ids(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,7 +7,14 @@ from evenkeel.functions.columns import expressions
 from evenkeel.functions.numbers import finite_or_null
 from evenkeel.functions.strings import ascii_capitalize, ascii_lower, split_words
 from evenkeel.operators.aggregates import value_counts
-from evenkeel.operators.cogroup import PAGE_SIZE, cogroup, cogroup_lists, cogroup_pages
+from evenkeel.operators.cogroup import (
+    MAX_ROW_BYTES,
+    PAGE_SIZE,
+    OversizedKeyError,
+    cogroup,
+    cogroup_lists,
+    cogroup_pages,
+)
 from evenkeel.operators.components import smallest_connected_node
 from evenkeel.operators.joins import lookup_join, skew_join
 from evenkeel.operators.topk import first_k_per_key
@@ -32,9 +39,12 @@ def named_attempts(candidates: DataFrame, scores: DataFrame) -> DataFrame:
     return skew_join([candidates, _with_finite_scores(scores)], ID)
 
 
-def gathered(sitting: Sitting) -> DataFrame:
+def gathered(sitting: Sitting, max_row_bytes: int = MAX_ROW_BYTES) -> DataFrame:
     """All names, scores and addresses of each id as sorted lists, and how many were missing."""
-    return cogroup_lists(_sides(sitting), ID)
+    try:
+        return cogroup_lists(_sides(sitting), ID, max_row_bytes)
+    except OversizedKeyError as error:
+        raise OversizedKeyError(f"{error}; use the query candidate_cogroup_pages") from None
 
 
 def gathered_in_pages(sitting: Sitting, page_size: int = PAGE_SIZE) -> DataFrame:

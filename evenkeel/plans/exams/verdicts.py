@@ -6,29 +6,47 @@ from pyspark.sql import functions as F
 from evenkeel.functions.columns import expressions
 from evenkeel.functions.strings import ascii_capitalize
 from evenkeel.operators.cogroup import cogroup, stack
-from evenkeel.operators.joins import skew_join
+from evenkeel.operators.joins import lookup_join, repeat_rows
 from evenkeel.plans.exams.files import Sitting
-from evenkeel.plans.exams.rules import ID, best_scores, ranked_addresses, scored, verdict
+from evenkeel.plans.exams.rules import ID, ranked_addresses, scored, verdict
 from evenkeel.sources.keyed_table import KeyedTable
 
 OUTBOX_SCHEMA = "candidate_id bigint, email string, verdict string, message string"
 
 
 def matched_verdicts(sitting: Sitting) -> DataFrame:
-    """A verdict for each pair of a register row and an address row of an id that has a score."""
-    sides = [sitting.candidates.select(*ID), sitting.emails.select(*ID, "email")]
-    matched = skew_join(sides, ID, lookups=[best_scores(sitting.scores)])
-    return matched.select(*ID, "email", verdict("best_score").alias("verdict"))
+    """The rows of :func:`verdicts_by_entry` for the three tables."""
+    return verdicts_by_entry(_records(sitting))
 
 
 def verdicts_for_all_ids(sitting: Sitting) -> DataFrame:
     """The rows of :func:`verdicts_by_id` for the ids of any of the three tables."""
-    sides = [
-        sitting.candidates.select(*ID),
-        sitting.emails.select(*ID, "email"),
-        scored(sitting.scores).select(*ID, "score"),
-    ]
-    return verdicts_by_id(stack(sides))
+    return verdicts_by_id(_records(sitting))
+
+
+def _records(sitting: Sitting) -> DataFrame:
+    return stack(
+        [
+            sitting.candidates.selectExpr(*ID, "'ids' AS file_kind"),
+            sitting.emails.selectExpr(*ID, "'emails' AS file_kind", "email"),
+            scored(sitting.scores).selectExpr(*ID, "'scores' AS file_kind", "score"),
+        ]
+    )
+
+
+def verdicts_by_entry(records: DataFrame) -> DataFrame:
+    """A verdict for each pair of a register row and an address row of an id that has a score.
+
+    Register rows and scores are reduced together to one row per id, so only the addresses can be
+    hot in the join. Each match is then repeated once per register row.
+    """
+    per_id = records.where("file_kind != 'emails'").groupBy(*ID)
+    standing = per_id.agg(
+        F.expr("count_if(file_kind = 'ids') AS n_entries"), verdict(F.max("score")).alias("verdict")
+    )
+    emails = records.where("file_kind = 'emails'").select(*ID, "email")
+    matched = lookup_join(emails, standing.where("n_entries > 0 AND verdict IS NOT NULL"), ID)
+    return repeat_rows(matched, "n_entries")
 
 
 def verdicts_by_id(records: DataFrame) -> DataFrame:

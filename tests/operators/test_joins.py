@@ -1,7 +1,7 @@
 import pytest
 
-from evenkeel.operators.joins import hot_key_splits, lookup_join, skew_join
-from tests.compare import assert_same_table
+from evenkeel.operators.joins import hot_key_splits, lookup_join, repeat_rows, skew_join
+from tests.compare import assert_same_rows, assert_same_table
 from tests.inspection import largest_partition_share, physical_plan, shuffle_count
 
 
@@ -73,3 +73,10 @@ def test_unsafe_requests_are_refused(splitting):
         lookup_join(rows, rows, ["key"], "full")
     with pytest.raises(ValueError, match="same types"):
         lookup_join(rows, splitting.range(9).selectExpr("int(id) AS key"), ["key"])
+
+
+def test_the_repeats_of_one_row_are_made_by_many_tasks(splitting):
+    counted = splitting.range(3).selectExpr("id", "if(id = 0, 1003, id) AS n")
+    repeated = repeat_rows(counted, "n")
+    assert_same_rows(repeated, [(0,)] * 1003 + [(1,), (2,), (2,)])
+    assert largest_partition_share(repeated) < 0.25

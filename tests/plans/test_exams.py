@@ -5,7 +5,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from evenkeel.plans.exams import jobs, passing, queries, storage
+from evenkeel.operators.cogroup import OversizedKeyError
+from evenkeel.plans.exams import jobs, passing, queries, register, storage
 from evenkeel.plans.exams.files import FILE_NAMES
 from evenkeel.sources.lines import MalformedLineError
 from evenkeel.sources.tables import read_table
@@ -145,6 +146,27 @@ def test_each_id_lies_in_one_hash_partition(spark, medium_tables):
     assert set(placed["partition_no"].to_pylist()) == set(range(8))
 
 
+def test_an_id_gets_the_same_partition_in_different_tables(spark, tmp_path):
+    def partitions(name, ids):
+        (tmp_path / name).mkdir()
+        tables = write_tables(tmp_path / name, exam_scores=[(n, 1.0, None) for n in ids])
+        return set(rows_of(queries.candidate_partitions(spark, tables).drop("n_attempts")))
+
+    assert partitions("some", range(199, 0, -7)) < partitions("all", range(200))
+
+
+def test_matched_verdicts_scan_the_lines_twice_besides_a_sample(splitting, small_tables):
+    plan = physical_plan(queries.exam_verdicts_matched(splitting, small_tables))
+    assert plan.count("FileScan") == 2
+
+
+def test_an_id_too_large_for_one_record_is_refused_and_the_paged_query_named(splitting, tmp_path):
+    scores = [(7, 1.0, None)] * 100 + [(8, 1.0, None)]
+    tables = write_tables(tmp_path, candidates=[], exam_emails=[], exam_scores=scores)
+    with pytest.raises(OversizedKeyError, match=r"\(7,\).*candidate_cogroup_pages"):
+        register.gathered(storage.read_standing(splitting, tables), max_row_bytes=1000)
+
+
 def test_failed_attempts_are_dropped_at_the_scan_and_reduced_before_the_join(spark, small_tables):
     candidates, scores = (read_table(spark, small_tables, n) for n in ("candidates", "exam_scores"))
     plan = physical_plan(passing.passed_entries(candidates, scores))
