@@ -2,13 +2,16 @@ import itertools
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from evenkeel.catalog import duckdb_sql
+from evenkeel.operators import quantiles
+from evenkeel.operators.ordering import running
 from evenkeel.plans.encounters import distances, jobs, queries
 from evenkeel.sources.tables import read_table, with_file_position
 from tests.compare import assert_same_table, rows_of, sql_result
 from tests.inspection import largest_partition_share
-from tests.tables import write_tables
+from tests.tables import arrow_table, write_tables
 
 
 def test_sorted_files_hold_each_person_together_and_ascending(session, awkward_tables, tmp_path):
@@ -27,3 +30,27 @@ def test_one_endlessly_repeated_reading_is_spread_over_the_tasks(splitting, tmp_
     tables = write_tables(tmp_path, encounters=[("person_0", 1.0, None)] * 8000)
     encounters = with_file_position(read_table(splitting, tables, "encounters"), "row_id")
     assert largest_partition_share(distances.secondary_sort(encounters)) < 0.2
+
+
+@pytest.mark.parametrize(
+    ("module", "query"),
+    [
+        (distances, queries.encounters_secondary_sort),
+        (quantiles, queries.encounter_distance_profile),
+    ],
+)
+def test_millions_of_equal_readings_in_a_tiny_file_are_spread(
+    spark, tmp_path, monkeypatch, module, query
+):
+    one = arrow_table("encounters", [("person_0", 1.0, None)])
+    pq.write_table(one.take([0] * 2_000_000), tmp_path / "encounters.parquet")
+    assert (tmp_path / "encounters.parquet").stat().st_size < 100_000
+    shares = []
+
+    def measured(*arguments):
+        shares.append(largest_partition_share(ordered := running(*arguments)))
+        return ordered.limit(0)
+
+    monkeypatch.setattr(module, "running", measured)
+    query(spark, str(tmp_path))
+    assert shares[0] < 1.5 / min(8, spark.sparkContext.defaultParallelism)

@@ -72,6 +72,34 @@ def test_counterparts_have_the_shape_of_their_table(spark, medium_tables):
     assert len(" ".join(bodies).split(" ")) == 20 * len(lines)
 
 
+@pytest.mark.parametrize(
+    ("generate", "key", "hot_share"),
+    [
+        (queries.generate_laptops, ["make", "model"], 0.5),
+        (queries.generate_laptop_offers, ["make", "model"], 0.5),
+        (queries.generate_skewed_models, ["make", "model"], 0.5),
+        (queries.generate_uniform_laptops, ["make", "model"], 0),
+        (queries.generate_uniform_laptop_offers, ["make", "model"], 0),
+        (queries.generate_uniform_encounters, ["person_id"], 0),
+    ],
+)
+def test_only_the_skewed_generators_have_a_hot_key(spark, medium_tables, generate, key, hot_share):
+    counts = Counter(rows_of(generate(spark, medium_tables).select(*key)))
+    assert max(counts.values()) / counts.total() == pytest.approx(hot_share, abs=0.04)
+
+
+def test_the_plain_generators_give_the_values_they_promise(spark, small_tables):
+    metrics = queries.generate_unit_metrics(spark, small_tables)
+    values = [row.metric_value for row in metrics.collect()]
+    assert 0 <= min(values) < 0.02 and 0.98 < max(values) < 1
+    attempts = queries.generate_exam_attempts(spark, small_tables).collect()
+    assert {row.score for row in attempts} == {tenths / 10 for tenths in range(100)}
+    assert len({(row.candidate_id, row.score) for row in attempts}) == len(attempts)
+    text = " ".join(row.line for row in queries.generate_plain_text(spark, small_tables).collect())
+    words = {word for (word,) in rows_of(read_table(spark, small_tables, "word_list"))}
+    assert {word.strip(",.").lower() for word in text.split(" ")} <= words
+
+
 def test_random_columns_fill_their_ranges(spark):
     rows = synthetic.random_columns(spark, N).collect()
     assert_shares((int(row.fraction * 10) for row in rows), evenly(range(10)))
