@@ -6,7 +6,6 @@ the two. Starting it again with the same folder resumes it.
 
 import re
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQ
 
 from evenkeel.sources.keyed_table import KeyedTable
 from evenkeel.sources.tables import SCHEMAS, table_path
-from evenkeel.workspace import default_setting
+from evenkeel.workspace import default_settings
 
 BATCH_BYTES = "spark.evenkeel.streamBatchBytes"
 
@@ -73,9 +72,7 @@ def start_resumable(
     in RocksDB unless the session names another store.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with ExitStack() as settings:
-        for key, value in _STATE_SETTINGS.items():
-            settings.enter_context(default_setting(spark, key, value))
+    with default_settings(spark, _STATE_SETTINGS):
         return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
 
 

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -11,6 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from evenkeel.sizing import is_plain_scan, is_small
 
+_WHILE_STORING = {
+    # Nothing can need the shuffles behind a stored table again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of wide rows is copied several times outside the heap on its way to Python.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 _PROCESS_ID = uuid.uuid4().hex
 _own_folders: set[str] = set()
 _open_blocks: list[tuple[SparkSession, str]] = []
@@ -53,18 +59,18 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Give a setting that the session leaves open a value, until no such block is running."""
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, until no such block is running."""
     with _settings_lock:
-        is_ours = (spark, key) in _open_blocks or spark.conf.get(key, None) is None
-        if is_ours:
+        filled = [k for k in values if (spark, k) in _open_blocks or not spark.conf.get(k, None)]
+        for key in filled:
             _open_blocks.append((spark, key))
-            spark.conf.set(key, value)
+            spark.conf.set(key, values[key])
     try:
         yield
     finally:
-        if is_ours:
-            with _settings_lock:
+        with _settings_lock:
+            for key in filled:
                 _open_blocks.remove((spark, key))
                 if (spark, key) not in _open_blocks:
                     spark.conf.unset(key)
@@ -74,12 +80,11 @@ def materialize(frame: DataFrame, purpose: str, compression: str = "snappy") ->
     """Compute ``frame`` once into a scratch table and return that table.
 
     This cuts the lineage, fixes any arbitrary choice made while computing the rows, and lets
-    later size checks see the true size instead of an estimate. Nothing can need the shuffles
-    behind the table again, so Spark is told to release them at once.
+    later size checks see the true size instead of an estimate.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, purpose)
-    with default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with default_settings(spark, _WHILE_STORING):
         frame.write.parquet(path, compression=compression)
     return spark.read.schema(frame.schema).parquet(path)
 
