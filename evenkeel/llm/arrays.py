@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 _ROWS_CONVERTED_AT_ONCE = 256
+_BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def bounded_batches(
@@ -46,6 +47,12 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start as one number. Eight bytes must follow every start."""
+    windows = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    return windows[starts] & _BYTE_MASKS.take(counts, mode="clip")
+
+
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The stretches of ``values`` between consecutive ``offsets``, each as one binary value."""
     byte_offsets = offsets.astype(np.int64) * values.itemsize

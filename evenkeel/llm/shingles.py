@@ -6,9 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from evenkeel.llm.arrays import flat_bytes, offsets_of, ranges, scramble
+from evenkeel.llm.arrays import flat_bytes, leading_bytes, offsets_of, ranges, scramble
 
-_BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _BITS_PER_SHINGLE = 2
 
@@ -72,10 +71,9 @@ def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     data, offsets = flat_bytes(spaced)
     in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     starts, ends = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T
-    windows = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
 
     def hash_at(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        chunks = windows[positions] & _BYTE_MASKS[np.minimum(remaining, 8)]
+        chunks = leading_bytes(data, positions, remaining)
         return scramble(chunks + remaining.astype(np.uint64) * _ODD_FACTOR)
 
     hashes = hash_at(starts, ends - starts)

@@ -1,12 +1,7 @@
-"""Token ids of whole documents, from a file of the ``tokenizers`` library.
-
-Nearly all the time of a tokenizer goes into words that it has seen before. A task therefore
-encodes each distinct word once and assembles its documents from those ids.
-"""
+"""Token ids of whole documents, from a file of the ``tokenizers`` library."""
 
 import os
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -16,17 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from evenkeel.llm.arrays import binary_array, bounded_batches, flat_bytes, offsets_of, ranges
+from evenkeel.llm.arrays import binary_array, bounded_batches
 from evenkeel.llm.documents import doc_id, valid_text
+from evenkeel.llm.word_cache import WordCache
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
-_WORDS_PER_CALL = 256
-_MAX_KNOWN_WORDS = 1_000_000
-_MAX_KNOWN_IDS = 8_000_000
-# The next-to-last UTF-8 byte of each white space character beyond ASCII is one of these.
-_WIDE_SPACE_BYTES = (0xC2, 0x9A, 0x80, 0x81)
-# Puts every kind of character next to every kind of gap, to see whether tokens reach across one.
-_PROBE = "It's a test.\nOf  the 2,048 \t(ways)!\n\n in the\r\nÉté ́x  y ΟΔΟΣ 中文 . "
+_TEXT_BYTES_AT_ONCE = 1 << 20
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -62,9 +51,9 @@ def tokenize(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = not parse_special_tokens
-        encoder, total = _Encoder(tokenizer, np.dtype(f"<u{width}")), 0
+        cache, total = WordCache(tokenizer, np.dtype(f"<u{width}")), 0
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = cache.encode(batch["text"])
             starts = offsets + np.arange(len(offsets))
             ended = binary_array(np.insert(ids, offsets[1:], end_id), starts)
             columns = [ended, np.diff(starts), total + starts[:-1]]
@@ -91,56 +80,3 @@ def token_pieces(
         f"least(n_tokens - start, {max_length:d}) AS length",
         f"substring(ids, int(4 * start + 1), {4 * max_length:d}) AS ids",
     )
-
-
-class _Encoder:
-    """Encodes texts word by word, unless the tokenizer has tokens that reach across a gap."""
-
-    def __init__(self, tokenizer: Tokenizer, id_type: np.dtype) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer, self._id_type, self._by_word = tokenizer, id_type, True
-        self._forget()
-        whole = tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == whole
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the offsets at which the texts begin."""
-        if len(self._words) > _MAX_KNOWN_WORDS or len(self._ids) > _MAX_KNOWN_IDS:
-            self._forget()
-        data, text_offsets = flat_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[text_offsets] = True
-        if self._by_word:
-            is_cut[_gap_starts(data)] = True
-        cuts = np.flatnonzero(is_cut)
-        words = self._numbers_of(binary_array(data, cuts))
-        lengths = self._lengths[words]
-        ids = self._ids[ranges(offsets_of(self._lengths)[words], lengths)]
-        return ids, offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._lengths = np.empty(0, self._id_type), np.empty(0, np.int64)
-
-    def _numbers_of(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the known ones, after encoding those that are new."""
-        n_known = len(self._words)
-        # A dictionary lists values by first appearance, so the known words keep their places.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        ids, lengths = [self._ids], [self._lengths]
-        new_words = self._words[n_known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        for group in batched(new_words, _WORDS_PER_CALL):
-            found = self._tokenizer.encode(group, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, self._id_type))
-            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(group)))
-        self._ids, self._lengths = np.concatenate(ids), np.concatenate(lengths)
-        return numbered.indices.to_numpy()[n_known:]
-
-
-def _gap_starts(data: np.ndarray) -> np.ndarray:
-    """The positions of the spaces and line feeds that surely follow no other white space."""
-    is_gap = (data[2:] == ord(" ")) | (data[2:] == ord("\n"))
-    starts = np.flatnonzero(is_gap & (data[1:-1] > ord(" "))) + 2
-    return starts[~np.isin(data[starts - 2], _WIDE_SPACE_BYTES)]
