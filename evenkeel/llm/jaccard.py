@@ -19,18 +19,14 @@ from pyspark.sql import functions as F
 
 from evenkeel.llm import tiles
 from evenkeel.llm.documents import id_order, row_key, with_keys_of
-from evenkeel.llm.signatures import frequency_sketch, signatures, sorted_arrays
+from evenkeel.llm.signatures import SHARED_PER_SPARE, frequency_sketch, signatures, sorted_arrays
+from evenkeel.operators.aggregates import value_counts
 from evenkeel.operators.components import smallest_connected_node
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.topk import first_k_per_key
 from evenkeel.sources.tables import with_row_ids
 from evenkeel.workspace import materialize
 
-_TEXT_BYTES_AT_ONCE = 1 << 20
-_SKETCH_PARTS = 16
-# Prefix shingles keep this many bits more than it takes to number all shingles of the corpus.
-_SPARE_TOKEN_BITS = 6
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -118,23 +114,34 @@ class JaccardJoin:
         by_id = [F.asc_nulls_last("row_key.doc_id"), "node"]
         firsts = first_k_per_key(signed.where("size > 0"), ["fingerprint"], by_id, 1)
         sets = materialize(firsts.drop("place"), "jaccard-sets")
-        blocks = materialize(self._blocks(sets), "jaccard-blocks")
-        sized = lookup_join(blocks, sets.select("node", "size", "bitmap"), ["node"])
-        members = materialize(sized, "jaccard-members")
+        members = materialize(self._blocks(sets), "jaccard-blocks")
         cells = tiles.into_cells(members, self.percent, self.tile_shingles)
         return signed.select("node", "row_key", "size", "fingerprint"), sets, cells
 
     def _blocks(self, sets: DataFrame) -> DataFrame:
-        """Rows ``(block, node)`` such that any two similar sets have a block in common.
+        """Sets by ``block``, with size and bitmap, such that any two similar ones share a block.
 
         The smaller of the two can lack even fewer shingles, so a shorter prefix opens the blocks.
+        Their prefixes share one shingle more than the smaller has spares (Wang et al., "Can We Beat
+        the Prefix Filtering?", 2012), which rules out sets that only meet others in stock phrases.
         """
-        shorter = f"int(size * {100 - self.percent} DIV {100 + self.percent}) + 1"
-        openers = sets.selectExpr("node", f"explode(slice(prefix, 1, {shorter})) AS token")
+
+        def spares(size: str) -> str:
+            return f"{size} * {self.percent} DIV {100 * SHARED_PER_SPARE}"
+
+        shorter = f"size * {100 - self.percent} DIV {100 + self.percent} + 1 + {spares('size')}"
+        openers = sets.selectExpr("node", f"explode(slice(prefix, 1, int({shorter}))) AS token")
         owners = openers.groupBy("token").agg(F.min("node").alias("block"))
         probes = sets.selectExpr("node", "explode(prefix) AS token")
         joined = lookup_join(probes, owners.hint("merge"), ["token"]).where("node != block")
-        return joined.selectExpr("block", "explode(array(node, block)) AS node").distinct()
+        both_ends = joined.selectExpr("block", "explode(array(node, block)) AS node")
+        met = materialize(value_counts(both_ends, ["block", "node"]), "jaccard-meetings")
+
+        evidence = met.groupBy("node").agg(F.sum("n").alias("meetings"))
+        rated = sets.select("node", "size", "bitmap").join(evidence, "node")
+        smallest_partner = f"(size * {self.percent} DIV 100)"
+        plausible = rated.where(f"meetings > {spares(smallest_partner)}").drop("meetings")
+        return lookup_join(met.drop("n"), plausible, ["node"])
 
     def _screened(self, seated: DataFrame) -> DataFrame:
         return materialize(tiles.screen(seated, self.percent), "jaccard-seats")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from evenkeel.llm.arrays import bounded_batches, rows_in
 from evenkeel.llm.shingles import bitmap, shingle_sets
 
+SHARED_PER_SPARE = 25
+
 _TEXT_BYTES_AT_ONCE = 1 << 19
 _SKETCH_PARTS = 16
 # Prefix shingles keep this many bits more than it takes to number all shingles of the corpus.
@@ -51,8 +53,9 @@ def frequency_sketch(texts: DataFrame, width: int, bits: int) -> np.ndarray:
 def signatures(texts: DataFrame, width: int, percent: int, sketch: np.ndarray) -> DataFrame:
     """Each ``row_key`` with the ``size``, ``fingerprint``, ``bitmap`` and ``prefix`` of its set.
 
-    The prefix lists its rarest shingles, one more than a similar set can lack. Any order that all
-    sets share would be correct, so the sketch need not be accurate, and neither need the hashes.
+    The prefix lists its rarest shingles: those that a similar set can lack, one more, and one spare
+    for every ``SHARED_PER_SPARE`` that it must share. Any order that all sets have in common would
+    be correct, so the sketch need not be accurate, and the hashes may be cut short.
     """
     low_bits = np.uint64(64 - (len(sketch) - 1).bit_length())
     token_mask = (1 << min(63, int(sketch.sum()).bit_length() + _SPARE_TOKEN_BITS)) - 1
@@ -64,7 +67,8 @@ def signatures(texts: DataFrame, width: int, percent: int, sketch: np.ndarray) -
         cells = (shingles >> low_bits).view(np.int64)
         by_rarity = np.sort(shingles ^ (flips.value[cells].astype(np.uint64) << low_bits))
         may_lack = len(shingles) * (100 - percent) // 100
-        return by_rarity[: may_lack + 1].view(np.int64) & token_mask
+        spares = len(shingles) * percent // (100 * SHARED_PER_SPARE)
+        return by_rarity[: may_lack + 1 + spares].view(np.int64) & token_mask
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):

@@ -29,8 +29,8 @@ _TILE = [*_CELL, "down", "across"]
 _SEAT = [*_TILE, "node", "label", "is_guest", "is_across"]
 
 # A tile holds about this many sets at most, however small they are.
-_SETS_PER_TILE = 2048
-_SETS_PER_ANCHOR = 64
+_SETS_PER_TILE = 512
+_SETS_PER_ANCHOR = 32
 _ROWS_PER_BATCH = 10_000
 
 
