@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.operators.joins import lookup_join
-from evenkeel.sizing import hot_key_rows
+from evenkeel.sizing import hot_key_rows, input_rows
 from evenkeel.workspace import materialize
 
 _BATCHES_PER_CHUNK = 100
@@ -32,7 +32,8 @@ def smallest_connected_node(edges: DataFrame, source: str, target: str) -> DataF
         f"bigint(least(`{source}`, `{target}`)) AS root",
     )
     while True:
-        links = materialize(_shorten_paths(links.distinct()), "component-links")
+        distinct = materialize(links.distinct(), "component-links")
+        links = materialize(_shorten_paths(distinct), "component-links")
         if _are_stars(links):
             return links
         links = _small_star(materialize(_large_star(links), "component-links"))
@@ -63,7 +64,10 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _shorten_paths(links: DataFrame) -> DataFrame:
-    """Replace each bounded chunk of links by stars that connect the same nodes."""
+    """Replace each bounded chunk of links by stars that connect the same nodes.
+
+    The fuller the chunks, the fewer steps remain, so each task gets about one chunk's worth.
+    """
     chunk_rows = hot_key_rows(links.sparkSession) * _EDGES_PER_HOT_KEY_ROW
 
     def stars(chunk: pa.Table) -> pa.RecordBatch:
@@ -83,4 +87,5 @@ def _shorten_paths(links: DataFrame) -> DataFrame:
             for start in range(0, held.num_rows, chunk_rows):
                 yield stars(held.slice(start, chunk_rows))
 
-    return links.mapInArrow(shorten, "node bigint, root bigint")
+    chunks = 1 + input_rows(links) // chunk_rows
+    return links.coalesce(chunks).mapInArrow(shorten, "node bigint, root bigint")
