@@ -25,11 +25,13 @@ from evenkeel.llm.feistel import Permutation
 from evenkeel.llm.files import Folder, folder_at, new_folder
 from evenkeel.llm.tokens import id_bytes, tokenize
 from evenkeel.operators.slices import Slices
-from evenkeel.sizing import shuffle_partitions, task_count
+from evenkeel.sizing import input_bytes, shuffle_partitions, task_count
 from evenkeel.workspace import materialize
 
 _LAYOUT_FILE = "layout.json"
 _BYTES_PER_READ = 4 << 20
+# The longer a task tokenises, the more of its words it has met before.
+_INPUT_BYTES_PER_TASK = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,7 @@ class TokenShards:
         key: int = 0,
         sequence_length: int = 2048,
         sequences_per_shard: int = 8192,
-        waves: int = 3,
+        waves: int = 2,
     ) -> "TokenShards":
         """Tokenise ``documents`` and write their sequences to an empty folder, shuffled by ``key``.
 
@@ -112,11 +114,10 @@ class TokenShards:
         layout = Layout(n_tokens, sequence_length, sequences_per_shard, width, end_id, key)
         stream.select("doc_id", "start", "n_tokens").write.parquet(f"{path}/documents")
 
-        fragments = _fragments(stream, layout)
         per_wave = max(spark.sparkContext.defaultParallelism, math.ceil(layout.n_shards / waves))
         for first in range(0, layout.n_shards, per_wave):
             shards = range(first, min(first + per_wave, layout.n_shards))
-            materialize(_write_shards(fragments, shards, folder, layout), "written-shards")
+            materialize(_write_shards(stream, shards, folder, layout), "written-shards")
         with folder.create(_LAYOUT_FILE) as file:
             file.write(json.dumps(asdict(layout), indent=2).encode())
         return cls(spark, path, layout)
@@ -170,7 +171,9 @@ def _token_stream(
         F.xxhash64("text").alias("text_hash"),
         F.spark_partition_id().alias("source_partition"),
     )
-    slices = Slices.fit(texts, [], order, task_count(texts))
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * (1 + input_bytes(texts) // (cores * _INPUT_BYTES_PER_TASK))
+    slices = Slices.fit(texts, [], order, min(tasks, task_count(texts)))
     ranged = slices.assign(texts).repartitionById(slices.count, "_slice")
     ordered = ranged.sortWithinPartitions(*order).select("_slice", "doc_id", "text")
     encoded = tokenize(ordered, tokenizer_path, end_id, width, parse_special_tokens=False)
@@ -182,12 +185,15 @@ def _token_stream(
     return stored.withColumn("start", start), starts[-1]
 
 
-def _fragments(stream: DataFrame, layout: Layout) -> DataFrame:
-    """The part of each document that falls into each sequence, with that sequence's slot."""
+def _fragments(stream: DataFrame, shards: range, layout: Layout) -> DataFrame:
+    """The part of each document that falls into each sequence of ``shards``, with its slot."""
 
-    @F.arrow_udf("bigint")
-    def slot_of(sequences: pa.Array) -> pa.Array:
-        return pa.array(layout.permutation.forward(sequences.to_numpy()))
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = layout.permutation.forward(batch["sequence_id"].to_numpy())
+            shard = slots // layout.sequences_per_shard
+            placed = batch.append_column("slot", slots).append_column("shard", shard)
+            yield placed.filter((shard >= shards.start) & (shard < shards.stop))
 
     length, width = layout.sequence_length, layout.id_bytes
     spanned = f"sequence(start DIV {length}, (start + n_tokens - 1) DIV {length})"
@@ -197,11 +203,10 @@ def _fragments(stream: DataFrame, layout: Layout) -> DataFrame:
         f"""substring(ids, int((position - start) * {width} + 1),
             int(((sequence_id + 1) * {length} - position) * {width})) AS ids""",
     )
-    # The mark stops Spark from calling the function once to filter and again to select.
-    return parts.withColumn("slot", slot_of.asNondeterministic()("sequence_id"))
+    return parts.mapInArrow(place, f"{parts.schema.toDDL()}, slot bigint, shard bigint")
 
 
-def _write_shards(fragments: DataFrame, shards: range, folder: Folder, layout: Layout) -> DataFrame:
+def _write_shards(stream: DataFrame, shards: range, folder: Folder, layout: Layout) -> DataFrame:
     """Write a range of shards. The result lists them, and computing it does the work."""
     n_missing = -layout.n_tokens % layout.sequence_length
     filling = layout.end_id.to_bytes(layout.id_bytes, "little") * n_missing
@@ -217,11 +222,10 @@ def _write_shards(fragments: DataFrame, shards: range, folder: Folder, layout: L
                     raise RuntimeError(f"shard {shard} did not receive exactly its sequences")
             yield pa.record_batch({"shard": [shard]})
 
-    tasks = min(len(shards), shuffle_partitions(fragments.sparkSession))
-    placed = fragments.selectExpr("*", f"slot DIV {layout.sequences_per_shard} AS shard")
-    wanted = placed.where(F.col("shard").between(shards[0], shards[-1]))
-    task = F.expr(f"int((shard - {shards[0]}) * {tasks} DIV {len(shards)})")
-    ordered = wanted.repartitionById(tasks, task).sortWithinPartitions("slot", "position")
+    tasks = min(len(shards), shuffle_partitions(stream.sparkSession))
+    task = F.expr(f"int((shard - {shards.start}) * {tasks} DIV {len(shards)})")
+    ranged = _fragments(stream, shards, layout).repartitionById(tasks, task)
+    ordered = ranged.sortWithinPartitions("slot", "position")
     return ordered.select("shard", "position", "ids").mapInArrow(write, "shard bigint")
 
 
