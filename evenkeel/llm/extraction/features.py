@@ -9,8 +9,10 @@ from evenkeel.llm.extraction.dom import HINT_WORDS, TEXT, Node
 
 _TAG_GROUPS = (TEXT, "p", "h1", "h2 h3 h4 h5 h6", "li dd dt ul ol dl", "table tr td th", "article")
 _GROUP_OF_TAG = {tag: n for n, tags in enumerate(_TAG_GROUPS) for tag in tags.split()}
-_RUN, _PARAGRAPH, _TITLE, _HEADING = range(4)
+_RUN, _PARAGRAPH, _TITLE, _HEADING, _LIST, _TABLE, _ARTICLE = range(len(_TAG_GROUPS))
 _LONG_RUN_CHARS = 80
+# The lowest bit. Every other hint speaks against a node.
+_CONTENT_HINT = 1
 
 
 class Forest:
@@ -42,6 +44,10 @@ class Forest:
         totals = offsets_of(values)
         return totals[:-1] - totals[self.root]
 
+    def page_max(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the largest value in its page."""
+        return np.maximum.reduceat(values, self.page_starts[:-1]).repeat(np.diff(self.page_starts))
+
     def inherited(self, values: np.ndarray, combine: np.ufunc) -> np.ndarray:
         """For each node, its value combined with those of all its ancestors."""
         values = values.copy()
@@ -56,73 +62,104 @@ class Forest:
 
 def node_features(forest: Forest) -> np.ndarray:
     """A matrix of feature by node."""
-    nodes, parent, root = forest.nodes, forest.parent, forest.root
-    group = np.array([_GROUP_OF_TAG.get(node.tag, -1) for node in nodes])
-    hints = np.array([node.hints for node in nodes])
-    own_chars = np.array([len(node.text) for node in nodes])
-    own_prose = np.maximum(own_chars - [node.link_chars for node in nodes], 0)
-    chars, prose, runs, long_runs, titles, controls = map(
-        forest.subtree_sum,
-        (
-            own_chars,
-            own_prose,
-            group == _RUN,
-            own_prose >= _LONG_RUN_CHARS,
-            group == _TITLE,
-            np.array([node.controls for node in nodes]),
-        ),
-    )
-    share, link_density = _ratio(prose, prose[root]), _ratio(chars - prose, chars)
-    subtree = [chars, share, link_density, _ratio(prose, runs), long_runs, titles, controls]
-
-    # The first hint is that of content, and any other speaks against a node.
-    is_hinted_out = hints > 1
-    hinted_in, hinted_out = forest.nearest(hints == 1), forest.nearest(is_hinted_out)
-    # Wrappers are often named after a part, as in "has-sidebar", but then they hold the title.
-    lasting_hints = forest.inherited(np.where(titles > 0, hints & 1, hints), np.bitwise_or)
-    attributes = [
-        *(lasting_hints >> bit & 1 for bit in range(len(HINT_WORDS))),
-        is_hinted_out,
-        lasting_hints > 1,
-        forest.depth[hinted_in] - forest.depth[hinted_out],
-        forest.subtree_sum(hints == 1),
-        forest.subtree_sum(hints == 1)[root] > 0,
-        share[hinted_in],
-        share[hinted_out],
-    ]
-
-    # A section is the container of a flow of paragraphs, and the body the section richest in prose.
-    section = forest.nearest((group < _RUN) | (group > _HEADING + 1))
-    unmarked_prose = np.where(lasting_hints > 1, 0, own_prose)
-    flow = np.bincount(section, unmarked_prose, len(nodes))
-    richness = _ratio(flow, np.maximum.reduceat(flow, forest.page_starts[:-1])[_pages(forest)])
-    titled = forest.nearest(titles > 0)
-    context = [
-        forest.depth,
-        forest.inherited(richness, np.maximum),
-        richness[section],
-        forest.subtree_sum(richness == 1),
-        forest.depth[section] - forest.depth[forest.nearest(richness == 1)],
-        forest.depth[section] - forest.depth[titled],
-        _ratio(forest.subtree_sum(unmarked_prose), prose),
-        *(measure[section] for measure in subtree),
-        link_density[titled],
-        titled == root,
-        titles[root],
-        forest.sum_before(group == _TITLE),
-        _ratio(forest.sum_before(own_prose), prose[root]),
-        _ratio(forest.sum_before(own_prose) + prose, prose[root])[section],
-    ]
-
-    kin = parent * (len(_TAG_GROUPS) + 1) + group + 1
-    alike = np.bincount(kin)[kin]
-    siblings = [np.bincount(parent)[parent], alike, alike[section], _ratio(chars, chars[parent])]
-    kinds = [group == n for n in range(len(_TAG_GROUPS))] + [group[parent]]
-    return np.array([*subtree, *attributes, *context, *siblings, *kinds], np.float32)
-
-
-def _pages(forest: Forest) -> np.ndarray:
-    return np.cumsum(forest.depth == 0) - 1
+    measures = _Measures(forest)
+    families = (measures.density, measures.attributes, measures.place, measures.siblings)
+    return np.array([feature for family in families for feature in family()], np.float32)
+
+
+class _Measures:
+    """What the families of features have in common. Prose is the text outside links."""
+
+    def __init__(self, forest: Forest) -> None:
+        self.forest, nodes = forest, forest.nodes
+        self.group = np.array([_GROUP_OF_TAG.get(node.tag, -1) for node in nodes])
+        self.hints = np.array([node.hints for node in nodes])
+        own_chars = np.array([len(node.text) for node in nodes])
+        self.own_prose = np.maximum(own_chars - [node.link_chars for node in nodes], 0)
+        self.chars, self.prose = map(forest.subtree_sum, (own_chars, self.own_prose))
+        self.share = _ratio(self.prose, self.prose[forest.root])
+        self.link_density = _ratio(self.chars - self.prose, self.chars)
+        self.titles = forest.subtree_sum(self.group == _TITLE)
+        # A section is the container of a flow of paragraphs, headings and lists.
+        self.section = forest.nearest((self.group < _RUN) | (self.group > _LIST))
+        # A wrapper is often named after a part, as in "has-sidebar", but then it holds the title.
+        telling = np.where(self.titles > 0, self.hints & _CONTENT_HINT, self.hints)
+        self.lasting_hints = forest.inherited(telling, np.bitwise_or)
+
+    def density(self) -> list[np.ndarray]:
+        """How much text of which sort lies in the node's subtree, and in that of its section."""
+        total = self.forest.subtree_sum
+        runs, long_runs = total(self.group == _RUN), total(self.own_prose >= _LONG_RUN_CHARS)
+        own = [
+            self.chars,
+            self.share,
+            self.link_density,
+            self.titles,
+            long_runs,
+            _ratio(long_runs, runs),
+            _ratio(self.prose, runs),
+            total(np.array([node.controls for node in self.forest.nodes])),
+        ]
+        return own + [measure[self.section] for measure in own]
+
+    def attributes(self) -> list[np.ndarray]:
+        """The tags and the hint words of the node and of those above and below it."""
+        forest = self.forest
+        is_content, is_clutter = self.hints == _CONTENT_HINT, self.hints > _CONTENT_HINT
+        content, clutter = forest.nearest(is_content), forest.nearest(is_clutter)
+        articles, contents = map(forest.subtree_sum, (self.group == _ARTICLE, is_content))
+        return [
+            *(self.group == group for group in range(len(_TAG_GROUPS))),
+            self.group[forest.parent],
+            *(self.lasting_hints >> bit & 1 for bit in range(len(HINT_WORDS))),
+            is_clutter,
+            self.lasting_hints > _CONTENT_HINT,
+            forest.depth[content] - forest.depth[clutter],
+            contents,
+            contents[content] - is_content[content],
+            (articles[forest.root] > 0) & (forest.nearest(self.group == _ARTICLE) == forest.root),
+            self.share[content],
+            self.share[clutter],
+        ]
+
+    def place(self) -> list[np.ndarray]:
+        """Where the node lies relative to the title and to the section that is richest in prose."""
+        forest, section, depth = self.forest, self.section, self.forest.depth
+        unsuspected = np.where(self.lasting_hints > _CONTENT_HINT, 0, self.own_prose)
+        flow = np.bincount(section, unsuspected, len(section))
+        richness = _ratio(flow, forest.page_max(flow))
+        titled = forest.nearest(self.titles > 0)
+        title_depth = forest.page_max(np.where(self.group == _TITLE, depth, 0))
+        before, everything = forest.sum_before(self.own_prose), self.prose[forest.root]
+        return [
+            depth,
+            richness[section],
+            forest.inherited(richness, np.maximum),
+            forest.subtree_sum(richness == 1),
+            depth[section] - depth[forest.nearest(richness == 1)],
+            _ratio(forest.subtree_sum(unsuspected), self.prose),
+            depth[section] - depth[titled],
+            title_depth - depth[titled],
+            self.link_density[titled],
+            titled == forest.root,
+            self.titles[forest.root],
+            forest.sum_before(self.group == _TITLE),
+            _ratio(before, everything),
+            _ratio(before + self.prose, everything)[section],
+        ]
+
+    def siblings(self) -> list[np.ndarray]:
+        """How many siblings the node and its section have, and what share of them it is."""
+        parent = self.forest.parent
+        kin = parent * (len(_TAG_GROUPS) + 1) + self.group + 1
+        alike, children = np.bincount(kin)[kin], np.bincount(parent, minlength=len(parent))
+        return [
+            alike,
+            alike[self.section],
+            children[parent],
+            children[self.section],
+            _ratio(self.chars, self.chars[parent]),
+        ]
 
 
 def _ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:

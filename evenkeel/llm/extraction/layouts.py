@@ -7,10 +7,12 @@ reads no words, so the text is filler.
 
 import random
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 from evenkeel.llm.extraction.dom import HINT_WORDS, LABEL_ATTRIBUTE
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+_PARAGRAPH_BOXES = ("<section>{}</section>", "<div>{}</div>", "<div><div>{}</div></div>")
 _KEEP, _DROP = f'{LABEL_ATTRIBUTE}="keep"', f'{LABEL_ATTRIBUTE}="drop"'
 
 
@@ -25,14 +27,15 @@ class _Site:
     def __init__(self, dice: random.Random) -> None:
         self._dice = dice
         self._uses_semantic_tags = self._chance(0.5)
-        self._naming = dice.choice((0, 0.7, 1, 1, 1))
+        self._naming = dice.choice((0, 0, 0.7, 1, 1, 1))
         self._paragraph_words = dice.choice((2, 8, 25, 60, 60) if self._naming == 1 else (25, 60))
+        self._paragraph_tag = "div" if self._chance(0.15) else "p"
 
     def page(self) -> str:
         """A whole page."""
         top = self._some(self._header, self._menu, self._notice, self._advert)
         bottom = self._some(self._form, self._advert, self._notice, share=0.2)
-        main = self._article() + self._some(self._comments, self._related, self._social, share=0.35)
+        main = self._article() + self._some(self._comments, self._related, self._social, share=0.45)
         columns = [self._wrapped(main), *([self._sidebar()] if self._chance(0.5) else [])]
         self._dice.shuffle(columns)
         if not self._uses_semantic_tags and self._chance(0.2):
@@ -48,14 +51,16 @@ class _Site:
             title += f"<p>{self._text(3)}</p>"
         if self._chance(0.2):
             title = self._part("header", title, _KEEP)
-        count = self._dice.choice((1, 1, 2, 3, 5, 8, 14)) + (0 if self._naming == 1 else 2)
+        count = self._dice.choice((1, 1, 2, 3, 5, 8, 14))
         parts = [self._prose() for _ in range(count)]
         for clutter in (self._advert, self._related, self._form, self._notice):
             if self._naming == 1 and self._chance(0.15):
                 parts.insert(self._dice.randint(0, len(parts)), clutter())
         body = "".join(parts)
-        if self._chance(0.15):
-            body = "".join(f"<section>{part}{self._prose()}</section>" for part in parts)
+        if self._chance(0.3):
+            box = self._dice.choice(_PARAGRAPH_BOXES)
+            groups = batched(parts, self._dice.choice((1, 2, 4)))
+            body = "".join(box.format("".join(group)) for group in groups)
         if self._chance(0.3):
             body = self._part("content", body, _KEEP)
         body += self._some(self._social, self._comments, self._footer, share=0.12)
@@ -73,7 +78,7 @@ class _Site:
         if self._chance(0.2):
             text += f" {self._link()} {self._text(self._paragraph_words)}"
         if self._chance(0.7):
-            return f"<p>{text}</p>"
+            return f"<{self._paragraph_tag}>{text}</{self._paragraph_tag}>"
         cells = self._several(lambda: f"<td>{self._text(2)}</td>", 3)
         return self._dice.choice(
             (
@@ -123,7 +128,7 @@ class _Site:
 
     def _comments(self) -> str:
         tag = self._dice.choice(("div", "div", "li", "article"))
-        words = self._dice.choice((8, 20, 70) if self._naming == 1 else (8, 20))
+        words = self._dice.choice((8, 20, 30, 70))
         item, inner = self._dice.choice((("", ""), ("comment", ""), ("comment", "content")))
         author = self._dice.choice(("", f"<b>{self._text(2)}</b>", f"<div>{self._link()}</div>"))
 
@@ -148,6 +153,8 @@ class _Site:
     def _wrapped(self, inner: str) -> str:
         if self._chance(0.55):
             return inner
+        if self._uses_semantic_tags and self._chance(0.3):
+            return f"<main>{inner}</main>"
         names = ("row", "page", "main", "content", "content has-sidebar", "with-sidebar", "form")
         name = self._dice.choice(names) if self._chance(self._naming) else "c2"
         return f'<div class="{name}">{inner}</div>'
@@ -164,7 +171,7 @@ class _Site:
         return f"<h3>{self._text(2)}</h3>"
 
     def _blurb(self) -> str:
-        text = self._text(self._dice.choice((5, 12, 25) if self._naming == 1 else (4, 9)))
+        text = self._text(self._dice.choice((5, 12, 25)))
         return f"<p>{text}</p>" if self._chance(0.5) else text
 
     def _text(self, typical_words: int) -> str:

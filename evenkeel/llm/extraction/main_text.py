@@ -17,7 +17,7 @@ from evenkeel.llm.extraction.features import Forest, node_features
 from evenkeel.llm.extraction.layouts import labelled_pages
 
 _HTML_BYTES_AT_ONCE = 1 << 20
-_GENERATED_PAGES = 1200
+_GENERATED_PAGES = 2000
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> DataFrame:
@@ -40,7 +40,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees | None = None) -> Da
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def fit_model(labelled: Iterable[str], n_trees: int = 120, depth: int = 6) -> BoostedTrees:
+def fit_model(labelled: Iterable[str], n_trees: int = 160, depth: int = 6) -> BoostedTrees:
     """Learn which nodes hold main text from a sample of pages that is small enough for memory.
 
     The pages mark elements with ``data-main-text="keep"``, and exceptions within with ``"drop"``.
