@@ -68,7 +68,9 @@ class DigestIndex:
         rows = with_row_ids(keyed, "row")
         for step in _id_ranges(rows, steps):
             firsts = rows.where(step).groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
-            append_bucketed(self.unseen(firsts), self.table_path, "digest", self.buckets)
+            # Unless they are stored, Spark joins first and groups afterwards, hot digests and all.
+            new = self.unseen(materialize(firsts, "delivered-digests"))
+            append_bucketed(new, self.table_path, "digest", self.buckets)
 
         groups = rows.groupBy("digest").agg(
             F.count("*").alias("group_size"),
