@@ -3,8 +3,9 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,7 @@ _WHILE_STORING = {
 }
 _PROCESS_ID = uuid.uuid4().hex
 _own_folders: set[str] = set()
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
 _open_blocks: list[tuple[SparkSession, str]] = []
 _settings_lock = threading.Lock()
 
@@ -42,7 +44,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, in this process's own part of the shared folder."""
     own_folder = f"{shared_folder(spark)}/evenkeel-{_PROCESS_ID}"
     _own_folders.add(own_folder)
-    return f"{own_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_step_folder.get() or own_folder}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
@@ -89,6 +91,22 @@ def materialize(frame: DataFrame, purpose: str, compression: str = "snappy") ->
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def materialize_and_tidy(
+    spark: SparkSession, compute: Callable[[], DataFrame], purpose: str
+) -> DataFrame:
+    """Store what ``compute`` returns, and remove the scratch tables that it made on the way."""
+    own_folder = scratch_path(spark, f"{purpose}-steps")
+    outer = _step_folder.set(own_folder)
+    try:
+        frame = compute()
+    finally:
+        _step_folder.reset(outer)
+    result = materialize(frame, purpose)
+    file_system, location = hadoop_path(spark, own_folder)
+    file_system.delete(location, True)
+    return result
+
+
 def reusable(frame: DataFrame, purpose: str) -> DataFrame:
     """Prepare ``frame`` for being read several times: store it, unless recomputing is cheaper."""
     return frame if is_plain_scan(frame) or is_small(frame) else materialize(frame, purpose)

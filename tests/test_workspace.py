@@ -50,6 +50,27 @@ def test_sizes_come_from_the_files_and_are_huge_when_unknown(spark, small_tables
     assert not sizing.is_small(spark.createDataFrame(offers.rdd, offers.schema))
 
 
+def test_only_the_result_of_a_computation_stays_stored(spark):
+    def compute():
+        steps.append(workspace.materialize(earlier.selectExpr("id + 1 AS id"), "step"))
+        return steps[0]
+
+    earlier, steps = workspace.materialize(spark.range(2), "earlier"), []
+    assert sorted(rows_of(workspace.materialize_and_tidy(spark, compute, "sum"))) == [(1,), (2,)]
+    assert not any(Path(urlparse(file).path).exists() for file in steps[0].inputFiles())
+    assert earlier.count() == 2
+
+
+def test_default_settings_yield_to_the_session_and_last_only_for_their_block(spark):
+    session = spark.newSession()
+    session.conf.set("chosen", "own")
+    with workspace.default_settings(session, {"chosen": "default", "open": "default"}):
+        with workspace.default_settings(session, {"open": "default"}):
+            pass
+        assert (session.conf.get("chosen"), session.conf.get("open")) == ("own", "default")
+    assert (session.conf.get("chosen"), session.conf.get("open", None)) == ("own", None)
+
+
 def test_discarding_scratch_leaves_the_rest_of_the_shared_folder_alone(spark):
     (stored,) = workspace.materialize(spark.range(1).coalesce(1), "ids").inputFiles()
     foreign = Path(workspace.shared_folder(spark), "evenkeel-of-another-process")
