@@ -1,7 +1,7 @@
 """Generated training pages, whose main text is known because it is marked while they are built.
 
 The pages vary as sites do: semantic tags, named or anonymous ``div`` elements or layout tables,
-articles from one word to many screens, and clutter before, after and inside the article. The model
+articles from none to many screens, and clutter before, after and inside the article. The model
 reads no words, so the text is filler.
 """
 
@@ -35,7 +35,8 @@ class _Site:
         """A whole page."""
         top = self._some(self._header, self._menu, self._notice, self._advert)
         bottom = self._some(self._form, self._advert, self._notice, share=0.2)
-        main = self._article() + self._some(self._comments, self._related, self._social, share=0.45)
+        article = "" if self._naming == 1 and self._chance(0.08) else self._article()
+        main = article + self._some(self._comments, self._related, self._social, share=0.45)
         columns = [self._wrapped(main), *([self._sidebar()] if self._chance(0.5) else [])]
         self._dice.shuffle(columns)
         if not self._uses_semantic_tags and self._chance(0.2):
