@@ -65,10 +65,16 @@ class Curriculum:
             F.struct("*").alias("document"), F.struct(doc_id(), _content()).alias("identity")
         )
         distinct = first_k_per_key(keyed, ["identity"], ["identity"], 1).drop("place")
-        wanted = self.draws.select(F.struct("doc_id", "content").alias("identity"), "position")
+        # A row is drawn once per epoch at most.
+        wanted = self.draws.groupBy("row", F.struct("doc_id", "content").alias("identity")).agg(
+            F.collect_list("position").alias("positions")
+        )
         # The hint keeps Spark from building a hash table of texts.
-        drawn = lookup_join(wanted, distinct.hint("merge"), ["identity"]).drop("identity")
-        slices = Slices.fit(wanted, [], ["position"], task_count(self.documents))
+        joined = lookup_join(wanted, distinct.hint("merge"), ["identity"])
+        # Storing the join means that only one shuffle of the texts is on disk at a time.
+        stored = materialize(joined.select("document", "positions"), "drawn-documents", "zstd")
+        drawn = stored.select("document", F.explode("positions").alias("position"))
+        slices = Slices.fit(self.draws, [], ["position"], task_count(self.documents))
         ranged = slices.assign(drawn).repartitionById(slices.count, "_slice")
         return ranged.sortWithinPartitions("position").select("document.*")
 

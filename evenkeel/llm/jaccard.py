@@ -13,6 +13,7 @@ shingles each has a chance of about n * n / 2 ** 64 that its overlap is counted
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from evenkeel.operators.components import smallest_connected_node
 from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.topk import first_k_per_key
 from evenkeel.sources.tables import with_row_ids
-from evenkeel.workspace import materialize
+from evenkeel.workspace import materialize, materialize_and_tidy
 
 
 @dataclass(frozen=True)
@@ -55,31 +56,8 @@ class JaccardJoin:
         id, is kept. Only enough links to connect each component are verified, so a large group of
         near copies does not cost its square.
         """
-        rows, sets, members = self._candidates(documents)
-        crowded = members.where("slices > 1")
-        seats = self._screened(tiles.slice_tiles(members))
-        arrays = self._arrays(documents, sets, seats.select("node").union(crowded.select("node")))
-        links = tiles.verify(seats, arrays, self.percent, spanning=True)
-        roots = smallest_connected_node(links, "node", "partner")
-        if not crowded.isEmpty():
-            labelled = materialize(_with_labels(crowded, roots), "jaccard-labelled")
-            seats = self._screened(tiles.crossing_tiles(labelled))
-            links = tiles.verify(seats, arrays, self.percent, spanning=True)
-            roots = smallest_connected_node(roots.union(links.drop("overlap")), "node", "root")
-
-        classes = _with_labels(sets.select("node", "fingerprint", "row_key.doc_id"), roots)
-        firsts = classes.groupBy("label").agg(
-            F.min("doc_id").alias("component_id"), F.min_by("node", id_order()).alias("first_node")
-        )
-        named = lookup_join(classes, materialize(firsts, "jaccard-components"), ["label"])
-        lookup = materialize(named.drop("label", "node", "doc_id"), "jaccard-classes")
-        return lookup_join(rows, lookup, ["fingerprint"], "left").selectExpr(
-            "row_key.doc_id",
-            "size AS n_shingles",
-            "if(size = 0, row_key.doc_id, component_id) AS component_id",
-            "size = 0 OR node = first_node AS kept",
-            "row_key",
-        )
+        compute = partial(self._components, documents)
+        return materialize_and_tidy(documents.sparkSession, compute, "jaccard-groups")
 
     def links(self, documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Every link between different sets, and which set each document has.
@@ -106,6 +84,33 @@ class JaccardJoin:
         membership = lookup_join(rows, names, ["fingerprint"], "left")
         return links, membership.select("row_key.doc_id", "set_id")
 
+    def _components(self, documents: DataFrame) -> DataFrame:
+        rows, sets, members = self._candidates(documents)
+        crowded = members.where("slices > 1")
+        seats = self._screened(tiles.slice_tiles(members))
+        arrays = self._arrays(documents, sets, seats.select("node").union(crowded.select("node")))
+        links = tiles.verify(seats, arrays, self.percent, spanning=True)
+        roots = smallest_connected_node(links, "node", "partner")
+        if not crowded.isEmpty():
+            labelled = materialize(_with_labels(crowded, roots), "jaccard-labelled")
+            seats = self._screened(tiles.crossing_tiles(labelled))
+            links = tiles.verify(seats, arrays, self.percent, spanning=True)
+            roots = smallest_connected_node(roots.union(links.drop("overlap")), "node", "root")
+
+        classes = _with_labels(sets.select("node", "fingerprint", "row_key.doc_id"), roots)
+        firsts = classes.groupBy("label").agg(
+            F.min("doc_id").alias("component_id"), F.min_by("node", id_order()).alias("first_node")
+        )
+        named = lookup_join(classes, materialize(firsts, "jaccard-components"), ["label"])
+        lookup = materialize(named.drop("label", "node", "doc_id"), "jaccard-classes")
+        return lookup_join(rows, lookup, ["fingerprint"], "left").selectExpr(
+            "row_key.doc_id",
+            "size AS n_shingles",
+            "if(size = 0, row_key.doc_id, component_id) AS component_id",
+            "size = 0 OR node = first_node AS kept",
+            "row_key",
+        )
+
     def _candidates(self, documents: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The set of each row, the distinct sets, and the cells in which they must be compared."""
         texts = documents.select(row_key(), "text")
