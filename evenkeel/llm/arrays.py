@@ -1,6 +1,8 @@
 """Small helpers for working on Arrow batches with NumPy inside a task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+import platform
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -10,6 +12,23 @@ import pyarrow as pa
 _ROWS_CONVERTED_AT_ONCE = 256
 _BYTE_MASKS = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
+_Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def releasing_memory(task: _Task) -> _Task:
+    """Make a function of batches give its freed memory back to the system when it ends.
+
+    Spark keeps Python workers alive, so they would hold their peak through all later stages.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if platform.libc_ver()[0] == "glibc":
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return run
+
 
 def bounded_batches(
     batches: Iterable[pa.RecordBatch], column: str, max_bytes: int

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from evenkeel.llm.arrays import bounded_batches, rows_in
+from evenkeel.llm.arrays import bounded_batches, releasing_memory, rows_in
 from evenkeel.llm.shingles import bitmap, shingle_sets
 
 SHARED_PER_SPARE = 25
@@ -26,6 +26,7 @@ def frequency_sketch(texts: DataFrame, width: int, bits: int) -> np.ndarray:
         counts = [part.tobytes() for part in parts.values()]
         return pa.record_batch({"part": pa.array(parts.keys(), pa.int32()), "counts": counts})
 
+    @releasing_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << bits, np.int64)
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
@@ -70,6 +71,7 @@ def signatures(texts: DataFrame, width: int, percent: int, sketch: np.ndarray) -
         spares = len(shingles) * percent // (100 * SHARED_PER_SPARE)
         return by_rarity[: may_lack + 1 + spares].view(np.int64) & token_mask
 
+    @releasing_memory
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
             sets = list(shingle_sets(batch["text"], width))
@@ -90,6 +92,7 @@ def signatures(texts: DataFrame, width: int, percent: int, sketch: np.ndarray) -
 def sorted_arrays(texts: DataFrame, width: int) -> DataFrame:
     """Each ``node`` with the ascending hashes of its ``shingles`` as one binary value."""
 
+    @releasing_memory
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches, "text", _TEXT_BYTES_AT_ONCE):
             arrays = [shingles.tobytes() for shingles in shingle_sets(batch["text"], width)]

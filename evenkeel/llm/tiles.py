@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from evenkeel.functions.columns import sql_double
-from evenkeel.llm.arrays import groups_in
+from evenkeel.llm.arrays import groups_in, releasing_memory
 from evenkeel.llm.shingles import fold_bitmaps, overlap
 from evenkeel.operators.joins import lookup_join
 from evenkeel.sizing import shuffle_partitions
@@ -128,6 +128,7 @@ def _over_tiles(seats: DataFrame, compare: Callable, schema: StructType) -> Data
     """Bring each tile's sets together by ascending size, and return the rows of ``compare``."""
     arrow_schema = to_arrow_schema(schema)
 
+    @releasing_memory
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batched(compare(batches), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)

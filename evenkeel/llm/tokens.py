@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
-from evenkeel.llm.arrays import binary_array, bounded_batches
+from evenkeel.llm.arrays import binary_array, bounded_batches, releasing_memory
 from evenkeel.llm.documents import doc_id, valid_text
 from evenkeel.llm.word_cache import WordCache
 
@@ -48,6 +48,7 @@ def tokenize(
     rows = frame.drop(*added.names).withColumn("text", valid_text())
     schema = StructType([*rows.drop("text").schema, *added])
 
+    @releasing_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.encode_special_tokens = not parse_special_tokens

@@ -23,9 +23,9 @@ from evenkeel.llm.arrays import (
     scramble,
 )
 
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 _MAX_KEY_BYTES = 15
-_MAX_STORED_IDS = 8_000_000
+_MAX_STORED_IDS = 4_000_000
 _WORDS_PER_CALL = 256
 _ENDS_A_WORD = np.isin(np.arange(256), list(b" \n.,;:!?"))
 _IS_ASCII_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
