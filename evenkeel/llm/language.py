@@ -189,7 +189,7 @@ def _train(sample: DataFrame, languages: list[str], code: np.ndarray, shards: in
     def fit_shard(rows: pa.Table) -> pa.Table:
         examples = [
             (*_feature_vector(words), languages.index(row["label"]))
-            for row in sorted(rows.to_pylist(), key=itemgetter("place", "label"))
+            for row in sorted(rows.to_pylist(), key=itemgetter("place", "label", "text"))
             for words in _with_excerpts(row["text"])
         ]
         weights, squares = np.zeros(shape, np.float32), np.full(shape, 1e-4, np.float32)
@@ -216,7 +216,7 @@ def _train(sample: DataFrame, languages: list[str], code: np.ndarray, shards: in
 
     weights, schema = np.zeros(shape, np.float32), "bit int, weights binary"
     if len(languages) > 1:
-        dealt = sample.selectExpr("*", f"int(pmod(hash(place), {shards})) AS shard")
+        dealt = sample.selectExpr("*", f"int(pmod(hash(text), {shards})) AS shard")
         by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
         fits = by_shard.applyInArrow(fit_shard, schema).repartitionById(shape[1], "bit")
         for bit, averaged in fits.groupBy("bit").applyInArrow(average, schema).collect():

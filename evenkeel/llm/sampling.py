@@ -1,5 +1,6 @@
 """Bounded, repeatable samples of labelled rows for fitting classifiers."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
@@ -11,18 +12,24 @@ from evenkeel.operators.topk import first_k_per_key
 _DRAWS = 1 << 40
 # Draws enough rows to fill a quota despite chance and despite rows that turn out to be copies.
 _OVERSAMPLING = 2
+_VALUES_PER_PART = 500
 
 
 def sample_per_label(
     rows: DataFrame, value: str, counts: Mapping[object, int], quota: int
 ) -> DataFrame:
-    """Up to ``quota`` distinct values for each ``label``, numbered from 1 in ``place``.
+    """Up to ``quota`` distinct values for each ``label``.
 
     ``counts`` gives the number of rows of each label; other labels are left out. Rows are drawn
-    by a hash of their content before anything is shuffled, so the partitioning has no effect.
+    by a hash of their content before anything is shuffled, so the partitioning has no effect. A
+    large quota is filled in several parts, and ``place`` numbers the values of each from 1.
     """
-    rates = {str(label): min(1.0, _OVERSAMPLING * quota / n) for label, n in counts.items()}
-    rate = F.try_element_at(constant(rates, "map<string, double>"), F.col("label").cast("string"))
-    drawn = rows.where(F.pmod(F.xxhash64("*"), F.lit(_DRAWS)) < rate * _DRAWS)
-    distinct = drawn.select("label", value).distinct()
-    return first_k_per_key(distinct, ["label"], [F.xxhash64(value), value], quota)
+    most_parts = math.ceil(quota / _VALUES_PER_PART)
+    by_label = constant({str(label): n for label, n in counts.items()}, "map<string, double>")
+    n_rows = F.try_element_at(by_label, F.col("label").cast("string"))
+    draw = F.pmod(F.xxhash64("*"), F.lit(_DRAWS)) / _DRAWS
+    drawn = rows.where(draw * n_rows < _OVERSAMPLING * quota).select("label", value).distinct()
+    parts = F.least(F.ceil(n_rows * most_parts / quota), F.lit(most_parts))
+    parted = drawn.withColumn("part", F.pmod(F.xxhash64(value), parts))
+    order = [F.xxhash64(value), value]
+    return first_k_per_key(parted, ["label", "part"], order, quota // most_parts).drop("part")
