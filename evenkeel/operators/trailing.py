@@ -5,57 +5,116 @@ A probe comes back as several rows with partial ``n`` and ``total`` that the cal
 as none if its window is empty.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import batched
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from evenkeel.functions.times import period_number
 from evenkeel.operators.aggregates import value_counts
 from evenkeel.operators.band import BLOCK, Band
 from evenkeel.operators.cogroup import stack
 from evenkeel.operators.joins import lookup_join
-from evenkeel.operators.ordering import Running, Span, running
-from evenkeel.sizing import are_small_to_pair
+from evenkeel.operators.slices import Slices
+from evenkeel.sizing import are_small_to_pair, task_count
 from evenkeel.sources.tables import with_row_ids
 from evenkeel.workspace import materialize, reusable
 
+_BATCHES_PER_CHUNK = 32
+
 
 def trailing_totals(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, amount: str, length: int
 ) -> DataFrame:
-    """Window totals over the events that have the probe's ``keys``.
+    """Window totals over the events that have the probe's ``keys``, which must not be null.
 
     Time is divided into periods as long as the window, so a window is the end of one period and
     the start of the next. Both parts are running sums. Nothing is subtracted, so an enormous
     amount outside a window cannot blur the window's total.
+
+    Events are shuffled and sorted once and never stored. Each bounded chunk of that order answers
+    its own probes, and hands on only the totals of the periods that go on in other chunks.
     """
-    # At one instant, events have negative turns and so come before the probes. Rows that differ
-    # in any column take different turns, which lets a crowded instant be divided between tasks.
-    turn = "shiftrightunsigned(hash(*), 1)"
     happened = events.selectExpr(
-        *keys, f"`{time}` AS _at", f"-1 - {turn} AS _turn", f"`{amount}` AS _amount"
+        *keys, f"`{time}` AS _at", "hash(*) AS _turn", f"`{amount}` AS _amount"
     )
     ends = f"(`{time}` AS _at, true AS _is_end), (`{time}` - {length:d}L AS _at, false AS _is_end)"
-    asked = probes.selectExpr("*", f"{turn} AS _turn", f"inline(array({ends}))").drop(time)
-    # Running sums read their input three times, which would repeat any join behind it.
-    moments = reusable(stack([asked, happened]), "timeline")
-    timeline = moments.withColumn("_period", period_number(F.col("_at"), length))
-    one = F.expr("int(_amount IS NOT NULL)")
-    sums = {
-        "_n_so_far": Running("sum", one),
-        "_total_so_far": Running("sum", "_amount"),
-        "_n_to_come": Running("sum", one, Span.ONWARD),
-        "_total_to_come": Running("sum", "_amount", Span.ONWARD),
-    }
-    answered = running(timeline, [*keys, "_period"], ["_at", "_turn"], sums).where("_turn >= 0")
-    return answered.selectExpr(
+    asked = probes.selectExpr("*", "hash(*) AS _turn", f"inline(array({ends}))").drop(time)
+    timeline = stack([asked, happened]).withColumn("_period", period_number(F.col("_at"), length))
+    # Spark sorts fastest by a single number. This one is a lane, which is a hash of the group, then
+    # the time within the period, and then a bit that puts the events of an instant first.
+    group, time_bits = [*keys, "_period"], length.bit_length() + 1
+    moment = 2 * F.pmod("_at", F.lit(length)) + F.isnotnull("_is_end").cast("int")
+    timeline = timeline.withColumn("_at", F.shiftleft(F.xxhash64(*group), time_bits) + moment)
+    # Rows that differ in any column take different turns, which divides a crowded instant.
+    slices = Slices.fit(timeline, [], ["_at", "_turn"], task_count(timeline))
+    sliced = slices.assign(timeline).drop("_key", "_turn").repartitionById(slices.count, "_slice")
+    ordered = sliced.sortWithinPartitions("_at")
+    local = materialize(_sums_within_chunks(ordered, group, time_bits), "window-parts")
+
+    edges = local.where("_is_end IS NULL").select(*group, "_chunk", "n", "total")
+    beyond = materialize(_sums_beyond_chunks(edges, group), "window-carries")
+    answers = local.where("_is_end IS NOT NULL")
+    completed = lookup_join(answers, beyond, [*group, "_chunk", "_is_end"], "left")
+    return completed.selectExpr(
         *(f"`{name}`" for name in probes.columns if name != time),
-        "if(_is_end, _n_so_far, _n_to_come) AS n",
-        "if(_is_end, _total_so_far, _total_to_come) AS total",
+        "n + coalesce(_n_beyond, 0) AS n",
+        "total + coalesce(_total_beyond, 0) AS total",
     ).where("n > 0")
 
 
+def _sums_within_chunks(ordered: DataFrame, group: Sequence[str], time_bits: int) -> DataFrame:
+    """Each probe with the sums of its chunk, and those of the groups in its two outer lanes.
+
+    The end of a window gets the events before it, and its start those after it. ``_is_end`` is
+    null in the rows that stand for a whole group.
+    """
+    added = StructType.fromDDL("_chunk bigint, n bigint, total double")
+    kept = ordered.drop("_amount", "_slice", "_at").schema.toNullable()
+    schema = StructType([*kept, *added])
+
+    def summed(chunk: pa.Table, number: int) -> pa.Table:
+        run = chunk.select(group).to_pandas().groupby(group, dropna=False).ngroup().to_numpy()
+        amounts = chunk["_amount"].to_pandas()
+        values = pd.DataFrame({"n": amounts.notna(), "total": amounts.fillna(0)}, dtype=float)
+        so_far = values.groupby(run).cumsum().to_numpy()
+        to_come = values[::-1].groupby(run[::-1]).cumsum().to_numpy()[::-1]
+        lanes = chunk["_at"].to_numpy() >> time_bits
+        outer = np.flatnonzero((lanes == lanes[0]) | (lanes == lanes[-1]))
+        probes = np.flatnonzero(chunk["_is_end"].is_valid())
+        edges = outer[np.unique(run[outer], return_index=True)[1]]
+        rows = np.append(probes, edges)
+        is_end = chunk["_is_end"].take(pa.array(rows, mask=np.arange(len(rows)) >= len(probes)))
+        n, total = np.where(is_end.fill_null(False), so_far[rows].T, to_come[rows].T)
+        chunk_id = np.full(len(rows), chunk["_slice"][0].as_py() << 32 | number)
+        computed = {"_is_end": is_end, "_chunk": chunk_id, "n": n.astype(np.int64), "total": total}
+        carried = {name: chunk[name].take(rows) for name in schema.names if name not in computed}
+        return pa.table(carried | computed).select(schema.names)
+
+    def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, held in enumerate(batched(batches, _BATCHES_PER_CHUNK)):
+            yield from summed(pa.Table.from_batches(held), number).to_batches()
+
+    return ordered.mapInArrow(in_chunks, schema)
+
+
+def _sums_beyond_chunks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per group and chunk, the sums of the chunks before it and of those after it."""
+
+    def side(is_end: bool) -> DataFrame:
+        outwards = Window.partitionBy(*group).orderBy("_chunk" if is_end else F.desc("_chunk"))
+        others = outwards.rowsBetween(Window.unboundedPreceding, -1)
+        sums = (F.sum(name).over(others).alias(f"_{name}_beyond") for name in ("n", "total"))
+        return edges.select(*group, "_chunk", F.lit(is_end).alias("_is_end"), *sums)
+
+    return side(True).union(side(False))
+
+
 def trailing_band_totals(
     probes: DataFrame,
     events: DataFrame,
