@@ -16,7 +16,7 @@ from evenkeel.plans.synthetic import tables as synthetic
 from evenkeel.plans.synthetic.filler_text import filler_lines
 from evenkeel.sources.lines import write_lines
 from evenkeel.sources.tables import read_table
-from evenkeel.workspace import scratch_path
+from evenkeel.workspace import materialize, scratch_path
 
 _READINGS_PER_PERSON = 40
 _HOT_PERSON_SHARE = 0.1
@@ -134,7 +134,7 @@ def generate_uniform_encounters(spark: SparkSession, tables: str) -> DataFrame:
 
 def generate_tagged_text(spark: SparkSession, tables: str) -> DataFrame:
     """Write filler text from 200 senders and list its lines."""
-    rows = _text(spark, tables, _SENDERS)
+    rows = materialize(_text(spark, tables, _SENDERS), "generated-lines")
     write_lines(rows, scratch_path(spark, "generated-text"))
     return rows
 
