@@ -27,6 +27,7 @@ from evenkeel.llm.terms import document_frequencies, with_term_counts
 from evenkeel.workspace import materialize
 
 _FOLDS = 5
+_SAMPLE_PARTS = 64
 # A term must be this many times as common in toxic examples as in the others.
 _MIN_RATE_RATIO = 10
 # The weight of a voter who always says "clean", so that a few distant neighbours prove nothing.
@@ -175,9 +176,10 @@ def _inverse_frequencies(corpus: DataFrame, n_terms: int) -> np.ndarray:
 
 
 def _collect_examples(sample: DataFrame, max_postings: int) -> list[_Example]:
-    """The examples in the order of their lots, as far as each fold's share of postings goes."""
-    postings = F.sum(F.size("terms")).over(Window.partitionBy("fold").orderBy("lot"))
-    fitting = sample.withColumn("postings", postings).where(f"postings <= {max_postings // _FOLDS}")
+    """The examples in the order of their lots, as far as each part's share of postings goes."""
+    so_far = Window.partitionBy(F.pmod("lot", F.lit(_SAMPLE_PARTS))).orderBy("lot")
+    summed = sample.withColumn("postings", F.sum(F.size("terms")).over(so_far))
+    fitting = summed.where(F.col("postings") * _SAMPLE_PARTS <= max_postings)
     return [
         _Example(r["doc_id"], r["toxic"], r["fold"], np.int64(r["terms"]), np.int64(r["counts"]))
         for r in rows_in(fitting.toArrow().sort_by("lot").to_batches())
