@@ -17,6 +17,7 @@ from evenkeel.sizing import sample_fraction
 
 _MAX_SLICES = 20_000
 _MAX_SAMPLES = 500_000
+_SAMPLES_PER_SLICE = 100
 # Leaves enough samples where a frame has filtered out many of the rows that it reads.
 _OVERSAMPLING = 4
 
@@ -41,16 +42,34 @@ class Slices:
         keys: Sequence[str],
         order: Sequence[str],
         wanted: int,
-        samples_per_slice: int = 100,
+        samples_per_slice: int = _SAMPLES_PER_SLICE,
     ) -> "Slices":
         """Choose up to ``wanted`` slices from a sample of bounded size."""
+        drawn = frame.sample(cls.share_to_sample(frame, wanted, samples_per_slice), seed=1)
+        return cls.of_sample(drawn, keys, order, wanted, samples_per_slice)
+
+    @staticmethod
+    def share_to_sample(
+        frame: DataFrame, wanted: int, samples_per_slice: int = _SAMPLES_PER_SLICE
+    ) -> float:
+        """The share of the rows of ``frame`` that is enough for choosing ``wanted`` slices."""
+        return sample_fraction(frame, _sample_size(wanted, samples_per_slice) * _OVERSAMPLING)
+
+    @classmethod
+    def of_sample(
+        cls,
+        drawn: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        wanted: int,
+        samples_per_slice: int = _SAMPLES_PER_SLICE,
+    ) -> "Slices":
+        """Choose up to ``wanted`` slices from rows that the caller has drawn."""
         wanted = min(wanted, _MAX_SLICES)
         key_hash = F.xxhash64(F.lit(0), *keys)
         position = F.struct(key_hash.alias("_key"), *order)
-        size = min(wanted * samples_per_slice, _MAX_SAMPLES)
-        drawn = frame.sample(sample_fraction(frame, size * _OVERSAMPLING), seed=1)
         sample = drawn.select(position.alias("at"))
-        trimmed = sample.orderBy(F.rand(2)).limit(size)
+        trimmed = sample.orderBy(F.rand(2)).limit(_sample_size(wanted, samples_per_slice))
         chosen = trimmed.selectExpr("sort_array(collect_list(at)) AS sorted").selectExpr(
             f"filter(sorted, (at, i) -> i > 0 AND i % ceil(size(sorted) / {wanted}) = 0) AS cuts"
         )
@@ -81,3 +100,7 @@ class Slices:
         hashes = ", ".join(f"{key}L" for key in sorted(self.cut_keys))
         keyed = frame.withColumn("_key", self.key_hash)
         return self.assign(keyed.where(f"_key IN ({hashes})" if hashes else "false").drop("_key"))
+
+
+def _sample_size(slices: int, samples_per_slice: int) -> int:
+    return min(min(slices, _MAX_SLICES) * samples_per_slice, _MAX_SAMPLES)

@@ -1,8 +1,8 @@
 """Counts and sums of events in the time window that ends at each probe, without forming pairs.
 
 Times are whole numbers, and a window holds the events after ``time - length`` and up to ``time``.
-A probe comes back as several rows with partial ``n`` and ``total`` that the caller adds up, or
-as none if its window is empty.
+A probe comes back as one or more rows with partial ``n`` and ``total`` that the caller adds up,
+or as none if its window is empty.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,7 +11,7 @@ from itertools import batched
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,9 +23,12 @@ from evenkeel.operators.joins import lookup_join
 from evenkeel.operators.slices import Slices
 from evenkeel.sizing import are_small_to_pair, task_count
 from evenkeel.sources.tables import with_row_ids
-from evenkeel.workspace import materialize, reusable
+from evenkeel.workspace import materialize
 
 _BATCHES_PER_CHUNK = 32
+_LOTS = 1 << 40
+# Rows that differ in any column take different turns, which divides a crowded instant.
+_ORDER = ["_at", "_turn"]
 
 
 def trailing_totals(
@@ -37,82 +40,111 @@ def trailing_totals(
     the start of the next. Both parts are running sums. Nothing is subtracted, so an enormous
     amount outside a window cannot blur the window's total.
 
-    Events are shuffled and sorted once and never stored. Each bounded chunk of that order answers
-    its own probes, and hands on only the totals of the periods that go on in other chunks.
+    Rows are sorted by the time within their period, which puts both ends of a window in one place.
+    Events are shuffled once and never stored. Each bounded chunk of that order answers its own
+    probes, and hands on only the totals of the periods that go on in other chunks.
     """
-    happened = events.selectExpr(
-        *keys, f"`{time}` AS _at", "hash(*) AS _turn", f"`{amount}` AS _amount"
-    )
-    ends = f"(`{time}` AS _at, true AS _is_end), (`{time}` - {length:d}L AS _at, false AS _is_end)"
-    asked = probes.selectExpr("*", "hash(*) AS _turn", f"inline(array({ends}))").drop(time)
-    timeline = stack([asked, happened]).withColumn("_period", period_number(F.col("_at"), length))
-    # Spark sorts fastest by a single number. This one is a lane, which is a hash of the group, then
-    # the time within the period, and then a bit that puts the events of an instant first.
-    group, time_bits = [*keys, "_period"], length.bit_length() + 1
-    moment = 2 * F.pmod("_at", F.lit(length)) + F.isnotnull("_is_end").cast("int")
-    timeline = timeline.withColumn("_at", F.shiftleft(F.xxhash64(*group), time_bits) + moment)
-    # Rows that differ in any column take different turns, which divides a crowded instant.
-    slices = Slices.fit(timeline, [], ["_at", "_turn"], task_count(timeline))
+    timeline = _timeline(probes, events, keys, time, amount, length)
+    slices = Slices.fit(timeline, [], _ORDER, task_count(timeline))
+    return _window_totals(timeline, slices, keys, length)
+
+
+def _time_bits(length: int) -> int:
+    return length.bit_length() + 1
+
+
+def _timeline(
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, amount: str, length: int
+) -> DataFrame:
+    """Probes and events with their ``_period`` and the columns ``_ORDER``.
+
+    Spark sorts fastest by a single number. ``_at`` is a lane, which is a hash of the keys, then the
+    time within the period, and then a bit that puts the events of an instant before its probes.
+    """
+    turn = "hash(*) AS _turn"
+    asked = probes.selectExpr("*", turn, "1 AS _is_probe")
+    happened = events.selectExpr(*keys, time, turn, "0 AS _is_probe", f"`{amount}` AS _amount")
+    lane = F.shiftleft(F.xxhash64(F.lit(0), *keys), _time_bits(length))
+    at = lane + 2 * F.pmod(time, F.lit(length)) + F.col("_is_probe")
+    added = {"_period": period_number(F.col(time), length), "_at": at}
+    return stack([asked, happened]).withColumns(added).drop(time, "_is_probe")
+
+
+def _window_totals(
+    timeline: DataFrame, slices: Slices, keys: Sequence[str], length: int
+) -> DataFrame:
+    group = [*keys, "_period"]
     sliced = slices.assign(timeline).drop("_key", "_turn").repartitionById(slices.count, "_slice")
     ordered = sliced.sortWithinPartitions("_at")
-    local = materialize(_sums_within_chunks(ordered, group, time_bits), "window-parts")
-
-    edges = local.where("_is_end IS NULL").select(*group, "_chunk", "n", "total")
-    beyond = materialize(_sums_beyond_chunks(edges, group), "window-carries")
-    answers = local.where("_is_end IS NOT NULL")
-    completed = lookup_join(answers, beyond, [*group, "_chunk", "_is_end"], "left")
+    local = materialize(_sums_within_chunks(ordered, group, _time_bits(length)), "window-parts")
+    beyond = materialize(_sums_beyond_chunks(local.where("_is_edge"), keys), "window-carries")
+    completed = lookup_join(local.where("NOT _is_edge"), beyond, [*group, "_chunk"], "left")
     return completed.selectExpr(
-        *(f"`{name}`" for name in probes.columns if name != time),
+        *(f"`{name}`" for name in timeline.drop(*_ORDER, "_period", "_amount").columns),
         "n + coalesce(_n_beyond, 0) AS n",
         "total + coalesce(_total_beyond, 0) AS total",
     ).where("n > 0")
 
 
 def _sums_within_chunks(ordered: DataFrame, group: Sequence[str], time_bits: int) -> DataFrame:
-    """Each probe with the sums of its chunk, and those of the groups in its two outer lanes.
+    """Each probe with the sums of its chunk, and as edges, the groups of the two outer lanes.
 
-    The end of a window gets the events before it, and its start those after it. ``_is_end`` is
-    null in the rows that stand for a whole group.
+    A probe gets the earlier events of its own period and the later ones of the period before.
     """
-    added = StructType.fromDDL("_chunk bigint, n bigint, total double")
+    added = StructType.fromDDL("_chunk bigint, _is_edge boolean, n bigint, total double")
     kept = ordered.drop("_amount", "_slice", "_at").schema.toNullable()
-    schema = StructType([*kept, *added])
+
+    def numbered(groups: pd.DataFrame) -> np.ndarray:
+        return groups.groupby(group, sort=False, dropna=False).ngroup().to_numpy()
 
     def summed(chunk: pa.Table, number: int) -> pa.Table:
-        run = chunk.select(group).to_pandas().groupby(group, dropna=False).ngroup().to_numpy()
+        at, groups = chunk["_at"].to_numpy(), chunk.select(group).to_pandas()
+        lanes, is_probe = at >> time_bits, at & 1
+        ending = numbered(groups)
+        starting = numbered(groups.assign(_period=groups["_period"] - is_probe))
         amounts = chunk["_amount"].to_pandas()
         values = pd.DataFrame({"n": amounts.notna(), "total": amounts.fillna(0)}, dtype=float)
-        so_far = values.groupby(run).cumsum().to_numpy()
-        to_come = values[::-1].groupby(run[::-1]).cumsum().to_numpy()[::-1]
-        lanes = chunk["_at"].to_numpy() >> time_bits
-        outer = np.flatnonzero((lanes == lanes[0]) | (lanes == lanes[-1]))
-        probes = np.flatnonzero(chunk["_is_end"].is_valid())
-        edges = outer[np.unique(run[outer], return_index=True)[1]]
+        so_far = values.groupby(ending).cumsum().to_numpy()
+        to_come = values[::-1].groupby(starting[::-1]).cumsum().to_numpy()[::-1]
+
+        probes = np.flatnonzero(is_probe)
+        outer = np.flatnonzero((lanes == lanes[0]) | (lanes == lanes[-1]))[::-1]
+        edges = outer[np.unique(ending[outer], return_index=True)[1]]
         rows = np.append(probes, edges)
-        is_end = chunk["_is_end"].take(pa.array(rows, mask=np.arange(len(rows)) >= len(probes)))
-        n, total = np.where(is_end.fill_null(False), so_far[rows].T, to_come[rows].T)
+        n, total = np.vstack([so_far[probes] + to_come[probes], so_far[edges]]).T
         chunk_id = np.full(len(rows), chunk["_slice"][0].as_py() << 32 | number)
-        computed = {"_is_end": is_end, "_chunk": chunk_id, "n": n.astype(np.int64), "total": total}
-        carried = {name: chunk[name].take(rows) for name in schema.names if name not in computed}
-        return pa.table(carried | computed).select(schema.names)
+        computed = [chunk_id, np.arange(len(rows)) >= len(probes), n.astype(np.int64), total]
+        carried = chunk.select(kept.names).take(rows).columns
+        return pa.table([*carried, *computed], names=[*kept.names, *added.names])
 
     def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, held in enumerate(batched(batches, _BATCHES_PER_CHUNK)):
             yield from summed(pa.Table.from_batches(held), number).to_batches()
 
-    return ordered.mapInArrow(in_chunks, schema)
-
-
-def _sums_beyond_chunks(edges: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group and chunk, the sums of the chunks before it and of those after it."""
+    return ordered.mapInArrow(in_chunks, StructType([*kept, *added]))
+
+
+def _sums_beyond_chunks(edges: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For the probes of each period and chunk, the sums of their windows in the other chunks."""
+    place = [*keys, "_period", "_chunk"]
+    # Events count for the probes of their own period and for those of the next.
+    offered = edges.selectExpr("*", "explode(array(0, 1)) AS _ahead")
+    served = offered.withColumn("_period", F.expr("_period + _ahead")).groupBy(*place)
+    sides = served.agg(
+        *(
+            F.expr(f"sum(if(_ahead = {ahead}, {name}, 0)) AS {name}_{ahead}")
+            for name in ("n", "total")
+            for ahead in (0, 1)
+        )
+    )
+    others = Window.partitionBy(*keys, "_period").rowsBetween(Window.unboundedPreceding, -1)
 
-    def side(is_end: bool) -> DataFrame:
-        outwards = Window.partitionBy(*group).orderBy("_chunk" if is_end else F.desc("_chunk"))
-        others = outwards.rowsBetween(Window.unboundedPreceding, -1)
-        sums = (F.sum(name).over(others).alias(f"_{name}_beyond") for name in ("n", "total"))
-        return edges.select(*group, "_chunk", F.lit(is_end).alias("_is_end"), *sums)
+    def beyond(name: str) -> Column:
+        earlier = F.sum(f"{name}_0").over(others.orderBy("_chunk"))
+        later = F.sum(f"{name}_1").over(others.orderBy(F.desc("_chunk")))
+        return (F.zeroifnull(earlier) + F.zeroifnull(later)).alias(f"_{name}_beyond")
 
-    return side(True).union(side(False))
+    return sides.select(*place, beyond("n"), beyond("total"))
 
 
 def trailing_band_totals(
@@ -131,13 +163,19 @@ def trailing_band_totals(
     the probes visit the block's timeline, or the events are copied to one that belongs to the
     probes; each such pair takes the way that moves fewer rows. Many probes are thus not repeated
     for every rare value near them, nor many events for every rare probe.
+
+    The events are read twice: once to count and sample them, and once to sum them.
     """
     point, block = [*band.keys, value], [*band.keys, *BLOCK]
 
     def merge(counts: DataFrame, group: Sequence[str]) -> DataFrame:
         return counts.groupBy(*group).agg(F.expr("sum(n_events) AS n_events"))
 
-    event_counts = reusable(value_counts(events, point, "n_events"), "event-counts")
+    both = stack([probes.select(time), events.select(time)])
+    tasks = task_count(both)
+    share = Slices.share_to_sample(both, tasks)
+    census = materialize(_counts_and_sample(events, point, time, share), "event-counts")
+    event_counts = merge(census, point)
     if not are_small_to_pair(probes, events):
         band = band.refined_for(event_counts, value)
     # A timeline is named by the id of its block or point, which sorts faster than their keys.
@@ -150,5 +188,21 @@ def trailing_band_totals(
     def routed(rows: DataFrame, by: list[str]) -> DataFrame:
         return lookup_join(rows, routes.select(*by, "_timeline").distinct(), by).drop(*by)
 
-    visits, copies = routed(probes, point), routed(band.into_blocks(events, value), block)
-    return trailing_totals(visits, copies, ["_timeline"], time, amount, length).drop("_timeline")
+    def timelines(asking: DataFrame, happening: DataFrame) -> DataFrame:
+        visits, copies = routed(asking, point), routed(band.into_blocks(happening, value), block)
+        return _timeline(visits, copies, ["_timeline"], time, amount, length)
+
+    drawn = census.where("_lot IS NOT NULL").withColumn(amount, F.lit(0.0))
+    slices = Slices.of_sample(timelines(probes.sample(share, seed=1), drawn), [], _ORDER, tasks)
+    totals = _window_totals(timelines(probes, events), slices, ["_timeline"], length)
+    return totals.drop("_timeline")
+
+
+def _counts_and_sample(
+    events: DataFrame, point: Sequence[str], time: str, share: float
+) -> DataFrame:
+    """Partial counts ``n_events`` per point. A ``share`` of them keep a lot and a time."""
+    lots = events.selectExpr(*point, time, f"pmod(xxhash64(*), {_LOTS}) AS _lot")
+    is_drawn = F.col("_lot") < share * _LOTS
+    masked = lots.withColumns({name: F.when(is_drawn, F.col(name)) for name in (time, "_lot")})
+    return value_counts(masked, masked.columns, "n_events")

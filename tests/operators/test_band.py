@@ -137,6 +137,31 @@ def test_a_window_excludes_its_start_and_is_not_blurred_by_huge_neighbours(sessi
     assert_same_rows(merge_totals(parts, ["key"]), [("k", 2, 0.75)])
 
 
+@pytest.mark.parametrize("length", [1, 7, 1000])
+def test_each_probe_of_a_crowded_timeline_gets_its_whole_window_in_one_row(session, length):
+    rng = random.Random(length)
+
+    def moment():
+        return rng.choice(["hot", "hot", "a", "b"]), rng.choice([14, rng.randrange(-40, 40)])
+
+    probes = [(i, *moment()) for i in range(200)]
+    events = [(*moment(), float(rng.randrange(999))) for _ in range(3000)]
+    found = trailing_totals(
+        from_records(session, probes, "id int, key string, t bigint"),
+        from_records(session, events, "key string, t bigint, amount double"),
+        ["key"],
+        "t",
+        "amount",
+        length,
+    )
+    windows = {
+        (i, key): [amount for other, u, amount in events if other == key and t - length < u <= t]
+        for i, key, t in probes
+    }
+    expected = [(*probe, len(held), sum(held)) for probe, held in windows.items() if held]
+    assert_same_rows(found, expected)
+
+
 def test_trailing_band_totals_equal_brute_force(session):
     rng = random.Random(1)
 
