@@ -19,12 +19,12 @@ _QUERY_PACKAGES = [*_JOB_PACKAGES, "evenkeel.plans.diagnostics"]
 
 def queries() -> dict[str, Query]:
     """Every function of a session and a folder of tables, by name."""
-    return _public_functions([f"{package}.queries" for package in _QUERY_PACKAGES])
+    return public_functions([f"{package}.queries" for package in _QUERY_PACKAGES])
 
 
 def jobs() -> dict[str, Callable[..., Report]]:
     """Every job on files and paths, by name."""
-    return _public_functions([f"{package}.jobs" for package in _JOB_PACKAGES])
+    return public_functions([f"{package}.jobs" for package in _JOB_PACKAGES])
 
 
 def duckdb_sql(query: Query) -> str | None:
@@ -45,7 +45,8 @@ def _expanded(path: Path) -> str:
     return re.sub(r"\{\{(\w+)\}\}", included, path.read_text(encoding="utf-8"))
 
 
-def _public_functions(module_names: list[str]) -> dict[str, Callable]:
+def public_functions(module_names: list[str]) -> dict[str, Callable]:
+    """The functions that the named modules define for others to use, by name."""
     return {
         name: member
         for module in map(importlib.import_module, module_names)

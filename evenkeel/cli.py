@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -29,31 +29,46 @@ def query(spark: SparkSession, name: str, tables: str, output: str = "") -> Repo
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. The master comes from ``spark-submit``."""
-    arguments = vars(_parser().parse_args(argv))
+    jobs = {"query": query, **catalog.jobs()}
+    return run_command("evenkeel", "Skew-proof Spark jobs.", jobs, argv, catalog.queries())
+
+
+def run_command(
+    program: str,
+    description: str,
+    jobs: Mapping[str, Callable[..., Report]],
+    argv: Sequence[str] | None = None,
+    queries: Mapping[str, catalog.Query] | None = None,
+) -> int:
+    """Run the one of ``jobs`` that ``argv`` names. Any ``queries`` can be listed."""
+    arguments = vars(_parser(program, description, jobs, bool(queries)).parse_args(argv))
     job = arguments.pop("job")
     if job is None:
-        for name, function in catalog.queries().items():
+        for name, function in queries.items():
             print(f"{name}: {_summary(function)}")
         return 0
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("evenkeel").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"evenkeel {job.__name__}").getOrCreate()
+    spark = SparkSession.builder.appName(f"{program} {job.__name__}").getOrCreate()
     try:
         job(spark, **arguments).show()
     except (ValueError, AnalysisException) as error:
-        print(f"evenkeel: {error}", file=sys.stderr)
+        print(f"{program}: {error}", file=sys.stderr)
         return 1
     finally:
         discard_scratch(spark)
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="evenkeel", description="Skew-proof Spark jobs.")
+def _parser(
+    program: str, description: str, jobs: Mapping[str, Callable], can_list: bool
+) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description=description)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    commands.add_parser("list", help="List the queries.").set_defaults(job=None)
-    for name, job in {"query": query, **catalog.jobs()}.items():
+    if can_list:
+        commands.add_parser("list", help="List the queries.").set_defaults(job=None)
+    for name, job in jobs.items():
         command = commands.add_parser(
             name.replace("_", "-"), help=_summary(job), description=inspect.getdoc(job)
         )
