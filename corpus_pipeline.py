@@ -1,8 +1,13 @@
 """From a table of raw documents to packed training sequences."""
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from evenkeel.cli import run_command
 from evenkeel.llm import stages
+from evenkeel.plans.report import Report
+from evenkeel.sources.tables import write_table
 
 STAGES = [
     ("language_id", stages.keep_identified_languages),
@@ -16,3 +21,14 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Filter, deduplicate, mix and pack the table ``documents`` of a folder of tables."""
     return stages.run_stages(spark, STAGES, sf_dir)
+
+
+def prepare(spark: SparkSession, tables: str, output: str) -> Report:
+    """Write where each piece of the documents that training takes lies in its sequence."""
+    pieces = write_table(run(spark, tables), output)
+    totals = pieces.selectExpr("count(DISTINCT sequence_id) AS sequences", "sum(length) AS tokens")
+    return Report(pieces, totals.first().asDict())
+
+
+if __name__ == "__main__":
+    sys.exit(run_command("corpus_pipeline.py", __doc__, {"prepare": prepare}))
