@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from evenkeel.llm.documents import doc_id, id_order, row_key
+from evenkeel.llm.files import new_folder
 from evenkeel.operators.joins import lookup_join
 from evenkeel.sizing import shuffle_partitions
 from evenkeel.sources.buckets import append_bucketed, read_bucketed
@@ -86,6 +87,19 @@ class DigestIndex:
             "row_key",
         )
 
+    def compacted(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """A copy in the empty folder ``path`` with one file per bucket, by default as many buckets.
+
+        Every delivery adds a file to each bucket, and an index that has grown needs more buckets
+        to keep its joins parallel. This index stays as it is, for its owner to retire.
+        """
+        new_folder(self.spark, path)
+        copy = DigestIndex.open(self.spark, path, buckets or self.buckets)
+        # If Spark knew of the buckets, it would skip the shuffle and yet read file by file.
+        entries = self.spark.read.schema(_SCHEMA).parquet(self.table_path)
+        append_bucketed(entries, copy.table_path, "digest", copy.buckets)
+        return copy
+
     def _merged_with(self, digests: DataFrame, how: str) -> DataFrame:
         aligned = digests.repartition(self.buckets, "digest")
         return aligned.join(self.entries().hint("merge"), "digest", how)

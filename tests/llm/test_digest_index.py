@@ -4,6 +4,7 @@ from collections import defaultdict
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
+import pytest
 
 from evenkeel.llm.digest_index import DigestIndex, text_digest
 from tests.compare import assert_same_rows
@@ -52,5 +53,19 @@ def test_the_index_is_sorted_and_is_merged_without_being_shuffled(spark, tmp_pat
     assert_same_rows(unseen.select("text"), [(str(n),) for n in range(50, 60)])
 
 
+def test_a_compacted_copy_has_one_file_per_bucket_and_decides_alike(spark, tmp_path):
+    index = DigestIndex.open(spark, f"{tmp_path}/grown", buckets=2)
+    decisions(index, [(n, str(n)) for n in range(90)], steps=3)
+    for buckets in (2, 5):
+        copy = index.compacted(f"{tmp_path}/in-{buckets}", buckets)
+        assert len(copy.entries().inputFiles()) == buckets
+        assert_same_rows(copy.entries().select("keep_id"), [(n,) for n in range(90)])
+    found = decisions(copy, [(100, "7"), (101, "new")]).select("keep_id", "kept")
+    assert_same_rows(found, [(7, False), (101, True)])
+    assert len(index.entries().inputFiles()) == 6
+    with pytest.raises(ValueError, match="not empty"):
+        index.compacted(f"{tmp_path}/grown")
+
+
 def test_no_documents_give_no_decisions(spark, tmp_path):
     assert decisions(DigestIndex.open(spark, str(tmp_path)), [], steps=2).isEmpty()
