@@ -13,6 +13,7 @@
 ``token_shards``   Shuffled, fixed-stride binary shards of token ids
 ``stages``         The steps that chain these into a pipeline from documents to sequences
 ``queries``        Each operator applied to a folder of tables
+``jobs``           Each operator from paths to paths, as run by ``python -m evenkeel.llm``
 =================  ==========================================================================
 
 Documents are frames with an integer ``doc_id`` and a ``text``. Operators select the columns they

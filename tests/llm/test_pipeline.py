@@ -47,5 +47,7 @@ def test_deduplicating_stages_keep_one_row_of_each_group(spark, stage, dropped):
 @pytest.mark.parametrize("rows", [[], odd_rows()], ids=["empty", "odd"])
 def test_the_pipeline_runs_on_a_folder_of_tables(spark, tmp_path, rows):
     documents(spark, rows).write.parquet(table_path(str(tmp_path), "documents"))
-    packed = corpus_pipeline.run(spark, str(tmp_path))
+    report = corpus_pipeline.prepare(spark, str(tmp_path), f"{tmp_path}/pieces")
+    packed = spark.read.parquet(f"{tmp_path}/pieces")
+    assert report.figures["sequences"] == len({row.sequence_id for row in packed.collect()})
     assert set(ids_of(packed)) == ({3, 4, 7, *range(9, 15), 100, None} if rows else set())
