List single prices only near the medians of the price guide

Symptom: configuration_price_guide shuffled 210 MB for 40 MB of input.
Evidence: Every distinct price went through four shuffles (count 57, band join 45, merge 55, ranking 44 MB), though a median needs only the middle ones.
Fix: band_distribution first sums large inputs by price range, then counts single prices only in the ranges that hold a median. A Bloom filter of fixed size drops the other offers before the shuffle. The offers are now scanned twice.
Effect: at 1 GB of input CPU 502 -> 353 s, shuffle 1.86 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.36 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 340 -> 204 MB; at 6 GB of input CPU 1148 -> 794 s, shuffle 5.51 -> 1.76 GB, spill 1.13 -> 0.00 GB, read 1.96 -> 1.89 GB, longest task 31 -> 7 s, peak JVM execution memory of a task 1158 -> 201 MB; with hot keys, at 1 GB of input CPU 418 -> 358 s, shuffle 1.80 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.35 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 306 -> 204 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import sql_double
+from evenkeel.operators.bloom import screen_by_keys
 from evenkeel.operators.joins import skew_join
 from evenkeel.sizing import are_small_to_pair, fits_broadcast, shuffle_partitions
 from evenkeel.workspace import materialize, reusable
@@ -99,6 +100,16 @@ def band_aggregate(
     return materialize(merged, "band-aggregates") if is_large else merged
 
 
+def band_screen(
+    rows: DataFrame, points: DataFrame, keys: Sequence[str], value: str, tolerance: float
+) -> DataFrame:
+    """All ``rows`` within the band of any of the ``points``, and some others. None is shuffled."""
+    band = Band(keys, tolerance)
+    reached = points.selectExpr(*keys, f"explode({band.cells_in_reach(value)}) AS _cell")
+    placed = rows.selectExpr("*", f"{band.cell(f'`{value}`')} AS _cell")
+    return screen_by_keys(placed, reached, ["_cell", *keys]).drop("_cell")
+
+
 def with_neighbours(frame: DataFrame, value: str, step: float, name: str) -> DataFrame:
     """Each row three times, with ``name`` at its value, one ``step`` below and one above.
 

@@ -1,8 +1,9 @@
 """The exact median of the amounts within each point's band.
 
-Medians cannot be merged, but histograms can, so every point gets the histogram of its band. If
-the amounts are too varied to list for every point, the histogram starts with a few wide bins,
-and only the bins that hold a point's middle ranks are divided, until each is a single amount.
+Medians cannot be merged, but histograms can, so every point gets the histogram of its band. In a
+large input its bins are ranges of amounts, and only the rows of a range that holds a point's
+middle ranks are counted amount by amount. If even those are too varied to list for every point,
+the range is divided in several steps, until each middle rank is in a bin of a single amount.
 """
 
 from collections.abc import Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from evenkeel.functions.columns import expressions
 from evenkeel.operators.aggregates import value_counts
-from evenkeel.operators.band import band_aggregate
+from evenkeel.operators.band import band_aggregate, band_screen
 from evenkeel.operators.cogroup import cogroup, stack
 from evenkeel.operators.quantiles import holds_median, ranked_median, with_ranks
 from evenkeel.operators.slices import Slices
@@ -22,6 +23,10 @@ from evenkeel.workspace import materialize, reusable
 _BITS_PER_STEP = 6
 # How many hot keys' worth of rows the full histograms of one key's points may take.
 _AFFORDABLE_HOT_KEYS = 50
+# Ranges on a logarithmic scale need no look at the data. Their width affects only the cost.
+_RANGES_PER_DOUBLING = 32
+# Lifts the logarithm of the smallest double above zero, so that ranges ascend across the signs.
+_EXPONENT_BIAS = 1075
 
 
 def band_distribution(
@@ -32,27 +37,20 @@ def band_distribution(
     tolerance: float,
     amount: str,
 ) -> DataFrame:
-    """``n``, ``low``, ``median``, ``mean`` and ``high`` of ``amount`` for each distinct point.
+    """``n``, ``low``, ``median``, ``mean`` and ``high`` of ``amount`` for distinct ``points``.
 
     They describe the ``rows`` with the point's keys and a ``value`` within the tolerance. A point
-    without any stays, with ``n`` 0.
+    without any stays, with ``n`` 0. Large ``rows`` are read twice and must be the same each time.
     """
     point = [*keys, value]
     points = reusable(points, "band-points")
-    counts = value_counts(rows.selectExpr(*point, f"double(`{amount}`) AS _bin"), [*point, "_bin"])
-    entries = counts.selectExpr("*", "n * _bin AS total", "_bin AS low", "_bin AS high")
-    levels = [entries]
-    if not are_small_to_pair(points, rows):
-        levels = _ever_finer_bins(materialize(entries, "amount-counts"), points, keys, value)
-
-    histogram = band_aggregate(points, levels[0], keys, value, tolerance, _merge_bins)
-    for finer in levels[1:]:
-        is_open = holds_median() & F.expr("low < high")
-        marked = with_ranks(histogram, point, ["low"], weight="n").withColumn("_is_open", is_open)
-        marked = materialize(marked.select(*histogram.columns, "_is_open"), "band-histograms")
-        to_divide = marked.where("_is_open").selectExpr(*point, "_bin AS _parent")
-        parts = band_aggregate(to_divide, finer, [*keys, "_parent"], value, tolerance, _merge_bins)
-        histogram = stack([marked.where("NOT _is_open"), parts]).select(*histogram.columns)
+    # Adding zero turns -0.0 into 0.0.
+    amounts = rows.selectExpr(*point, f"double(`{amount}`) + 0D AS _bin")
+    if are_small_to_pair(points, rows):
+        entries = _as_bins(value_counts(amounts, [*point, "_bin"]))
+        histogram = band_aggregate(points, entries, keys, value, tolerance, _merge_bins)
+    else:
+        histogram = _divided_at_medians(points, amounts, keys, value, tolerance)
 
     return cogroup([with_ranks(histogram, point, ["low"], weight="n"), points], point).agg(
         *expressions("coalesce(sum(n), 0) AS n", "min(low) AS low"),
@@ -61,6 +59,39 @@ def band_distribution(
     )
 
 
+def _divided_at_medians(
+    points: DataFrame, amounts: DataFrame, keys: Sequence[str], value: str, tolerance: float
+) -> DataFrame:
+    """Each point's histogram, with single amounts at its middle ranks and wider bins elsewhere."""
+    point, range_keys = [*keys, value], [*keys, "_range"]
+    amounts = _with_range(amounts)
+    reached = band_screen(amounts, points, keys, value, tolerance)
+    ranges = _as_bins(reached.selectExpr("*", "1L AS n")).withColumn("_bin", F.col("_range"))
+    coarse = band_aggregate(points, _merge_bins(ranges, point), keys, value, tolerance, _merge_bins)
+    closed, to_divide = _split_off_open_bins(coarse.withColumn("_range", F.col("_bin")), point)
+
+    near_medians = band_screen(amounts, to_divide, range_keys, value, tolerance)
+    counts = value_counts(near_medians, [*point, "_bin"])
+    entries = materialize(_as_bins(_with_range(counts)), "amount-counts")
+    first, *finer_levels = _ever_finer_bins(entries, points, range_keys, value)
+
+    parts = band_aggregate(to_divide, first, range_keys, value, tolerance, _merge_bins)
+    for finer in finer_levels:
+        closed, to_divide = _split_off_open_bins(stack([closed, parts]), point)
+        on = [*range_keys, "_parent"]
+        parts = band_aggregate(to_divide, finer, on, value, tolerance, _merge_bins).drop("_parent")
+    return stack([closed, parts])
+
+
+def _split_off_open_bins(histogram: DataFrame, point: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The bins that stay as they are, and as ``_parent`` those that still hide a median."""
+    is_open = holds_median() & F.expr("(low < high) IS TRUE")
+    marked = with_ranks(histogram, point, ["low"], weight="n").withColumn("_is_open", is_open)
+    marked = materialize(marked.select(*histogram.columns, "_is_open"), "band-histograms")
+    closed = marked.where("NOT _is_open").drop("_is_open")
+    return closed, marked.where("_is_open").selectExpr(*point, "_range", "_bin AS _parent")
+
+
 def _ever_finer_bins(
     entries: DataFrame, points: DataFrame, keys: Sequence[str], value: str
 ) -> list[DataFrame]:
@@ -80,6 +111,16 @@ def _ever_finer_bins(
     return [*levels, sliced]
 
 
+def _with_range(amounts: DataFrame) -> DataFrame:
+    """Add the ``_range`` of each amount. It never falls as the amount rises."""
+    size = f"rint((log2(abs(_bin)) + {_EXPONENT_BIAS}) * {_RANGES_PER_DOUBLING})"
+    return amounts.selectExpr("*", f"if(_bin = 0, 0D, signum(_bin) * {size}) AS _range")
+
+
+def _as_bins(counts: DataFrame) -> DataFrame:
+    return counts.selectExpr("*", "n * _bin AS total", "_bin AS low", "_bin AS high")
+
+
 def _merge_bins(bins: DataFrame, group: Sequence[str]) -> DataFrame:
     return bins.groupBy(*group, "_bin").agg(
         *expressions("sum(n) AS n", "sum(total) AS total", "min(low) AS low", "max(high) AS high")

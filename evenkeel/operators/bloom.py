@@ -5,6 +5,7 @@ then a grouping and probing it is a join. It takes under 4 bytes per id, never m
 lets about one in a hundred other ids through.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ _IDS_PER_WORD = 5
 _BITS_PER_ID = 6
 _MIN_WORDS = 1024
 _WORDS_PER_FILE = 8_000_000
+# The most words in a filter that is always broadcast: 2 MB of bits, whatever the size of the data.
+_BROADCAST_WORDS = 1 << 18
 _SCHEMA = "word_no bigint, bits bigint, n_words bigint"
 
 
@@ -53,6 +56,23 @@ class BloomTable:
         return matched.where(f"({_mask(key)}) & ~_bits = 0").select(*frame.columns)
 
 
+def screen_by_keys(frame: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``frame`` whose ``keys`` may occur in ``wanted``, without shuffling them.
+
+    The filter has a fixed size. Beyond a million wanted keys it lets ever more other rows
+    through, but it never misses one.
+    """
+    # Equal numbers of different types have different hashes.
+    common = frame.select(*keys).union(wanted.select(*keys)).schema
+    key_hash = F.xxhash64(*(F.col(key.name).cast(key.dataType) for key in common))
+    word_no, mask = _word_no("_hash", _BROADCAST_WORDS), _mask("_hash")
+    marks = wanted.select(key_hash.alias("_hash")).selectExpr(f"{word_no} AS _word_no", "_hash")
+    words = marks.groupBy("_word_no").agg(F.expr(f"bit_or({mask}) AS _bits"))
+    is_marked = F.expr(f"{word_no} = _word_no AND ({mask}) & ~_bits = 0")
+    probes = frame.withColumn("_hash", key_hash)
+    return probes.join(F.broadcast(words), is_marked, "left_semi").drop("_hash")
+
+
 def _word_no(key: str, n_words: int) -> str:
     return f"pmod(xxhash64(bigint(`{key}`)), {n_words}L)"
 

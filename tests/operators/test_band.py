@@ -6,11 +6,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from evenkeel.operators.aggregates import merge_totals, totals_by_key
+from evenkeel.operators import band_median, bloom
+from evenkeel.operators.aggregates import merge_totals, totals_by_key, value_counts
 from evenkeel.operators.band import (
     Band,
     band_aggregate,
     band_join,
+    band_screen,
     band_self_join,
     with_neighbours,
 )
@@ -19,7 +21,8 @@ from evenkeel.operators.nearest import with_nearest_value
 from evenkeel.operators.trailing import trailing_band_totals, trailing_totals
 from evenkeel.sources.records import from_records
 from evenkeel.workspace import materialize
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
+from tests.inspection import shuffle_count
 
 EDGE_VALUES = [
     *(n / 100 for n in range(-22, 23)),
@@ -103,6 +106,75 @@ def test_band_medians_of_continuous_amounts_are_exact(session):
     assert_same_rows(actual, map(described, points))
 
 
+def test_only_amounts_near_a_median_are_counted_one_by_one(spark, monkeypatch):
+    counted = []
+
+    def recording(frame, columns):
+        counted.append(frame.count())
+        return value_counts(frame, columns)
+
+    monkeypatch.setattr(band_median, "value_counts", recording)
+    n = 500_000
+    rows = spark.range(n).selectExpr("'k' AS key", "3D AS x", "double(id) AS amount")
+    actual = band_distribution(keyed(spark, [3.0]), rows, ["key"], "x", 0.1, "amount")
+    assert_same_rows(actual, [("k", 3.0, n, 0.0, (n - 1) / 2, (n - 1) / 2, n - 1.0)])
+    assert 0 < sum(counted) < n / 20
+
+
+def test_band_medians_of_odd_amounts_do_not_depend_on_the_plan(spark, splitting, monkeypatch):
+    groups = [
+        [-300.0, -100.5, -100.0, -99.5, -0.1, 7.0],
+        [-5e-324, -0.0, 0.0, 5e-324, 1e-323],
+        [-1e-9, -1.001e-9, 2.0, 2.001],
+        [1.0, 1.001, 1e300, 1.001e300],
+        [-math.inf, 4.0, 4.001, 4.002, math.inf, math.nan],
+        [None, 6.0, 6.0, 6.001, 6.002],
+        [None, None, 1.0],
+        [-0.0],
+    ]
+    rows = [("k", float(x), amount) for x, amounts in enumerate(groups) for amount in amounts]
+
+    def described(session):
+        points = keyed(session, map(float, range(len(groups))))
+        frame = from_records(session, rows, "key string, x double, amount double")
+        return band_distribution(points, frame, ["key"], "x", 0.1, "amount").toArrow().sort_by("x")
+
+    # An overfull filter may cost more, but must not change a result.
+    monkeypatch.setattr(bloom, "_BROADCAST_WORDS", 1)
+    by_ranges = described(splitting)
+    assert_same_rows(by_ranges, rows_of(described(spark)))
+    assert math.copysign(1, by_ranges["low"][-1].as_py()) == 1
+
+
+def test_band_distribution_counts_repeats_and_matches_no_null_key(session):
+    rows = [("k", 3.0, 2.0)] * 3 + [("k", 3.05, 2.0), ("k", 3.05, 12.0), ("k", None, 1.0)]
+    rows += [(None, 3.0, 9.0), ("", 3.0, 0.0), ("", 3.0, -4.0), ("other", 3.0, 1.0)]
+    points = [("k", 3.0), ("k", 4.0), ("k", None), (None, 3.0), ("", 3.0)]
+    frame = from_records(session, rows, "key string, x double, amount double")
+    wanted = from_records(session, points, "key string, x double")
+    matched = {("k", 3.0): (5, 2.0, 2.0, 4.0, 12.0), ("", 3.0): (2, -4.0, -2.0, -2.0, 0.0)}
+    unmatched = (0, None, None, None, None)
+
+    def described(points, rows):
+        return band_distribution(points, rows, ["key"], "x", 0.1, "amount")
+
+    assert_same_rows(described(wanted, frame), [p + matched.get(p, unmatched) for p in points])
+    assert_same_rows(described(wanted, frame.limit(0)), [p + unmatched for p in points])
+    assert_same_rows(described(wanted.limit(0), frame), [])
+
+
+def test_screening_keeps_whole_bands_and_shuffles_only_its_filter(splitting):
+    centres = [0.0, 3.1, 1e15, 1e300]
+    points = from_records(splitting, [(1, x) for x in centres], "key int, x double")
+    records = [(key, x) for key in (1, 2) for x in EDGE_VALUES]
+    rows = from_records(splitting, records, "key bigint, x double")
+    screened = band_screen(rows, points, ["key"], "x", 0.1)
+    assert shuffle_count(screened) == 1
+    kept = set(rows_of(screened))
+    assert {(1, x) for _, x in close_pairs(centres, EDGE_VALUES, 0.1)} <= kept
+    assert len(kept) < len(EDGE_VALUES)
+
+
 def test_neighbours_are_plain_sums(spark):
     reached = with_neighbours(keyed(spark, [3.2, 1e300]), "x", 0.1, "y")
     assert sorted(row.y for row in reached.collect()) == [3.2 - 0.1, 3.2, 3.2 + 0.1, 1e300]
